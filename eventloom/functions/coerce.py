@@ -58,7 +58,7 @@ def normalize(value: str, logical_type: str, string: str | None = None) -> str:
         return text(value, string)
     if logical_type in STRICT_TYPES:
         return _READERS[logical_type](value, string)
-    return f"IF({is_null_token(string)}, NULL, {_READERS[logical_type](value, string)})"
+    return f"IF(NOT {is_null_token(string)}, {_READERS[logical_type](value, string)}, NULL)"
 
 
 def _flag(value: str, string: str) -> str:

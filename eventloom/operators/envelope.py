@@ -58,15 +58,16 @@ def open_messages(messages: DataFrame, event: Node | None = None) -> DataFrame:
     decoded = (event or event_node()).decoded_from("msg_value")
     # Filters can't be pushed through a generator, where each would parse the message again.
     parsed = messages.selectExpr("*", f"explode(array({decoded})) AS event")
+    refusal = """CASE
+        WHEN event IS NULL THEN 'BAD_JSON'
+        WHEN event.eventId IS NULL THEN 'NO_EVENT_ID'
+        WHEN event.payload IS NULL OR event.domainName IS NULL THEN 'NO_PAYLOAD_OR_DOMAIN'
+    END"""
     return parsed.selectExpr(
         "*",
         f"{variant.text('event.eventId')} AS event_id",
-        f"IF(event.payload IS NULL, NULL, upper({variant.text('event.domainName')})) AS domain_nm",
-        """CASE
-            WHEN event IS NULL THEN 'BAD_JSON'
-            WHEN event.eventId IS NULL THEN 'NO_EVENT_ID'
-            WHEN event.payload IS NULL OR event.domainName IS NULL THEN 'NO_PAYLOAD_OR_DOMAIN'
-        END AS refusal""",
+        f"IF({refusal} IS NULL, upper({variant.text('event.domainName')}), NULL) AS domain_nm",
+        f"{refusal} AS refusal",
     )
 
 
