@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.routing import Router
 from eventloom.operators.shredding import list_bad_values
 from eventloom.operators.validation import CreationRule
+from eventloom.sources import files
 from eventloom.sources.outputs import Output, OutputUnavailable
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE
@@ -34,6 +35,8 @@ UNSENT_EXCEPTION = "unsent_exception"
 EVENT_LOG = "event_log"
 LATEST_ERRORS = "latest_errors"
 
+_BULKY_DETAILS = ("offers", "moves", "bad_values", "refused_value")
+
 log = logging.getLogger(__name__)
 
 
@@ -63,8 +66,8 @@ class Consumer:
     """Consumes batches of messages into a warehouse.
 
     The warehouse holds, or is seeded with, the audit trail, the creation rule's registry and
-    the tables that the mapping refers to. The mapping and the error catalogue are read once,
-    here; the exclusion list is read again for every batch.
+    the tables that the mapping refers to. The mapping and the error catalogue are read once;
+    the exclusion list is read again for every batch.
     """
 
     def __init__(
@@ -79,14 +82,19 @@ class Consumer:
         self.mapping = load_mapping(mapping_table)
         if not self.mapping.specs:
             raise EmptyMapping("The mapping has no current spec; nothing was consumed.")
-        self.catalog = Scratch(warehouse.spark).keep(reduce_catalog(exceptions))
         self.warehouse = warehouse
         self.settings = settings
         self._exclusions = exclusions
+        self._exceptions = exceptions
         self._publish = outputs.published or partial(warehouse.append, PUBLISHED)
         self._park = outputs.suspense or partial(warehouse.append, SUSPENSE)
         self._report = outputs.exception or partial(warehouse.append, EXCEPTION)
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The reduced error catalogue, as it was when it was first needed."""
+        return Scratch(self.warehouse.spark).keep(reduce_catalog(self._exceptions))
+
     def decide(self, messages: DataFrame, details: Collection[str] = ()) -> DataFrame:
         """The outcomes that the next batch would give these messages, without writing any output.
 
@@ -108,26 +116,44 @@ class Consumer:
         elif batch in self.warehouse.batches(AUDIT_TABLE):
             log.info("Batch %d is complete already.", batch)
             return
-        loader, router = self._prepare(batch)
-        with Scratch(messages.sparkSession) as scratch:
+        spark, (loader, router) = messages.sparkSession, self._prepare(batch)
+        with Scratch(spark) as scratch:
             examined = scratch.keep(router.examine(messages))
-            decided = router.decide(examined, scratch)
-            loader.load(decided.where("outcome = 'PUBLISHED'"), scratch)
+            routed = router.decide(examined, scratch)
+            decided, catalog, *_ = concurrently(
+                spark,
+                [
+                    partial(scratch.keep, routed.drop(*_BULKY_DETAILS)),
+                    lambda: self.catalog,
+                    partial(loader.load, routed.where("outcome = 'PUBLISHED'"), scratch),
+                    partial(self._set_aside, examined, batch),
+                ],
+            )
             if not _sent(self._publish, documents.notices(decided), batch):
                 loader.unload()
                 decided = router.decide(examined, scratch, can_publish=False)
+            errors = documents.error_documents(decided, catalog)
             was_parked, *_ = concurrently(
-                messages.sparkSession,
+                spark,
                 [
                     partial(self._park_waiting, decided, messages, batch),
-                    partial(self._report_errors, decided, batch),
-                    partial(self._set_aside, decided, batch),
+                    partial(self._report_errors, errors, batch),
+                    partial(self.file_latest_errors, documents.latest_errors(errors)),
                     partial(self._record, decided, batch),
                 ],
             )
             trail = audit.audit_rows(decided, self.settings.job_name, parking_failed=not was_parked)
             self.warehouse.append(AUDIT_TABLE, trail, batch)
 
+    def file_latest_errors(self, latest: DataFrame) -> None:
+        """Puts each domain's document into `latest_errors/<domain>.json`, leaving other domains'.
+
+        Only catalogued domains have documents, so there are no more rows than the catalogue has.
+        """
+        for domain, document in latest.select("domain_nm", "document").collect():
+            path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
+            files.write_text(self.warehouse.spark, path, document)
+
     def _prepare(self, batch: int) -> tuple[Loader, Router]:
         creation_rule = self.settings.creation_rule
         named = {rule.table for spec in self.mapping.specs for rule in spec.rules if rule.table}
@@ -147,16 +173,13 @@ class Consumer:
             self.warehouse.append(UNSENT_SUSPENSE, waiting, batch)
         return was_parked
 
-    def _report_errors(self, decided: DataFrame, batch: int) -> None:
-        errors = documents.error_documents(decided, self.catalog)
+    def _report_errors(self, errors: DataFrame, batch: int) -> None:
         if not _sent(self._report, errors, batch):
             self.warehouse.append(UNSENT_EXCEPTION, errors, batch)
-        folder = f"{self.warehouse.root}/{LATEST_ERRORS}"
-        documents.write_error_files(documents.latest_errors(errors), folder)
 
-    def _set_aside(self, decided: DataFrame, batch: int) -> None:
-        self.warehouse.append(QUARANTINE, documents.refused_messages(decided), batch)
-        self.warehouse.append(REJECTED_VALUES, list_bad_values(decided, self.mapping), batch)
+    def _set_aside(self, examined: DataFrame, batch: int) -> None:
+        self.warehouse.append(QUARANTINE, documents.refused_messages(examined), batch)
+        self.warehouse.append(REJECTED_VALUES, list_bad_values(examined, self.mapping), batch)
 
     def _record(self, decided: DataFrame, batch: int) -> None:
         outcomes = decided.select(*POSITION, "event_id", "domain_nm", "outcome", "row_count")

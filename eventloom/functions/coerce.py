@@ -1,7 +1,7 @@
 """Reading JSON values as the logical types of the mapping."""
 
 from eventloom.functions.sql import literal
-from eventloom.functions.variant import text
+from eventloom.functions.variant import content, text
 
 VARCHAR2 = "VARCHAR2"
 CLOB = "CLOB"
@@ -54,18 +54,21 @@ def normalize(value: str, logical_type: str, string: str | None = None) -> str:
     `string` may name the value already cast to STRING.
     """
     string = string or f"CAST({value} AS STRING)"
-    if logical_type == VERBATIM:
-        return text(value, string)
-    if logical_type in STRICT_TYPES:
-        return _READERS[logical_type](value, string)
-    return f"IF(NOT {is_null_token(string)}, {_READERS[logical_type](value, string)}, NULL)"
+    return _READERS[logical_type](value, string)
+
+
+def _text(value: str, string: str) -> str:
+    return f"""CASE
+        WHEN octet_length({string}) > 5 THEN {string}
+        WHEN NOT {is_null_token(string)} THEN {content(value, string)}
+    END"""
 
 
 def _flag(value: str, string: str) -> str:
     return f"""CASE
         WHEN {string} IN ('T', 'Y') OR lower({string}) IN ('true', 'yes') THEN 'Y'
         WHEN {string} IN ('F', 'N') OR lower({string}) IN ('false', 'no') THEN 'N'
-        ELSE {string}
+        WHEN NOT {is_null_token(string)} THEN {string}
     END"""
 
 
@@ -76,13 +79,16 @@ def _number(value: str, string: str) -> str:
     """
     size = f"abs(CAST({string} AS DOUBLE))"
     quoted = f"schema_of_variant({value}) = 'STRING'"
-    exact = f"try_cast({string} AS DECIMAL(38, 10))"
+    exact, coarse, zero = (
+        f"try_cast({number} AS {SPARK_TYPES[NUMBER]})"
+        for number in (string, f"try_cast({string} AS DECIMAL(30, 2))", "0")
+    )
     return f"""CAST(CASE
         WHEN {string} RLIKE {literal(_PLAIN_NUMBER)}
-            THEN IF({size} < 1e-4 AND NOT {quoted}, 0, {exact})
+            THEN IF({size} < 1e-4 AND NOT {quoted}, {zero}, {exact})
         WHEN {string} RLIKE {literal(_SCIENTIFIC_NUMBER)} THEN CASE
-            WHEN {size} < 1e-4 THEN 0
-            WHEN {size} < 1e29 THEN IF({quoted}, try_cast({string} AS DECIMAL(30, 2)), {exact})
+            WHEN {size} < 1e-4 THEN {zero}
+            WHEN {size} < 1e29 THEN IF({quoted}, {coarse}, {exact})
         END
     END AS STRING)"""
 
@@ -94,16 +100,17 @@ def _is_time(string: str) -> str:
 
 def _timestamp(value: str, string: str) -> str:
     to_the_millisecond = f"substr({string}, 1, least(octet_length({string}) - 1, 23))"
-    return f"IF({_is_time(string)}, {to_the_millisecond}, NULL)"
+    return f"CASE WHEN {_is_time(string)} THEN {to_the_millisecond} END"
 
 
 def _date(value: str, string: str) -> str:
-    return f"IF({_is_time(string)}, substr({string}, 1, 10), NULL)"
+    return f"CASE WHEN {_is_time(string)} THEN substr({string}, 1, 10) END"
 
 
 _READERS = {
-    VARCHAR2: text,
-    CLOB: text,
+    VERBATIM: text,
+    VARCHAR2: _text,
+    CLOB: _text,
     CHAR: _flag,
     NUMBER: _number,
     DATE: _date,

@@ -114,9 +114,18 @@ def text(value: str, string: str | None = None) -> str:
     It is null only for a missing value. `string` may name the value already cast to STRING.
     """
     string = string or f"CAST({value} AS STRING)"
+    return f"coalesce({content(value, string)}, IF({value} IS NULL, {literal(None)}, 'None'))"
+
+
+def content(value: str, string: str) -> str:
+    """`text`, but null for JSON null too."""
     return f"""CASE
         WHEN {string} IN ('true', 'false') AND schema_of_variant({value}) = 'BOOLEAN'
             THEN IF({string} = 'true', 'True', 'False')
-        WHEN is_variant_null({value}) THEN 'None'
         ELSE {string}
     END"""
+
+
+def texts(values: str) -> str:
+    """The `text` of each value of an array. Each is cast once, which is the costly part."""
+    return f"zip_with({values}, CAST({values} AS array<string>), (part, shown) -> {text('part', 'shown')})"

@@ -87,7 +87,7 @@ def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     event, rules = envelope.event_node(), references.live_rules(mapping, stored)
     found = references.first_references(event, rules)
     judged = _validated(
-        shredding.shred(read_messages(spark, data_dir), mapping, event),
+        shredding.shred(read_messages(spark, data_dir), mapping.for_judging(), event),
         data_dir,
         f"coalesce({envelope.PUBLISHER_ID}, 'None') AS publisher_id",
         "load_status <> 'OK' AS unloadable",

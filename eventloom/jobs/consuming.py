@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import EXCEPTION, LATEST_ERRORS, OUTCOMES, PUBLISHED, SUSPENSE
+from eventloom.consumer import EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE
 from eventloom.jobs.inputs import (
     open_consumer,
     open_warehouse,
@@ -40,7 +40,7 @@ def loaded_fund_master(
 ) -> DataFrame:
     """Writes the fund table as the consumer leaves it, and returns it with the new funds marked."""
     consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), ["offers"])
+    decided = consumer.decide(read_messages(spark, data_dir), ["offers", "moves"])
     loader = Loader(consumer.mapping, consumer.warehouse, only=["fund_master"])
     loader.load(decided.where("outcome = 'PUBLISHED'"), Scratch(spark))
     stored = read_table(spark, data_dir, "fund_master").drop("ld_dt_tm")
@@ -83,7 +83,7 @@ def latest_error_per_domain(
     decided = consumer.decide(read_messages(spark, data_dir), ["header"])
     errors = documents.error_documents(decided, consumer.catalog)
     latest = Scratch(spark).keep(documents.latest_errors(errors))
-    documents.write_error_files(latest, f"{consumer.warehouse.root}/{LATEST_ERRORS}")
+    consumer.file_latest_errors(latest)
     return latest
 
 

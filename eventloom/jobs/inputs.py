@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.consumer import Consumer, Outputs
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.mapping_table import load_mapping
+from eventloom.operators.skew import balanced
 from eventloom.plans.mapping import Mapping
 from eventloom.sources.scratch import new_folder
 from eventloom.sources.tables import AUDIT_TABLE, STORED_KEYS, read_table, read_tables
@@ -12,16 +13,8 @@ from eventloom.sources.warehouse import Warehouse
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str = "event_messages") -> DataFrame:
-    """A table of messages that are to be parsed, with a share of them for every core.
-
-    Parsing is bound by the processor, so it pays to spread a table that comes in a few splits.
-    A large one has enough of them and is left as it is.
-    """
-    messages = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * messages.rdd.getNumPartitions() > cores:
-        return messages
-    return messages.repartition(cores, *POSITION)
+    """A table of messages, spread evenly over the cores because parsing is bound by them."""
+    return balanced(read_table(spark, data_dir, name), *POSITION)
 
 
 def read_mapping(spark: SparkSession, data_dir: str) -> Mapping:

@@ -13,8 +13,7 @@ from eventloom.jobs.inputs import open_output, open_warehouse, read_mapping, rea
 from eventloom.operators import compensation, merging, shredding
 from eventloom.operators.envelope import ARRIVAL, POSITION
 from eventloom.operators.frames import union_all
-from eventloom.operators.loading import Loader
-from eventloom.operators.sequencing import ARRIVAL_TURN
+from eventloom.operators.loading import LOAD_INPUTS, Loader
 from eventloom.plans.bindings import EVENT_ID, ChildMember, ParentMember
 from eventloom.plans.targets import plan_targets
 from eventloom.sources.scratch import Scratch
@@ -36,7 +35,7 @@ def shred_by_mapping(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     mapping = read_mapping(spark, data_dir)
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    rows = Scratch(spark).keep(shredding.sound_rows(shredded), partition_by="spec_no")
+    rows = Scratch(spark).keep(shredding.sound_rows(shredded).sortWithinPartitions("spec_no"))
     output = open_output(spark, output_dir)
     concurrently(
         spark,
@@ -50,13 +49,14 @@ def shred_by_mapping(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def rows_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Says whether each event can be loaded, and how many rows it gives, drops or leaves blank."""
-    shredded = shredding.shred(read_messages(spark, data_dir), read_mapping(spark, data_dir))
+    mapping = read_mapping(spark, data_dir).for_judging()
+    shredded = shredding.shred(read_messages(spark, data_dir), mapping)
     return shredded.select(*POSITION, "event_id", "load_status", "row_count", "n_dropped", "n_blank")
 
 
 def row_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantines every mapped value that can't be read as its type, so none is lost silently."""
-    mapping = read_mapping(spark, data_dir)
+    mapping = read_mapping(spark, data_dir).for_judging()
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
     rejects = shredding.list_bad_values(shredded, mapping)
     return open_output(spark, output_dir).replace(REJECTED_VALUES, rejects)
@@ -69,11 +69,7 @@ def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     mapping, scratch = read_mapping(spark, data_dir), Scratch(spark)
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    events = scratch.keep(
-        shredded.selectExpr(
-            *POSITION, f"{ARRIVAL_TURN} AS turn", "event_id", "load_status", "offers", "bad_values"
-        )
-    )
+    events = scratch.keep(shredded.selectExpr(*LOAD_INPUTS, "load_status", "bad_values"))
     failed = events.where("load_status <> 'OK'").select(*POSITION, "event_id", "load_status")
     warehouse = open_warehouse(spark, data_dir, output_dir)
     loader = Loader(mapping, warehouse)

@@ -1,7 +1,5 @@
 """What the consumer sends on: notices, parked events, error documents and log records."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame
 
 from eventloom.functions import sql, times, variant
@@ -11,7 +9,6 @@ from eventloom.operators.envelope import ARRIVAL, POSITION
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import lookup
 from eventloom.operators.validation import FAILED_VERDICTS
-from eventloom.sources import files
 
 _DOCUMENTED_OUTCOMES = (*FAILED_VERDICTS, "DB_INSERT_ERR", "KAFKA_ERR")
 
@@ -130,15 +127,6 @@ def latest_errors(errors: DataFrame) -> DataFrame:
     ).select("domain_nm", "latest.*", "n_errors", "document")
 
 
-def write_error_files(latest: DataFrame, folder: str) -> None:
-    """Puts each domain's latest document into `<folder>/<domain>.json`, leaving other domains'.
-
-    Only catalogued domains have documents, so there are no more rows than the catalogue has.
-    """
-    for domain, document in latest.select("domain_nm", "document").collect():
-        files.write_text(latest.sparkSession, f"{folder}/{quote(domain, safe='')}.json", document)
-
-
 def log_records(judged: DataFrame, outcome: str, environment: str) -> DataFrame:
     """The JSON log records of each message's intake and validation.
 

@@ -24,6 +24,11 @@ class WatchedColumns:
         columns |= {(one.name, one.unique_key) for one in self._targets if one.unique_key}
         self._columns = sorted(columns)
 
+    @property
+    def tables(self) -> set[str]:
+        """The tables that have a watched column."""
+        return {table for table, _ in self._columns}
+
     @property
     def has_non_key(self) -> bool:
         """Whether it matters to a check which of the rows with one key is inserted."""

@@ -1,7 +1,7 @@
 """Loading shredded rows into the target tables: first row of a key wins, child keys move up.
 
-The rows of all targets go through one shuffle together. Each table is then written from its own
-partition of the result.
+The rows of all targets go through one shuffle together. The result is sorted by table, so that
+each table's write skips the others' pages.
 """
 
 from collections import defaultdict
@@ -15,7 +15,7 @@ from eventloom.functions import sql
 from eventloom.functions.keys import surrogate_key
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.frames import aggregate, union_all
-from eventloom.operators.sequencing import BEFOREHAND
+from eventloom.operators.sequencing import ARRIVAL_TURN, BEFOREHAND
 from eventloom.operators.shredding import typed_rows
 from eventloom.operators.skew import first_per, lookup
 from eventloom.plans.mapping import Mapping, MoveUp
@@ -23,14 +23,8 @@ from eventloom.plans.targets import EVENT_COLUMN, Target, plan_targets
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.warehouse import Warehouse, concurrently
 
-_ROW_ORDER = "struct(turn, spec_no, row_no)"
-
-
-def offered_rows(events: DataFrame) -> DataFrame:
-    """One row per element of the events' `offers`."""
-    origin = (*POSITION, "turn", "event_id")
-    rows = events.selectExpr(*origin, "posexplode(offers) AS (row_no, row)")
-    return rows.select(*origin, "row_no", "row.spec_no", "row.texts", "row.anchor")
+# What a load needs of a shredded event.
+LOAD_INPUTS = (*POSITION, f"{ARRIVAL_TURN} AS turn", "event_id", "offers", "moves")
 
 
 class Loader:
@@ -50,18 +44,17 @@ class Loader:
         self.targets = [target for target in targets if only is None or target.name in only]
 
     def load(self, events: DataFrame, scratch: Scratch) -> DataFrame:
-        """Writes every target from the events' `offers`, in the order of their `turn`.
+        """Writes every target from events with the `LOAD_INPUTS`, in the order of their `turn`.
 
         Returns the shredded rows that were inserted. Loading the same batch again takes the
         place of the first attempt.
         """
-        rows = offered_rows(events)
         spark = events.sparkSession
         inserted, moves = concurrently(
             spark,
             [
-                lambda: scratch.keep(self._insertable(rows), partition_by="spec_no"),
-                lambda: scratch.keep(self._moves(rows)),
+                lambda: scratch.keep(self._insertable(events)),
+                lambda: scratch.keep(self._moves(events)),
             ],
         )
         concurrently(spark, [partial(self._write, one, inserted, moves) for one in self.targets])
@@ -99,12 +92,12 @@ class Loader:
             "n_after",
         )
 
-    def _insertable(self, rows: DataFrame) -> DataFrame:
+    def _insertable(self, events: DataFrame) -> DataFrame:
         """The rows whose key is neither null, nor stored, nor taken by an earlier row."""
         keys, stored = {}, []
         for number, target in enumerate(self.targets):
             if not target.unique_key:
-                keys.update(dict.fromkeys(target.specs, "concat(base64(turn), '/', row_no)"))
+                keys.update(dict.fromkeys(target.specs, f"concat('{number}:', hex(turn), row_no)"))
                 continue
             tagged = f"concat('{number}:', CAST({{}} AS STRING))"
             keys.update(dict.fromkeys(target.specs, tagged.format(target.value(target.unique_key))))
@@ -112,19 +105,16 @@ class Loader:
             if table is not None and target.unique_key in table.columns:
                 column = sql.identifier(target.unique_key)
                 stored.append(table.selectExpr(f"{tagged.format(column)} AS row_key"))
-        keyed = rows.selectExpr(
-            *POSITION,
-            "turn",
-            "spec_no",
-            "row_no",
-            "texts",
-            f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key",
+        rows = (
+            events.selectExpr(*POSITION, "turn", "posexplode(offers) AS (row_no, row)")
+            .selectExpr(*POSITION, "turn", "row_no", "row.*")
+            .selectExpr("*", f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key")
         )
-        first = first_per(keyed.where("row_key IS NOT NULL"), ["row_key"], _ROW_ORDER)
+        first = first_per(rows, ["row_key"], "struct(turn, spec_no, row_no)").dropna(subset="row_key")
         new = first.join(union_all(stored), "row_key", "left_anti") if stored else first
-        return new.drop("row_key", "row_no")
+        return new.sortWithinPartitions("row_key").drop("row_key", "row_no")
 
-    def _moves(self, rows: DataFrame) -> DataFrame:
+    def _moves(self, events: DataFrame) -> DataFrame:
         """The last key that each spec moves up, per event id and value of the parent."""
         keys = {
             spec_no: surrogate_key(f"texts[{move_up.key_column_no}]")
@@ -133,9 +123,9 @@ class Loader:
         }
         key = sql.choose("spec_no", keys, "CAST(NULL AS BIGINT)")
         return aggregate(
-            rows.where("anchor IS NOT NULL"),
+            events.selectExpr("turn", "event_id", "inline(moves)"),
             ["spec_no", "event_id", "anchor"],
-            f"max(struct(turn, spec_no, row_no, {key} AS key)) AS move",
+            f"max(struct(turn, spec_no, move_no, {key} AS key)) AS move",
         )
 
     def _write(self, target: Target, inserted: DataFrame, moves: DataFrame) -> None:

@@ -23,6 +23,7 @@ from eventloom.sources.scratch import Scratch
 # What the outputs need of a message besides its outcome. A job pays only for those it names.
 DETAILS = {
     "offers": "offers",
+    "moves": "moves",
     "bad_values": "bad_values",
     "header": documents.HEADER,
     "notice": f"IF(load_status = 'OK', {documents.notice('event_time')}, NULL)",
@@ -60,16 +61,17 @@ class Router:
     def examine(self, messages: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
         """Parses and shreds each message once, keeping its claims and the named `DETAILS`."""
         event = envelope.event_node()
-        rows = shredding.rows_of(event, self._mapping)
         found = references.first_references(event, self._rules)
-        opened = envelope.open_messages(messages, event).selectExpr(
+        mapping = self._mapping
+        if "offers" not in details:
+            mapping = mapping.for_judging(except_tables=self._watched.tables)
+        opened = shredding.open_shredded(messages, mapping, event).selectExpr(
             "*",
-            f"{rows} AS rows",
             f"{found} AS references",
             f"{envelope.EVENT_TIME} AS event_time",
             f"{sequencing.ARRIVAL_TURN} AS turn",
         )
-        assessed = shredding.assess(opened).selectExpr(
+        assessed = opened.selectExpr(
             *envelope.POSITION,
             "received_at",
             "topic_nm",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from eventloom.functions import coerce, sql, times, variant
 from eventloom.functions.coerce import DATE, NUMBER, TIMESTAMP
-from eventloom.operators.envelope import EVENT_TIME, POSITION, event_node, read_events
+from eventloom.operators.envelope import EVENT_TIME, POSITION, event_node, open_messages, read_events
 from eventloom.operators.frames import aggregate
 from eventloom.plans.bindings import NO_ENTITY, Binding, ParentMember, Text
 from eventloom.plans.mapping import Column, Mapping, Spec
@@ -86,8 +86,10 @@ def shred_scalars(messages: DataFrame, domain: str, member: str, name: str) -> D
     )
 
 
-def rows_of(event: Node, mapping: Mapping) -> str:
-    """All rows that the mapping gives for an event, as an array of structs.
+def open_shredded(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
+    """The opened messages, with the rows that the mapping gives each and the verdict on them.
+
+    `rows` is an array of structs:
 
     - `spec_no`, `indexes`: the row's spec, and where its object is in the event;
     - `texts`: its values as `coerce.normalize` gives them, one per column of the spec;
@@ -95,21 +97,52 @@ def rows_of(event: Node, mapping: Mapping) -> str:
     - `check.faults`: the columns whose value is unreadable, with that value's text;
     - `check.status`: DROPPED for a bad date or time, BLANK if only the two housekeeping columns
       at the end are filled, BAD_NUMBER, or OK.
+
+    `offers` holds the rows to load, and `moves` those whose key moves up. Both are empty unless
+    `load_status` is OK, so a load is all or nothing per event. `bad_values` lists the faults.
     """
+    event = event or event_node()
+    visits = [
+        Visit(spec.domain, spec.path, partial(_raw_row, spec_no, spec))
+        for spec_no, spec in enumerate(mapping.row_specs)
+    ]
+    raw_rows = walk(event, visits, _RAW_ROW)
+    return (
+        open_messages(messages, event)
+        .selectExpr("*", f"{raw_rows} AS raw_rows")
+        .selectExpr("* EXCEPT (raw_rows)", f"transform(raw_rows, raw -> {_read_row(mapping)}) AS rows")
+        .selectExpr("*", f"{_LOAD_STATUS} AS load_status")
+        .selectExpr(
+            "*",
+            f"IF(load_status = 'OK', {_count('OK')}, 0) AS row_count",
+            f"{_count('DROPPED')} AS n_dropped",
+            f"{_count('BLANK')} AS n_blank",
+            f"IF(load_status = 'OK', {_sound_rows('spec_no', 'texts')}, array()) AS offers",
+            f"IF(load_status = 'OK', {_MOVES}, array()) AS moves",
+            f"{_BAD_VALUES} AS bad_values",
+        )
+    )
+
+
+def shred(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
+    """`open_shredded`, of just the messages that are events."""
+    return open_shredded(messages, mapping, event).where("refusal IS NULL")
+
 
+def _read_row(mapping: Mapping) -> str:
     def per_spec(numbers: Callable[[tuple[Column, ...]], list[int]]) -> str:
-        table = sql.literal([numbers(spec.columns) for spec in mapping.row_specs])
-        return f"CAST({table} AS array<array<int>>)[raw.spec_no]"
+        table = [numbers(spec.columns) for spec in mapping.row_specs]
+        return f"{sql.constant(table, 'array<array<int>>')}[raw.spec_no]"
 
     def columns_of(*types: str) -> str:
         return per_spec(lambda all_: [no for no, one in enumerate(all_) if one.read_type in types])
 
     # Each value looks up how it is read, so the plan holds each conversion once, not per column.
     readings = list(dict.fromkeys(_reading(c) for spec in mapping.row_specs for c in spec.columns))
-    reading_nos = per_spec(lambda columns: [readings.index(_reading(one)) for one in columns])
+    reading_nos = per_spec(lambda columns: [readings.index(_reading(one)) + 1 for one in columns])
     texts = f"""transform(
         CAST(raw.sent AS array<string>),
-        (sent, column_no) -> elt({reading_nos}[column_no] + 1, {", ".join(readings or ["sent"])}))"""
+        (sent, column_no) -> elt({reading_nos}[column_no], {", ".join(readings or ["sent"])}))"""
 
     sent = "raw.sent[column_no]"
     faults = f"""transform(
@@ -132,11 +165,7 @@ def rows_of(event: Node, mapping: Mapping) -> str:
         anchor="raw.anchor",
         check=sql.let("faults", faults, sql.struct(faults="faults", status=status)),
     )
-    visits = [
-        Visit(spec.domain, spec.path, partial(_raw_row, spec_no, spec))
-        for spec_no, spec in enumerate(mapping.row_specs)
-    ]
-    return f"transform({walk(event, visits, _RAW_ROW)}, raw -> {sql.let('texts', texts, row)})"
+    return sql.let("texts", texts, row)
 
 
 def _reading(column: Column) -> str:
@@ -163,19 +192,24 @@ def _rows_with(status: str) -> str:
     return f"filter(rows, row -> row.check.status = '{status}')"
 
 
+def _sound_rows(*fields: str) -> str:
+    return f"transform({_rows_with('OK')}, row -> struct(row.{', row.'.join(fields)}))"
+
+
 def _count(status: str) -> str:
     return f"CAST(size({_rows_with(status)}) AS BIGINT)"
 
 
-# Expressions over the array `rows` of `rows_of`.
+# Expressions over the array `rows`.
 _LOAD_STATUS = f"""CASE
     WHEN exists({_rows_with("DROPPED")}, row -> size(row.indexes) = 0) THEN 'BAD_MASTER'
     WHEN array_contains(rows.check.status, 'BAD_NUMBER') THEN 'BAD_NUMBER'
     WHEN array_contains(rows.check.status, 'OK') THEN 'OK'
     ELSE 'NO_ROWS'
 END"""
-_SOUND_ROWS = f"""transform(
-    {_rows_with("OK")}, row -> struct(row.spec_no, row.indexes, row.texts, row.anchor))"""
+_MOVES = """transform(
+    filter(rows, row -> row.anchor IS NOT NULL AND row.check.status = 'OK'),
+    (row, move_no) -> struct(row.spec_no, move_no, row.anchor, row.texts))"""
 _BAD_VALUES = """flatten(transform(
     filter(rows, row -> size(row.check.faults) > 0),
     row -> transform(
@@ -183,32 +217,9 @@ _BAD_VALUES = """flatten(transform(
         fault -> struct(row.spec_no, row.indexes, fault.column_no, fault.raw_text))))"""
 
 
-def assess(events: DataFrame) -> DataFrame:
-    """Judges events by their `rows`, adding what a load needs to know.
-
-    `offers` holds the rows to load. It is empty unless `load_status` is OK, which makes a load
-    all or nothing per event. `bad_values` holds what couldn't be read.
-    """
-    return events.selectExpr("*", f"{_LOAD_STATUS} AS load_status").selectExpr(
-        "*",
-        f"IF(load_status = 'OK', {_count('OK')}, 0) AS row_count",
-        f"{_count('DROPPED')} AS n_dropped",
-        f"{_count('BLANK')} AS n_blank",
-        f"IF(load_status = 'OK', {_SOUND_ROWS}, array()) AS offers",
-        f"{_BAD_VALUES} AS bad_values",
-    )
-
-
-def shred(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
-    """The opened events, each with its `rows` and the columns of `assess`."""
-    event = event or event_node()
-    rows = rows_of(event, mapping)
-    return assess(read_events(messages, event).selectExpr("*", f"{rows} AS rows"))
-
-
 def sound_rows(shredded: DataFrame) -> DataFrame:
     """The rows of shredded events that are neither blank nor hold a bad value."""
-    return shredded.selectExpr(*POSITION, f"inline({_SOUND_ROWS})")
+    return shredded.selectExpr(*POSITION, f"inline({_sound_rows('spec_no', 'indexes', 'texts')})")
 
 
 def typed_rows(rows: DataFrame, target: Target, *carried: str) -> DataFrame:

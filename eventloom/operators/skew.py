@@ -24,6 +24,21 @@ class Running(NamedTuple):
     value: str
 
 
+def balanced(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """A scanned table, shuffled only if one split holds more than twice a core's share of it.
+
+    That is so for a small table in a few splits, and for a large one with many copies of a value:
+    they compress so well that a single split may hold any number of them. Counting a split's rows
+    reads no column.
+    """
+    cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if 2 * n_splits > cores:
+        splits = aggregate(rows, ["spark_partition_id()"], "count(*) AS n_rows")
+        if not splits.selectExpr(f"max(n_rows) * {cores} > 2 * sum(n_rows)").first()[0]:
+            return rows
+    return rows.repartition(max(cores, n_splits), *unique_key)
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the smallest `order` of each key. Each task sends on one row per key."""
     return _one_per(rows, keys, "min_by", order)

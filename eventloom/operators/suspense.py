@@ -5,9 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from eventloom.operators import envelope, references, sequencing, shredding
-from eventloom.operators.envelope import POSITION
 from eventloom.operators.facts import WatchedColumns
 from eventloom.operators.frames import aggregate, union_all
+from eventloom.operators.loading import LOAD_INPUTS
 from eventloom.operators.skew import first_per, lookup
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.targets import Target
@@ -53,11 +53,8 @@ def release_until_stable(
     found = references.first_references(event, rules)
     events = scratch.keep(
         shredding.shred(messages, mapping, event).selectExpr(
-            *POSITION,
-            "event_id",
+            *LOAD_INPUTS,
             "load_status",
-            "offers",
-            f"{sequencing.ARRIVAL_TURN} AS turn",
             f"{watched.needed(found)} AS missing",
             f"{watched.offered('offers')} AS row_facts",
         )
@@ -79,12 +76,7 @@ def release_until_stable(
         known.append(arrived)
 
     return events.join(scratch.keep(union_all(waves)), "turn", "left").selectExpr(
-        *POSITION,
-        "event_id",
-        "load_status",
-        "offers",
-        "wave",
-        f"concat({sequencing.turn('wave')}, turn) AS turn",
+        "* EXCEPT (turn, missing, row_facts)", f"concat({sequencing.turn('wave')}, turn) AS turn"
     )
 
 

@@ -109,9 +109,9 @@ class CompositeKey:
     members: tuple[str, ...]
 
     def value(self, node: Node) -> str:
-        inherited = [f"coalesce({variant.text(key.value(node))}, 'None')" for key in self.inherited]
-        own = [variant.text(node.member(name)) for name in self.members]
-        return f"CAST({key_text(inherited + own)} AS VARIANT)"
+        inherited = [f"coalesce({key.value(node)}, parse_json('null'))" for key in self.inherited]
+        parts = sql.array([*inherited, *map(node.member, self.members)] or [MISSING])
+        return f"CAST({key_text([variant.texts(parts)])} AS VARIANT)"
 
 
 @dataclass(frozen=True)
@@ -157,3 +157,6 @@ ENTITY_ID = Text(sql.literal(NO_ENTITY))
 
 # Stands in for the load time, which is only known when the row is written.
 LOAD_TIME = Text("'now'")
+
+# Stands in for a value that the job has no use for.
+UNREAD = Text("''")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Row
 
-from eventloom.functions.coerce import SPARK_TYPES, VERBATIM
+from eventloom.functions.coerce import SPARK_TYPES, STRICT_TYPES, VERBATIM
 from eventloom.plans import bindings
 from eventloom.plans.bindings import Binding
 from eventloom.plans.walk import Path
@@ -47,6 +48,10 @@ class Column:
     def is_load_time(self) -> bool:
         return self.binding == bindings.LOAD_TIME
 
+    @property
+    def is_never_null(self) -> bool:
+        return isinstance(self.binding, (bindings.CompositeKey, bindings.Text))
+
     @property
     def spark_type(self) -> str:
         if self.is_surrogate_key:
@@ -98,6 +103,19 @@ class Spec:
         names = [column.name for column in self.columns]
         return names.index(name) if name is not None and name in names else None
 
+    def for_judging(self) -> Spec:
+        """The spec without the values that can make its row neither bad nor blank."""
+        telling = self.columns[:-2]
+        if any(column.is_never_null for column in telling):
+            telling = ()
+        columns = (
+            column
+            if column in telling or column.read_type in STRICT_TYPES
+            else replace(column, binding=bindings.UNREAD)
+            for column in self.columns
+        )
+        return replace(self, columns=tuple(columns), move_up=None)
+
 
 @dataclass(frozen=True)
 class Mapping:
@@ -119,6 +137,14 @@ class Mapping:
             targets[spec.table][spec_no] = spec
         return dict(targets)
 
+    def for_judging(self, except_tables: Collection[str] = ()) -> Mapping:
+        """A mapping that judges and counts rows the same, at about half the cost.
+
+        Only the rows of `except_tables` keep all their values.
+        """
+        specs = (spec if spec.table in except_tables else spec.for_judging() for spec in self.specs)
+        return replace(self, specs=tuple(specs))
+
     @classmethod
     def from_fields(cls, fields: list[Row]) -> Mapping:
         """Assembles the specs from the cleaned rows of the mapping table."""

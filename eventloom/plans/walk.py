@@ -58,8 +58,8 @@ class Node:
         return f"CAST({indexes} AS array<int>)"
 
     def share(self, value: str) -> str:
-        """A name for `value`, which is then computed once for all the objects below this one."""
-        return self._shared.setdefault(value, f"shared_{self.depth}_{len(self._shared)}")
+        """A name for a VARIANT, which is then computed once for all the objects below this one."""
+        return self._shared.setdefault(value, f"shared_{self.depth}[{len(self._shared)}]")
 
     def decoded_from(self, string: str) -> str:
         """This object, parsed from a string. Call it after the last call of `member`."""
@@ -70,19 +70,18 @@ class Node:
         found = variant.elements(self.parent.member(self.name), _struct_of(self._fields))
         return f"CAST({found} AS array<{_struct_of(self._fields.values())}>)"
 
-    def _gather(self, visits: list[Visit]) -> str:
+    def _gather(self, visits: list[Visit], nothing: str) -> str:
         arrays = [visit.emit(self) for visit in visits if len(visit.path) == self.depth]
         deeper = [visit for visit in visits if len(visit.path) > self.depth]
         for name, below in _grouped(deeper, lambda visit: visit.path[self.depth]).items():
             child = Node(f"node_{self.depth + 1}", name, self)
-            found = f"IF({child.variable} IS NULL, array(), {child._gather(below)})"
+            inside = child._gather(below, nothing)
+            found = f"CASE WHEN {child.variable} IS NULL THEN {nothing} ELSE {inside} END"
             each = f"({child.variable}, index_{child.depth}) -> {found}"
             arrays.append(f"flatten(transform({child._instances()}, {each}))")
         gathered = arrays[0] if len(arrays) == 1 else f"concat({', '.join(arrays)})"
-        while self._shared:
-            value, name = self._shared.popitem()
-            gathered = sql.let(name, value, gathered)
-        return gathered
+        shared, self._shared = self._shared, {}
+        return sql.let(f"shared_{self.depth}", sql.array(shared), gathered) if shared else gathered
 
 
 class Visit(NamedTuple):
@@ -103,8 +102,9 @@ def walk(event: Node, visits: Iterable[Visit], element_type: str) -> str:
     list. Anything else ends the path.
     """
     by_domain = _grouped(visits, lambda visit: visit.domain)
-    branches = {domain: event._gather(found) for domain, found in by_domain.items()}
-    otherwise = branches.pop(None, f"CAST(array() AS array<{element_type}>)")
+    nothing = f"CAST(array() AS array<{element_type}>)"
+    branches = {domain: event._gather(found, nothing) for domain, found in by_domain.items()}
+    otherwise = branches.pop(None, nothing)
     return sql.choose("domain_nm", branches, otherwise)
 
 

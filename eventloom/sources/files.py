@@ -1,8 +1,15 @@
 """The few file system calls that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
+def safe_name(name: str) -> str:
+    """A name from the data, escaped so that it is one step of a path and can't leave its folder."""
+    return quote(name, safe="").replace(".", "%2E")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system's object."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, located = locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, located = locate(spark, folder)

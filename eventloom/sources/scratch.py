@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.sources import files
 
+# A small table isn't read by every core: starting those tasks would cost more than their work.
+_MIN_BYTES_PER_TASK = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -42,11 +45,14 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Computes `rows` now, once, and returns them as read from the written table."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(path)
+        kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        n_tasks = 2 + files.size(self._spark, path) // _MIN_BYTES_PER_TASK
+        is_small = n_tasks < self._spark.sparkContext.defaultParallelism
+        return kept.coalesce(n_tasks) if is_small else kept
 
     def __enter__(self) -> Scratch:
         return self

@@ -12,7 +12,6 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
-from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +109,7 @@ class Warehouse:
         return 1 + max((batch for table in tables for batch in self.batches(table)), default=-1)
 
     def _folder(self, table: str) -> str:
-        return f"{self.root}/{quote(table, safe='').replace('.', '%2E')}"
+        return f"{self.root}/{files.safe_name(table)}"
 
     def _attempts(self, table: str) -> list[_Write]:
         folder = self._folder(table)
