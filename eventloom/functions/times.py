@@ -37,8 +37,8 @@ def time_text(time: str) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
-    """Microseconds from `start` to `end`."""
-    return f"timestampdiff(MICROSECOND, {start}, {end})"
+    """Microseconds from `start` to `end`. `timestampdiff` would use the session's time zone."""
+    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
 
 
 def epoch_micros(time: str) -> str:

@@ -1,6 +1,9 @@
 """All jobs by name, for the command line."""
 
 import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from eventloom.jobs import (
     checks,
@@ -14,9 +17,21 @@ from eventloom.jobs import (
     streams,
 )
 
-_MODULES = (consuming, streams, intake, checks, configuration, extracts, loads, monitoring, discovery)
+Job = Callable[..., DataFrame]
+
+_MODULES = (
+    consuming,
+    streams,
+    intake,
+    checks,
+    configuration,
+    extracts,
+    loads,
+    monitoring,
+    discovery,
+)
 
-JOBS = {
+JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
@@ -24,3 +39,8 @@ JOBS = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def writes(job: Job) -> bool:
+    """Whether a job writes tables, and so takes an `output_dir`."""
+    return "output_dir" in inspect.signature(job).parameters

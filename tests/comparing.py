@@ -1,11 +1,13 @@
 """Comparing a job's result with the brute-force model's."""
 
 from collections import Counter
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql.types import StructType
 
-from eventloom.jobs.registry import JOBS
+from eventloom.jobs.registry import JOBS, writes
+from eventloom.sources.warehouse import Warehouse
 from tests.model import consumer_jobs, event_jobs, table_jobs
 
 EXPECTED = {
@@ -16,11 +18,44 @@ EXPECTED = {
 }
 
 
-@cache
-def run_job(spark, world, name):
-    """A job's column types and rows, computed once for all the tests that look at them."""
-    result = JOBS[name](spark, world.folder)
-    return result.dtypes, result.collect()
+class JobRuns:
+    """Runs each job once on a world's tables, for all the tests that look at its results.
+
+    On small tables a job mostly waits for its plans, so several are run side by side.
+    """
+
+    def __init__(self, spark, world, output_root):
+        self.world = world
+        self._spark = spark
+        self._output_root = output_root
+        self._pool = ThreadPoolExecutor(5)
+        self._started = {}
+
+    def start(self, name):
+        if name not in self._started:
+            run = inheritable_thread_target(self._spark)(self.run)
+            self._started[name] = self._pool.submit(run, name)
+        return self._started[name]
+
+    def run(self, name):
+        """Runs a job now, and returns its column types and rows."""
+        options = {"output_dir": f"{self._output_root}/{name}"} if writes(JOBS[name]) else {}
+        result = JOBS[name](self._spark, self.world.folder, **options)
+        return result.dtypes, result.collect()
+
+    def types(self, name):
+        return self.start(name).result()[0]
+
+    def rows(self, name):
+        return self.start(name).result()[1]
+
+    def written(self, name):
+        """The tables that a job wrote."""
+        self.start(name).result()
+        return Warehouse(self._spark, f"{self._output_root}/{name}")
+
+    def close(self):
+        self._pool.shutdown(cancel_futures=True)
 
 
 def _comparable(value):
@@ -37,9 +72,8 @@ def assert_same_rows(actual, expected):
     assert (surplus[:3], lacking[:3]) == ([], []), f"{len(surplus)} surplus, {len(lacking)} lacking"
 
 
-def assert_matches_model(spark, world, name):
+def assert_matches_model(world, name, types, rows):
     expected = EXPECTED[name]
-    types, rows = run_job(spark, world, name)
     declared = StructType.fromDDL(", ".join(filter(None, [expected.columns, expected.unchecked])))
     assert sorted(types) == sorted((one.name, one.dataType.simpleString()) for one in declared)
     names = StructType.fromDDL(expected.columns).names

@@ -1,12 +1,14 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 
 from eventloom.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.comparing import JobRuns
 from tests.model.world import World
 
 
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,3 +41,15 @@ def awkward(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return World(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_runs(spark, sample, tmp_path_factory):
+    with closing(JobRuns(spark, sample, tmp_path_factory.mktemp("sample-output"))) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="session")
+def awkward_runs(spark, awkward, tmp_path_factory):
+    with closing(JobRuns(spark, awkward, tmp_path_factory.mktemp("awkward-output"))) as runs:
+        yield runs

@@ -6,16 +6,21 @@ from eventloom.jobs.registry import JOBS
 from tests.comparing import EXPECTED, assert_matches_model
 
 
-def test_every_job_with_a_fixed_result_is_modelled():
-    assert JOBS.keys() - EXPECTED.keys() == {"approx_hot_keys"}
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def runs(request):
+    """The runs on one set of tables, with the jobs of all selected tests already started."""
+    job_runs = request.getfixturevalue(f"{request.param}_runs")
+    for test in request.session.items:
+        if test.originalname == "test_result" and test.callspec.params["runs"] == request.param:
+            job_runs.start(test.callspec.params["name"])
+    return job_runs
 
 
-@pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_on_awkward_tables(spark, awkward, name):
-    assert list(EXPECTED[name](awkward)), "The tables should give the job something to find."
-    assert_matches_model(spark, awkward, name)
+def test_every_job_with_a_fixed_result_is_modelled():
+    assert JOBS.keys() - EXPECTED.keys() == {"approx_hot_keys"}
 
 
-@pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_model(spark, sample, name)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in EXPECTED])
+def test_result(runs, name):
+    assert runs.rows(name), "The tables should give the job something to find."
+    assert_matches_model(runs.world, name, runs.types(name), runs.rows(name))
