@@ -60,4 +60,5 @@ def table_changes(warehouse: Warehouse, tables: Iterable[str], since: int) -> Da
         rows, ["table_name"], "count_if(NOT is_after) AS n_before", "count_if(is_after) AS n_after"
     )
     fields = "table_name: string, is_new: boolean, added_columns: array<string>"
-    return from_records(warehouse.spark, shapes, fields).join(counts, "table_name", "left").fillna(0)
+    described = from_records(warehouse.spark, shapes, fields)
+    return described.join(counts, "table_name", "left").fillna(0)

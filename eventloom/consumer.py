@@ -15,8 +15,8 @@ from eventloom.operators.envelope import POSITION
 from eventloom.operators.loading import Loader
 from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.routing import Router
-from eventloom.operators.shredding import list_bad_values
 from eventloom.operators.validation import CreationRule
+from eventloom.operators.value_reports import list_bad_values
 from eventloom.sources import files
 from eventloom.sources.outputs import Output, OutputUnavailable
 from eventloom.sources.scratch import Scratch
@@ -51,11 +51,16 @@ class Outputs:
 
 @dataclass(frozen=True)
 class Settings:
-    """How the consumer names itself in audit rows and log records, and what counts as creation."""
+    """How the consumer names itself in audit rows and log records, and what it checks.
+
+    By default a spec's last rule is checked, on the first element of each list on its path. With
+    `every_reference`, all rules are checked on all elements.
+    """
 
     job_name: str = "PreProcessor"
     environment: str = "production"
     creation_rule: CreationRule = CreationRule()
+    every_reference: bool = False
 
 
 class EmptyMapping(ValueError):
@@ -162,8 +167,15 @@ class Consumer:
         if missing := required - tables.keys():
             raise ValueError(f"The warehouse lacks {', '.join(sorted(missing))}.")
         loader = Loader(self.mapping, self.warehouse, batch)
-        trail = tables[AUDIT_TABLE]
-        router = Router(self.mapping, loader.targets, tables, trail, self._exclusions, creation_rule)
+        router = Router(
+            self.mapping,
+            loader.targets,
+            tables,
+            tables[AUDIT_TABLE],
+            self._exclusions,
+            creation_rule,
+            self.settings.every_reference,
+        )
         return loader, router
 
     def _park_waiting(self, decided: DataFrame, messages: DataFrame, batch: int) -> bool:

@@ -43,25 +43,23 @@ def is_empty(value: str) -> str:
     return f"coalesce({is_null_token(f'CAST({value} AS STRING)')}, true)"
 
 
-def read_as(value: str, logical_type: str) -> str:
-    """A JSON value as its logical type; null if it is empty or unreadable."""
-    return f"CAST({normalize(value, logical_type)} AS {SPARK_TYPES.get(logical_type, 'string')})"
-
-
-def normalize(value: str, logical_type: str, string: str | None = None) -> str:
-    """`read_as`, but as a text that casts exactly to the type, so that one array holds a row.
+def read_as(value: str, logical_type: str, string: str | None = None) -> str:
+    """A JSON value as its logical type; null if it is empty or unreadable.
 
     `string` may name the value already cast to STRING.
     """
+    spark_type = SPARK_TYPES.get(logical_type, "string")
+    return f"CAST({normalize(value, logical_type, string)} AS {spark_type})"
+
+
+def normalize(value: str, logical_type: str, string: str | None = None) -> str:
+    """`read_as`, but as a text that casts exactly to the type, so that one array holds a row."""
     string = string or f"CAST({value} AS STRING)"
     return _READERS[logical_type](value, string)
 
 
 def _text(value: str, string: str) -> str:
-    return f"""CASE
-        WHEN octet_length({string}) > 5 THEN {string}
-        WHEN NOT {is_null_token(string)} THEN {content(value, string)}
-    END"""
+    return f"CASE WHEN NOT {is_null_token(string)} THEN {content(value, string)} END"
 
 
 def _flag(value: str, string: str) -> str:

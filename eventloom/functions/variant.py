@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from eventloom.functions.sql import identifier, let, literal
 
+_MEMBERS = "map<string, variant>"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -35,6 +36,17 @@ def decode(string: str, schema: str = "variant") -> str:
     return f"IF({is_ascii(string)}, coalesce({_parse(string, schema)}, {second_try}), NULL)"
 
 
+def decode_members(string: str) -> str:
+    """The members of a string that is known to decode to an object, as a map.
+
+    Parsing straight to a map costs a third as much as going through one VARIANT, but keeps every
+    one of a repeated key.
+    """
+    unique = "size(array_distinct(map_keys(members))) = size(members)"
+    last_of_each = f"CAST({decode(string)} AS {_MEMBERS})"
+    return let("members", decode(string, _MEMBERS), f"IF({unique}, members, {last_of_each})")
+
+
 def _parse(string: str, schema: str, non_finite: bool = False) -> str:
     """Spark's parser stops after the first value and ignores the rest.
 
@@ -118,14 +130,22 @@ def text(value: str, string: str | None = None) -> str:
 
 
 def content(value: str, string: str) -> str:
-    """`text`, but null for JSON null too."""
+    """`text`, but null for JSON null too.
+
+    Spark shows 5.0 as 5, which would make it the same id as that integer. Only the type tells them
+    apart: an integer of up to 18 digits is never parsed as a decimal.
+    """
+    is_short_number = f"{string} < ':' AND octet_length({string}) <= 18"
     return f"""CASE
         WHEN {string} IN ('true', 'false') AND schema_of_variant({value}) = 'BOOLEAN'
             THEN IF({string} = 'true', 'True', 'False')
+        WHEN {is_short_number} AND endswith(schema_of_variant({value}), ',0)')
+            THEN concat({string}, '.0')
         ELSE {string}
     END"""
 
 
 def texts(values: str) -> str:
     """The `text` of each value of an array. Each is cast once, which is the costly part."""
-    return f"zip_with({values}, CAST({values} AS array<string>), (part, shown) -> {text('part', 'shown')})"
+    strings = f"CAST({values} AS array<string>)"
+    return f"zip_with({values}, {strings}, (part, shown) -> {text('part', 'shown')})"

@@ -8,11 +8,12 @@ from eventloom.operators import documents, envelope, references, shredding, vali
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.frames import aggregate
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.tables import AUDIT_TABLE, read_table, read_tables
+from eventloom.sources.tables import AUDIT_TABLE, STORED_KEYS, read_table, read_tables
 
 
 def _validated(opened: DataFrame, data_dir: str, *carried: str) -> DataFrame:
-    tables = read_tables(opened.sparkSession, data_dir, AUDIT_TABLE, "event_exclusion", "fund_master")
+    spark = opened.sparkSession
+    tables = read_tables(spark, data_dir, AUDIT_TABLE, "event_exclusion", "fund_master")
     inputs = opened.selectExpr(*POSITION, *validation.check_inputs(), *carried)
     return validation.validate(inputs, *tables.values())
 
@@ -71,6 +72,12 @@ def ri_check_all_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the stored rows that refer to something that isn't stored, by the mapping's rules."""
+    mapping, stored = read_mapping(spark, data_dir), read_stored(spark, data_dir)
+    return references.check_stored_rows(mapping, stored, STORED_KEYS)
+
+
 def event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes JSON log records of every message's intake and validation."""
     judged = _validated(envelope.open_messages(read_messages(spark, data_dir)), data_dir, "refusal")
@@ -93,10 +100,10 @@ def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_status <> 'OK' AS unloadable",
         f"{envelope.EVENT_TIME} IS NULL AS bad_time",
         f"{found} AS references",
-    ).selectExpr(
-        *POSITION, "publisher_id", "verdict <> 'OK' AS invalid", "unloadable", "bad_time", "references"
     )
-    checked = references.first_failure(judged, rules, stored)
+    flags = ("verdict <> 'OK' AS invalid", "unloadable", "bad_time")
+    flagged = judged.selectExpr(*POSITION, "publisher_id", *flags, "references")
+    checked = references.first_failure(flagged, rules, stored)
     faults = ("invalid", "ri_failed", "unloadable", "bad_time")
     return aggregate(
         checked.selectExpr("*", "failure IS NOT NULL AS ri_failed"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE
+from eventloom.consumer import EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE, Settings
 from eventloom.jobs.inputs import (
     open_consumer,
     open_warehouse,
@@ -27,7 +27,7 @@ def consume_events(spark: SparkSession, data_dir: str, output_dir: str | None =
 def resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Takes over from a stopped consumer: consumes the messages that its audit trail never closed."""
+    """Takes over from a stopped consumer: consumes the messages that it never closed."""
     history = read_table(spark, data_dir, AUDIT_TABLE)
     consumer = open_consumer(spark, data_dir, output_dir)
     consumer.consume(audit_reports.unclosed(read_messages(spark, data_dir), history), batch=0)
@@ -50,7 +50,9 @@ def loaded_fund_master(
     return funds.selectExpr(*stored.columns, "was_stored IS NULL AS is_new")
 
 
-def published_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def published_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Writes the notice of every event that the consumer loads: its envelope, without payload."""
     consumer = open_consumer(spark, data_dir, output_dir)
     decided = consumer.decide(read_messages(spark, data_dir), ["notice"])
@@ -95,6 +97,14 @@ def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return consumer.warehouse.append(AUDIT_TABLE, rows)
 
 
+def strict_reference_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows each message's outcome if all references were checked, without writing any output."""
+    consumer = open_consumer(spark, data_dir, None, Settings(every_reference=True))
+    return consumer.decide(read_messages(spark, data_dir)).select(
+        *POSITION, "event_id", "outcome", "failure.field_id", "failure.ri_table", "failure.ri_value"
+    )
+
+
 def suspense_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consumes the parked events once more. Those that still lack a reference are parked anew."""
     consumer = open_consumer(spark, data_dir, output_dir)

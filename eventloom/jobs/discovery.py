@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.jobs.inputs import open_output, read_mapping, read_messages
 from eventloom.operators import audit, envelope, profiling, shredding, sketches, type_learning
 from eventloom.operators.frames import aggregate
+from eventloom.operators.value_reports import measure_coverage
 from eventloom.sources.tables import AUDIT_TABLE, read_table
 
 
@@ -22,7 +23,7 @@ def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures how often the events fill each mapped column, leave it null or break its type."""
     mapping = read_mapping(spark, data_dir)
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    return shredding.measure_coverage(shredded, mapping)
+    return measure_coverage(shredded, mapping)
 
 
 def learn_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def learn_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Writes daily sketches of each domain's ids and funds, and estimates their numbers from them."""
+    """Writes daily sketches of each domain's ids and funds, and estimates their numbers."""
     summaries = sketches.summarize_traffic(read_messages(spark, data_dir))
     written = open_output(spark, output_dir).replace("traffic_summaries", summaries)
     return sketches.estimate_traffic(written)

@@ -11,8 +11,8 @@ from eventloom.functions.coerce import CHAR, CLOB, DATE, NUMBER, TIMESTAMP, VARC
 from eventloom.functions.times import UTC_NOW
 from eventloom.jobs.inputs import read_messages
 from eventloom.operators.envelope import ARRIVAL, POSITION
+from eventloom.operators.extracting import shred_path, shred_scalars
 from eventloom.operators.frames import aggregate
-from eventloom.operators.shredding import shred_path, shred_scalars
 from eventloom.plans.bindings import (
     ENTITY_ID,
     EVENT_ID,
@@ -69,7 +69,7 @@ def coerce_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads whether each price is final, as Y or N for the known spellings, beside what was sent."""
+    """Reads whether each price is final, as Y or N for known spellings, beside what was sent."""
     return _extract(
         read_messages(spark, data_dir),
         *_PRICES,

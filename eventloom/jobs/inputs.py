@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import Consumer, Outputs
+from eventloom.consumer import Consumer, Settings
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.skew import balanced
@@ -39,8 +39,9 @@ def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -
 
 
 def open_consumer(
-    spark: SparkSession, data_dir: str, output_dir: str | None, outputs: Outputs = Outputs()
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = Settings()
 ) -> Consumer:
     """A consumer with the folder's mapping, exclusion list and error catalogue."""
     tables = read_tables(spark, data_dir, "event_map", "event_exclusion", "event_exception")
-    return Consumer(*tables.values(), open_warehouse(spark, data_dir, output_dir), outputs)
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    return Consumer(*tables.values(), warehouse, settings=settings)

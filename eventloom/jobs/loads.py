@@ -12,8 +12,10 @@ from eventloom.jobs.extracts import SHARE_CLASS_COLUMNS
 from eventloom.jobs.inputs import open_output, open_warehouse, read_mapping, read_messages
 from eventloom.operators import compensation, merging, shredding
 from eventloom.operators.envelope import ARRIVAL, POSITION
+from eventloom.operators.extracting import shred_path
 from eventloom.operators.frames import union_all
 from eventloom.operators.loading import LOAD_INPUTS, Loader
+from eventloom.operators.value_reports import list_bad_values, list_values
 from eventloom.plans.bindings import EVENT_ID, ChildMember, ParentMember
 from eventloom.plans.targets import plan_targets
 from eventloom.sources.scratch import Scratch
@@ -28,7 +30,9 @@ _DEPENDS_ON = {
 }
 
 
-def shred_by_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shred_by_mapping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Shreds all events by the mapping into one typed data set per target, without any check.
 
     Returns the values of all those rows in one shape, a row per value.
@@ -44,26 +48,27 @@ def shred_by_mapping(spark: SparkSession, data_dir: str, output_dir: str | None
             for target in plan_targets(mapping)
         ],
     )
-    return shredding.list_values(rows, mapping)
+    return list_values(rows, mapping)
 
 
 def rows_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Says whether each event can be loaded, and how many rows it gives, drops or leaves blank."""
     mapping = read_mapping(spark, data_dir).for_judging()
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    return shredded.select(*POSITION, "event_id", "load_status", "row_count", "n_dropped", "n_blank")
+    counts = ("row_count", "n_dropped", "n_blank")
+    return shredded.select(*POSITION, "event_id", "load_status", *counts)
 
 
 def row_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantines every mapped value that can't be read as its type, so none is lost silently."""
     mapping = read_mapping(spark, data_dir).for_judging()
     shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    rejects = shredding.list_bad_values(shredded, mapping)
+    rejects = list_bad_values(shredded, mapping)
     return open_output(spark, output_dir).replace(REJECTED_VALUES, rejects)
 
 
 def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Loads every loadable event into the mapped tables, without validating it, and reports on each.
+    """Loads every loadable event, unvalidated, into the mapped tables and reports on each table.
 
     Events that can't be loaded go to `failed_events`, and unreadable values to `rejected_values`.
     """
@@ -78,14 +83,14 @@ def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = No
         [
             lambda: loader.load(events, scratch),
             lambda: warehouse.append("failed_events", failed),
-            lambda: warehouse.append(REJECTED_VALUES, shredding.list_bad_values(events, mapping)),
+            lambda: warehouse.append(REJECTED_VALUES, list_bad_values(events, mapping)),
         ],
     )
     return loader.report(events, inserted)
 
 
 def _share_class_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shredding.shred_path(
+    return shred_path(
         read_messages(spark, data_dir),
         "FUND",
         "payload|ShareClasses",
@@ -124,7 +129,7 @@ def ignored_insert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fund_states(spark: SparkSession, data_dir: str, **members: tuple[str, str]) -> DataFrame:
     members = {"ub_fd_id": ("uBERFundId", VARCHAR2), **members}
     columns = {name: (ChildMember("payload", key), kind) for name, (key, kind) in members.items()}
-    return shredding.shred_path(read_messages(spark, data_dir), "FUND", "", **columns)
+    return shred_path(read_messages(spark, data_dir), "FUND", "", **columns)
 
 
 def fund_upsert_latest(
@@ -146,11 +151,12 @@ def fund_upsert_latest(
     )
     merged = Scratch(spark).keep(merged)
     open_output(spark, output_dir).replace("fund_master", merged.drop("merge_action"))
-    return merged.select("ub_fd_id", "fd_nm", "open_ind", "tot_assets", "bn_event_id", "merge_action")
+    state = ("fd_nm", "open_ind", "tot_assets", "bn_event_id")
+    return merged.select("ub_fd_id", *state, "merge_action")
 
 
 def column_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Adds `risk_band` to the stored funds, from the latest retained event that has a usable one."""
+    """Adds `risk_band` to the stored funds, from the latest retained event with a usable one."""
     bands = _fund_states(spark, data_dir, risk_band=("riskBand", NUMBER)).dropna(subset="risk_band")
     filled = merging.backfill(
         read_table(spark, data_dir, "fund_master"),

@@ -16,7 +16,7 @@ from eventloom.operators.envelope import POSITION
 from eventloom.operators.frames import aggregate
 from eventloom.sources.tables import AUDIT_TABLE, read_table
 from eventloom.streaming import funds, intake, monitors
-from eventloom.streaming.replay import replay
+from eventloom.streaming.replay import Inbox
 
 
 def source_events(
@@ -25,7 +25,7 @@ def source_events(
     """Lands the raw messages, `max_files` per batch, and reports each partition's offsets."""
     output = open_output(spark, output_dir)
     messages = read_table(spark, data_dir, "event_messages")
-    replay(messages, partial(intake.land, warehouse=output), max_files=max_files)
+    Inbox(output, max_files).replay(messages, partial(intake.land, warehouse=output))
     return intake.describe_partitions(output.read(intake.LANDED))
 
 
@@ -34,7 +34,8 @@ def consume_events_stream(
 ) -> DataFrame:
     """Runs the whole consumer as a stream, and counts the rows that each output gained."""
     consumer = open_consumer(spark, data_dir, output_dir)
-    replay(read_messages(spark, data_dir), partial(intake.consume, consumer=consumer))
+    job = partial(intake.consume, consumer=consumer)
+    Inbox(consumer.warehouse).replay(read_messages(spark, data_dir), job)
     gained = trace_rows(consumer.warehouse, consumer.mapping.targets)
     return aggregate(gained, ["output_name", "domain_nm"], "count(*) AS n_rows")
 
@@ -42,7 +43,8 @@ def consume_events_stream(
 def stream_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Passes on the first event of each id that no earlier run has finished."""
     output, audit = open_output(spark, output_dir), read_table(spark, data_dir, AUDIT_TABLE)
-    replay(read_messages(spark, data_dir), partial(intake.deduplicate, audit=audit, warehouse=output))
+    job = partial(intake.deduplicate, audit=audit, warehouse=output)
+    Inbox(output).replay(read_messages(spark, data_dir), job)
     return output.read(intake.FIRST_EVENTS)
 
 
@@ -58,7 +60,7 @@ def stream_hourly_rejects(
         registry=read_table(spark, data_dir, "fund_master"),
         warehouse=output,
     )
-    replay(read_messages(spark, data_dir), job)
+    Inbox(output).replay(read_messages(spark, data_dir), job)
     return monitors.hourly_verdicts(output).read()
 
 
@@ -67,7 +69,8 @@ def stream_late_events(
 ) -> DataFrame:
     """Counts events by the day they happened, and diverts those that are over an hour late."""
     output = open_output(spark, output_dir)
-    replay(read_messages(spark, data_dir), partial(monitors.divert_late_events, warehouse=output))
+    job = partial(monitors.divert_late_events, warehouse=output)
+    Inbox(output).replay(read_messages(spark, data_dir), job)
     return monitors.daily_lateness(output).read()
 
 
@@ -76,7 +79,8 @@ def stream_fund_registry(
 ) -> DataFrame:
     """Keeps each fund's event counts and latest event, counting those that arrive out of order."""
     output = open_output(spark, output_dir)
-    replay(read_messages(spark, data_dir), partial(funds.track_funds, warehouse=output))
+    job = partial(funds.track_funds, warehouse=output)
+    Inbox(output).replay(read_messages(spark, data_dir), job)
     activity = funds.fund_activity(output).read()
     return activity.selectExpr(
         "* EXCEPT (latest)",
@@ -90,11 +94,11 @@ def stream_price_upsert(
 ) -> DataFrame:
     """Keeps the newest price of each share class and day. A late, older one never replaces it."""
     output = open_output(spark, output_dir)
-    replay(read_messages(spark, data_dir), partial(funds.upsert_prices, warehouse=output))
+    job = partial(funds.upsert_prices, warehouse=output)
+    Inbox(output).replay(read_messages(spark, data_dir), job)
     prices = funds.class_prices(output).read()
-    return prices.select(
-        "class_id", "valued_dt", "winner.nav_amt", "winner.event_id", "winner.event_time", "n_offers"
-    )
+    winner = ("winner.nav_amt", "winner.event_id", "winner.event_time")
+    return prices.select("class_id", "valued_dt", *winner, "n_offers")
 
 
 def stream_suspense_release(
@@ -103,7 +107,7 @@ def stream_suspense_release(
     """Holds prices and holdings of unknown funds for a day, and says what became of each."""
     output = open_output(spark, output_dir)
     hold = funds.FundHold(read_table(spark, data_dir, "fund_master"), output)
-    replay(read_messages(spark, data_dir), hold.writer)
+    Inbox(output).replay(read_messages(spark, data_dir), hold.writer)
     hold.give_up()
     ended = output.read(funds.PASSED_EVENTS).unionByName(output.read(SUSPENSE))
     return ended.select(*POSITION, "fund_id", "hold_status", "wait_ms")

@@ -17,7 +17,7 @@ from eventloom.operators.audit import (
 )
 from eventloom.operators.envelope import DEFAULT_DOMAIN, POSITION
 from eventloom.operators.frames import aggregate
-from eventloom.operators.skew import Running, lookup, with_running
+from eventloom.operators.skew import Running, lookup, with_running, without_match
 from eventloom.sources.scratch import Scratch
 
 
@@ -60,7 +60,7 @@ def stuck_messages(audit: DataFrame) -> DataFrame:
 
 def unclosed(messages: DataFrame, audit: DataFrame) -> DataFrame:
     """The messages that a stopped consumer left without a closing row: where to take over."""
-    return messages.join(positioned(audit.where(IS_CLOSING)), list(POSITION), "left_anti")
+    return without_match(messages, positioned(audit.where(IS_CLOSING)), *POSITION)
 
 
 def flag_started(messages: DataFrame, audit: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def flag_started(messages: DataFrame, audit: DataFrame) -> DataFrame:
 def daily_rollup(audit: DataFrame) -> DataFrame:
     """Closing rows, event ids and loaded rows per day, domain and reason, with subtotals."""
     reasons = " ".join(
-        f"WHEN startswith(rslt, {literal(text)}) THEN '{name}'" for name, text in RESULT_TEXTS.items()
+        f"WHEN startswith(rslt, {literal(text)}) THEN '{outcome}'"
+        for outcome, text in RESULT_TEXTS.items()
     )
     levels = ("audit_day", "domain_nm", "reason")
     closings = audit.where(IS_CLOSING).distinct()
@@ -104,7 +105,7 @@ def offset_gaps(audit: DataFrame) -> DataFrame:
         positioned(audit).select(*POSITION).distinct(),
         ["msg_partition"],
         "msg_offset",
-        "shiftright(msg_offset, 16)",
+        Scratch(audit.sparkSession),
         previous=Running("max", "msg_offset"),
     )
     return positions.where("msg_offset - previous > 1").selectExpr(

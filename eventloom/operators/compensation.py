@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from eventloom.functions.sql import literal
 from eventloom.operators.audit import finishes
 from eventloom.operators.chains import follow_chains
-from eventloom.operators.skew import lookup
+from eventloom.operators.skew import lookup, without_match
 from eventloom.plans.targets import EVENT_COLUMN
 from eventloom.sources.scratch import Scratch
 
@@ -17,7 +17,7 @@ def unpublished_events(audit: DataFrame) -> DataFrame:
     """The `event_id` and `domain_nm` of events that failed to publish and never finished."""
     failed = audit.where(f"startswith(rslt, {literal(_UNPUBLISHED)})")
     ids = failed.selectExpr("evnt_id AS event_id", "domain_nm").dropna().distinct()
-    return ids.join(finishes(audit), "event_id", "left_anti")
+    return without_match(ids, finishes(audit), "event_id")
 
 
 def flag_deleted(rows: DataFrame, domain: str, failed: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def flag_deleted(rows: DataFrame, domain: str, failed: DataFrame) -> DataFrame:
     ids = failed.where(f"domain_nm = {literal(domain)}").selectExpr(
         f"event_id AS {EVENT_COLUMN}", "true AS has_failed"
     )
-    return lookup(rows, ids, EVENT_COLUMN).selectExpr(*rows.columns, "has_failed IS TRUE AS deleted")
+    flagged = lookup(rows, ids, EVENT_COLUMN)
+    return flagged.selectExpr(*rows.columns, "has_failed IS TRUE AS deleted")
 
 
 def dependents(rows: DataFrame, scratch: Scratch) -> DataFrame:

@@ -36,7 +36,7 @@ def _json(value: str) -> str:
 
 def notice(event_time: str) -> str:
     """An event without its payload and with a readable time: `struct<member_names, notice>`."""
-    members = f"CAST({variant.decode('msg_value')} AS map<string, variant>)"
+    members = variant.decode_members("msg_value")
     rewritten = f"""map_concat(
         map_filter({members}, (name, value) -> name NOT IN ('payload', 'eventTimestamp')),
         map('eventTimestamp', CAST({times.time_text(event_time)} AS VARIANT)))"""
@@ -141,7 +141,9 @@ def log_records(judged: DataFrame, outcome: str, environment: str) -> DataFrame:
         return [step("INFO", "validation", text) for text in ("'Validation is started'", completed)]
 
     failure = step("ERROR", "validation", "'Validation Failed'")
-    by_outcome = {name: sql.array([*validation(f"'F|{name}'"), failure]) for name in FAILED_VERDICTS}
+    by_outcome = {
+        name: sql.array([*validation(f"'F|{name}'"), failure]) for name in FAILED_VERDICTS
+    }
     for name, message in _REFUSAL_MESSAGES.items():
         by_outcome[name] = sql.array([step("ERROR", "intake", sql.literal(message))])
     steps = sql.choose(outcome, by_outcome, sql.array(validation("'T|None'")))

@@ -1,6 +1,10 @@
 """From raw messages to events: decoding, the envelope gate and the envelope's fields."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventloom.functions import sql, times, variant
 from eventloom.functions.coerce import VARCHAR2, VERBATIM, read_as
@@ -8,11 +12,13 @@ from eventloom.plans.walk import Node
 
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL = "struct(received_at, msg_partition, msg_offset)"
-ARRIVAL_MINUTE = f"{times.epoch_micros('received_at')} div 60000000"
 
 # The domain under which messages that aren't events are reported.
 DEFAULT_DOMAIN = "DEFAULT-DOMAIN"
 
+# The upper-cased texts of the JSON values that are words but no strings.
+_UNQUOTED_WORDS = ("NONE", "TRUE", "FALSE", "NAN", "INFINITY")
+
 _ENVELOPE_KEYS = (
     "eventId",
     "domainName",
@@ -76,6 +82,18 @@ def read_events(messages: DataFrame, event: Node | None = None) -> DataFrame:
     return open_messages(messages, event).where("refusal IS NULL")
 
 
+def read_domains(messages: DataFrame, *domains: str, event: Node | None = None) -> DataFrame:
+    """The events of some domains. Most other messages are passed over without being parsed.
+
+    An event spells its domain's name somewhere in quotes, unless it uses escapes.
+    """
+    if all(domain.isalpha() and domain not in _UNQUOTED_WORDS for domain in domains):
+        upper_cased = F.upper("msg_value")
+        spellings = ["\\U", *(f'"{domain}"' for domain in domains)]
+        messages = messages.where(reduce(or_, map(upper_cased.contains, spellings)))
+    return read_events(messages, event).where(F.col("domain_nm").isin(*domains))
+
+
 def gate(messages: DataFrame) -> DataFrame:
     """Each message with its `gate`: OK, or the first thing that it lacks."""
     verdict = f"coalesce(refusal, IF({HAS_HEADER}, 'OK', 'ETORECMISSING')) AS gate"

@@ -1,7 +1,7 @@
 """Loading shredded rows into the target tables: first row of a key wins, child keys move up.
 
-The rows of all targets go through one shuffle together. The result is sorted by table, so that
-each table's write skips the others' pages.
+The rows of all targets that have a unique key go through one shuffle together; the others need
+none. The result is sorted by spec, so that each table's write skips the others' pages.
 """
 
 from collections import defaultdict
@@ -17,7 +17,7 @@ from eventloom.operators.envelope import POSITION
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.operators.sequencing import ARRIVAL_TURN, BEFOREHAND
 from eventloom.operators.shredding import typed_rows
-from eventloom.operators.skew import first_per, lookup
+from eventloom.operators.skew import first_per, lookup, with_match
 from eventloom.plans.mapping import Mapping, MoveUp
 from eventloom.plans.targets import EVENT_COLUMN, Target, plan_targets
 from eventloom.sources.scratch import Scratch
@@ -62,10 +62,8 @@ class Loader:
 
     def unload(self) -> None:
         """Takes the batch's rows and move-ups out of every target again."""
-        withdraw = self._warehouse.withdraw
-        concurrently(
-            self._warehouse.spark, [partial(withdraw, one.name, self._batch) for one in self.targets]
-        )
+        withdraw = partial(self._warehouse.withdraw, batch=self._batch)
+        concurrently(self._warehouse.spark, [partial(withdraw, one.name) for one in self.targets])
 
     def report(self, events: DataFrame, inserted: DataFrame) -> DataFrame:
         """Per table that a load offered rows: how many it took and ignored, and now holds."""
@@ -73,8 +71,8 @@ class Loader:
         table = [f"{sql.choose('spec_no', names, sql.literal(None))} AS table_name"]
         offered = events.selectExpr("explode(offers.spec_no) AS spec_no")
         written = [
-            self._warehouse.read(target.name).selectExpr(f"{sql.literal(target.name)} AS table_name")
-            for target in self.targets
+            self._warehouse.read(one.name).selectExpr(f"{sql.literal(one.name)} AS table_name")
+            for one in self.targets
         ]
         taken = ("count(*) AS n_inserted", "count(DISTINCT turn) AS n_events")
         after = union_all(written or [inserted.selectExpr(*table)])
@@ -93,26 +91,28 @@ class Loader:
         )
 
     def _insertable(self, events: DataFrame) -> DataFrame:
+        """All rows of the targets without a unique key, and the rows with a new key of the rest."""
+        offers = events.selectExpr(*POSITION, "turn", "posexplode(offers) AS (row_no, row)")
+        rows = offers.selectExpr(*POSITION, "turn", "row_no", "row.*")
+        keyed = [target for target in self.targets if target.unique_key]
+        has_key = F.col("spec_no").isin([spec_no for target in keyed for spec_no in target.specs])
+        insertable = rows.where(~has_key).unionByName(self._new_keys(rows.where(has_key), keyed))
+        return insertable.drop("row_no").sortWithinPartitions("spec_no")
+
+    def _new_keys(self, rows: DataFrame, targets: list[Target]) -> DataFrame:
         """The rows whose key is neither null, nor stored, nor taken by an earlier row."""
         keys, stored = {}, []
-        for number, target in enumerate(self.targets):
-            if not target.unique_key:
-                keys.update(dict.fromkeys(target.specs, f"concat('{number}:', hex(turn), row_no)"))
-                continue
-            tagged = f"concat('{number}:', CAST({{}} AS STRING))"
-            keys.update(dict.fromkeys(target.specs, tagged.format(target.value(target.unique_key))))
+        for number, target in enumerate(targets):
+            offered = _tagged(number, target.value(target.unique_key))
+            keys.update(dict.fromkeys(target.specs, offered))
             table = self._existing.get(target.name)
             if table is not None and target.unique_key in table.columns:
-                column = sql.identifier(target.unique_key)
-                stored.append(table.selectExpr(f"{tagged.format(column)} AS row_key"))
-        rows = (
-            events.selectExpr(*POSITION, "turn", "posexplode(offers) AS (row_no, row)")
-            .selectExpr(*POSITION, "turn", "row_no", "row.*")
-            .selectExpr("*", f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key")
-        )
-        first = first_per(rows, ["row_key"], "struct(turn, spec_no, row_no)").dropna(subset="row_key")
+                taken = _tagged(number, sql.identifier(target.unique_key))
+                stored.append(table.selectExpr(f"{taken} AS row_key"))
+        keyed = rows.selectExpr("*", f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key")
+        first = first_per(keyed, ["row_key"], "struct(turn, spec_no, row_no)")
         new = first.join(union_all(stored), "row_key", "left_anti") if stored else first
-        return new.sortWithinPartitions("row_key").drop("row_key", "row_no")
+        return new.dropna(subset="row_key").drop("row_key")
 
     def _moves(self, events: DataFrame) -> DataFrame:
         """The last key that each spec moves up, per event id and value of the parent."""
@@ -145,7 +145,12 @@ class Loader:
         if not target.move_ups or EVENT_COLUMN not in existing.columns:
             return True
         movers = moves.selectExpr(f"event_id AS {EVENT_COLUMN}")
-        return existing.join(movers, EVENT_COLUMN, "left_semi").isEmpty()
+        return with_match(existing, movers, EVENT_COLUMN).isEmpty()
+
+
+def _tagged(target_no: int, key: str) -> str:
+    """A key as a text that differs from the keys of all other targets."""
+    return f"concat('{target_no}:', CAST({key} AS STRING))"
 
 
 def _moved_up(rows: DataFrame, target: Target, moves: DataFrame) -> DataFrame:

@@ -8,15 +8,25 @@ from eventloom.functions.times import micros_between
 from eventloom.operators.envelope import DEFAULT_DOMAIN
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import Running, with_running
+from eventloom.sources.scratch import Scratch
 
 # A record is `YYYY-MM-DD HH:MM:SS,mmm - logger - LEVEL - ` and then a JSON object.
 _PREFIX = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [^ ]+ - [^ ]+ - "
-_RECORD_SCHEMA = "struct<message: variant, application: variant, Identity: variant, caller: variant>"
+_RECORD_SCHEMA = """struct<message: variant, application: variant,
+                           Identity: variant, caller: variant>"""
 _STAGE_STEP = r"^[^ ]+ (started|completed|failed)\z"
 
 RECORD_COLUMNS = (
-    "log_file line_no logged_at log_level log_message application event_id caller_method caller_line"
-).split()
+    "log_file",
+    "line_no",
+    "logged_at",
+    "log_level",
+    "log_message",
+    "application",
+    "event_id",
+    "caller_method",
+    "caller_line",
+)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_durations(records: DataFrame) -> DataFrame:
-    """Per application and stage, how often it completes, fails or never ends, and how long it takes.
+    """How often each application's stages complete, fail or never end, and how long they take.
 
     A start is ended by the next step of the same file, event and stage. `records` is read twice.
     """
@@ -66,7 +76,7 @@ def stage_durations(records: DataFrame) -> DataFrame:
         steps,
         ["log_file", "event_id", "stage"],
         "~line_no",
-        "shiftright(~line_no, 16)",
+        Scratch(records.sparkSession),
         following=Running("min", "struct(line_no, step, logged_at)"),
     )
     elapsed = micros_between("logged_at", "following.logged_at")

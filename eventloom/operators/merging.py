@@ -44,7 +44,9 @@ def backfill(
     return stored.join(latest, key, "left").select(*stored.columns, *columns)
 
 
-def lost_changes(stored: DataFrame, offers: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def lost_changes(
+    stored: DataFrame, offers: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
     """Per stored key and column, the offered values that differ and so are lost by ignoring."""
     differences = sql.array(
         sql.struct(

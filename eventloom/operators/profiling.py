@@ -25,7 +25,8 @@ def _descend(path: str, name: str, children: str) -> str:
     return f"""aggregate(
         sequence(0, {n_brackets}),
         array({payload}),
-        (levels, depth) -> IF(size(element_at(levels, -1)) = 0, levels, array_append(levels, {deeper})),
+        (levels, depth) ->
+            IF(size(element_at(levels, -1)) = 0, levels, array_append(levels, {deeper})),
         levels -> flatten(levels))"""
 
 
@@ -44,8 +45,8 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     listed = (
         read_events(messages)
         .selectExpr("domain_nm", f"{shapes} AS shapes")
-        .selectExpr("domain_nm", "posexplode(array(shapes, array_distinct(shapes))) AS (list, shapes)")
-        .selectExpr("domain_nm", "list", "explode(shapes) AS shape")
+        .selectExpr("*", "posexplode(array(shapes, array_distinct(shapes))) AS (list, listed)")
+        .selectExpr("domain_nm", "list", "explode(listed) AS shape")
     )
     counts = aggregate(
         listed,
@@ -87,15 +88,18 @@ def unknown_members(messages: DataFrame, mapping: Mapping) -> DataFrame:
         known = sql.literal(sorted(mapping.known_names[domain]))
         found = sql.struct(spec_path=sql.literal("|".join(path)), member_name="name")
         names = f"flatten(transform(array_compact({nodes}), node -> map_keys(node)))"
-        return f"transform(filter({names}, name -> NOT array_contains({known}, name)), name -> {found})"
+        unknown = f"filter({names}, name -> NOT array_contains({known}, name))"
+        return f"transform({unknown}, name -> {found})"
 
     places = {(spec.domain, spec.path) for spec in mapping.specs if spec.domain and spec.path}
-    visits = [Visit(domain, path[:-1], partial(emit, domain, path)) for domain, path in sorted(places)]
+    visits = [
+        Visit(domain, path[:-1], partial(emit, domain, path)) for domain, path in sorted(places)
+    ]
     event = event_node()
     unknown = walk(event, visits, "struct<spec_path: string, member_name: string>")
     members = (
         read_events(messages, event)
-        .selectExpr("domain_nm", "received_at", f"{PUBLISHER_ID} AS publisher", f"{unknown} AS found")
+        .selectExpr("*", f"{PUBLISHER_ID} AS publisher", f"{unknown} AS found")
         .selectExpr("domain_nm", "received_at", "publisher", "inline_outer(found)")
         .where("member_name IS NOT NULL")
     )

@@ -15,12 +15,14 @@ from eventloom.operators.envelope import POSITION, event_node, read_events
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.plans.bindings import FirstAt
 from eventloom.plans.mapping import Mapping, Rule, Spec
-from eventloom.plans.walk import Node, Visit, walk
+from eventloom.plans.walk import NODE_POS, Node, Visit, walk
 
 Tables = abc.Mapping[str, DataFrame]
 
 _REFERENCE = """struct<spec_id: string, field_id: string,
                        ri_table: string, ri_column: string, ri_value: string>"""
+_STORED_REFERENCE = """struct<column_name: string,
+                              ri_table: string, ri_column: string, ri_value: string>"""
 _REFERENCED = ["ri_table", "ri_column", "ri_value"]
 
 log = logging.getLogger(__name__)
@@ -48,6 +50,11 @@ def first_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
     return sql.choose("domain_nm", branches, f"CAST(array() AS array<{_REFERENCE}>)")
 
 
+def all_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
+    """An event's references in the order of their specs, from every element of every list."""
+    return f"sort_array(({_placed_references(event, rules)}).reference)"
+
+
 def first_failure(events: DataFrame, rules: list[tuple[Spec, Rule]], stored: Tables) -> DataFrame:
     """Replaces each event's `references` by `failure`: the first that isn't stored, or null."""
     carried = [name for name in events.columns if name != "references"]
@@ -74,23 +81,61 @@ def check_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) ->
 
 def check_all_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
     """Every broken reference, by all rules and on every node."""
-
-    def emit(spec: Spec, rule: Rule, node: Node) -> str:
-        reference = _reference(spec, rule, node.member(rule.attribute))
-        return sql.array([sql.struct(indexes=node.position, reference=reference)])
-
     event, rules = event_node(), live_rules(mapping, stored, every=True)
-    visits = [Visit(spec.domain, spec.path, partial(emit, spec, rule)) for spec, rule in rules]
-    found = walk(event, visits, f"struct<indexes: array<int>, reference: {_REFERENCE}>")
+    found = _placed_references(event, rules)
     references = (
         read_events(messages, event)
         .selectExpr(*POSITION, f"inline({found})")
-        .selectExpr(*POSITION, "array_join(indexes, '.') AS node_pos", "reference.*")
+        .selectExpr(*POSITION, NODE_POS, "reference.*")
     )
     broken = _unmatched(references, rules, stored)
     return broken.select(*POSITION, "spec_id", "field_id", "node_pos", *_REFERENCED)
 
 
+def check_stored_rows(mapping: Mapping, stored: Tables, keys: abc.Mapping[str, str]) -> DataFrame:
+    """The values in stored rows that break a rule of the column they are in.
+
+    `keys` names the column that identifies a row, for each table to check. Nulls refer to nothing.
+    """
+    rules = live_rules(mapping, stored, every=True)
+
+    def values_of(table: str, key: str) -> DataFrame:
+        ruled = {
+            (column.name, rule.table, rule.column)
+            for spec, rule in rules
+            for column in spec.columns
+            if spec.table == table
+            and column.field_id == rule.field_id
+            and column.name in stored[table].columns
+        }
+        values = sql.array(
+            sql.struct(
+                column_name=sql.literal(name),
+                ri_table=sql.literal(ri_table),
+                ri_column=sql.literal(ri_column),
+                ri_value=f"CAST({sql.identifier(name)} AS STRING)",
+            )
+            for name, ri_table, ri_column in sorted(ruled)
+        )
+        return stored[table].selectExpr(
+            f"{sql.literal(table)} AS table_name",
+            f"CAST({sql.identifier(key)} AS STRING) AS row_key",
+            f"inline(CAST({values} AS array<{_STORED_REFERENCE}>))",
+        )
+
+    references = union_all(values_of(*item) for item in keys.items()).dropna(subset="ri_value")
+    return _unmatched(references, rules, stored).select(references.columns)
+
+
+def _placed_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
+    def emit(spec: Spec, rule: Rule, node: Node) -> str:
+        reference = _reference(spec, rule, node.member(rule.attribute))
+        return sql.array([sql.struct(indexes=node.position, reference=reference)])
+
+    visits = [Visit(spec.domain, spec.path, partial(emit, spec, rule)) for spec, rule in rules]
+    return walk(event, visits, f"struct<indexes: array<int>, reference: {_REFERENCE}>")
+
+
 def _reference(spec: Spec, rule: Rule, value: str) -> str:
     return sql.struct(
         spec_id=sql.literal(spec.spec_id),

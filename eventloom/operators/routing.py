@@ -48,20 +48,22 @@ class Router:
         audit: DataFrame,
         exclusions: DataFrame,
         creation_rule: CreationRule,
+        every_reference: bool = False,
     ):
         self._mapping = mapping
         self._stored = stored
         self._audit = audit
         self._exclusions = exclusions
         self._creation = creation_rule
-        self._rules = references.live_rules(mapping, stored)
+        self._rules = references.live_rules(mapping, stored, every_reference)
+        self._find = references.all_references if every_reference else references.first_references
         looked_up = [creation_rule, *(rule for _, rule in self._rules)]
         self._watched = WatchedColumns(((rule.table, rule.column) for rule in looked_up), targets)
 
     def examine(self, messages: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
         """Parses and shreds each message once, keeping its claims and the named `DETAILS`."""
         event = envelope.event_node()
-        found = references.first_references(event, self._rules)
+        found = self._find(event, self._rules)
         mapping = self._mapping
         if "offers" not in details:
             mapping = mapping.for_judging(except_tables=self._watched.tables)
@@ -102,12 +104,13 @@ class Router:
         stored = union_all([finished, *self._watched.stored(self._stored)])
         given = sequencing.first_given(all_steps, stored, scratch)
         failed = scratch.keep(sequencing.first_failed_claim(steps, given))
+        failure = f"references[failed_claim - {_FIRST_REFERENCE}]"
         spent = {"claims", "row_facts", "references", "viable", "row_count"}
         return examined.join(failed, "turn", "left").selectExpr(
             *(name for name in examined.columns if name not in spent),
             f"{_outcome('failed_claim', str(can_publish))} AS outcome",
             "IF(outcome = 'PUBLISHED', row_count, 0) AS row_count",
-            f"get(references, failed_claim - {_FIRST_REFERENCE}) AS failure",
+            f"IF(outcome = 'SUSPENSE', {failure}, NULL) AS failure",
         )
 
     def _claims(self) -> str:

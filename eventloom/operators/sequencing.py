@@ -8,10 +8,12 @@ Most steps give nothing that a later one asks about, and joins alone decide thos
 cut into blocks of consecutive turns. One task sweeps each block and decides every step that
 doesn't wait on an earlier block, however long the chain that leads to it. Joins then carry the
 decisions across blocks, and the shrinking remainder is swept again. The first block is always
-decided whole, so this ends, in no more passes than the longest chain has links.
+decided whole, so there are no more passes than blocks, nor than the longest chain has links.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from eventloom.functions import sql, times
 from eventloom.operators.frames import aggregate, union_all
-from eventloom.operators.skew import lookup
+from eventloom.operators.skew import lookup, with_match
 from eventloom.sources.scratch import Scratch
 
 NEEDS, FORBIDS, GIVES = 0, 1, 2
@@ -42,43 +44,31 @@ def claim(role: int, fact: str) -> str:
     return sql.struct(role=str(role), fact=fact)
 
 
-def first_given(steps: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+def first_given(
+    steps: DataFrame, stored: DataFrame, scratch: Scratch, steps_per_block: int = 100_000
+) -> DataFrame:
     """For the facts that steps ask about, the turn in which they came true: `(fact, given_at)`.
 
     `steps` has `turn`, `claims` and `viable`; a step that isn't viable asks but is never
     accepted. `stored` has one column, `fact`, and may be far larger than `steps`.
+    `steps_per_block` bounds what one task has to remember.
     """
-    claims = steps.selectExpr("turn", "viable", "inline(claims)").where("fact IS NOT NULL")
-    known = stored.join(claims.where(f"role <> {GIVES}"), "fact", "left_semi")
-    mentions = claims.unionByName(
-        known.selectExpr("fact", f"{BEFOREHAND} AS turn"), allowMissingColumns=True
-    )
-    ledger = scratch.keep(
-        aggregate(
-            mentions,
-            ["fact"],
-            "min(IF(role IS NULL, turn, NULL)) AS given_at",
-            f"min(IF(role = {GIVES} AND viable, turn, NULL)) AS first_offer",
-            f"max(IF(role <> {GIVES}, turn, NULL)) AS last_ask",
-        )
-        .where("given_at IS NOT NULL OR first_offer < last_ask")
-        .drop("last_ask")
-    )
+    ledger = scratch.keep(_open_ledger(steps, stored))
     given = [ledger.where("given_at IS NOT NULL").select("fact", "given_at")]
     undecided = steps.where("viable")
-    while True:
-        swept = scratch.keep(_sweep(_narrow(undecided, ledger)))
+    while n_undecided := undecided.count():
+        n_blocks = math.ceil(n_undecided / steps_per_block)
+        swept = scratch.keep(_sweep(_narrow(undecided, ledger), n_blocks))
         gifts = swept.selectExpr("turn", "accepted", "inline(claims)").where(f"role = {GIVES}")
         given.append(gifts.where("accepted").selectExpr("fact", "turn AS given_at"))
         undecided = swept.where("accepted IS NULL")
-        if undecided.isEmpty():
-            return aggregate(union_all(given), ["fact"], "min(given_at) AS given_at")
         ledger = aggregate(
             gifts,
             ["fact"],
             "min(IF(accepted, turn, NULL)) AS given_at",
             "min(IF(accepted IS NULL, turn, NULL)) AS first_offer",
         )
+    return aggregate(union_all(given), ["fact"], "min(given_at) AS given_at")
 
 
 def first_failed_claim(steps: DataFrame, given: DataFrame) -> DataFrame:
@@ -92,6 +82,26 @@ def first_failed_claim(steps: DataFrame, given: DataFrame) -> DataFrame:
     return aggregate(failed, ["turn"], "min(claim_no) AS failed_claim")
 
 
+def _open_ledger(steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facts that matter: when each was `given_at`, and the `first_offer` that may yet give it.
+
+    A fact matters if a step asks about it, and it is stored or an earlier step offers it.
+    """
+    claims = steps.selectExpr("turn", "viable", "inline(claims)").where("fact IS NOT NULL")
+    known = with_match(stored, claims.where(f"role <> {GIVES}"), "fact")
+    mentions = claims.unionByName(
+        known.selectExpr("fact", f"{BEFOREHAND} AS turn"), allowMissingColumns=True
+    )
+    ledger = aggregate(
+        mentions,
+        ["fact"],
+        "min(IF(role IS NULL, turn, NULL)) AS given_at",
+        f"min(IF(role = {GIVES} AND viable, turn, NULL)) AS first_offer",
+        f"max(IF(role <> {GIVES}, turn, NULL)) AS last_ask",
+    )
+    return ledger.where("given_at IS NOT NULL OR first_offer < last_ask").drop("last_ask")
+
+
 def _narrow(steps: DataFrame, ledger: DataFrame) -> DataFrame:
     """The steps that may still give a fact that matters, with only their open claims."""
     claims = steps.selectExpr("turn", "inline(claims)").select("turn", "role", "fact")
@@ -108,7 +118,7 @@ def _narrow(steps: DataFrame, ledger: DataFrame) -> DataFrame:
     return narrowed.where(f"NOT refused AND array_contains(claims.role, {GIVES})").drop("refused")
 
 
-def _sweep(steps: DataFrame) -> DataFrame:
+def _sweep(steps: DataFrame, n_blocks: int) -> DataFrame:
     """Drops the steps that their block refuses; `accepted` is null for those that must wait."""
 
     def sweep_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +129,22 @@ def _sweep(steps: DataFrame) -> DataFrame:
                 return None
             return (fact in given) == (role == NEEDS)
 
+        def decide(claims: list[tuple]) -> bool | None:
+            checks = {holds(*one) for one in claims if one[0] != GIVES}
+            if False in checks:
+                return False
+            gifts = (fact for role, fact, _ in claims if role == GIVES)
+            (in_doubt if None in checks else given).update(gifts)
+            return None if None in checks else True
+
         for batch in batches:
-            verdicts = []
-            for step in batch.to_pylist():
-                block_start = block_start or step["turn"]
-                checks = {holds(**one) for one in step["claims"] if one["role"] != GIVES}
-                verdict = False if False in checks else None if None in checks else True
-                if verdict is not False:
-                    gifts = (one["fact"] for one in step["claims"] if one["role"] == GIVES)
-                    (given if verdict else in_doubt).update(gifts)
-                verdicts.append(verdict)
+            block_start = block_start or batch["turn"][0].as_py()
+            fields = batch["claims"].flatten().flatten()
+            claims = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+            sizes = batch["claims"].value_lengths().to_numpy()
+            verdicts = [decide(list(islice(claims, size))) for size in sizes]
             yield batch.append_column("accepted", pa.array(verdicts, pa.bool_()))
 
     schema = StructType(list(steps.schema)).add("accepted", "boolean")
-    blocks = steps.repartitionByRange("turn").sortWithinPartitions("turn")
+    blocks = steps.repartitionByRange(n_blocks, "turn").sortWithinPartitions("turn")
     return blocks.mapInArrow(sweep_block, schema).where("accepted IS NOT FALSE")

@@ -1,116 +1,48 @@
-"""Turning nested events into flat typed rows, by the mapping or by a path given in code.
+"""Turning nested events into flat typed rows, by the mapping.
 
 All of an event's rows are made in the task that parsed it, as one array, so shredding and the
 verdict on whether the event can be loaded need no shuffle.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventloom.functions import coerce, sql, times, variant
-from eventloom.functions.coerce import DATE, NUMBER, TIMESTAMP
-from eventloom.operators.envelope import EVENT_TIME, POSITION, event_node, open_messages, read_events
-from eventloom.operators.frames import aggregate
-from eventloom.plans.bindings import NO_ENTITY, Binding, ParentMember, Text
-from eventloom.plans.mapping import Column, Mapping, Spec
+from eventloom.operators.envelope import POSITION, event_node, open_messages
+from eventloom.plans.mapping import Mapping
+from eventloom.plans.rows import gather_rows, read_rows
 from eventloom.plans.targets import Target
-from eventloom.plans.walk import MISSING, Node, Visit, walk
-
-NODE_POS = "array_join(indexes, '.') AS node_pos"
-
-_RAW_ROW = "struct<spec_no: int, indexes: array<int>, anchor: string, sent: array<variant>>"
-_FIELD = """struct<spec_id: string, field_id: string, table_name: string, column_name: string,
-                   read_type: string, is_load_time: boolean>"""
+from eventloom.plans.walk import Node
 
-
-def shred_path(
-    messages: DataFrame, domain: str | None, path: str, **columns: tuple[Binding, str]
-) -> DataFrame:
-    """One row per object at `path` (steps joined by `|`) in the events of a domain, or of all.
-
-    Each keyword makes a column from a binding and a logical type. An unreadable value is null
-    and sets `has_bad_value`. The rows also have their message's position, `received_at`,
-    `event_id` and `event_time`, and the object's place in the event: `indexes`, `node_pos`.
-    """
-
-    def emit(node: Node) -> str:
-        sent = {f"sent_{name}": binding.value(node) for name, (binding, _) in columns.items()}
-        return sql.array([sql.struct(indexes=node.position, **sent)])
-
-    event = event_node()
-    fields = "".join(f", sent_{name}: variant" for name in columns)
-    visit = Visit(domain, tuple(filter(None, path.split("|"))), emit)
-    found = walk(event, [visit], f"struct<indexes: array<int>{fields}>")
-    typed = {name: coerce.read_as(f"sent_{name}", kind) for name, (_, kind) in columns.items()}
-    faults = [
-        f"({name} IS NULL AND NOT {coerce.is_empty(f'sent_{name}')})"
-        for name, (_, kind) in columns.items()
-        if kind in coerce.STRICT_TYPES
-    ]
-    origin = [name for name in (*POSITION, "received_at", "event_id") if name not in columns]
-    # The typed values pass through a generator, so that a filter on them doesn't read them again.
-    return (
-        read_events(messages, event)
-        .selectExpr(*origin, f"{EVENT_TIME} AS event_time", f"{found} AS found")
-        .selectExpr(*origin, "event_time", "inline_outer(found)")
-        .where("indexes IS NOT NULL")
-        .selectExpr("*", f"inline(array({sql.struct(**typed)}))")
-        .selectExpr(
-            *origin,
-            "event_time",
-            "indexes",
-            NODE_POS,
-            *columns,
-            f"{' OR '.join(faults) or 'false'} AS has_bad_value",
-        )
-    )
-
-
-def shred_scalars(messages: DataFrame, domain: str, member: str, name: str) -> DataFrame:
-    """One row per string, number or boolean in a list of the payload, its text as `name`."""
-    items = sql.let("list", variant.member("event.payload", member), variant.elements("list"))
-    return (
-        read_events(messages)
-        .where(f"domain_nm = {sql.literal(domain)}")
-        .selectExpr(*POSITION, "event_id", f"posexplode({items}) AS (item_no, item)")
-        .where(variant.is_scalar("item"))
-        .selectExpr(
-            *POSITION,
-            "item_no",
-            "event_id",
-            f"{sql.literal(NO_ENTITY)} AS entity_id",
-            f"{variant.text('item')} AS {name}",
-        )
-    )
+# Expressions over the array `rows`.
+_LOAD_STATUS = """CASE
+    WHEN exists(rows, row -> row.check.status = 'DROPPED' AND size(row.indexes) = 0)
+        THEN 'BAD_MASTER'
+    WHEN array_contains(rows.check.status, 'BAD_NUMBER') THEN 'BAD_NUMBER'
+    WHEN array_contains(rows.check.status, 'OK') THEN 'OK'
+    ELSE 'NO_ROWS'
+END"""
+_MOVES = """transform(
+    filter(rows, row -> row.anchor IS NOT NULL AND row.check.status = 'OK'),
+    (row, move_no) -> struct(row.spec_no, move_no, row.anchor, row.texts))"""
+_BAD_VALUES = """flatten(transform(
+    filter(rows, row -> size(row.check.faults) > 0),
+    row -> transform(
+        row.check.faults,
+        fault -> struct(row.spec_no, row.indexes, fault.column_no, fault.raw_text))))"""
 
 
 def open_shredded(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
-    """The opened messages, with the rows that the mapping gives each and the verdict on them.
-
-    `rows` is an array of structs:
-
-    - `spec_no`, `indexes`: the row's spec, and where its object is in the event;
-    - `texts`: its values as `coerce.normalize` gives them, one per column of the spec;
-    - `anchor`: the value that the row's key moves up to, if it does;
-    - `check.faults`: the columns whose value is unreadable, with that value's text;
-    - `check.status`: DROPPED for a bad date or time, BLANK if only the two housekeeping columns
-      at the end are filled, BAD_NUMBER, or OK.
+    """The opened messages, with the `rows` that the mapping gives each and the verdict on them.
 
     `offers` holds the rows to load, and `moves` those whose key moves up. Both are empty unless
     `load_status` is OK, so a load is all or nothing per event. `bad_values` lists the faults.
     """
     event = event or event_node()
-    visits = [
-        Visit(spec.domain, spec.path, partial(_raw_row, spec_no, spec))
-        for spec_no, spec in enumerate(mapping.row_specs)
-    ]
-    raw_rows = walk(event, visits, _RAW_ROW)
+    raw_rows = gather_rows(event, mapping)
     return (
         open_messages(messages, event)
         .selectExpr("*", f"{raw_rows} AS raw_rows")
-        .selectExpr("* EXCEPT (raw_rows)", f"transform(raw_rows, raw -> {_read_row(mapping)}) AS rows")
+        .selectExpr("* EXCEPT (raw_rows)", f"{read_rows('raw_rows', mapping)} AS rows")
         .selectExpr("*", f"{_LOAD_STATUS} AS load_status")
         .selectExpr(
             "*",
@@ -129,94 +61,6 @@ def shred(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> D
     return open_shredded(messages, mapping, event).where("refusal IS NULL")
 
 
-def _read_row(mapping: Mapping) -> str:
-    def per_spec(numbers: Callable[[tuple[Column, ...]], list[int]]) -> str:
-        table = [numbers(spec.columns) for spec in mapping.row_specs]
-        return f"{sql.constant(table, 'array<array<int>>')}[raw.spec_no]"
-
-    def columns_of(*types: str) -> str:
-        return per_spec(lambda all_: [no for no, one in enumerate(all_) if one.read_type in types])
-
-    # Each value looks up how it is read, so the plan holds each conversion once, not per column.
-    readings = list(dict.fromkeys(_reading(c) for spec in mapping.row_specs for c in spec.columns))
-    reading_nos = per_spec(lambda columns: [readings.index(_reading(one)) + 1 for one in columns])
-    texts = f"""transform(
-        CAST(raw.sent AS array<string>),
-        (sent, column_no) -> elt({reading_nos}[column_no], {", ".join(readings or ["sent"])}))"""
-
-    sent = "raw.sent[column_no]"
-    faults = f"""transform(
-        filter({columns_of(*coerce.STRICT_TYPES)},
-               column_no -> texts[column_no] IS NULL AND NOT {coerce.is_empty(sent)}),
-        column_no -> {sql.struct(column_no="column_no", raw_text=variant.text(sent))})"""
-    status = f"""CASE
-        WHEN exists(faults, fault -> array_contains({columns_of(DATE, TIMESTAMP)}, fault.column_no))
-            THEN 'DROPPED'
-        WHEN size(texts) > 2 AND texts[0] IS NULL
-            AND forall(slice(texts, 1, size(texts) - 2), text -> text IS NULL)
-            AND forall(faults, fault -> fault.column_no >= size(texts) - 2) THEN 'BLANK'
-        WHEN size(faults) > 0 THEN 'BAD_NUMBER'
-        ELSE 'OK'
-    END"""
-    row = sql.struct(
-        spec_no="raw.spec_no",
-        indexes="raw.indexes",
-        texts="texts",
-        anchor="raw.anchor",
-        check=sql.let("faults", faults, sql.struct(faults="faults", status=status)),
-    )
-    return sql.let("texts", texts, row)
-
-
-def _reading(column: Column) -> str:
-    if isinstance(column.binding, Text):
-        return column.binding.expression
-    return coerce.normalize("raw.sent[column_no]", column.read_type, "sent")
-
-
-def _raw_row(spec_no: int, spec: Spec, node: Node) -> str:
-    anchor = sql.literal(None)
-    if spec.move_up:
-        enclosing = ParentMember(spec.move_up.match_attribute).value(node)
-        matched = coerce.normalize(enclosing, spec.move_up.match_type)
-        anchor = f"IF({variant.is_object(node.parent.member(node.name))}, {matched}, NULL)"
-    sent = sql.array(
-        MISSING if isinstance(column.binding, Text) else column.binding.value(node)
-        for column in spec.columns
-    )
-    row = sql.struct(spec_no=str(spec_no), indexes=node.position, anchor=anchor, sent=sent)
-    return sql.array([row])
-
-
-def _rows_with(status: str) -> str:
-    return f"filter(rows, row -> row.check.status = '{status}')"
-
-
-def _sound_rows(*fields: str) -> str:
-    return f"transform({_rows_with('OK')}, row -> struct(row.{', row.'.join(fields)}))"
-
-
-def _count(status: str) -> str:
-    return f"CAST(size({_rows_with(status)}) AS BIGINT)"
-
-
-# Expressions over the array `rows`.
-_LOAD_STATUS = f"""CASE
-    WHEN exists({_rows_with("DROPPED")}, row -> size(row.indexes) = 0) THEN 'BAD_MASTER'
-    WHEN array_contains(rows.check.status, 'BAD_NUMBER') THEN 'BAD_NUMBER'
-    WHEN array_contains(rows.check.status, 'OK') THEN 'OK'
-    ELSE 'NO_ROWS'
-END"""
-_MOVES = """transform(
-    filter(rows, row -> row.anchor IS NOT NULL AND row.check.status = 'OK'),
-    (row, move_no) -> struct(row.spec_no, move_no, row.anchor, row.texts))"""
-_BAD_VALUES = """flatten(transform(
-    filter(rows, row -> size(row.check.faults) > 0),
-    row -> transform(
-        row.check.faults,
-        fault -> struct(row.spec_no, row.indexes, fault.column_no, fault.raw_text))))"""
-
-
 def sound_rows(shredded: DataFrame) -> DataFrame:
     """The rows of shredded events that are neither blank nor hold a bad value."""
     return shredded.selectExpr(*POSITION, f"inline({_sound_rows('spec_no', 'indexes', 'texts')})")
@@ -224,83 +68,17 @@ def sound_rows(shredded: DataFrame) -> DataFrame:
 
 def typed_rows(rows: DataFrame, target: Target, *carried: str) -> DataFrame:
     """The shredded rows of one target with that table's columns and types."""
-    own = rows.where(f"spec_no IN ({', '.join(map(str, target.specs))})")
+    own = rows.where(F.col("spec_no").isin(*target.specs))
     return own.selectExpr(*target.projection(), *carried)
 
 
-def _fields(mapping: Mapping) -> str:
-    """A constant that describes every mapped column, by `spec_no` and then `column_no`."""
-    described = [
-        [
-            {
-                "spec_id": spec.spec_id,
-                "field_id": column.field_id,
-                "table_name": spec.table,
-                "column_name": column.name,
-                "read_type": column.read_type,
-                "is_load_time": column.is_load_time,
-            }
-            for column in spec.columns
-        ]
-        for spec in mapping.row_specs
-    ]
-    return sql.constant(described, f"array<array<{_FIELD}>>")
-
-
-def list_values(rows: DataFrame, mapping: Mapping) -> DataFrame:
-    """Shredded rows of all targets in one shape: a result row per value, load times excepted."""
-    values = rows.selectExpr(
-        *POSITION, "spec_no", NODE_POS, "posexplode(texts) AS (column_no, text)"
-    ).selectExpr("*", f"{_fields(mapping)}[spec_no][column_no] AS field")
-    is_number = f"field.read_type = '{NUMBER}'"
-    is_time = f"field.read_type IN ('{DATE}', '{TIMESTAMP}')"
-    return values.where("text IS NOT NULL AND NOT field.is_load_time").selectExpr(
-        *POSITION,
-        "field.spec_id",
-        "node_pos",
-        "field.field_id",
-        "field.table_name",
-        "field.column_name",
-        f"IF({is_number} OR {is_time}, NULL, text) AS value_text",
-        f"IF({is_number}, CAST(text AS {coerce.SPARK_TYPES[NUMBER]}), NULL) AS value_number",
-        f"IF({is_time}, CAST(text AS TIMESTAMP_NTZ), NULL) AS value_time",
-    )
+def _rows_with(status: str) -> str:
+    return f"filter(rows, row -> row.check.status = '{status}')"
 
 
-def list_bad_values(assessed: DataFrame, mapping: Mapping) -> DataFrame:
-    """One row per value that can't be read as its type, with its place and its text."""
-    found = assessed.selectExpr(*POSITION, "inline_outer(bad_values)").where("spec_no IS NOT NULL")
-    return found.selectExpr("*", f"{_fields(mapping)}[spec_no][column_no] AS field").selectExpr(
-        *POSITION,
-        "field.spec_id",
-        NODE_POS,
-        "field.field_id",
-        "field.table_name",
-        "field.column_name",
-        "field.read_type AS logical_datatype",
-        "raw_text",
-    )
+def _sound_rows(*fields: str) -> str:
+    return f"transform({_rows_with('OK')}, row -> struct(row.{', row.'.join(fields)}))"
 
 
-def measure_coverage(shredded: DataFrame, mapping: Mapping) -> DataFrame:
-    """How often each mapped column is filled, null or bad, over all rows that its spec gives."""
-    values = shredded.selectExpr("inline_outer(rows)").selectExpr(
-        "spec_no", "check.faults.column_no AS bad_columns", "posexplode(texts) AS (column_no, text)"
-    )
-    counts = aggregate(
-        values,
-        ["spec_no", "column_no"],
-        "count(*) AS n_rows",
-        "count(text) AS n_filled",
-        "count_if(array_contains(bad_columns, column_no)) AS n_bad",
-    ).selectExpr("*", "n_rows - n_filled - n_bad AS n_null")
-    fields = shredded.sparkSession.sql(
-        f"SELECT posexplode({_fields(mapping)}) AS (spec_no, fields)"
-    ).selectExpr("spec_no", "posexplode(fields) AS (column_no, field)")
-    return fields.join(counts, ["spec_no", "column_no"], "left").selectExpr(
-        "field.spec_id",
-        "field.field_id",
-        "field.table_name",
-        "field.column_name",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("n_rows", "n_filled", "n_null", "n_bad")),
-    )
+def _count(status: str) -> str:
+    return f"CAST(size({_rows_with(status)}) AS BIGINT)"

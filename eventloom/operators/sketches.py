@@ -9,6 +9,8 @@ from eventloom.operators.skew import lookup
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
 
+_SKETCHES_PER_MERGE = 1000
+
 # Two ids to a 64-bit word, eight bits each, let about 3 in 10,000 other ids through.
 _IDS_PER_WORD = 2
 _BITS_PER_ID = 8
@@ -41,11 +43,19 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """All message keys with at least `share` of the keyed messages, and none with half as much.
 
     One pass builds a frequent-items sketch per task, whose counts are off by less than a tenth
-    of `share`; only the sketches are shuffled.
+    of `share`. Only the sketches are shuffled, and merged in two steps.
     """
     n_reported, n_tracked = int(2 / share) + 1, int(40 / share)
-    summary = messages.where("msg_key IS NOT NULL").selectExpr(
-        f"approx_top_k(msg_key, {n_reported}, {n_tracked}) AS top", "count(*) AS n_keyed"
+    keyed = messages.where("msg_key IS NOT NULL")
+    sketches = aggregate(
+        keyed.selectExpr("msg_key", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS merge_no"),
+        ["merge_no"],
+        f"approx_top_k_accumulate(msg_key, {n_tracked}) AS sketch",
+        "count(*) AS n_keyed",
+    )
+    summary = sketches.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS top",
+        "sum(n_keyed) AS n_keyed",
     )
     keys = summary.selectExpr("inline(top) AS (msg_key, approx_messages)", "n_keyed")
     return keys.where(f"approx_messages >= {0.75 * share} * n_keyed")

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.sql import identifier
 from eventloom.operators.frames import aggregate
+from eventloom.sources.scratch import Scratch
+
+# How many times its share of the rows a core may get before it pays to shuffle them.
+_UNEVEN = 1.25
 
 # How two partial results of an aggregate combine; either may be null.
 _COMBINE = {
@@ -25,16 +29,16 @@ class Running(NamedTuple):
 
 
 def balanced(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """A scanned table, shuffled only if one split holds more than twice a core's share of it.
+    """A scanned table, shuffled only if one split holds well over a core's share of it.
 
     That is so for a small table in a few splits, and for a large one with many copies of a value:
     they compress so well that a single split may hold any number of them. Counting a split's rows
     reads no column.
     """
     cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    if 2 * n_splits > cores:
+    if _UNEVEN * n_splits > cores:
         splits = aggregate(rows, ["spark_partition_id()"], "count(*) AS n_rows")
-        if not splits.selectExpr(f"max(n_rows) * {cores} > 2 * sum(n_rows)").first()[0]:
+        if not splits.selectExpr(f"max(n_rows) * {cores} > {_UNEVEN} * sum(n_rows)").first()[0]:
             return rows
     return rows.repartition(max(cores, n_splits), *unique_key)
 
@@ -56,28 +60,42 @@ def _one_per(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> Dat
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Left-joins a table that has at most one row per key.
+    """Left-joins a table that has at most one row per key."""
+    return _join_unique(rows, table, keys, "left")
+
+
+def with_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in `others`, any number of times."""
+    return _join_unique(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys don't occur in `others`, which may repeat keys any number of times."""
+    return _join_unique(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def _join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spark broadcasts the table if it is small, and otherwise splits the hot keys of `rows`.
 
-    Spark broadcasts the table if it is small, and otherwise splits the partitions of hot keys.
     It only splits where both sides come straight from a shuffle, which an aggregate on the same
     keys doesn't. The no-op on the keys keeps it from reusing that aggregate's partitioning.
     """
     detached = table.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(detached, list(keys), "left")
+    return rows.join(detached, list(keys), how)
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, stretch: str, **measures: Running
+    rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, **measures: Running
 ) -> DataFrame:
-    """Adds aggregates over each row's predecessors among the rows of its key.
+    """Adds aggregates over each row's predecessors, by `order`, among the rows of its key.
 
-    A plain window would sort a whole key in one task. Here `stretch`, an expression that never
-    decreases along `order`, cuts each key into pieces. One window runs inside the pieces, and a
-    second over their totals. `rows` is read twice, so it should be cheap to read.
+    A plain window would sort a whole key in one task. Here the rows are first cut into ranges of
+    equal size, so that a hot key falls into many. One window runs inside each range, and a second
+    over the ranges' totals. Keys must not be null, and `rows` should be cheap to read twice.
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"PARTITION BY {', '.join(keys)} ORDER BY stretch {earlier}"
-    within = f"PARTITION BY {', '.join(keys)}, stretch ORDER BY {order} {earlier}"
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY range_no {earlier}"
+    within = f"PARTITION BY {', '.join(keys)}, range_no ORDER BY {order} {earlier}"
     totals, carried, running = [], [], []
     for name, (function, value) in measures.items():
         totals.append(f"{function}({value}) AS {name}")
@@ -85,7 +103,9 @@ def with_running(
         local = f"{function}({value}) OVER ({within})"
         running.append(f"{_COMBINE[function].format(f'carried_{name}', local)} AS {name}")
 
-    piece = [*keys, "stretch"]
-    pieces = rows.selectExpr("*", f"{stretch} AS stretch")
-    carry = aggregate(pieces, piece, *totals).selectExpr(*piece, *carried)
-    return pieces.join(carry, piece).selectExpr(*rows.columns, *running)
+    # Written, because the bounds of the ranges come from a sample and both windows must share them.
+    ranges = rows.repartitionByRange(*keys, F.expr(order))
+    ranges = scratch.keep(ranges.withColumn("range_no", F.spark_partition_id()))
+    piece = [*keys, "range_no"]
+    carry = aggregate(ranges, piece, *totals).selectExpr(*piece, *carried)
+    return ranges.join(carry, piece).selectExpr(*rows.columns, *running)

@@ -72,9 +72,10 @@ def _labels(mapping: Mapping) -> list[dict]:
     )
     declared = {}
     for column, spec in mapped:
-        declared.setdefault((spec.domain, "|".join(spec.path), column.attribute), column.declared_type)
+        kind = coerce.VARCHAR2 if column.declared_type == coerce.CLOB else column.declared_type
+        declared.setdefault((spec.domain, "|".join(spec.path), column.attribute), kind)
     return [
-        dict(zip(_ATTRIBUTE, attribute), mapped_type=coerce.VARCHAR2 if kind == coerce.CLOB else kind)
+        dict(zip(_ATTRIBUTE, attribute), mapped_type=kind)
         for attribute, kind in declared.items()
         if kind in coerce.SPARK_TYPES
     ]

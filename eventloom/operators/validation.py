@@ -107,11 +107,12 @@ def rank_resends(messages: DataFrame) -> DataFrame:
         *POSITION, "received_at", "event_id", "unhex(sha2(msg_value, 256)) AS digest"
     )
     copy = "struct(received_at, msg_partition, msg_offset, digest)"
+    scratch = Scratch(messages.sparkSession)
     ranked = with_running(
-        Scratch(messages.sparkSession).keep(events),
+        scratch.keep(events),
         ["event_id"],
         ARRIVAL,
-        envelope.ARRIVAL_MINUTE,
+        scratch,
         n_earlier=Running("sum", "1L"),
         original=Running("min", copy),
     )

@@ -17,6 +17,9 @@ from eventloom.plans.walk import Path
 # The table name of a spec that is only a step on the way to others.
 NO_TABLE = "DUMMY"
 
+# A spec's last columns name the event and the load time. They alone don't make a row.
+N_HOUSEKEEPING = 2
+
 # Mapping rows that agree in these fields are the columns of one spec.
 SPEC_KEY = ("domain_nm", "entity_name", "parent_node", "table_name")
 
@@ -105,7 +108,7 @@ class Spec:
 
     def for_judging(self) -> Spec:
         """The spec without the values that can make its row neither bad nor blank."""
-        telling = self.columns[:-2]
+        telling = self.columns[:-N_HOUSEKEEPING]
         if any(column.is_never_null for column in telling):
             telling = ()
         columns = (

@@ -16,7 +16,10 @@ from eventloom.plans.mapping import Column, Mapping, MoveUp, Spec
 EVENT_COLUMN = "bn_event_id"
 
 # Every target gains these columns, which trace a row to its message: their source and type.
-LINEAGE_COLUMNS = {"src_partition": ("msg_partition", "int"), "src_offset": ("msg_offset", "bigint")}
+LINEAGE_COLUMNS = {
+    "src_partition": ("msg_partition", "int"),
+    "src_offset": ("msg_offset", "bigint"),
+}
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,9 @@ Path = tuple[str, ...]
 
 MISSING = "CAST(NULL AS VARIANT)"
 
+# A node's `position`, once it is the column `indexes`, as text such as `0.2`.
+NODE_POS = "array_join(indexes, '.') AS node_pos"
+
 
 class Node:
     """An object of the event, as seen by the expression that is being built.

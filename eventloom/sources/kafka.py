@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.functions.times import utc
 from eventloom.sources.outputs import Output, OutputUnavailable
 
+_READ_DEFAULTS = {
+    "startingOffsets": "earliest",
+    "maxOffsetsPerTrigger": "10000000",
+    # A hot message key fills one partition of the topic, which is then read by several tasks.
+    "maxRecordsPerPartition": "50000",
+}
+
 # How the client reports brokers that don't answer.
 _BROKER_DOWN = "org.apache.kafka.common.errors.TimeoutException"
 
@@ -29,11 +36,9 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(
-    spark: SparkSession, topic: str, options: Mapping[str, str], max_per_batch: int = 10_000_000
-) -> DataFrame:
+def read_topic(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:
     """A topic as a stream of messages, from its earliest offset or the checkpoint's."""
-    settings = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": max_per_batch, **options}
+    settings = {**_READ_DEFAULTS, **options}
     return as_messages(spark.readStream.load(format="kafka", subscribe=topic, **settings))
 
 

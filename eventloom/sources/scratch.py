@@ -16,6 +16,9 @@ from eventloom.sources import files
 # A small table isn't read by every core: starting those tasks would cost more than their work.
 _MIN_BYTES_PER_TASK = 4 << 20
 
+# These tables hold mostly ids and keys, for which a dictionary is built only to be given up.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -48,7 +51,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Computes `rows` now, once, and returns them as read from the written table."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
         n_tasks = 2 + files.size(self._spark, path) // _MIN_BYTES_PER_TASK
         is_small = n_tasks < self._spark.sparkContext.defaultParallelism

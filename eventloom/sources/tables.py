@@ -1,6 +1,9 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MESSAGE_SCHEMA = """
     msg_offset bigint, msg_partition int, topic_nm string, msg_key string,
@@ -65,6 +68,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def read_source(spark: SparkSession, name: str, source: Mapping[str, str]) -> DataFrame:
+    """A table from the catalog (`table`), or from any reader (`format` and its options).
+
+    Databases tend to spell columns in upper case; here they are lower-cased. A table with a
+    declared schema is cast to it.
+    """
+    options = dict(source)
+    table = options.pop("table", None)
+    rows = spark.read.options(**options).table(table) if table else spark.read.load(**options)
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else rows.schema
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in declared))
+
+
 def row_identity(table: str) -> list[str]:
     """The expressions that name a row of a stored table among those of other tables."""
     return [f"'{table}' AS table_name", f"{STORED_KEYS[table]} AS row_key"]

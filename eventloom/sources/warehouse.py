@@ -71,6 +71,12 @@ class Warehouse:
         if batch in self.batches(table):
             self.append(table, self.read(table).limit(0), batch)
 
+    def compact(self, table: str, before: int) -> None:
+        """Writes a table whole as the batches below `before` left it, to spare later reads."""
+        batches = [batch for batch in self.batches(table) if batch < before]
+        if len(batches) > 1:
+            self.replace(table, self.read(table, before).hint("rebalance"), batches[-1])
+
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
         """A table as the batches below `before`, or all, left it; None if it doesn't exist.
 

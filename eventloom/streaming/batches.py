@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.operators.frames import aggregate
+from eventloom.operators.skew import with_match
 from eventloom.sources.warehouse import Warehouse
 
 
@@ -53,7 +54,7 @@ class MergedTable:
         rows = self._warehouse.read(self._name, before)
         if rows is None:
             return None
-        return self._merged(rows if keys_of is None else rows.join(keys_of, self._keys, "left_semi"))
+        return self._merged(rows if keys_of is None else with_match(rows, keys_of, *self._keys))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return aggregate(rows, self._keys, *self._measures)

@@ -10,7 +10,7 @@ from eventloom.functions import times
 from eventloom.functions.coerce import DATE, NUMBER, VARCHAR2
 from eventloom.operators import envelope
 from eventloom.operators.envelope import ARRIVAL, POSITION
-from eventloom.operators.shredding import shred_path
+from eventloom.operators.extracting import shred_path
 from eventloom.operators.skew import Running, lookup, with_running
 from eventloom.operators.validation import CreationRule
 from eventloom.plans.bindings import Member, ParentMember
@@ -37,7 +37,7 @@ def track_funds(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table, rule = fund_activity(warehouse), CreationRule()
 
     def track(rows: DataFrame, batch: int) -> None:
-        found = envelope.read_events(rows).where(f"domain_nm = '{rule.domain}'").selectExpr(
+        found = envelope.read_domains(rows, rule.domain).selectExpr(
             *POSITION,
             "received_at",
             f"{envelope.FUND_ID} AS fund_id",
@@ -46,9 +46,8 @@ def track_funds(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         with Scratch(rows.sparkSession) as scratch:
             events = scratch.keep(found).dropna(subset=["fund_id", "event_time"])
-            compared = with_running(
-                events, ["fund_id"], ARRIVAL, envelope.ARRIVAL_MINUTE, seen=Running("max", "event_time")
-            )
+            seen = Running("max", "event_time")
+            compared = with_running(events, ["fund_id"], ARRIVAL, scratch, seen=seen)
             newest, earlier = "seen", table.read(before=batch, keys_of=events)
             if earlier is not None:
                 compared = lookup(compared, earlier.select("fund_id", "latest"), "fund_id")
@@ -127,8 +126,8 @@ class FundHold:
         )
         with Scratch(rows.sparkSession) as scratch:
             unknown = scratch.keep(unknown)
-            parents = unknown.where("domain_nm = 'FUND'").selectExpr("fund_id", f"{ARRIVAL} AS parent")
-            self._funds.merge(parents, batch)
+            parents = unknown.where("domain_nm = 'FUND'")
+            self._funds.merge(parents.selectExpr("fund_id", f"{ARRIVAL} AS parent"), batch)
             children, held = unknown.where(is_child), self._warehouse.read(HELD_EVENTS, batch)
             if held is not None:
                 children = children.unionByName(held)

@@ -7,6 +7,7 @@ from eventloom.consumer import Consumer
 from eventloom.operators.audit import finishes
 from eventloom.operators.envelope import read_events
 from eventloom.operators.frames import aggregate
+from eventloom.operators.skew import without_match
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.batches import each_batch
 
@@ -56,7 +57,7 @@ def deduplicate(messages: DataFrame, audit: DataFrame, warehouse: Warehouse) ->
     )
 
     def pass_on(updated: DataFrame, batch: int) -> None:
-        new = updated.where("is_new").join(finishes(audit), "event_id", "left_anti")
+        new = without_match(updated.where("is_new"), finishes(audit), "event_id")
         columns = ("msg_partition", "msg_offset", "domain_nm", "received_at")
         first = new.select("event_id", *(f"first.{name}" for name in columns))
         warehouse.append(FIRST_EVENTS, first, batch)

@@ -27,7 +27,7 @@ def count_verdicts(
     registry: DataFrame,
     warehouse: Warehouse,
 ) -> DataStreamWriter:
-    """Counts messages per hour of arrival, domain and verdict; one that is no event by its refusal."""
+    """Counts messages per hour of arrival, domain, and verdict or reason for being no event."""
 
     def count(rows: DataFrame, batch: int) -> None:
         opened = envelope.open_messages(rows).selectExpr(

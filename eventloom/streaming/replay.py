@@ -5,11 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventloom.sources.scratch import new_folder
+from eventloom.operators.envelope import POSITION
+from eventloom.sources import files
 from eventloom.sources.tables import MESSAGE_SCHEMA
+from eventloom.sources.warehouse import Warehouse
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
+# No table's folder has a dot in its name.
+_INBOX = "stream.inbox"
+
 
 def read_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder as a stream of messages, `max_files` per batch."""
@@ -28,27 +33,33 @@ def arrival_slices(messages: DataFrame, n_slices: int) -> list[DataFrame]:
 
 
 class Inbox:
-    """A new folder through which messages are delivered to a streaming job."""
+    """The folder of a warehouse through which messages are delivered to its streaming job.
+
+    It lives beside the job's checkpoint, so that a later run carries on where this one ends.
+    """
 
-    def __init__(self, spark: SparkSession, max_files: int | None = None):
-        self._spark = spark
-        self._folder = new_folder(spark, "inbox")
+    def __init__(self, warehouse: Warehouse, max_files: int | None = None):
+        self._spark = warehouse.spark
+        self._folder = f"{warehouse.root}/{_INBOX}"
         self._max_files = max_files
 
+    def undelivered(self, messages: DataFrame) -> DataFrame:
+        """Those of the messages that aren't in the folder yet."""
+        if not files.exists(self._spark, self._folder):
+            return messages
+        delivered = self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder)
+        return messages.join(delivered, list(POSITION), "left_anti")
+
     def deliver(self, messages: DataFrame, job: StreamingJob) -> None:
         """Adds messages, then runs the job from its checkpoint until it has caught up."""
         messages.write.parquet(self._folder, mode="append")
         stream = read_folder(self._spark, self._folder, self._max_files)
         job(stream).trigger(availableNow=True).start().awaitTermination()
 
+    def replay(self, messages: DataFrame, job: StreamingJob, n_slices: int = 3) -> None:
+        """Plays the undelivered messages through a job in slices, restarting it for each.
 
-def replay(
-    messages: DataFrame, job: StreamingJob, n_slices: int = 3, max_files: int | None = None
-) -> None:
-    """Plays retained messages through a job slice by slice, stopping and restarting it in between.
-
-    Each slice is one batch, so batches are in arrival order, unless `max_files` cuts them further.
-    """
-    inbox = Inbox(messages.sparkSession, max_files)
-    for messages_of_slice in arrival_slices(messages, n_slices):
-        inbox.deliver(messages_of_slice, job)
+        A slice is one batch, so batches are in arrival order, unless `max_files` cuts them further.
+        """
+        for messages_of_slice in arrival_slices(self.undelivered(messages), n_slices):
+            self.deliver(messages_of_slice, job)

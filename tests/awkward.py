@@ -21,7 +21,8 @@ MAPPING = [
           "isOpen open_ind CHAR", "totalAssets tot_assets NUMBER", "objective objective_txt CLOB",
           "riskBand risk_band NUMBER current_ind=N", *HOUSEKEEPING),
     *spec(1200, "Fund", "Domicile", "payload|1100", "fund_domicile",
-          "key domicile_key is_key_gen=T is_key_moveup=T key_transfer=KEY0 feild_for_key=countryCode",
+          "key domicile_key is_key_gen=T is_key_moveup=T key_transfer=KEY0"
+          " feild_for_key=countryCode",
           "registeredOn registered_dt DATE", *HOUSEKEEPING,
           key_fields="payload.uBERFundId", key_moveup_feilds="domicile_key|1100"),
     *spec(1300, "Fund", "ShareClasses", "payload|1100", "share_class", "classId class_id",
@@ -53,16 +54,19 @@ MAPPING = [
           "day as_of_dt DATE key_transfer=KEY0", "securityId sec_id", "quantity qty NUMBER",
           "account account_no field_for_entity_transfer=ENT0",
           "custodian custodian_key NUMBER field_for_entity_transfer=ENT1",
-          "lost lost_txt field_for_entity_transfer=ENT2", "far far_txt field_for_entity_transfer=E9",
+          "lost lost_txt field_for_entity_transfer=ENT2",
+          "far far_txt field_for_entity_transfer=E9",
           *HOUSEKEEPING, key_fields="payload.asOfDate",
           entity_transfer="Accounts_accountNo_3300_F|Accounts_partyId_3300_T|Accounts_a_b_3300_F"),
     *spec(4050, "Party", "Owned", "payload|4100", "party_master", "partyId party_id",
           "owner parent_party_id parent_column=partyId", *HOUSEKEEPING),
     *spec(4100, "Party", "payload", 1, "party_master", "partyId party_id", "legalName legal_nm",
           "parentPartyId parent_party_id ri_node=4100", *HOUSEKEEPING),
-    *spec(5300, "Ledger", "Notes", "Journals|5250", "ledger_note", "note note_txt", "memo note_txt"),
+    *spec(5300, "Ledger", "Notes", "Journals|5250", "ledger_note", "note note_txt",
+          "memo note_txt"),
     *spec(5400, "Ledger", "Batches", "Runs|5500", "DUMMY", "batchNo batch_no"),
-    *spec(5500, "Ledger", "Runs", "Batches|5400", "DUMMY", "runNo run_no", key_moveup_feilds="5400"),
+    *spec(5500, "Ledger", "Runs", "Batches|5400", "DUMMY", "runNo run_no",
+          key_moveup_feilds="5400"),
     *spec(5550, "Ledger", "Lines", "Runs|5500", "ledger_line", "lineNo line_no"),
     *spec(5600, "Ledger", "Totals", None, "ledger_total", "total total_amt MONEY"),
     *spec(5700, "Ledger", "payload", 1, "ledger", "bookId book_id", node_path=" "),
@@ -71,8 +75,8 @@ MAPPING = [
 ]
 
 EMPTY = [None, "", " ", "null", "nULL", "None"]
-TEXTS = ["none", "  ", " null", "a|b", 'l\'été "1" \\', "two\nlines", "基金 📈", "true", True, False,
-         404, -7, 10**25, {"en": "x"}, [1, "a", None], "INF", "NaN"]
+TEXTS = ["none", "  ", " null", "a|b", 'l\'été "1" \\', "two\nlines", "基金 📈", "true", True,
+         False, 404, -7, 10**25, {"en": "x"}, [1, "a", None], "INF", "NaN"]
 FLAGS = [True, False, "T", "t", "yEs", "NO", "Y ", "n", "F", 1, 0, "TRUE"]
 NUMBERS = [0, -3, 12.5, 3.7e-05, 1.5e22, 0.0001, "0.00001", " +007.50 ", ".5", "5.", "-1.005e0",
            "1.234E3", "1e-9999", "0.00000000005", "-0.00000000005", "9" * 28, 10**27]
@@ -224,7 +228,8 @@ class _Maker:
         whole = json.dumps({key: value for key, value in sent.items() if not self.chance(0.01)})
         repeated_key = '{"eventId": "first", "trace": {"a": 1, "a": 2},' + whole[1:]
         fine = [f" \n{whole}\t", whole.replace("\\n", "\n"), repeated_key]
-        broken = [whole[:-1], whole + whole, f"{whole},{{}}", f"{whole}]", f"[{whole}]", whole + "é"]
+        fine.append(whole.replace('"Fund"', r'"\u0046und"'))
+        broken = [whole[:-1], f"[{whole}]", *(whole + tail for tail in (whole, ",{}", "]", "é"))]
         return self.value(whole, fine, broken + NO_EVENTS)
 
     def messages(self, count):
@@ -253,26 +258,29 @@ class _Maker:
                 "event_id": self.event_id(),
                 "position": (self.pick([0, 1, 2, "01", " 1", None]), self.pick(offsets)),
                 "domain_nm": self.pick(["FUND", "FUND", "PARTY", "PARTY", "ALL", None]),
+                "rec_pros": offset % 4,
             }
             started = START + timedelta(hours=self.random.randrange(-50, 3))
-            for stat in ["Process Started"] * self.pick([0, 1, 1, 2]) + stats[: self.pick([0, 1, 1])]:
+            starts = ["Process Started"] * self.pick([0, 1, 1, 2])
+            for stat in starts + [self.pick(stats)] * self.pick([0, 1, 1]):
                 at = started + timedelta(microseconds=self.pick([0, 0, -5, 1500, 90_000, 10**9]))
-                stat = stat if stat == "Process Started" else self.pick(stats)
-                row = audit_row(stat=stat, at=at, rslt=self.pick(results), rec_pros=offset % 4, **about)
+                row = audit_row(stat=stat, at=at, rslt=self.pick(results), **about)
                 yield from [row] * self.pick([1, 1, 1, 2])
 
     def log(self, count):
+        steps, caller_lines = ["started", "completed", "failed"], [7, "7", 7.0, 2**31, None, True]
         for number in range(count):
             record = self.node(
-                message=self.value(f"{self.pick('ab')} {self.pick(['started', 'completed', 'failed'])}"),
+                message=self.value(f"{self.pick('ab')} {self.pick(steps)}"),
                 application=self.value("FUND", ["a - b"]),
                 Identity=self.name("E", 3),
-                caller=self.value({"method": "run", "line": self.pick([7, "7", 7.0, 2**31, None, True])}),
+                caller=self.value({"method": "run", "line": self.pick(caller_lines)}),
             )
-            at = START + timedelta(milliseconds=37_001 * number)
-            line = f"{at:%Y-%m-%d %H:%M:%S},{at.microsecond // 1000:03} - log - INFO - {json.dumps(record)}"
-            others = ["", "Traceback:", line[:-2], line + " x", line.replace("-03-", "-13-", 1),
-                      line.replace("INFO", "IN FO"), line.replace("log", "journalé", 1), line[:40] + "[]"]
+            at = (START + timedelta(milliseconds=37_001 * number)).isoformat(" ", "milliseconds")
+            line = f"{at.replace('.', ',')} - log - INFO - {json.dumps(record)}"
+            changes = [("-03-", "-13-"), ("INFO", "IN FO"), ("log", "journalé")]
+            others = ["", "Traceback:", line[:-2], line + " x", line[:40] + "[]"]
+            others += [line.replace(*change, 1) for change in changes]
             row = {"log_file": self.pick("xy"), "line_no": number * 999}
             yield from [{**row, "log_line": self.pick([line] * 30 + others)}] * self.pick([1, 1, 2])
 
@@ -280,7 +288,7 @@ class _Maker:
 def write_awkward_tables(folder, seed=0):
     make = _Maker(seed)
     parents = [None, "gone", *(f"P{number}" for number in range(4))]
-    exclusions = [("fund", "BUSINESS", "Off")] * 2 + [("PRICE", "none", "OFF"), ("PARTY", None, "%")]
+    exclusions = [("fund", "BUSINESS", "Off"), ("PRICE", "none", "OFF"), ("PARTY", None, "%")] * 2
     exceptions = [
         ("Fund", "DUP", "F1", "old", "Y"),
         (" FUND", "DUP ", None, " new ", "Y"),
@@ -320,7 +328,11 @@ def write_awkward_tables(folder, seed=0):
             for n in range(8)
         ],
         party_master=[
-            {"party_id": f"P{n}", "parent_party_id": make.pick(parents), "bn_event_id": make.event_id()}
+            {
+                "party_id": f"P{n}",
+                "parent_party_id": make.pick(parents),
+                "bn_event_id": make.event_id(),
+            }
             for n in range(5)
         ],
         currency_codes=[{"ccy_cd": "X1"}],

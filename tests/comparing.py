@@ -1,7 +1,6 @@
 """Comparing a job's result with the brute-force model's."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql.types import StructType
@@ -19,16 +18,13 @@ EXPECTED = {
 
 
 class JobRuns:
-    """Runs each job once on a world's tables, for all the tests that look at its results.
+    """Runs each job once on a world's tables, for all the tests that look at its results."""
 
-    On small tables a job mostly waits for its plans, so several are run side by side.
-    """
-
-    def __init__(self, spark, world, output_root):
+    def __init__(self, spark, world, output_root, pool):
         self.world = world
         self._spark = spark
         self._output_root = output_root
-        self._pool = ThreadPoolExecutor(5)
+        self._pool = pool
         self._started = {}
 
     def start(self, name):
@@ -54,9 +50,6 @@ class JobRuns:
         self.start(name).result()
         return Warehouse(self._spark, f"{self._output_root}/{name}")
 
-    def close(self):
-        self._pool.shutdown(cancel_futures=True)
-
 
 def _comparable(value):
     if isinstance(value, float):
@@ -69,7 +62,9 @@ def assert_same_rows(actual, expected):
         Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected)
     )
     surplus, lacking = (sorted(rows, key=repr) for rows in (actual - expected, expected - actual))
-    assert (surplus[:3], lacking[:3]) == ([], []), f"{len(surplus)} surplus, {len(lacking)} lacking"
+    assert not surplus and not lacking, (
+        f"{len(surplus)} surplus: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
+    )
 
 
 def assert_matches_model(world, name, types, rows):

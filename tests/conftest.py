@@ -1,16 +1,20 @@
 """The session and the data folders that the tests share."""
 
 import os
-from contextlib import closing
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from eventloom.session import build_session
-from tests.awkward import write_awkward_tables
+from tests.awkward import MAPPING, write_awkward_tables
+from tests.builders import write_tables
 from tests.comparing import JobRuns
 from tests.model.world import World
 
+# The tests run many plans briefly, so the JVM's optimizing compiler would never earn its time back.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -44,12 +49,56 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_runs(spark, sample, tmp_path_factory):
-    with closing(JobRuns(spark, sample, tmp_path_factory.mktemp("sample-output"))) as runs:
-        yield runs
+def empty(tmp_path_factory):
+    """A mapping, and no row in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, event_map=MAPPING)
+    return World(folder)
 
 
 @pytest.fixture(scope="session")
-def awkward_runs(spark, awkward, tmp_path_factory):
-    with closing(JobRuns(spark, awkward, tmp_path_factory.mktemp("awkward-output"))) as runs:
-        yield runs
+def runs(request, spark, awkward, sample, empty, tmp_path_factory):
+    """The runs of the jobs on each set of tables, those that the selected tests name started.
+
+    On small tables a job mostly waits for its plans, so several are run side by side.
+    """
+    pool = ThreadPoolExecutor(6)
+    worlds = {"awkward": awkward, "sample": sample, "empty": empty}
+    found = {
+        name: JobRuns(spark.newSession(), world, tmp_path_factory.mktemp("output"), pool)
+        for name, world in worlds.items()
+    }
+    for test in request.session.items:
+        named = test.callspec.params if hasattr(test, "callspec") else {}
+        if named.keys() >= {"tables", "job"}:
+            found[named["tables"]].start(named["job"])
+    yield found
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def sample_runs(runs):
+    return runs["sample"]
+
+
+@pytest.fixture
+def awkward_runs(runs):
+    return runs["awkward"]
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

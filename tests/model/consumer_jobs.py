@@ -31,7 +31,7 @@ OUTCOMES = f"{POSITION}, event_id string, domain_nm string, outcome string, row_
 
 
 def outcomes(run):
-    return [(*r.m.position, r.m.event_id, r.m.domain, r.outcome, r.count) for r in run.results]
+    return [(*r.m.position, r.m.event_id, r.m.domain, r.outcome, r.row_count) for r in run.results]
 
 
 def with_outcome(world, *names):
@@ -51,6 +51,15 @@ def consume_events(world):
     return outcomes(world.consumed)
 
 
+@returns(
+    f"""{POSITION}, event_id string, outcome string, field_id string, ri_table string,
+    ri_value string"""
+)
+def strict_reference_preview(world):
+    for r in world.consume(world.messages, check=world.mapping.smallest_failure).results:
+        yield *r.m.position, r.m.event_id, r.outcome, *(r.failure or [None] * 3)
+
+
 @returns(OUTCOMES)
 def suspense_replay(world):
     return outcomes(world.consume(world.parked))
@@ -61,7 +70,7 @@ def resume_after_stop(world):
     started = {row.position for row in world.audit if row.stat == "Process Started"}
     closed = {row.position for row in world.audit if row.stat != "Process Started"}
     for r in world.consume([m for m in world.messages if m.position not in closed]).results:
-        yield *r.m.position, r.m.position in started, r.m.event_id, r.outcome, r.count
+        yield *r.m.position, r.m.position in started, r.m.event_id, r.outcome, r.row_count
 
 
 @returns(
@@ -134,7 +143,7 @@ def audit_trail(world):
         if r.outcome != "DB_INSERT_ERR" or m.load_status == "BAD_NUMBER":
             stat = "Process Finished" if r.outcome == "PUBLISHED" else "Process Rejected"
             result = RESULT_TEXTS[r.outcome].format(event_id)
-            yield *map(str, m.position), stat, *about, result, r.count
+            yield *map(str, m.position), stat, *about, result, r.row_count
 
 
 @returns("output_name string, domain_nm string, n_rows bigint")
@@ -164,7 +173,8 @@ def load_targets(world):
     offered = Counter(offer.spec.table_name for m in world.events() for offer in m.offers)
     for table, n_offered in offered.items():
         new = [row["message"] for row in tables.rows[table] if "message" in row]
-        yield table, n_offered, len(new), n_offered - len(new), len(set(new)), len(tables.rows[table])
+        n_after = len(tables.rows[table])
+        yield table, n_offered, len(new), n_offered - len(new), len(set(new)), n_after
 
 
 def release_all(world):
@@ -208,7 +218,8 @@ def suspense_missing_keys(world):
     min_invest {DECIMAL}, incept_dt date, bn_event_id string, is_new boolean"""
 )
 def insert_ignore_duplicates(world):
-    names = "class_id ub_fd_id class_nm class_ccy hedged_ind min_invest incept_dt bn_event_id".split()
+    names = """class_id ub_fd_id class_nm class_ccy hedged_ind min_invest incept_dt
+        bn_event_id""".split()
     merged = {row["class_id"]: (*map(row.get, names), False) for row in world.table("share_class")}
     for m, node, _ in visit(world, *CLASSES):
         class_id, *values = share_class(node)
@@ -240,7 +251,8 @@ def fund_upsert_latest(world):
     names = ("fd_nm", "open_ind", "tot_assets", "bn_event_id")
     stored = {row["ub_fd_id"]: (*map(row.get, names), "KEPT") for row in world.table("fund_master")}
     merged = dict(stored)
-    for m in sorted((m for m in world.events("FUND") if m.time and m.fund_id), key=lambda m: m.time):
+    usable = [m for m in world.events("FUND") if m.time and m.fund_id]
+    for m in sorted(usable, key=lambda m: m.time):
         values = read(m.event["payload"], "fundName", "isOpen:CHAR", "totalAssets:NUMBER")
         if BAD not in values:
             action = "UPDATED" if m.fund_id in stored else "INSERTED"
@@ -293,7 +305,7 @@ def stream_fund_registry(world):
 def stream_hourly_rejects(world):
     def group(m):
         hour = m.received_at.replace(minute=0, second=0, microsecond=0)
-        return (hour, "DEFAULT-DOMAIN", m.refusal) if m.refusal else (hour, m.domain, world.verdict(m))
+        return hour, "DEFAULT-DOMAIN" if m.refusal else m.domain, m.refusal or world.verdict(m)
 
     return [(*key, len(found)) for key, found in grouped(world.messages, group)]
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from tests.model.mapping import LOAD_TIME, clean, items
 from tests.model.results import DECIMAL, PLACE, POSITION, grouped, returns
 from tests.model.values import BAD, MISSING, as_list, get, kind, nodes, text, transferred, typed
+from tests.model.world import STORED_KEYS
 
 CLASSES = ("FUND", "payload|ShareClasses")
 FEES = ("FUND", "payload|ShareClasses|Fees")
@@ -53,7 +54,8 @@ def joined(parts):
 def json_decode(world):
     for m in world.messages:
         if m.event is not MISSING:
-            yield *m.position, "OK", kind(m.event), len(m.event) if isinstance(m.event, dict) else None
+            n_keys = len(m.event) if isinstance(m.event, dict) else None
+            yield *m.position, "OK", kind(m.event), n_keys
         elif m.value is None:
             yield *m.position, "NO_VALUE", None, None
         else:
@@ -83,7 +85,9 @@ def epoch_ms_to_text(world):
     return [(*m.position, m.time is not None, m.time and str(m.time)) for m in world.events()]
 
 
-@returns("domain_nm string, n_events bigint, n_specs bigint, n_targets bigint, n_catalog_rows bigint")
+@returns(
+    "domain_nm string, n_events bigint, n_specs bigint, n_targets bigint, n_catalog_rows bigint"
+)
 def domain_filter(world):
     active = [row for row in world.table("event_exception") if row["is_active"] == "Y"]
     entries = Counter(name.upper() for row in active if (name := clean(row["domain_name"])))
@@ -100,7 +104,8 @@ def validation_verdict(world):
 @returns(f"{POSITION}, event_id string, is_duplicate boolean, first_finished_at timestamp_ntz")
 def duplicate_check(world):
     finishes = [row for row in world.audit if row.stat == "Process Finished"]
-    first = {key: min(r.audit_ts for r in rows) for key, rows in grouped(finishes, lambda r: r.evnt_id)}
+    by_id = grouped(finishes, lambda row: row.evnt_id)
+    first = {event_id: min(row.audit_ts for row in rows) for event_id, rows in by_id}
     for m in world.events():
         yield *m.position, m.event_id, m.event_id in first, first.get(m.event_id)
 
@@ -120,7 +125,8 @@ def duplicate_in_batch(world):
 @returns(f"{POSITION}, domain_nm string, event_class string, event_type string, excluded boolean")
 def exclusion_check(world):
     for m in filter(lambda m: m.has_header, world.events()):
-        yield *m.position, m.domain, m.event_class.upper(), m.event_type.upper(), world.is_excluded(m)
+        listed_as = (m.domain, m.event_class.upper(), m.event_type.upper())
+        yield *m.position, *listed_as, world.is_excluded(m)
 
 
 @returns(f"{POSITION}, event_id string, fund_id string, order_status string")
@@ -149,12 +155,25 @@ def ri_check(world):
 )
 def ri_check_all_nodes(world):
     for m in world.events():
-        for spec in world.mapping.sound_specs(m.domain):
-            for column, table, name in world.mapping.rules(spec, every=True):
-                for node in nodes(m.event, spec.path):
-                    value = text(get(node.value, column.attribute_name))
-                    if not world.stored.holds(table, name, value):
-                        yield *m.position, spec.field_id, column.field_id, node.pos, table, name, value
+        for failure in world.mapping.all_failures(m, world.stored):
+            yield *m.position, *failure
+
+
+@returns(
+    """table_name string, row_key string, column_name string, ri_table string, ri_column string,
+    ri_value string"""
+)
+def dangling_references(world):
+    rules = {
+        (spec.table_name, column.column_name, *referenced)
+        for spec in world.mapping.specs
+        if spec.path is not None and spec.table_name in STORED_KEYS
+        for column, *referenced in world.mapping.rules(spec, every=True)
+    }
+    for table, column, *referenced in rules:
+        for row in world.table(table):
+            if row.get(column) is not None and not world.stored.holds(*referenced, row[column]):
+                yield table, row[STORED_KEYS[table]], column, *referenced, row[column]
 
 
 @returns(
@@ -233,8 +252,9 @@ def shred_master(world):
     registered_dt date"""
 )
 def shred_object(world):
+    members = ("countryCode", "regulator", "registeredOn:DATE")
     return without_bad(
-        (*place, m.event_id, "NA", *read(node.value, "countryCode", "regulator", "registeredOn:DATE"))
+        (*place, m.event_id, "NA", *read(node.value, *members))
         for m, node, place in visit(world, "FUND", "payload|Domicile")
     )
 
@@ -390,14 +410,15 @@ def rows_per_event(world):
     n_filled bigint, n_null bigint, n_bad bigint"""
 )
 def mapping_coverage(world):
+    unfilled = {None: "null", BAD: "bad"}
     counts = Counter(
-        (row.spec.field_id, cell.column.field_id, cell.value if cell.value in (None, BAD) else "filled")
+        (row.spec.field_id, cell.column.field_id, unfilled.get(cell.value, "filled"))
         for _, row, cell in mapped_cells(world)
     )
     for spec in world.mapping.specs:
         for column in spec.columns if spec.path is not None and spec.table_name != "DUMMY" else []:
             ids = (spec.field_id, column.field_id)
-            found = [counts[(*ids, state)] for state in ("filled", None, BAD)]
+            found = [counts[(*ids, state)] for state in ("filled", "null", "bad")]
             yield *ids, spec.table_name, column.column_name, sum(found), *found
 
 
@@ -448,7 +469,11 @@ def learn_attribute_types(world):
                     yield path, name
                 yield from attributes(member, f"{path}|{name}")
 
-    found = {(m.domain, *one) for m in world.events() for one in attributes(m.event["payload"], "payload")}
+    found = {
+        (m.domain, *attribute)
+        for m in world.events()
+        for attribute in attributes(m.event["payload"], "payload")
+    }
     labels = {name: name for name in ("VARCHAR2", "CHAR", "NUMBER", "DATE", "TIMESTAMP")}
     for domain, path, name in found:
         declared = [

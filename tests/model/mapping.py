@@ -34,8 +34,8 @@ class Mapping:
             spec.status, spec.path = self._path(spec, ())
 
     def spec(self, entity, spec_id):
-        named = (spec for spec in self.specs if (spec.entity_name, spec.field_id) == (entity, spec_id))
-        return next(named, None) if entity else None
+        row = self.fields.get(spec_id)
+        return row if entity and row in self.specs and row.entity_name == entity else None
 
     def _path(self, spec, seen):
         if spec is None:
@@ -85,6 +85,22 @@ class Mapping:
                     return spec.field_id, table, value
         return None
 
+    def all_failures(self, message, tables):
+        for spec in self.sound_specs(message.domain):
+            for column, table, name in self.rules(spec, every=True):
+                for node in nodes(message.event, spec.path):
+                    value = text(get(node.value, column.attribute_name))
+                    if not tables.holds(table, name, value):
+                        yield spec.field_id, column.field_id, node.pos, table, name, value
+
+    def smallest_failure(self, message, tables):
+        failures = [
+            (spec_id, field_id, value is not None, value, table)
+            for spec_id, field_id, _, table, _, value in self.all_failures(message, tables)
+        ]
+        _, field_id, _, value, table = min(failures, default=[None] * 5)
+        return field_id and (field_id, table, value)
+
     def rows(self, message):
         return [
             self._row(message, spec, node)
@@ -105,7 +121,8 @@ class Mapping:
             return SimpleNamespace(column=column, value=value)
 
         def read(sent):
-            return SimpleNamespace(column=column, value=typed(sent, column.logical_datatype), sent=sent)
+            value = typed(sent, column.logical_datatype)
+            return SimpleNamespace(column=column, value=value, sent=sent)
 
         slots = {}
         for number, item in enumerate(items(spec.key_fields)):
@@ -118,7 +135,7 @@ class Mapping:
             return given(reserved[column.attribute_name])
         if column.is_key_gen == "T":
             parts = [slots.get(slot) for slot in items(column.key_transfer)]
-            parts += [node.value[name] for name in items(column.feild_for_key) if name in node.value]
+            parts += [node.value[key] for key in items(column.feild_for_key) if key in node.value]
             return given(Key("-".join(map(text, parts))))
         if column.key_transfer:
             return read(slots.get(column.key_transfer))

@@ -153,7 +153,8 @@ def audit_stuck_messages(world):
 )
 def audit_daily_rollup(world):
     def labels(row):
-        reasons = [name for name, text in RESULT_TEXTS.items() if row.rslt.startswith(text.format(""))]
+        starts = {name: text.format("") for name, text in RESULT_TEXTS.items()}
+        reasons = [name for name, start in starts.items() if row.rslt.startswith(start)]
         domain = "DEFAULT-DOMAIN" if row.domain_nm is None else row.domain_nm
         return str(row.audit_ts.date()), domain, (reasons or ["OTHER"])[0]
 
@@ -250,7 +251,8 @@ def compensation_impact(world):
 
 @returns(
     """log_file string, line_no bigint, logged_at timestamp_ntz, log_level string,
-    log_message string, application string, event_id string, caller_method string, caller_line int"""
+    log_message string, application string, event_id string, caller_method string,
+    caller_line int"""
 )
 def log_parse(world):
     pattern = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3}) - [^ ]+ - ([^ ]+) - (.*)"
@@ -278,7 +280,8 @@ def log_stage_durations(world):
     for file, _, at, _, message, application, event_id, *_ in log_parse(world):
         match = re.fullmatch("([^ ]+) (started|completed|failed)", message or "")
         if match and event_id is not None:
-            steps.append(((file, event_id, match[1]), match[2], at, application or "DEFAULT-DOMAIN"))
+            stage, step = match.groups()
+            steps.append(((file, event_id, stage), step, at, application or "DEFAULT-DOMAIN"))
     for (_, _, stage), found in grouped(steps, lambda step: step[0]):
         for (_, step, at, application), following in zip(found, found[1:] + [None]):
             if step == "started":

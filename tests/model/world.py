@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import cached_property
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 
@@ -54,6 +55,13 @@ class Message:
         return [row for row in self.rows if row.status == "OK" and self.load_status == "OK"]
 
 
+class Result(NamedTuple):
+    m: Message
+    outcome: str
+    failure: tuple | None
+    row_count: int
+
+
 class Tables:
     """The stored and the target tables, as loading changes them."""
 
@@ -159,7 +167,8 @@ class World:
         return dict(entries)
 
     def is_excluded(self, event):
-        return (event.domain, event.event_class.upper(), event.event_type.upper()) in self.exclusions
+        kind = (event.domain, event.event_class.upper(), event.event_type.upper())
+        return kind in self.exclusions
 
     def verdict(self, event, tables=None, published=()):
         if not event.has_header:
@@ -171,12 +180,13 @@ class World:
         known = (tables or self.stored).holds("fund_master", "ub_fd_id", event.fund_id)
         return "OOFORDR" if event.event_type == "FUND_ADD" and known else "OK"
 
-    def consume(self, messages, can_publish=lambda message: True):
+    def consume(self, messages, can_publish=lambda message: True, check=None):
+        check = check or self.mapping.first_failure
         tables, published, results = Tables(self), set(), []
         for message in messages:
             outcome, failure = message.refusal or self.verdict(message, tables, published), None
             if outcome == "OK":
-                failure = self.mapping.first_failure(message, tables)
+                failure = check(message, tables)
                 if failure:
                     outcome = "SUSPENSE"
                 elif message.load_status != "OK":
@@ -188,7 +198,7 @@ class World:
                     tables.load(message)
                     published.add(message.event_id)
             count = len(message.offers) if outcome == "PUBLISHED" else 0
-            results.append(SimpleNamespace(m=message, outcome=outcome, failure=failure, count=count))
+            results.append(Result(message, outcome, failure, count))
         return SimpleNamespace(results=results, tables=tables)
 
     @cached_property

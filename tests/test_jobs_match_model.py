@@ -6,21 +6,18 @@ from eventloom.jobs.registry import JOBS
 from tests.comparing import EXPECTED, assert_matches_model
 
 
-@pytest.fixture(scope="module", params=["awkward", "sample"])
-def runs(request):
-    """The runs on one set of tables, with the jobs of all selected tests already started."""
-    job_runs = request.getfixturevalue(f"{request.param}_runs")
-    for test in request.session.items:
-        if test.originalname == "test_result" and test.callspec.params["runs"] == request.param:
-            job_runs.start(test.callspec.params["name"])
-    return job_runs
-
-
 def test_every_job_with_a_fixed_result_is_modelled():
     assert JOBS.keys() - EXPECTED.keys() == {"approx_hot_keys"}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in EXPECTED])
-def test_result(runs, name):
-    assert runs.rows(name), "The tables should give the job something to find."
-    assert_matches_model(runs.world, name, runs.types(name), runs.rows(name))
+@pytest.mark.parametrize("job", [name for name in JOBS if name in EXPECTED])
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+def test_result(runs, tables, job):
+    run = runs[tables]
+    assert_matches_model(run.world, job, run.types(job), run.rows(job))
+
+
+def test_the_tables_give_the_jobs_something_to_find(awkward_runs, sample_runs):
+    assert [job for job in JOBS if not awkward_runs.rows(job)] == []
+    # The sample's stored tables happen to hold no broken reference.
+    assert [job for job in JOBS if not sample_runs.rows(job)] == ["dangling_references"]
