@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from eventloom.deployment import Deployment, InvalidDeployment
 from eventloom.jobs.registry import JOBS, writes
 from eventloom.session import build_session
-from eventloom.sources.tables import AUDIT_TABLE
+from eventloom.sources.batch_log import BatchLog
 
 
 class UsageError(Exception):
@@ -46,7 +46,7 @@ def consume(arguments: argparse.Namespace) -> None:
 def export(arguments: argparse.Namespace) -> None:
     """Copy a warehouse table, as of the last complete batch, through any Spark writer."""
     warehouse = Deployment.from_file(arguments.deployment).open_warehouse(build_session())
-    rows = warehouse.read(arguments.table, before=warehouse.next_batch(AUDIT_TABLE))
+    rows = warehouse.read(arguments.table, before=BatchLog(warehouse).next_number())
     if rows is None:
         raise UsageError(f"The warehouse has no table {arguments.table}.")
     rows.write.format(arguments.format).options(**dict(arguments.option)).save()
@@ -56,7 +56,7 @@ def compact(arguments: argparse.Namespace) -> None:
     """Rewrite warehouse tables that many small batches have added to."""
     warehouse = Deployment.from_file(arguments.deployment).open_warehouse(build_session())
     for table in arguments.tables:
-        warehouse.compact(table, before=warehouse.next_batch(AUDIT_TABLE))
+        warehouse.compact(table, before=BatchLog(warehouse).next_number())
 
 
 def _parser() -> argparse.ArgumentParser:

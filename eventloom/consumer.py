@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -17,11 +18,13 @@ from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.routing import Router
 from eventloom.operators.validation import CreationRule
 from eventloom.operators.value_reports import list_bad_values
+from eventloom.parallel import concurrently
 from eventloom.sources import files
+from eventloom.sources.batch_log import BatchLog
 from eventloom.sources.outputs import Output, OutputUnavailable
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.tables import AUDIT_TABLE
-from eventloom.sources.warehouse import Warehouse, concurrently
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
+from eventloom.sources.warehouse import Warehouse
 
 # What the consumer keeps in the warehouse, besides the targets and the audit trail.
 PUBLISHED = "published"
@@ -35,6 +38,12 @@ UNSENT_EXCEPTION = "unsent_exception"
 EVENT_LOG = "event_log"
 LATEST_ERRORS = "latest_errors"
 
+_OWN_TABLES = {
+    *(AUDIT_TABLE, PUBLISHED, SUSPENSE, EXCEPTION, UNSENT_SUSPENSE, UNSENT_EXCEPTION),
+    *(OUTCOMES, QUARANTINE, REJECTED_VALUES, EVENT_LOG, LATEST_ERRORS),
+}
+
+# The details of an examined message that no output needs once its rows are loaded.
 _BULKY_DETAILS = ("offers", "moves", "bad_values", "refused_value")
 
 log = logging.getLogger(__name__)
@@ -70,15 +79,14 @@ class EmptyMapping(ValueError):
 class Consumer:
     """Consumes batches of messages into a warehouse.
 
-    The warehouse holds, or is seeded with, the audit trail, the creation rule's registry and
-    the tables that the mapping refers to. The mapping and the error catalogue are read once;
-    the exclusion list is read again for every batch.
+    The mapping and the error catalogue are read once. All else is read from the warehouse for
+    every batch. It holds, or is seeded with, the audit trail, the exclusion list, the creation
+    rule's registry and the tables that the mapping refers to.
     """
 
     def __init__(
         self,
         mapping_table: DataFrame,
-        exclusions: DataFrame,
         exceptions: DataFrame,
         warehouse: Warehouse,
         outputs: Outputs = Outputs(),
@@ -87,9 +95,11 @@ class Consumer:
         self.mapping = load_mapping(mapping_table)
         if not self.mapping.specs:
             raise EmptyMapping("The mapping has no current spec; nothing was consumed.")
+        if taken := _OWN_TABLES & self.mapping.targets.keys():
+            raise ValueError(f"No target may be called {', '.join(sorted(taken))}.")
         self.warehouse = warehouse
+        self.batches = BatchLog(warehouse)
         self.settings = settings
-        self._exclusions = exclusions
         self._exceptions = exceptions
         self._publish = outputs.published or partial(warehouse.append, PUBLISHED)
         self._park = outputs.suspense or partial(warehouse.append, SUSPENSE)
@@ -105,50 +115,28 @@ class Consumer:
 
         `details` names the `routing.DETAILS` to keep with them.
         """
-        _, router = self._prepare(self.warehouse.next_batch(AUDIT_TABLE))
+        _, router = self._prepare(self.batches.next_number())
         scratch = Scratch(messages.sparkSession)
         return router.decide(scratch.keep(router.examine(messages, details)), scratch)
 
-    def consume(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Handles one batch, by default the next, with the result of doing so in arrival order.
+    def consume(self, messages: DataFrame, label: str | None = None) -> DataFrame:
+        """Handles one batch, with the result of doing so in arrival order; returns the outcomes.
 
-        Rows are loaded before their notices go out, and the audit trail is written last. A batch
-        that has audit rows is therefore complete and isn't repeated. One that stopped earlier is
-        redone from the tables as they were before it.
+        A batch whose `label` is complete already isn't handled again. One that stopped halfway is
+        redone from the tables as they were before it, and takes the place of what it had written.
         """
+        label = label or uuid.uuid4().hex
+        batch = self.batches.number_of(label)
         if batch is None:
-            batch = self.warehouse.next_batch(AUDIT_TABLE)
-        elif batch in self.warehouse.batches(AUDIT_TABLE):
-            log.info("Batch %d is complete already.", batch)
-            return
-        spark, (loader, router) = messages.sparkSession, self._prepare(batch)
-        with Scratch(spark) as scratch:
-            examined = scratch.keep(router.examine(messages))
-            routed = router.decide(examined, scratch)
-            decided, catalog, *_ = concurrently(
-                spark,
-                [
-                    partial(scratch.keep, routed.drop(*_BULKY_DETAILS)),
-                    lambda: self.catalog,
-                    partial(loader.load, routed.where("outcome = 'PUBLISHED'"), scratch),
-                    partial(self._set_aside, examined, batch),
-                ],
-            )
-            if not _sent(self._publish, documents.notices(decided), batch):
-                loader.unload()
-                decided = router.decide(examined, scratch, can_publish=False)
-            errors = documents.error_documents(decided, catalog)
-            was_parked, *_ = concurrently(
-                spark,
-                [
-                    partial(self._park_waiting, decided, messages, batch),
-                    partial(self._report_errors, errors, batch),
-                    partial(self.file_latest_errors, documents.latest_errors(errors)),
-                    partial(self._record, decided, batch),
-                ],
-            )
-            trail = audit.audit_rows(decided, self.settings.job_name, parking_failed=not was_parked)
-            self.warehouse.append(AUDIT_TABLE, trail, batch)
+            batch = self.batches.next_number()
+            with Scratch(messages.sparkSession) as scratch:
+                decided = self._load_and_publish(messages, batch, scratch)
+                self._close(decided, messages, batch)
+            self.batches.complete(batch, label)
+            log.info("Batch %d (%s) is complete.", batch, label)
+        else:
+            log.info("Batch %d (%s) was complete already.", batch, label)
+        return self.warehouse.read_batch(OUTCOMES, batch)
 
     def file_latest_errors(self, latest: DataFrame) -> None:
         """Puts each domain's document into `latest_errors/<domain>.json`, leaving other domains'.
@@ -162,42 +150,68 @@ class Consumer:
     def _prepare(self, batch: int) -> tuple[Loader, Router]:
         creation_rule = self.settings.creation_rule
         named = {rule.table for spec in self.mapping.specs for rule in spec.rules if rule.table}
-        required = {AUDIT_TABLE, creation_rule.table}
+        required = {AUDIT_TABLE, EXCLUSION_TABLE, creation_rule.table}
         tables = self.warehouse.read_existing(named | required, before=batch)
         if missing := required - tables.keys():
             raise ValueError(f"The warehouse lacks {', '.join(sorted(missing))}.")
         loader = Loader(self.mapping, self.warehouse, batch)
         router = Router(
-            self.mapping,
-            loader.targets,
-            tables,
-            tables[AUDIT_TABLE],
-            self._exclusions,
-            creation_rule,
-            self.settings.every_reference,
+            self.mapping, loader.targets, tables, creation_rule, self.settings.every_reference
         )
         return loader, router
 
-    def _park_waiting(self, decided: DataFrame, messages: DataFrame, batch: int) -> bool:
-        waiting = documents.parked_messages(decided, messages)
-        was_parked = _sent(self._park, waiting, batch)
-        if not was_parked:
-            self.warehouse.append(UNSENT_SUSPENSE, waiting, batch)
-        return was_parked
-
-    def _report_errors(self, errors: DataFrame, batch: int) -> None:
-        if not _sent(self._report, errors, batch):
-            self.warehouse.append(UNSENT_EXCEPTION, errors, batch)
+    def _load_and_publish(self, messages: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
+        """Rows are loaded before their notices go out, and taken back if those can't."""
+        loader, router = self._prepare(batch)
+        examined = scratch.keep(router.examine(messages))
+        routed, *_ = self._concurrently(
+            partial(router.decide, examined, scratch),
+            partial(self._set_aside, examined, batch),
+            lambda: self.catalog,
+        )
+        decided, _ = self._concurrently(
+            partial(scratch.keep, routed.drop(*_BULKY_DETAILS)),
+            partial(loader.load, routed.where("outcome = 'PUBLISHED'"), scratch),
+        )
+        if _sent(self._publish, documents.notices(decided), batch):
+            return decided
+        loader.unload()
+        rerouted = router.decide(examined, scratch, can_publish=False)
+        return scratch.keep(rerouted.drop(*_BULKY_DETAILS))
 
     def _set_aside(self, examined: DataFrame, batch: int) -> None:
         self.warehouse.append(QUARANTINE, documents.refused_messages(examined), batch)
         self.warehouse.append(REJECTED_VALUES, list_bad_values(examined, self.mapping), batch)
 
-    def _record(self, decided: DataFrame, batch: int) -> None:
+    def _close(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
+        """Parks and reports the events that weren't published, and records every outcome."""
+        errors = documents.error_documents(decided, self.catalog)
         outcomes = decided.select(*POSITION, "event_id", "domain_nm", "outcome", "row_count")
-        outcomes = self.warehouse.append(OUTCOMES, outcomes, batch)
         records = documents.log_records(outcomes, "outcome", self.settings.environment)
-        self.warehouse.append_lines(EVENT_LOG, records.select("log_record"), batch)
+        self._concurrently(
+            partial(self._park_and_audit, decided, messages, batch),
+            partial(self._send_or_keep, self._report, errors, UNSENT_EXCEPTION, batch),
+            partial(self.file_latest_errors, documents.latest_errors(errors)),
+            partial(self.warehouse.append, OUTCOMES, outcomes, batch),
+            partial(self.warehouse.append_lines, EVENT_LOG, records.select("log_record"), batch),
+        )
+
+    def _park_and_audit(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
+        waiting = documents.parked_messages(decided, messages)
+        was_parked = self._send_or_keep(self._park, waiting, UNSENT_SUSPENSE, batch)
+        trail = audit.audit_rows(decided, self.settings.job_name, parking_failed=not was_parked)
+        self.warehouse.append(AUDIT_TABLE, trail, batch)
+
+    def _send_or_keep(self, output: Output, rows: DataFrame, unsent: str, batch: int) -> bool:
+        if _sent(output, rows, batch):
+            # An earlier attempt at this batch may have met an outage.
+            self.warehouse.withdraw(unsent, batch)
+            return True
+        self.warehouse.append(unsent, rows, batch)
+        return False
+
+    def _concurrently(self, *actions: Callable[[], object]) -> list:
+        return concurrently(self.warehouse.spark, actions)
 
 
 def _sent(output: Output, rows: DataFrame, batch: int) -> bool:

@@ -15,14 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.consumer import Consumer, Outputs, Settings
 from eventloom.operators.validation import CreationRule
+from eventloom.plans.mapping import NO_TABLE
 from eventloom.sources import kafka
-from eventloom.sources.tables import read_source
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE, SourcedTables
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
 from eventloom.streaming.replay import read_folder
 
-# The tables that steer the consumer. All others are what the warehouse starts from.
-_CONFIGURATION = ("event_map", "event_exclusion", "event_exception")
+_REQUIRED_TABLES = {"event_map", "event_exception", EXCLUSION_TABLE, AUDIT_TABLE}
 
 # The column of each output that is sent to its topic.
 _SENT_COLUMNS = {"published": "notice", "suspense": "msg_value", "exception": "document"}
@@ -48,7 +48,7 @@ class Deployment:
     def __post_init__(self) -> None:
         if (self.topic is None) == (self.folder is None):
             raise InvalidDeployment("Name either a topic or a folder to read messages from.")
-        if missing := set(_CONFIGURATION) - self.tables.keys():
+        if missing := _REQUIRED_TABLES - self.tables.keys():
             raise InvalidDeployment(f"No source is given for {', '.join(sorted(missing))}.")
         if unknown := self.output_topics.keys() - _SENT_COLUMNS.keys():
             raise InvalidDeployment(f"There is no output called {', '.join(sorted(unknown))}.")
@@ -65,30 +65,31 @@ class Deployment:
             raise InvalidDeployment(f"{path}: {error}") from error
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
-        """The warehouse, on top of the stored tables and the audit history."""
-        seeds = {
-            name: read_source(spark, name, source)
-            for name, source in self.tables.items()
-            if name not in _CONFIGURATION
-        }
-        return Warehouse(spark, self.warehouse, seeds, self.unique_keys)
+        """The warehouse, on top of the described tables."""
+        return Warehouse(spark, self.warehouse, SourcedTables(spark, self.tables), self.unique_keys)
 
     def open_consumer(self, spark: SparkSession) -> Consumer:
         """The consumer, with the mapping as it is now."""
-        mapping, *lists = (read_source(spark, name, self.tables[name]) for name in _CONFIGURATION)
+        tables = SourcedTables(spark, self.tables)
         topics = {
             output: kafka.topic_output(topic, _SENT_COLUMNS[output], self.kafka)
             for output, topic in self.output_topics.items()
         }
-        warehouse = self.open_warehouse(spark)
-        return Consumer(_lower_cased(mapping), *lists, warehouse, Outputs(**topics), self.settings)
+        return Consumer(
+            _lower_cased(tables["event_map"]),
+            tables["event_exception"],
+            self.open_warehouse(spark),
+            Outputs(**topics),
+            self.settings,
+        )
 
     def open_stream(self, spark: SparkSession) -> DataStreamWriter:
-        """The streaming job, ready to start from its saved position."""
-        consumer = self.open_consumer(spark)
+        """The streaming job, ready to start from the position that is saved for its source."""
         if self.topic:
-            return intake.consume(kafka.read_topic(spark, self.topic, self.kafka), consumer)
-        return intake.consume(read_folder(spark, self.folder), consumer)
+            messages = kafka.read_topic(spark, self.topic, self.kafka)
+        else:
+            messages = read_folder(spark, self.folder)
+        return intake.consume(messages, self.open_consumer(spark), self.topic or self.folder)
 
 
 def _with_environment(value: Any) -> Any:
@@ -101,12 +102,13 @@ def _with_environment(value: Any) -> Any:
 
 
 def _lower_cased(mapping: DataFrame) -> DataFrame:
-    """The mapping with its tables and columns spelled as `read_source` spells them."""
+    """The mapping with its tables and columns spelled as `SourcedTables` spells them."""
+    table = F.col("table_name")
     moved_column = F.regexp_extract("key_moveup_feilds", "(?s)(.*[|])", 1)
     named_field = F.substring_index("key_moveup_feilds", "|", -1)
     return mapping.withColumns(
         {
-            "table_name": F.lower("table_name"),
+            "table_name": F.when(F.trim(table) == NO_TABLE, table).otherwise(F.lower(table)),
             "column_name": F.lower("column_name"),
             "key_moveup_feilds": F.concat(F.lower(moved_column), named_field),
         }

@@ -67,6 +67,18 @@ def _parse(string: str, schema: str, non_finite: bool = False) -> str:
     )
 
 
+def nesting_depth(string: str) -> str:
+    """How many objects and lists enclose the deepest value of a string that decodes."""
+    all_but_brackets = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
+    brackets = f"split(regexp_replace({string}, {literal(all_but_brackets)}, ''), '')"
+    return f"""aggregate(
+        {brackets},
+        struct(0 AS depth, 0 AS deepest),
+        (so_far, bracket) -> struct(
+            so_far.depth + IF(bracket IN ('[', '{{'), 1, -1) AS depth,
+            greatest(so_far.depth, so_far.deepest) AS deepest)).deepest"""
+
+
 def member(value: str, name: str) -> str:
     """The member `name` of an object; null if it is missing or `value` is no object."""
     if name.isidentifier():
@@ -110,13 +122,11 @@ def is_scalar(value: str) -> str:
 
 def kind(value: str) -> str:
     """OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL; null for a missing value."""
+    by_type = "map('STRING', 'STRING', 'BOOLEAN', 'BOOLEAN', 'VOID', 'NULL')"
     return f"""CASE
         WHEN {is_object(value)} THEN 'OBJECT'
         WHEN {is_list(value)} THEN 'ARRAY'
-        WHEN is_variant_null({value}) THEN 'NULL'
-        WHEN schema_of_variant({value}) = 'STRING' THEN 'STRING'
-        WHEN schema_of_variant({value}) = 'BOOLEAN' THEN 'BOOLEAN'
-        WHEN {value} IS NOT NULL THEN 'NUMBER'
+        WHEN {value} IS NOT NULL THEN coalesce({by_type}[schema_of_variant({value})], 'NUMBER')
     END"""
 
 

@@ -1,8 +1,10 @@
 """Jobs that run the consumer, whole or for one of its outputs, and that work off parked events."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE, Settings
+from eventloom.consumer import EXCEPTION, PUBLISHED, SUSPENSE, EmptyMapping, Settings
 from eventloom.jobs.inputs import (
     open_consumer,
     open_warehouse,
@@ -16,23 +18,35 @@ from eventloom.operators.loading import Loader
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE, read_table
 
+_OUTCOME_SCHEMA = """
+    msg_partition int, msg_offset bigint, event_id string, domain_nm string, outcome string,
+    row_count bigint"""
+
+log = logging.getLogger(__name__)
+
 
 def consume_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consumes all messages, writing every target and output, and returns each one's outcome."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    consumer.consume(read_messages(spark, data_dir), batch=0)
-    return consumer.warehouse.read(OUTCOMES)
+    """Consumes all messages, writing every target and output, and returns each one's outcome.
+
+    Running it again with the same folders adds nothing. Without a spec, nothing is consumed.
+    """
+    try:
+        consumer = open_consumer(spark, data_dir, output_dir)
+    except EmptyMapping as error:
+        log.error("%s", error)
+        return spark.createDataFrame([], _OUTCOME_SCHEMA)
+    return consumer.consume(read_messages(spark, data_dir), label=data_dir.rstrip("/"))
 
 
 def resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Takes over from a stopped consumer: consumes the messages that it never closed."""
-    history = read_table(spark, data_dir, AUDIT_TABLE)
     consumer = open_consumer(spark, data_dir, output_dir)
-    consumer.consume(audit_reports.unclosed(read_messages(spark, data_dir), history), batch=0)
-    outcomes = audit_reports.flag_started(consumer.warehouse.read(OUTCOMES), history)
-    return outcomes.select(*POSITION, "was_started", "event_id", "outcome", "row_count")
+    history = consumer.warehouse.read(AUDIT_TABLE, before=consumer.batches.next_number())
+    outcomes = consumer.consume(audit_reports.unclosed(read_messages(spark, data_dir), history))
+    flagged = audit_reports.flag_started(outcomes, history)
+    return flagged.select(*POSITION, "was_started", "event_id", "outcome", "row_count")
 
 
 def loaded_fund_master(
@@ -108,8 +122,7 @@ def strict_reference_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspense_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consumes the parked events once more. Those that still lack a reference are parked anew."""
     consumer = open_consumer(spark, data_dir, output_dir)
-    consumer.consume(read_messages(spark, data_dir, "suspense_messages"), batch=0)
-    return consumer.warehouse.read(OUTCOMES)
+    return consumer.consume(read_messages(spark, data_dir, "suspense_messages"))
 
 
 def suspense_replay_until_stable(

@@ -8,7 +8,13 @@ from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.skew import balanced
 from eventloom.plans.mapping import Mapping
 from eventloom.sources.scratch import new_folder
-from eventloom.sources.tables import AUDIT_TABLE, STORED_KEYS, read_table, read_tables
+from eventloom.sources.tables import (
+    AUDIT_TABLE,
+    EXCLUSION_TABLE,
+    STORED_KEYS,
+    read_table,
+    read_tables,
+)
 from eventloom.sources.warehouse import Warehouse
 
 
@@ -33,15 +39,15 @@ def open_output(spark: SparkSession, output_dir: str | None) -> Warehouse:
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """A warehouse that starts from the stored tables and the audit history."""
-    seeds = read_tables(spark, data_dir, AUDIT_TABLE, *STORED_KEYS)
+    """A warehouse that starts from the stored tables, the audit history and the exclusions."""
+    seeds = read_tables(spark, data_dir, AUDIT_TABLE, EXCLUSION_TABLE, *STORED_KEYS)
     return Warehouse(spark, output_dir or new_folder(spark, "output"), seeds, STORED_KEYS)
 
 
 def open_consumer(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = Settings()
 ) -> Consumer:
-    """A consumer with the folder's mapping, exclusion list and error catalogue."""
-    tables = read_tables(spark, data_dir, "event_map", "event_exclusion", "event_exception")
+    """A consumer with the folder's mapping and error catalogue."""
+    tables = read_tables(spark, data_dir, "event_map", "event_exception")
     warehouse = open_warehouse(spark, data_dir, output_dir)
     return Consumer(*tables.values(), warehouse, settings=settings)

@@ -16,11 +16,11 @@ from eventloom.operators.extracting import shred_path
 from eventloom.operators.frames import union_all
 from eventloom.operators.loading import LOAD_INPUTS, Loader
 from eventloom.operators.value_reports import list_bad_values, list_values
+from eventloom.parallel import concurrently
 from eventloom.plans.bindings import EVENT_ID, ChildMember, ParentMember
 from eventloom.plans.targets import plan_targets
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE, STORED_TARGET_DOMAINS, read_table, row_identity
-from eventloom.sources.warehouse import concurrently
 
 # The row that a stored row depends on: its table, and the column that holds its key.
 _DEPENDS_ON = {

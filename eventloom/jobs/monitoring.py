@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventloom.jobs.inputs import open_output
 from eventloom.operators import audit_reports, logs
 from eventloom.operators.frames import union_all
+from eventloom.parallel import concurrently
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE, STORED_TARGET_DOMAINS, read_table, row_identity
-from eventloom.sources.warehouse import concurrently
 
 
 def audit_event_status(spark: SparkSession, data_dir: str) -> DataFrame:

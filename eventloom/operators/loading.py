@@ -18,10 +18,11 @@ from eventloom.operators.frames import aggregate, union_all
 from eventloom.operators.sequencing import ARRIVAL_TURN, BEFOREHAND
 from eventloom.operators.shredding import typed_rows
 from eventloom.operators.skew import first_per, lookup, with_match
+from eventloom.parallel import concurrently
 from eventloom.plans.mapping import Mapping, MoveUp
 from eventloom.plans.targets import EVENT_COLUMN, Target, plan_targets
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.warehouse import Warehouse, concurrently
+from eventloom.sources.warehouse import Warehouse
 
 # What a load needs of a shredded event.
 LOAD_INPUTS = (*POSITION, f"{ARRIVAL_TURN} AS turn", "event_id", "offers", "moves")
@@ -140,7 +141,7 @@ class Loader:
 
     def _stays_as_written(self, existing: DataFrame, target: Target, moves: DataFrame) -> bool:
         """Whether the warehouse holds the table's earlier rows, and no key moves up into them."""
-        if not any(batch < self._batch for batch in self._warehouse.batches(target.name)):
+        if self._warehouse.last_batch(target.name, before=self._batch) is None:
             return False
         if not target.move_ups or EVENT_COLUMN not in existing.columns:
             return True

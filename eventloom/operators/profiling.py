@@ -17,16 +17,13 @@ def _descend(path: str, name: str, children: str) -> str:
     """The payload and all values below it, as an array; `children` gives those of one `parent`.
 
     The depth differs from event to event, so the levels are unfolded by a loop inside the row.
-    No message nests deeper than it has opening brackets.
     """
-    n_brackets = "octet_length(msg_value) - octet_length(replace(replace(msg_value, '{'), '['))"
     payload = f"CAST(array(struct({path}, {name}, event.payload)) AS array<{_PLACED_VALUE}>)"
     deeper = f"flatten(transform(element_at(levels, -1), parent -> {children}))"
     return f"""aggregate(
-        sequence(0, {n_brackets}),
+        array_repeat(0, {variant.nesting_depth("msg_value")} - 1),
         array({payload}),
-        (levels, depth) ->
-            IF(size(element_at(levels, -1)) = 0, levels, array_append(levels, {deeper})),
+        (levels, step) -> concat(levels, array({deeper})),
         levels -> flatten(levels))"""
 
 

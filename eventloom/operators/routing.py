@@ -19,6 +19,7 @@ from eventloom.operators.validation import CreationRule
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.targets import Target
 from eventloom.sources.scratch import Scratch
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
 
 # What the outputs need of a message besides its outcome. A job pays only for those it names.
 DETAILS = {
@@ -45,15 +46,13 @@ class Router:
         mapping: Mapping,
         targets: list[Target],
         stored: references.Tables,
-        audit: DataFrame,
-        exclusions: DataFrame,
         creation_rule: CreationRule,
         every_reference: bool = False,
     ):
         self._mapping = mapping
         self._stored = stored
-        self._audit = audit
-        self._exclusions = exclusions
+        self._audit = stored[AUDIT_TABLE]
+        self._exclusions = stored[EXCLUSION_TABLE]
         self._creation = creation_rule
         self._rules = references.live_rules(mapping, stored, every_reference)
         self._find = references.all_references if every_reference else references.first_references

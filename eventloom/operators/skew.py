@@ -1,5 +1,6 @@
 """Per-key operations that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,8 +11,8 @@ from eventloom.functions.sql import identifier
 from eventloom.operators.frames import aggregate
 from eventloom.sources.scratch import Scratch
 
-# How many times its share of the rows a core may get before it pays to shuffle them.
-_UNEVEN = 1.25
+# With this many splits for each core, the slow and the fast ones even out.
+_ENOUGH_SPLITS_PER_CORE = 4
 
 # How two partial results of an aggregate combine; either may be null.
 _COMBINE = {
@@ -29,18 +30,18 @@ class Running(NamedTuple):
 
 
 def balanced(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """A scanned table, shuffled only if one split holds well over a core's share of it.
+    """A scanned table, shuffled only if a single split could hold up a costly step that follows.
 
-    That is so for a small table in a few splits, and for a large one with many copies of a value:
-    they compress so well that a single split may hold any number of them. Counting a split's rows
-    reads no column.
+    That is so with few splits per core, and also with many if one has far more rows than the rest:
+    copies of a value compress so well that a split may hold any number of them. Counting a split's
+    rows reads no column.
     """
     cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    if _UNEVEN * n_splits > cores:
+    if n_splits >= _ENOUGH_SPLITS_PER_CORE * cores:
         splits = aggregate(rows, ["spark_partition_id()"], "count(*) AS n_rows")
-        if not splits.selectExpr(f"max(n_rows) * {cores} > {_UNEVEN} * sum(n_rows)").first()[0]:
+        if not splits.selectExpr(f"max(n_rows) > sum(n_rows) / {cores} / 2").first()[0]:
             return rows
-    return rows.repartition(max(cores, n_splits), *unique_key)
+    return rows.repartition(cores * max(1, math.ceil(n_splits / cores)), *unique_key)
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """The few file system calls that DataFrame readers and writers lack, on any Hadoop file system."""
 
-from urllib.parse import quote
+import re
 
 from pyspark.sql import SparkSession
 
 
 def safe_name(name: str) -> str:
     """A name from the data, escaped so that it is one step of a path and can't leave its folder."""
-    return quote(name, safe="").replace(".", "%2E")
+    return re.sub("[^0-9A-Za-z_-]", lambda found: f"~{ord(found[0]):x}~", name)
 
 
 def locate(spark: SparkSession, path: str):
@@ -29,11 +29,14 @@ def size(spark: SparkSession, folder: str) -> int:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
+    """The sorted names in a folder, which must have no commas; none if it doesn't exist."""
     file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # As one text, `{path,path}`, the names cross from the JVM in one call, not three for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(re.findall(rf"/{re.escape(located.getName())}/([^/,]+)[,}}]", listed))
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:

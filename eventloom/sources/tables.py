@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +44,7 @@ SCHEMAS = {
 }
 
 AUDIT_TABLE = "audit_history"
+EXCLUSION_TABLE = "event_exclusion"
 
 # The tables that exist before the first run, with their unique keys.
 STORED_KEYS = {
@@ -68,18 +69,34 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_source(spark: SparkSession, name: str, source: Mapping[str, str]) -> DataFrame:
-    """A table from the catalog (`table`), or from any reader (`format` and its options).
+class SourcedTables(Mapping[str, DataFrame]):
+    """Tables from the catalog (`table`), or from any reader (`format` and its options).
 
-    Databases tend to spell columns in upper case; here they are lower-cased. A table with a
-    declared schema is cast to it.
+    Each access opens the source anew, and so sees what other feeds have added to it. Databases
+    tend to spell columns in upper case; here they are lower-cased. A table with a declared schema
+    is cast to it.
     """
-    options = dict(source)
-    table = options.pop("table", None)
-    rows = spark.read.options(**options).table(table) if table else spark.read.load(**options)
-    rows = rows.toDF(*map(str.lower, rows.columns))
-    declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else rows.schema
-    return rows.select(*(rows[field.name].cast(field.dataType) for field in declared))
+
+    def __init__(self, spark: SparkSession, sources: Mapping[str, Mapping[str, str]]):
+        self._spark = spark
+        self._sources = sources
+
+    def __getitem__(self, name: str) -> DataFrame:
+        options = dict(self._sources[name])
+        if table := options.pop("table", None):
+            self._spark.catalog.refreshTable(table)
+            rows = self._spark.read.options(**options).table(table)
+        else:
+            rows = self._spark.read.load(**options)
+        rows = rows.toDF(*map(str.lower, rows.columns))
+        declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else []
+        return rows.withColumns({one.name: rows[one.name].cast(one.dataType) for one in declared})
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._sources)
+
+    def __len__(self) -> int:
+        return len(self._sources)
 
 
 def row_identity(table: str) -> list[str]:

@@ -9,21 +9,17 @@ from __future__ import annotations
 
 import copy
 import re
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventloom.sources import files
 
-T = TypeVar("T")
-
 _ADDED, _WHOLE = "added", "whole"
 _FOLDER_NAME = re.compile(rf"(\d+)-\d+-({_ADDED}|{_WHOLE})")
-_CONCURRENT_JOBS = 8
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
@@ -50,7 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.unique_keys = dict(unique_keys or {})
-        self._seeds = dict(seeds or {})
+        self._seeds = seeds or {}
         self._schemas: dict[str, StructType] = {}
         self._complete: set[str] = set()
 
@@ -68,31 +64,34 @@ class Warehouse:
 
     def withdraw(self, table: str, batch: int) -> None:
         """Takes back all that a batch did to a table, at a cost independent of its size."""
-        if batch in self.batches(table):
+        if self.last_batch(table, before=batch + 1) == batch:
             self.append(table, self.read(table).limit(0), batch)
 
     def compact(self, table: str, before: int) -> None:
         """Writes a table whole as the batches below `before` left it, to spare later reads."""
-        batches = [batch for batch in self.batches(table) if batch < before]
-        if len(batches) > 1:
-            self.replace(table, self.read(table, before).hint("rebalance"), batches[-1])
+        writes = self._current_writes(table, before)
+        if len(writes) > 1:
+            self.replace(table, self.read(table, before).hint("rebalance"), writes[0].batch)
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
         """A table as the batches below `before`, or all, left it; None if it doesn't exist.
 
         It has the columns of its latest write, null in rows that were written without them.
         """
-        writes = [one for one in self._writes(table) if before is None or one.batch < before]
-        wholes = [index for index, one in enumerate(writes) if one.kind == _WHOLE]
-        seed = None if wholes else self._seeds.get(table)
-        paths = [one.path for one in writes[max(wholes, default=0) :]]
-        if not paths:
-            return seed
-        if paths[-1] not in self._schemas:
-            self._schemas[paths[-1]] = self.spark.read.parquet(paths[-1]).schema
-        written = self.spark.read.schema(self._schemas[paths[-1]]).parquet(*paths)
+        writes = self._current_writes(table, before)
+        if not writes:
+            return self._seeds.get(table)
+        written = self._read(writes)
+        seed = None if writes[-1].kind == _WHOLE else self._seeds.get(table)
         return written if seed is None else seed.unionByName(written, allowMissingColumns=True)
 
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """What one batch wrote to a table."""
+        write = next(self._newest_first(table, batch + 1), None)
+        if write is None or write.batch != batch:
+            raise LookupError(f"Batch {batch} wrote nothing to {table}.")
+        return self._read([write])
+
     def read_existing(
         self, tables: Iterable[str], before: int | None = None
     ) -> dict[str, DataFrame]:
@@ -106,13 +105,9 @@ class Warehouse:
         view._seeds = {}
         return view
 
-    def batches(self, table: str) -> list[int]:
-        """The batches that have written to a table, ascending."""
-        return [one.batch for one in self._writes(table)]
-
-    def next_batch(self, *tables: str) -> int:
-        """The first batch number above all that have written to these tables."""
-        return 1 + max((batch for table in tables for batch in self.batches(table)), default=-1)
+    def last_batch(self, table: str, before: int | None = None) -> int | None:
+        """The latest batch below `before`, or of all, that has written to a table."""
+        return next((write.batch for write in self._newest_first(table, before)), None)
 
     def _folder(self, table: str) -> str:
         return f"{self.root}/{files.safe_name(table)}"
@@ -122,27 +117,37 @@ class Warehouse:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, folder))
         return [_Write(int(name[1]), name[2], f"{folder}/{name[0]}") for name in names if name]
 
-    def _writes(self, table: str) -> list[_Write]:
-        latest = {}
-        for attempt in self._attempts(table):
-            path = attempt.path
-            if path in self._complete or files.exists(self.spark, f"{path}/_SUCCESS"):
-                self._complete.add(path)
-                latest[attempt.batch] = attempt
-        return list(latest.values())
+    def _newest_first(self, table: str, before: int | None) -> Iterator[_Write]:
+        """The last complete attempt of each batch."""
+        for attempt in reversed(self._attempts(table)):
+            if (before is None or attempt.batch < before) and self._is_complete(attempt.path):
+                before = attempt.batch
+                yield attempt
+
+    def _is_complete(self, path: str) -> bool:
+        if path not in self._complete and files.exists(self.spark, f"{path}/_SUCCESS"):
+            self._complete.add(path)
+        return path in self._complete
+
+    def _current_writes(self, table: str, before: int | None) -> list[_Write]:
+        """The writes that make up a table: from the newest back to the last whole one."""
+        writes = []
+        for write in self._newest_first(table, before):
+            writes.append(write)
+            if write.kind == _WHOLE:
+                break
+        return writes
+
+    def _read(self, writes: list[_Write]) -> DataFrame:
+        paths = [write.path for write in writes]
+        if paths[0] not in self._schemas:
+            self._schemas[paths[0]] = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schemas[paths[0]]).parquet(*paths)
 
     def _write(self, table: str, rows: DataFrame, batch: int, kind: str, form: str) -> DataFrame:
         attempt = sum(earlier.batch == batch for earlier in self._attempts(table))
         path = f"{self._folder(table)}/{batch:010d}-{attempt:04d}-{kind}"
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(path, form, **marked)
+        rows.write.save(path, form, **_MARK_SUCCESS)
         self._complete.add(path)
         self._schemas[path] = rows.schema
         return self.spark.read.load(path, form, rows.schema)
-
-
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Runs independent Spark actions side by side, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]

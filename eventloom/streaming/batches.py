@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import with_match
+from eventloom.sources.files import safe_name
 from eventloom.sources.warehouse import Warehouse
 
 
@@ -14,7 +15,7 @@ def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], warehouse: Warehouse, name: str
 ) -> DataStreamWriter:
     """A writer that calls `handle` for each batch and keeps its position in the warehouse."""
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+    checkpoint = f"{warehouse.root}/_checkpoints/{safe_name(name)}"
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 

@@ -13,9 +13,10 @@ from eventloom.operators.envelope import ARRIVAL, POSITION
 from eventloom.operators.extracting import shred_path
 from eventloom.operators.skew import Running, lookup, with_running
 from eventloom.operators.validation import CreationRule
+from eventloom.parallel import concurrently
 from eventloom.plans.bindings import Member, ParentMember
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.warehouse import Warehouse, concurrently
+from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.batches import MergedTable, each_batch
 
 HELD_EVENTS = "held_events"
@@ -111,7 +112,7 @@ class FundHold:
 
     def give_up(self) -> None:
         """Sends all events that still wait to the suspense table, when the stream has ended."""
-        batch, held = self._warehouse.next_batch(HELD_EVENTS), self._warehouse.read(HELD_EVENTS)
+        batch, held = self._warehouse.last_batch(HELD_EVENTS) + 1, self._warehouse.read(HELD_EVENTS)
         unresolved = held.selectExpr("*", "'UNRESOLVED' AS hold_status", "bigint(NULL) AS wait_ms")
         self._warehouse.append(SUSPENSE, unresolved, batch)
         self._warehouse.replace(HELD_EVENTS, held.limit(0), batch)

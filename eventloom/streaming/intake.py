@@ -15,9 +15,18 @@ LANDED = "landed_messages"
 FIRST_EVENTS = "first_events"
 
 
-def consume(messages: DataFrame, consumer: Consumer) -> DataStreamWriter:
-    """Runs the consumer on every batch, against the tables as the batches before it left them."""
-    return each_batch(messages, consumer.consume, consumer.warehouse, "consumer")
+def consume(messages: DataFrame, consumer: Consumer, source: str = "messages") -> DataStreamWriter:
+    """Runs the consumer on every batch, against the tables as the batches before it left them.
+
+    Each `source` has its own saved position, so several may take turns at one warehouse.
+    """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        # The id stays the same across restarts, and changes if the saved position is lost.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        consumer.consume(rows, label=f"stream {stream_id}, batch {batch}")
+
+    return each_batch(messages, handle, consumer.warehouse, f"consumer-{source}")
 
 
 def land(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

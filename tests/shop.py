@@ -2,7 +2,7 @@
 
 from eventloom.consumer import OUTCOMES, Consumer, Outputs, Settings
 from eventloom.operators.validation import CreationRule
-from eventloom.sources.tables import AUDIT_TABLE
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
 from eventloom.sources.warehouse import Warehouse
 from tests.builders import HOUSEKEEPING, audit_row, event, frame, messages, spec
 
@@ -42,18 +42,18 @@ def batch_of(spark, *values, first_offset=0):
     return frame(spark, "event_messages", messages(values, first_offset))
 
 
-def open_shop(spark, root, mapping=MAPPING, outputs=Outputs(), warehouse_type=Warehouse):
+def open_shop(spark, root, mapping=MAPPING, outputs=Outputs()):
     """A consumer as it starts up, with one stored customer and one finished event."""
     seeds = {
         AUDIT_TABLE: frame(spark, AUDIT_TABLE, [audit_row("old", "Process Finished")]),
+        EXCLUSION_TABLE: frame(spark, EXCLUSION_TABLE, []),
         "customer": spark.sql("SELECT 'zoe' AS id, 'Zoe' AS name, 'left' AS bn_event_id"),
     }
     catalog = [{"entry_no": 1, "domain_name": "Order", "exception_type": "DUP", "is_active": "Y"}]
     return Consumer(
         frame(spark, "event_map", mapping),
-        frame(spark, "event_exclusion", []),
         frame(spark, "event_exception", catalog),
-        warehouse_type(spark, str(root), seeds, {"customer": "id"}),
+        Warehouse(spark, str(root), seeds, {"customer": "id"}),
         outputs,
         SETTINGS,
     )

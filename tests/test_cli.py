@@ -67,6 +67,7 @@ def test_a_described_consumer_runs_and_its_tables_can_be_exported(spark, tmp_pat
     lines = [line for file in exported.glob("*.json") for line in file.read_text().splitlines()]
     has_address = {row["id"]: "address_key" in row for row in map(json.loads, lines)}
     assert has_address == {"ann": True, "zoe": False}
+    assert not (tmp_path / "warehouse" / "dummy").exists()
 
 
 def test_the_result_of_a_job_can_be_written(sample, tmp_path):

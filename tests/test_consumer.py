@@ -1,5 +1,8 @@
 """The consumer across batches, crashes, outages and changes of the mapping."""
 
+import json
+from functools import partial
+
 import pytest
 
 from eventloom.consumer import (
@@ -12,11 +15,13 @@ from eventloom.consumer import (
     EmptyMapping,
     Outputs,
 )
+from eventloom.jobs.consuming import consume_events
 from eventloom.operators.audit import NOT_PARKED_TEXT, finishes
 from eventloom.sources.outputs import OutputUnavailable
 from eventloom.sources.tables import AUDIT_TABLE
-from eventloom.sources.warehouse import Warehouse
-from tests.builders import HOUSEKEEPING, spec
+from eventloom.streaming import intake
+from eventloom.streaming.replay import Inbox
+from tests.builders import HOUSEKEEPING, messages, spec, write_tables
 from tests.shop import (
     ADDRESSES,
     CUSTOMERS,
@@ -33,11 +38,8 @@ class Crash(Exception):
     pass
 
 
-class CrashesBeforeTheAudit(Warehouse):
-    def append(self, table, rows, batch=0):
-        if table == AUDIT_TABLE:
-            raise Crash
-        return super().append(table, rows, batch)
+def crash(*arguments):
+    raise Crash
 
 
 def down(rows, batch):
@@ -56,13 +58,19 @@ def test_a_batch_that_crashes_or_is_repeated_leaves_everything_once(spark, tmp_p
         order("old", "zoe", 5),
         "{",
     )
+    while_publishing = open_shop(spark, tmp_path, outputs=Outputs(published=crash))
     with pytest.raises(Crash):
-        open_shop(spark, tmp_path, warehouse_type=CrashesBeforeTheAudit).consume(batch)
-    consumer = open_shop(spark, tmp_path)
-    assert finishes(consumer.warehouse.read(AUDIT_TABLE)).count() == 1
+        while_publishing.consume(batch, "first")
+    assert finishes(while_publishing.warehouse.read(AUDIT_TABLE)).count() == 1
 
-    consumer.consume(batch)
-    consumer.consume(batch, batch=0)
+    at_the_end = open_shop(spark, tmp_path, outputs=Outputs(suspense=down))
+    at_the_end.batches.complete = crash
+    with pytest.raises(Crash):
+        at_the_end.consume(batch, "first")
+
+    consumer = open_shop(spark, tmp_path)
+    consumer.consume(batch, "first")
+    assert consumer.consume(batch, "first").count() == 8
 
     warehouse = consumer.warehouse
     assert outcomes(warehouse) == [
@@ -73,6 +81,7 @@ def test_a_batch_that_crashes_or_is_repeated_leaves_everything_once(spark, tmp_p
     assert column(warehouse, "line", "qty") == [1, 2]
     assert column(warehouse, PUBLISHED, "event_id") == ["c1", "o1"]
     assert column(warehouse, SUSPENSE, "ri_value") == ["ann"]
+    assert column(warehouse, UNSENT_SUSPENSE, "ri_value") == []
     assert column(warehouse, EXCEPTION, "event_id") == ["o1", "o2", "old"]
     assert column(warehouse, QUARANTINE, "msg_value") == ["{"]
     assert warehouse.read(AUDIT_TABLE).count() == 1 + 7 + 8
@@ -127,6 +136,29 @@ def test_a_key_moves_up_into_the_row_that_an_unfinished_event_left(spark, tmp_pa
     assert sorted(homes.collect()) == [("ann", "Ashby"), ("zoe", "Brill")]
 
 
+def test_a_stream_carries_on_from_a_batch_that_another_job_consumed(spark, tmp_path):
+    consumer = open_shop(spark, tmp_path)
+    consumer.consume(batch_of(spark, sign_up("c1", "ann")))
+    later = batch_of(spark, order("o1", "ann", 1), first_offset=1)
+    Inbox(consumer.warehouse).deliver(later, partial(intake.consume, consumer=consumer))
+
+    assert outcomes(consumer.warehouse) == ["PUBLISHED", "PUBLISHED"]
+    [metadata] = tmp_path.glob("_checkpoints/*/metadata")
+    stream_id = json.loads(metadata.read_text())["id"]
+    assert consumer.batches.number_of(f"stream {stream_id}, batch 0") == 1
+
+
+def test_no_target_may_take_the_name_of_an_output(spark, tmp_path):
+    with pytest.raises(ValueError, match=SUSPENSE):
+        open_shop(spark, tmp_path, [{**row, "table_name": SUSPENSE} for row in CUSTOMERS])
+
+
+def test_the_job_returns_no_outcome_without_a_spec(spark, tmp_path):
+    write_tables(tmp_path, event_messages=messages([sign_up("c1", "ann")]))
+    result = consume_events(spark, str(tmp_path), str(tmp_path / "output"))
+    assert result.isEmpty() and not (tmp_path / "output").exists()
+
+
 def test_nothing_is_consumed_without_a_spec(spark, tmp_path):
     with pytest.raises(EmptyMapping):
         open_shop(spark, tmp_path, [{**row, "current_ind": "N"} for row in CUSTOMERS])

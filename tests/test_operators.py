@@ -81,11 +81,11 @@ def test_a_hot_join_key_is_split_when_the_table_is_too_large_to_broadcast(spark,
 
 def test_only_unevenly_split_input_is_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
-    even = spark.range(0, 1000 * cores, 1, cores)
+    even = spark.range(0, 1000 * cores, 1, 4 * cores)
+    lopsided = even.union(spark.range(0, 1000 * cores, 1, 1))
     assert balanced(even, "id") is even
-    if cores > 1:
-        lopsided = even.union(spark.range(0, 100_000 * cores, 1, 1))
-        assert balanced(lopsided, "id") is not lopsided
+    assert balanced(lopsided, "id") is not lopsided
+    assert balanced(even.coalesce(1), "id").rdd.getNumPartitions() == cores
 
 
 def test_chains_are_followed_to_any_depth_and_cycles_lead_nowhere(spark):

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from eventloom.sources import kafka
 from eventloom.sources.outputs import OutputUnavailable
 from eventloom.sources.scratch import Scratch, shared_folder
+from eventloom.sources.tables import SourcedTables
 from eventloom.sources.warehouse import Warehouse
 from tests.shop import column
 
@@ -32,7 +33,7 @@ def test_a_write_that_stopped_halfway_does_not_count(spark, warehouse, tmp_path)
     [marker] = tmp_path.glob("t/*/_SUCCESS")
     marker.unlink()
     restarted = Warehouse(spark, warehouse.root)
-    assert restarted.read("t") is None and restarted.next_batch("t") == 0
+    assert restarted.read("t") is None and restarted.last_batch("t") is None
     restarted.append("t", spark.range(2))
     assert column(restarted, "t", "id") == [0, 1]
 
@@ -56,6 +57,15 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
+def test_a_sourced_table_shows_what_another_feed_has_added(spark, tmp_path):
+    tables = SourcedTables(spark, {"codes": {"format": "orc", "path": str(tmp_path / "codes")}})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), tables)
+    for n_rows in (1, 2):
+        spark.sql(f"SELECT {n_rows} AS CODE").write.orc(str(tmp_path / "codes"), mode="append")
+        assert warehouse.read("codes").count() == n_rows
+    assert warehouse.read("codes").columns == ["code"] and warehouse.read("other") is None
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_job_ends(spark):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
