@@ -115,8 +115,8 @@ class Consumer:
 
         `details` names the `routing.DETAILS` to keep with them.
         """
-        _, router = self._prepare(self.batches.next_number())
         scratch = Scratch(messages.sparkSession)
+        _, router = self._prepare(self.batches.next_number(), scratch)
         return router.decide(scratch.keep(router.examine(messages, details)), scratch)
 
     def consume(self, messages: DataFrame, label: str | None = None) -> DataFrame:
@@ -147,13 +147,16 @@ class Consumer:
             path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
             files.write_text(self.warehouse.spark, path, document)
 
-    def _prepare(self, batch: int) -> tuple[Loader, Router]:
+    def _prepare(self, batch: int, scratch: Scratch) -> tuple[Loader, Router]:
         creation_rule = self.settings.creation_rule
         named = {rule.table for spec in self.mapping.specs for rule in spec.rules if rule.table}
         required = {AUDIT_TABLE, EXCLUSION_TABLE, creation_rule.table}
         tables = self.warehouse.read_existing(named | required, before=batch)
         if missing := required - tables.keys():
             raise ValueError(f"The warehouse lacks {', '.join(sorted(missing))}.")
+        if not tables[EXCLUSION_TABLE].inputFiles():
+            # Spark can't tell that a database table is small, and would shuffle the events for it.
+            tables[EXCLUSION_TABLE] = scratch.keep(tables[EXCLUSION_TABLE])
         loader = Loader(self.mapping, self.warehouse, batch)
         router = Router(
             self.mapping, loader.targets, tables, creation_rule, self.settings.every_reference
@@ -162,7 +165,7 @@ class Consumer:
 
     def _load_and_publish(self, messages: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
         """Rows are loaded before their notices go out, and taken back if those can't."""
-        loader, router = self._prepare(batch)
+        loader, router = self._prepare(batch, scratch)
         examined = scratch.keep(router.examine(messages))
         routed, *_ = self._concurrently(
             partial(router.decide, examined, scratch),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.consumer import Consumer, Outputs, Settings
+from eventloom.operators.envelope import POSITION
 from eventloom.operators.validation import CreationRule
 from eventloom.plans.mapping import NO_TABLE
 from eventloom.sources import kafka
@@ -88,7 +89,9 @@ class Deployment:
         if self.topic:
             messages = kafka.read_topic(spark, self.topic, self.kafka)
         else:
-            messages = read_folder(spark, self.folder)
+            # A batch may be a single file, which one core would otherwise parse alone.
+            cores = spark.sparkContext.defaultParallelism
+            messages = read_folder(spark, self.folder).repartition(cores, *POSITION)
         return intake.consume(messages, self.open_consumer(spark), self.topic or self.folder)
 
 

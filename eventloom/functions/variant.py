@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from eventloom.functions.sql import identifier, let, literal
 
-_MEMBERS = "map<string, variant>"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -37,14 +36,17 @@ def decode(string: str, schema: str = "variant") -> str:
 
 
 def decode_members(string: str) -> str:
-    """The members of a string that is known to decode to an object, as a map.
+    """The members of a string that decodes to an object, as a map; otherwise null.
 
     Parsing straight to a map costs a third as much as going through one VARIANT, but keeps every
-    one of a repeated key.
+    one of a repeated key. All but the last are taken out afterwards.
     """
-    unique = "size(array_distinct(map_keys(members))) = size(members)"
-    last_of_each = f"CAST({decode(string)} AS {_MEMBERS})"
-    return let("members", decode(string, _MEMBERS), f"IF({unique}, members, {last_of_each})")
+    names = "map_keys(members)"
+    is_last = f"array_position(reverse({names}), entry.key) = size(members) - index"
+    last_of_each = f"map_from_entries(filter(map_entries(members), (entry, index) -> {is_last}))"
+    has_repeats = f"size(array_distinct({names})) < size(members)"
+    decoded = decode(string, "map<string, variant>")
+    return let("members", decoded, f"IF({has_repeats}, {last_of_each}, members)")
 
 
 def _parse(string: str, schema: str, non_finite: bool = False) -> str:

@@ -91,15 +91,14 @@ def event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each publisher's events by the faults that they have, each fault on its own."""
     mapping, stored = read_mapping(spark, data_dir), read_stored(spark, data_dir)
-    event, rules = envelope.event_node(), references.live_rules(mapping, stored)
-    found = references.first_references(event, rules)
+    rules = references.live_rules(mapping, stored)
     judged = _validated(
-        shredding.shred(read_messages(spark, data_dir), mapping.for_judging(), event),
+        shredding.shred(read_messages(spark, data_dir), mapping.for_judging()),
         data_dir,
         f"coalesce({envelope.PUBLISHER_ID}, 'None') AS publisher_id",
         "load_status <> 'OK' AS unloadable",
         f"{envelope.EVENT_TIME} IS NULL AS bad_time",
-        f"{found} AS references",
+        f"{references.first_references(rules)} AS references",
     )
     flags = ("verdict <> 'OK' AS invalid", "unloadable", "bad_time")
     flagged = judged.selectExpr(*POSITION, "publisher_id", *flags, "references")

@@ -1,3 +1,4 @@
+-- The result texts of the audit table, by the outcome that each stands for.
 WITH reasons (reason, result_text) AS (
     VALUES
         ('STARTED', 'In Progress'),

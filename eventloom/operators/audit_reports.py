@@ -20,6 +20,8 @@ from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import Running, lookup, with_running, without_match
 from eventloom.sources.scratch import Scratch
 
+_IS_AHEAD = "(committed_offset IS NULL OR msg_offset >= committed_offset)"
+
 
 def event_status(audit: DataFrame) -> DataFrame:
     """Each event id's starts, rejections and finishes, and where it stands now."""
@@ -58,9 +60,27 @@ def stuck_messages(audit: DataFrame) -> DataFrame:
     )
 
 
+def restart_points(audit: DataFrame) -> DataFrame:
+    """Each partition's `committed_offset`: the one after its last closed message.
+
+    It is written, so that Spark knows its size and needn't shuffle any messages to find out.
+    """
+    closed = positioned(audit.where(IS_CLOSING))
+    points = aggregate(closed, ["msg_partition"], "max(msg_offset) + 1 AS committed_offset")
+    return Scratch(audit.sparkSession).keep(points)
+
+
 def unclosed(messages: DataFrame, audit: DataFrame) -> DataFrame:
-    """The messages that a stopped consumer left without a closing row: where to take over."""
-    return without_match(messages, positioned(audit.where(IS_CLOSING)), *POSITION)
+    """The messages without a closing row: all from the restart point on, and some before it.
+
+    The latter are found by position alone, so that no value is shuffled while they are few.
+    """
+    placed = lookup(messages, restart_points(audit), "msg_partition")
+    passed = placed.where("msg_offset < committed_offset").select(*POSITION)
+    left_open = without_match(passed, positioned(audit.where(IS_CLOSING)), *POSITION)
+    left_open = Scratch(audit.sparkSession).keep(left_open).selectExpr("*", "true AS is_open")
+    waiting = lookup(placed, left_open, *POSITION).where(f"is_open OR {_IS_AHEAD}")
+    return waiting.select(messages.columns)
 
 
 def flag_started(messages: DataFrame, audit: DataFrame) -> DataFrame:
@@ -137,21 +157,13 @@ def unaccounted_rows(rows: DataFrame, audit: DataFrame) -> DataFrame:
 
 def partition_lag(messages: DataFrame, audit: DataFrame) -> DataFrame:
     """How many messages of each partition lie beyond the last that was closed, and since when."""
-    committed = aggregate(
-        positioned(audit.where(IS_CLOSING)),
-        ["msg_partition"],
-        "max(msg_offset) + 1 AS committed_offset",
-    )
-    # Written first so that Spark knows its size, and needn't shuffle the messages to find out.
-    committed = Scratch(messages.sparkSession).keep(committed)
-    waits = "msg_offset < committed_offset IS NOT TRUE"
     return aggregate(
-        lookup(messages, committed, "msg_partition"),
+        lookup(messages, restart_points(audit), "msg_partition"),
         ["msg_partition"],
         "max(msg_offset) + 1 AS end_offset",
         "max(committed_offset) AS committed_offset",
-        f"count_if({waits}) AS n_waiting",
-        f"min(received_at) FILTER (WHERE {waits}) AS oldest_waiting_at",
+        f"count_if({_IS_AHEAD}) AS n_waiting",
+        f"min(received_at) FILTER (WHERE {_IS_AHEAD}) AS oldest_waiting_at",
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from eventloom.functions import sql, times, variant
+from eventloom.functions import sql, times
 from eventloom.functions.coerce import VERBATIM
 from eventloom.operators import envelope
 from eventloom.operators.envelope import ARRIVAL, POSITION
@@ -21,10 +21,10 @@ _REFUSAL_MESSAGES = {
 
 # The envelope of an opened message as an error document quotes it.
 HEADER = sql.struct(
-    domain_name=variant.text("event.domainName"),
+    domain_name=envelope.DOMAIN_NAME,
     event_type=envelope.EVENT_TYPE,
     event_class=envelope.EVENT_CLASS,
-    created_at=variant.text("event.eventTimestamp"),
+    created_at=envelope.EVENT_TIME_AS_SENT,
     source_event_id=envelope.SOURCE_EVENT_ID,
     source_publisher_id=envelope.nested_field("eventHeader", "publisherId", VERBATIM),
 )
@@ -35,10 +35,9 @@ def _json(value: str) -> str:
 
 
 def notice(event_time: str) -> str:
-    """An event without its payload and with a readable time: `struct<member_names, notice>`."""
-    members = variant.decode_members("msg_value")
+    """An opened event without payload, with a readable time: `struct<member_names, notice>`."""
     rewritten = f"""map_concat(
-        map_filter({members}, (name, value) -> name NOT IN ('payload', 'eventTimestamp')),
+        map_filter(event, (name, value) -> name NOT IN ('payload', 'eventTimestamp')),
         map('eventTimestamp', CAST({times.time_text(event_time)} AS VARIANT)))"""
     described = sql.struct(member_names="sort_array(map_keys(kept))", notice=_json("kept"))
     return sql.let("kept", rewritten, described)

@@ -1,14 +1,11 @@
 """From raw messages to events: decoding, the envelope gate and the envelope's fields."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions import sql, times, variant
 from eventloom.functions.coerce import VARCHAR2, VERBATIM, read_as
-from eventloom.plans.walk import Node
+from eventloom.plans.walk import Event
 
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL = "struct(received_at, msg_partition, msg_offset)"
@@ -19,79 +16,65 @@ DEFAULT_DOMAIN = "DEFAULT-DOMAIN"
 # The upper-cased texts of the JSON values that are words but no strings.
 _UNQUOTED_WORDS = ("NONE", "TRUE", "FALSE", "NAN", "INFINITY")
 
-_ENVELOPE_KEYS = (
-    "eventId",
-    "domainName",
-    "payload",
-    "eventType",
-    "eventClass",
-    "eventTimestamp",
-    "eventHeader",
-)
+_top_level = Event().member
 
 
 def nested_field(holder: str, name: str, logical_type: str = VARCHAR2) -> str:
     """A member of the envelope's `payload` or `eventHeader`; null unless that is an object."""
-    found = variant.member(f"event.{holder}", name)
+    found = variant.member(_top_level(holder), name)
     return sql.let("field", found, read_as("field", logical_type))
 
 
 # Expressions over the `event` column that `open_messages` adds.
-EVENT_TYPE = variant.text("event.eventType")
-EVENT_CLASS = variant.text("event.eventClass")
-EVENT_TIME = times.from_epoch_ms("event.eventTimestamp")
-HAS_HEADER = "(event.eventType IS NOT NULL AND event.eventClass IS NOT NULL)"
+PAYLOAD = _top_level("payload")
+DOMAIN_NAME = variant.text(_top_level("domainName"))
+EVENT_TYPE = variant.text(_top_level("eventType"))
+EVENT_CLASS = variant.text(_top_level("eventClass"))
+EVENT_TIME_AS_SENT = variant.text(_top_level("eventTimestamp"))
+EVENT_TIME = times.from_epoch_ms(_top_level("eventTimestamp"))
+HAS_HEADER = f"({_top_level('eventType')} IS NOT NULL AND {_top_level('eventClass')} IS NOT NULL)"
 SOURCE_EVENT_ID = nested_field("eventHeader", "sourceEventId", VERBATIM)
 PUBLISHER_ID = nested_field("eventHeader", "publisherId")
 FUND_ID = nested_field("payload", "uBERFundId")
 
 
-def event_node() -> Node:
-    """The root of a walk over events, with the envelope's keys already asked for."""
-    event = Node("event")
-    for key in _ENVELOPE_KEYS:
-        event.member(key)
-    return event
-
-
-def open_messages(messages: DataFrame, event: Node | None = None) -> DataFrame:
+def open_messages(messages: DataFrame) -> DataFrame:
     """Parses each message once, adding `event`, `event_id`, `domain_nm` and `refusal`.
 
-    `event` holds the top-level members that the node was asked for; the parser skips the rest.
-    `refusal` is null for an event, and otherwise says why the message is none.
+    `event` is a map of the top-level members. `refusal` is null for an event, and otherwise says
+    why the message is none.
     """
     variant.allow_repeated_keys(messages.sparkSession)
-    decoded = (event or event_node()).decoded_from("msg_value")
+    decoded, event_id = variant.decode_members("msg_value"), _top_level("eventId")
     # Filters can't be pushed through a generator, where each would parse the message again.
     parsed = messages.selectExpr("*", f"explode(array({decoded})) AS event")
-    refusal = """CASE
+    refusal = f"""CASE
         WHEN event IS NULL THEN 'BAD_JSON'
-        WHEN event.eventId IS NULL THEN 'NO_EVENT_ID'
-        WHEN event.payload IS NULL OR event.domainName IS NULL THEN 'NO_PAYLOAD_OR_DOMAIN'
+        WHEN {event_id} IS NULL THEN 'NO_EVENT_ID'
+        WHEN {PAYLOAD} IS NULL OR {_top_level("domainName")} IS NULL THEN 'NO_PAYLOAD_OR_DOMAIN'
     END"""
     return parsed.selectExpr(
         "*",
-        f"{variant.text('event.eventId')} AS event_id",
-        f"IF({refusal} IS NULL, upper({variant.text('event.domainName')}), NULL) AS domain_nm",
+        f"{variant.text(event_id)} AS event_id",
+        f"IF({refusal} IS NULL, upper({DOMAIN_NAME}), NULL) AS domain_nm",
         f"{refusal} AS refusal",
     )
 
 
-def read_events(messages: DataFrame, event: Node | None = None) -> DataFrame:
+def read_events(messages: DataFrame) -> DataFrame:
     """The opened messages that are events: objects with an id, a domain and a payload."""
-    return open_messages(messages, event).where("refusal IS NULL")
+    return open_messages(messages).where("refusal IS NULL")
 
 
-def read_domains(messages: DataFrame, *domains: str, event: Node | None = None) -> DataFrame:
-    """The events of some domains. Most other messages are passed over without being parsed.
+def read_domain(messages: DataFrame, domain: str) -> DataFrame:
+    """The events of one domain. Most other messages are passed over without being parsed.
 
     An event spells its domain's name somewhere in quotes, unless it uses escapes.
     """
-    if all(domain.isalpha() and domain not in _UNQUOTED_WORDS for domain in domains):
-        upper_cased = F.upper("msg_value")
-        spellings = ["\\U", *(f'"{domain}"' for domain in domains)]
-        messages = messages.where(reduce(or_, map(upper_cased.contains, spellings)))
-    return read_events(messages, event).where(F.col("domain_nm").isin(*domains))
+    if domain.isalpha() and domain not in _UNQUOTED_WORDS:
+        value = F.col("msg_value")
+        messages = messages.where(F.upper(value).contains(f'"{domain}"') | value.contains("\\u"))
+    return read_events(messages).where(F.col("domain_nm") == domain)
 
 
 def gate(messages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from eventloom.functions import coerce, sql, variant
-from eventloom.operators.envelope import EVENT_TIME, POSITION, event_node, read_domains, read_events
+from eventloom.operators.envelope import EVENT_TIME, PAYLOAD, POSITION, read_domain, read_events
 from eventloom.plans.bindings import NO_ENTITY, Binding
 from eventloom.plans.walk import NODE_POS, Node, Visit, walk
 
@@ -22,11 +22,10 @@ def shred_path(
         sent = {f"sent_{name}": binding.value(node) for name, (binding, _) in columns.items()}
         return sql.array([sql.struct(indexes=node.position, **sent)])
 
-    event = event_node()
     fields = "".join(f", sent_{name}: variant" for name in columns)
     visit = Visit(None, tuple(filter(None, path.split("|"))), emit)
-    found = walk(event, [visit], f"struct<indexes: array<int>{fields}>")
-    events = read_domains(messages, domain, event=event) if domain else read_events(messages, event)
+    found = walk([visit], f"struct<indexes: array<int>{fields}>")
+    events = read_domain(messages, domain) if domain else read_events(messages)
 
     shown = [f"CAST(sent_{name} AS STRING) AS shown_{name}" for name in columns]
     typed = {
@@ -59,9 +58,9 @@ def shred_path(
 
 def shred_scalars(messages: DataFrame, domain: str, member: str, name: str) -> DataFrame:
     """One row per string, number or boolean in a list of the payload, its text as `name`."""
-    items = sql.let("list", variant.member("event.payload", member), variant.elements("list"))
+    items = sql.let("list", variant.member(PAYLOAD, member), variant.elements("list"))
     return (
-        read_domains(messages, domain)
+        read_domain(messages, domain)
         .selectExpr(*POSITION, "event_id", f"posexplode({items}) AS (item_no, item)")
         .where(variant.is_scalar("item"))
         .selectExpr(

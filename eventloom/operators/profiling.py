@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from eventloom.functions import sql, variant
-from eventloom.operators.envelope import PUBLISHER_ID, event_node, read_events
+from eventloom.operators.envelope import PAYLOAD, PUBLISHER_ID, read_events
 from eventloom.operators.frames import aggregate
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.walk import Node, Visit, walk
@@ -18,7 +18,7 @@ def _descend(path: str, name: str, children: str) -> str:
 
     The depth differs from event to event, so the levels are unfolded by a loop inside the row.
     """
-    payload = f"CAST(array(struct({path}, {name}, event.payload)) AS array<{_PLACED_VALUE}>)"
+    payload = f"CAST(array(struct({path}, {name}, {PAYLOAD})) AS array<{_PLACED_VALUE}>)"
     deeper = f"flatten(transform(element_at(levels, -1), parent -> {children}))"
     return f"""aggregate(
         array_repeat(0, {variant.nesting_depth("msg_value")} - 1),
@@ -92,10 +92,9 @@ def unknown_members(messages: DataFrame, mapping: Mapping) -> DataFrame:
     visits = [
         Visit(domain, path[:-1], partial(emit, domain, path)) for domain, path in sorted(places)
     ]
-    event = event_node()
-    unknown = walk(event, visits, "struct<spec_path: string, member_name: string>")
+    unknown = walk(visits, "struct<spec_path: string, member_name: string>")
     members = (
-        read_events(messages, event)
+        read_events(messages)
         .selectExpr("*", f"{PUBLISHER_ID} AS publisher", f"{unknown} AS found")
         .selectExpr("domain_nm", "received_at", "publisher", "inline_outer(found)")
         .where("member_name IS NOT NULL")

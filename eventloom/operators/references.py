@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from eventloom.functions import sql, variant
-from eventloom.operators.envelope import POSITION, event_node, read_events
+from eventloom.operators.envelope import POSITION, read_events
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.plans.bindings import FirstAt
 from eventloom.plans.mapping import Mapping, Rule, Spec
-from eventloom.plans.walk import NODE_POS, Node, Visit, walk
+from eventloom.plans.walk import NODE_POS, Event, Node, Visit, walk
 
 Tables = abc.Mapping[str, DataFrame]
+Rules = list[tuple[Spec, Rule]]
 
 _REFERENCE = """struct<spec_id: string, field_id: string,
                        ri_table: string, ri_column: string, ri_value: string>"""
@@ -28,7 +29,7 @@ _REFERENCED = ["ri_table", "ri_column", "ri_value"]
 log = logging.getLogger(__name__)
 
 
-def live_rules(mapping: Mapping, stored: Tables, every: bool = False) -> list[tuple[Spec, Rule]]:
+def live_rules(mapping: Mapping, stored: Tables, every: bool = False) -> Rules:
     """The last rule of each spec, or `every` rule, if it names a stored string column."""
     live = []
     for spec in filter(lambda spec: spec.is_sound, mapping.specs):
@@ -40,22 +41,22 @@ def live_rules(mapping: Mapping, stored: Tables, every: bool = False) -> list[tu
     return live
 
 
-def first_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
+def first_references(rules: Rules) -> str:
     """An event's references in the order of their specs, entering lists at their first element."""
     by_domain = defaultdict(list)
     for spec, rule in rules:
-        value = FirstAt(spec.path, rule.attribute).value(event)
+        value = FirstAt(spec.path, rule.attribute).value(Event())
         by_domain[spec.domain].append(sql.let("found", value, _reference(spec, rule, "found")))
     branches = {domain: sql.array(references) for domain, references in by_domain.items()}
     return sql.choose("domain_nm", branches, f"CAST(array() AS array<{_REFERENCE}>)")
 
 
-def all_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
+def all_references(rules: Rules) -> str:
     """An event's references in the order of their specs, from every element of every list."""
-    return f"sort_array(({_placed_references(event, rules)}).reference)"
+    return f"sort_array(({_placed_references(rules)}).reference)"
 
 
-def first_failure(events: DataFrame, rules: list[tuple[Spec, Rule]], stored: Tables) -> DataFrame:
+def first_failure(events: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
     """Replaces each event's `references` by `failure`: the first that isn't stored, or null."""
     carried = [name for name in events.columns if name != "references"]
     # One reference that never matches keeps each event through the join. It differs from event
@@ -71,9 +72,9 @@ def first_failure(events: DataFrame, rules: list[tuple[Spec, Rule]], stored: Tab
 
 def check_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
     """Each event with its `failure`, by the last rule of each spec and the first node."""
-    event, rules = event_node(), live_rules(mapping, stored)
-    references = first_references(event, rules)
-    events = read_events(messages, event).selectExpr(
+    rules = live_rules(mapping, stored)
+    references = first_references(rules)
+    events = read_events(messages).selectExpr(
         *POSITION, "received_at", "event_id", f"{references} AS references"
     )
     return first_failure(events, rules, stored)
@@ -81,10 +82,10 @@ def check_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) ->
 
 def check_all_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
     """Every broken reference, by all rules and on every node."""
-    event, rules = event_node(), live_rules(mapping, stored, every=True)
-    found = _placed_references(event, rules)
+    rules = live_rules(mapping, stored, every=True)
+    found = _placed_references(rules)
     references = (
-        read_events(messages, event)
+        read_events(messages)
         .selectExpr(*POSITION, f"inline({found})")
         .selectExpr(*POSITION, NODE_POS, "reference.*")
     )
@@ -127,13 +128,13 @@ def check_stored_rows(mapping: Mapping, stored: Tables, keys: abc.Mapping[str, s
     return _unmatched(references, rules, stored).select(references.columns)
 
 
-def _placed_references(event: Node, rules: list[tuple[Spec, Rule]]) -> str:
+def _placed_references(rules: Rules) -> str:
     def emit(spec: Spec, rule: Rule, node: Node) -> str:
         reference = _reference(spec, rule, node.member(rule.attribute))
         return sql.array([sql.struct(indexes=node.position, reference=reference)])
 
     visits = [Visit(spec.domain, spec.path, partial(emit, spec, rule)) for spec, rule in rules]
-    return walk(event, visits, f"struct<indexes: array<int>, reference: {_REFERENCE}>")
+    return walk(visits, f"struct<indexes: array<int>, reference: {_REFERENCE}>")
 
 
 def _reference(spec: Spec, rule: Rule, value: str) -> str:
@@ -146,7 +147,7 @@ def _reference(spec: Spec, rule: Rule, value: str) -> str:
     )
 
 
-def _unmatched(references: DataFrame, rules: list[tuple[Spec, Rule]], stored: Tables) -> DataFrame:
+def _unmatched(references: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
     values = [
         stored[table].selectExpr(
             f"{sql.literal(table)} AS ri_table",

@@ -61,14 +61,12 @@ class Router:
 
     def examine(self, messages: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
         """Parses and shreds each message once, keeping its claims and the named `DETAILS`."""
-        event = envelope.event_node()
-        found = self._find(event, self._rules)
         mapping = self._mapping
         if "offers" not in details:
             mapping = mapping.for_judging(except_tables=self._watched.tables)
-        opened = shredding.open_shredded(messages, mapping, event).selectExpr(
+        opened = shredding.open_shredded(messages, mapping).selectExpr(
             "*",
-            f"{found} AS references",
+            f"{self._find(self._rules)} AS references",
             f"{envelope.EVENT_TIME} AS event_time",
             f"{sequencing.ARRIVAL_TURN} AS turn",
         )

@@ -7,11 +7,10 @@ verdict on whether the event can be loaded need no shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.operators.envelope import POSITION, event_node, open_messages
+from eventloom.operators.envelope import POSITION, open_messages
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.rows import gather_rows, read_rows
 from eventloom.plans.targets import Target
-from eventloom.plans.walk import Node
 
 # Expressions over the array `rows`.
 _LOAD_STATUS = """CASE
@@ -31,17 +30,15 @@ _BAD_VALUES = """flatten(transform(
         fault -> struct(row.spec_no, row.indexes, fault.column_no, fault.raw_text))))"""
 
 
-def open_shredded(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
+def open_shredded(messages: DataFrame, mapping: Mapping) -> DataFrame:
     """The opened messages, with the `rows` that the mapping gives each and the verdict on them.
 
     `offers` holds the rows to load, and `moves` those whose key moves up. Both are empty unless
     `load_status` is OK, so a load is all or nothing per event. `bad_values` lists the faults.
     """
-    event = event or event_node()
-    raw_rows = gather_rows(event, mapping)
     return (
-        open_messages(messages, event)
-        .selectExpr("*", f"{raw_rows} AS raw_rows")
+        open_messages(messages)
+        .selectExpr("*", f"{gather_rows(mapping)} AS raw_rows")
         .selectExpr("* EXCEPT (raw_rows)", f"{read_rows('raw_rows', mapping)} AS rows")
         .selectExpr("*", f"{_LOAD_STATUS} AS load_status")
         .selectExpr(
@@ -56,9 +53,9 @@ def open_shredded(messages: DataFrame, mapping: Mapping, event: Node | None = No
     )
 
 
-def shred(messages: DataFrame, mapping: Mapping, event: Node | None = None) -> DataFrame:
+def shred(messages: DataFrame, mapping: Mapping) -> DataFrame:
     """`open_shredded`, of just the messages that are events."""
-    return open_shredded(messages, mapping, event).where("refusal IS NULL")
+    return open_shredded(messages, mapping).where("refusal IS NULL")
 
 
 def sound_rows(shredded: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from eventloom.operators import envelope, references, sequencing, shredding
+from eventloom.operators import references, sequencing, shredding
 from eventloom.operators.facts import WatchedColumns
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.operators.loading import LOAD_INPUTS
@@ -48,11 +48,11 @@ def release_until_stable(
     those whose references the waves before it load. The waves pass on nothing but keys; `turn`
     orders the events so that a single load at the end equals one after every wave.
     """
-    event, rules = envelope.event_node(), references.live_rules(mapping, stored)
+    rules = references.live_rules(mapping, stored)
     watched = WatchedColumns(((rule.table, rule.column) for _, rule in rules), targets)
-    found = references.first_references(event, rules)
+    found = references.first_references(rules)
     events = scratch.keep(
-        shredding.shred(messages, mapping, event).selectExpr(
+        shredding.shred(messages, mapping).selectExpr(
             *LOAD_INPUTS,
             "load_status",
             f"{watched.needed(found)} AS missing",

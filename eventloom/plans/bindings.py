@@ -138,7 +138,7 @@ class ReferenceKey:
     source: Binding
 
     def value(self, node: Node) -> str:
-        return f"CAST({variant.text(self.source.value(node))} AS VARIANT)"
+        return f"CAST({variant.texts(sql.array([self.source.value(node)]))}[0] AS VARIANT)"
 
 
 @dataclass(frozen=True)

@@ -18,13 +18,13 @@ _RAW_ROW = "struct<spec_no: int, indexes: array<int>, anchor: string, sent: arra
 _SENT = "raw.sent[column_no]"
 
 
-def gather_rows(event: Node, mapping: Mapping) -> str:
+def gather_rows(mapping: Mapping) -> str:
     """An array of raw rows, each with the JSON values that were `sent` for its columns."""
     visits = [
         Visit(spec.domain, spec.path, partial(_raw_row, spec_no, spec))
         for spec_no, spec in enumerate(mapping.row_specs)
     ]
-    return walk(event, visits, _RAW_ROW)
+    return walk(visits, _RAW_ROW)
 
 
 def read_rows(raw_rows: str, mapping: Mapping) -> str:

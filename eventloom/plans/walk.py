@@ -64,11 +64,6 @@ class Node:
         """A name for a VARIANT, which is then computed once for all the objects below this one."""
         return self._shared.setdefault(value, f"shared_{self.depth}[{len(self._shared)}]")
 
-    def decoded_from(self, string: str) -> str:
-        """This object, parsed from a string. Call it after the last call of `member`."""
-        decoded = variant.decode(string, _struct_of(self._fields))
-        return f"CAST({decoded} AS {_struct_of(self._fields.values())})"
-
     def _instances(self) -> str:
         found = variant.elements(self.parent.member(self.name), _struct_of(self._fields))
         return f"CAST({found} AS array<{_struct_of(self._fields.values())}>)"
@@ -87,6 +82,16 @@ class Node:
         return sql.let(f"shared_{self.depth}", sql.array(shared), gathered) if shared else gathered
 
 
+class Event(Node):
+    """The event itself. At run time it is the column `event`, a map of all its members."""
+
+    def __init__(self):
+        super().__init__("event")
+
+    def member(self, name: str | None) -> str:
+        return MISSING if name is None else f"{self.variable}[{sql.literal(name)}]"
+
+
 class Visit(NamedTuple):
     """Asks for `emit`, an array expression, at every object that `path` reaches in a domain.
 
@@ -98,7 +103,7 @@ class Visit(NamedTuple):
     emit: Callable[[Node], str]
 
 
-def walk(event: Node, visits: Iterable[Visit], element_type: str) -> str:
+def walk(visits: Iterable[Visit], element_type: str) -> str:
     """One array of all that the visits emit for an event, each visit's in document order.
 
     A step takes the named member if it is an object, or each object directly in it if it is a
@@ -106,7 +111,7 @@ def walk(event: Node, visits: Iterable[Visit], element_type: str) -> str:
     """
     by_domain = _grouped(visits, lambda visit: visit.domain)
     nothing = f"CAST(array() AS array<{element_type}>)"
-    branches = {domain: event._gather(found, nothing) for domain, found in by_domain.items()}
+    branches = {domain: Event()._gather(found, nothing) for domain, found in by_domain.items()}
     otherwise = branches.pop(None, nothing)
     return sql.choose("domain_nm", branches, otherwise)
 

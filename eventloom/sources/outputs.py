@@ -1,4 +1,4 @@
-"""The contract between the consumer and the places that it sends events to."""
+"""What the consumer expects of the places that it sends events to."""
 
 from collections.abc import Callable
 

@@ -38,7 +38,7 @@ def track_funds(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table, rule = fund_activity(warehouse), CreationRule()
 
     def track(rows: DataFrame, batch: int) -> None:
-        found = envelope.read_domains(rows, rule.domain).selectExpr(
+        found = envelope.read_domain(rows, rule.domain).selectExpr(
             *POSITION,
             "received_at",
             f"{envelope.FUND_ID} AS fund_id",
@@ -133,7 +133,7 @@ class FundHold:
             if held is not None:
                 children = children.unionByName(held)
             clock = rows.selectExpr(f"max({times.epoch_micros('received_at')})").first()[0]
-            judged = self._judge(children, self._funds.read(batch + 1, children), clock)
+            judged = self._with_status(children, self._funds.read(batch + 1, children), clock)
             passed = judged.where("hold_status IN ('READY', 'RELEASED')")
             unresolved = judged.where("hold_status = 'UNRESOLVED'")
             waiting = judged.where("hold_status IS NULL").select(*children.columns)
@@ -146,7 +146,7 @@ class FundHold:
                 ],
             )
 
-    def _judge(self, children: DataFrame, parents: DataFrame, clock: int | None) -> DataFrame:
+    def _with_status(self, children: DataFrame, parents: DataFrame, clock: int | None) -> DataFrame:
         wait = times.micros_between("received_at", "parent.received_at")
         waited = f"{'NULL' if clock is None else clock} - {times.epoch_micros('received_at')}"
         return lookup(children, parents, "fund_id").selectExpr(

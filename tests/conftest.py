@@ -12,9 +12,6 @@ from tests.builders import write_tables
 from tests.comparing import JobRuns
 from tests.model.world import World
 
-# The tests run many plans briefly, so the JVM's optimizing compiler would never earn its time back.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -56,11 +52,12 @@ def empty(tmp_path_factory):
     return World(folder)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def runs(request, spark, awkward, sample, empty, tmp_path_factory):
-    """The runs of the jobs on each set of tables, those that the selected tests name started.
+    """The runs of the jobs, by the name of their set of tables.
 
-    On small tables a job mostly waits for its plans, so several are run side by side.
+    On small tables a job mostly waits for its plans. Those that the selected tests name are
+    therefore started right away, side by side, in sessions of their own.
     """
     pool = ThreadPoolExecutor(6)
     worlds = {"awkward": awkward, "sample": sample, "empty": empty}
