@@ -43,6 +43,12 @@ def consume(arguments: argparse.Namespace) -> None:
     stream.start().awaitTermination()
 
 
+def replay(arguments: argparse.Namespace) -> None:
+    """Consume the events that are parked in the warehouse once more."""
+    consumer = Deployment.from_file(arguments.deployment).open_consumer(build_session())
+    consumer.replay_parked().groupBy("outcome").count().show()
+
+
 def export(arguments: argparse.Namespace) -> None:
     """Copy a warehouse table, as of the last complete batch, through any Spark writer."""
     warehouse = Deployment.from_file(arguments.deployment).open_warehouse(build_session())
@@ -81,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     consuming = command("consume", consume, is_live=True)
     consuming.add_argument("--until-caught-up", action="store_true", help="don't wait for more")
 
+    command("replay", replay, is_live=True)
+
     exporting = command("export", export, is_live=True)
     exporting.add_argument("table")
     exporting.add_argument("--format", default="parquet", help="for example jdbc, csv or orc")

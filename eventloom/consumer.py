@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 from eventloom.operators import audit, documents
 from eventloom.operators.catalog import reduce_catalog
-from eventloom.operators.envelope import POSITION
+from eventloom.operators.envelope import MESSAGE_COLUMNS, POSITION
+from eventloom.operators.frames import union_all
 from eventloom.operators.loading import Loader
 from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.routing import Router
+from eventloom.operators.skew import without_match
 from eventloom.operators.validation import CreationRule
 from eventloom.operators.value_reports import list_bad_values
 from eventloom.parallel import concurrently
@@ -138,6 +140,16 @@ class Consumer:
             log.info("Batch %d (%s) was complete already.", batch, label)
         return self.warehouse.read_batch(OUTCOMES, batch)
 
+    def replay_parked(self) -> DataFrame:
+        """Consumes the events that still wait in the warehouse once more; returns the outcomes."""
+        batch, identity = self.batches.next_number(), [*POSITION, "event_id"]
+        parked = self.warehouse.read_existing([SUSPENSE, UNSENT_SUSPENSE], batch)
+        if not parked:
+            raise LookupError("No events are parked in this warehouse.")
+        settled = self.warehouse.read(OUTCOMES, batch).where("outcome <> 'SUSPENSE'")
+        waiting = without_match(union_all(parked.values()), settled, *identity)
+        return self.consume(waiting.dropDuplicates(identity).select(*MESSAGE_COLUMNS))
+
     def file_latest_errors(self, latest: DataFrame) -> None:
         """Puts each domain's document into `latest_errors/<domain>.json`, leaving other domains'.
 

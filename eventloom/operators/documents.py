@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from eventloom.functions import sql, times
 from eventloom.functions.coerce import VERBATIM
 from eventloom.operators import envelope
-from eventloom.operators.envelope import ARRIVAL, POSITION
+from eventloom.operators.envelope import ARRIVAL, MESSAGE_COLUMNS, POSITION
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import lookup
 from eventloom.operators.validation import FAILED_VERDICTS
@@ -59,8 +59,7 @@ def parked_messages(decided: DataFrame, messages: DataFrame) -> DataFrame:
         "failure.ri_table",
         "failure.ri_value",
     )
-    whole = messages.select(*POSITION, "topic_nm", "msg_key", "received_at", "msg_value")
-    return whole.join(reasons, list(POSITION))
+    return messages.select(*MESSAGE_COLUMNS).join(reasons, list(POSITION))
 
 
 def refused_messages(decided: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from eventloom.functions.coerce import VARCHAR2, VERBATIM, read_as
 from eventloom.plans.walk import Event
 
 POSITION = ("msg_partition", "msg_offset")
+MESSAGE_COLUMNS = (*POSITION, "topic_nm", "msg_key", "received_at", "msg_value")
 ARRIVAL = "struct(received_at, msg_partition, msg_offset)"
 
 # The domain under which messages that aren't events are reported.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from eventloom.functions import sql
 from eventloom.operators.envelope import ARRIVAL
 from eventloom.operators.frames import aggregate
-from eventloom.operators.skew import first_per, last_per
+from eventloom.operators.skew import first_per, last_per, lookup
 
 
 def insert_ignore(stored: DataFrame, offers: DataFrame, key: str, order: str) -> DataFrame:
@@ -51,13 +51,14 @@ def lost_changes(
     differences = sql.array(
         sql.struct(
             column_name=sql.literal(name),
-            sent=f"IF(new.{name} <=> old.{name}, NULL, CAST(new.{name} AS STRING))",
+            sent=f"IF({name} <=> old.{name}, NULL, CAST({name} AS STRING))",
         )
         for name in columns
     )
+    old = stored.selectExpr(key, f"struct({', '.join(columns)}) AS old")
     conflicts = (
-        offers.alias("new")
-        .join(stored.alias("old"), key)
+        lookup(offers, old, key)
+        .where("old IS NOT NULL")
         .selectExpr(key, f"struct({ARRIVAL}, event_id) AS event", f"inline({differences})")
         .where("sent IS NOT NULL")
     )

@@ -39,7 +39,10 @@ _PUBLISHED = "concat('published:', hex(turn))"
 
 
 class Router:
-    """Routes messages by one mapping, starting from one state of the tables."""
+    """Routes messages by one mapping, starting from one state of the tables.
+
+    `stored` holds the audit trail, the exclusion list and the tables that are looked up.
+    """
 
     def __init__(
         self,
@@ -60,7 +63,10 @@ class Router:
         self._watched = WatchedColumns(((rule.table, rule.column) for rule in looked_up), targets)
 
     def examine(self, messages: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
-        """Parses and shreds each message once, keeping its claims and the named `DETAILS`."""
+        """Parses and shreds each message once, keeping its `claims` and the named `DETAILS`.
+
+        A message is `viable` if it will be published provided that all its claims hold.
+        """
         mapping = self._mapping
         if "offers" not in details:
             mapping = mapping.for_judging(except_tables=self._watched.tables)
@@ -111,6 +117,7 @@ class Router:
         )
 
     def _claims(self) -> str:
+        """An event forbids its id and what it creates, needs its references, and gives its rows."""
         created = self._watched.fact(self._creation.table, self._creation.column, "created_key")
         own = [_FINISHED, _PUBLISHED] if self._watched.has_non_key else [_FINISHED]
         unguarded = "flatten(filter(row_facts, row -> row.key_fact IS NULL).facts)"
@@ -121,6 +128,7 @@ class Router:
 
 
 def _outcome(failed_claim: str, can_publish: str) -> str:
+    """An examined message's outcome, given the index of its first failed claim or null."""
     invalid = validation.verdict(
         f"{failed_claim} = {_ID_CLAIM}", f"{failed_claim} = {_CREATION_CLAIM}"
     )

@@ -8,7 +8,7 @@ Most steps give nothing that a later one asks about, and joins alone decide thos
 cut into blocks of consecutive turns. One task sweeps each block and decides every step that
 doesn't wait on an earlier block, however long the chain that leads to it. Joins then carry the
 decisions across blocks, and the shrinking remainder is swept again. The first block is always
-decided whole, so there are no more passes than blocks, nor than the longest chain has links.
+decided whole, so there are no more passes than blocks, nor than the longest chain has steps.
 """
 
 import math
@@ -58,7 +58,7 @@ def first_given(
     undecided = steps.where("viable")
     while n_undecided := undecided.count():
         n_blocks = math.ceil(n_undecided / steps_per_block)
-        swept = scratch.keep(_sweep(_narrow(undecided, ledger), n_blocks))
+        swept = scratch.keep(_sweep(_without_repeats(_narrow(undecided, ledger)), n_blocks))
         gifts = swept.selectExpr("turn", "accepted", "inline(claims)").where(f"role = {GIVES}")
         given.append(gifts.where("accepted").selectExpr("fact", "turn AS given_at"))
         undecided = swept.where("accepted IS NULL")
@@ -118,6 +118,17 @@ def _narrow(steps: DataFrame, ledger: DataFrame) -> DataFrame:
     return narrowed.where(f"NOT refused AND array_contains(claims.role, {GIVES})").drop("refused")
 
 
+def _without_repeats(steps: DataFrame) -> DataFrame:
+    """Of the steps that make the same claims and need nothing, only the first.
+
+    If that is accepted the others have nothing left to give, and what refuses it refuses them.
+    This takes the copies of an event out before they are swept, however many there are.
+    """
+    apart = f"IF(array_contains(claims.role, {NEEDS}), turn, NULL) AS needy"
+    firsts = aggregate(steps, ["sort_array(claims) AS same", apart], "min(turn) AS turn")
+    return firsts.selectExpr("turn", "same AS claims")
+
+
 def _sweep(steps: DataFrame, n_blocks: int) -> DataFrame:
     """Drops the steps that their block refuses; `accepted` is null for those that must wait."""
 

@@ -78,11 +78,11 @@ def without_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 def _join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spark broadcasts the table if it is small, and otherwise splits the hot keys of `rows`.
 
-    It only splits where both sides come straight from a shuffle, which an aggregate on the same
-    keys doesn't. The no-op on the keys keeps it from reusing that aggregate's partitioning.
+    It doesn't split a join that shares its partitioning with the step before or after, such as an
+    aggregate on the same keys. A no-op on the keys keeps it from seeing that they are the same.
     """
-    detached = table.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(detached, list(keys), how)
+    no_op = {key: F.greatest(identifier(key), identifier(key)) for key in keys}
+    return rows.join(table.withColumns(no_op), list(keys), how).withColumns(no_op)
 
 
 def with_running(

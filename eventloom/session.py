@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.analyzer.maxIterations": "1000",
     # A batch of the consumer compiles more classes than the default of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state grows with the ids seen, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from eventloom.accounting import table_changes
 from eventloom.consumer import (
     EXCEPTION,
     PUBLISHED,
@@ -122,6 +123,8 @@ def test_a_changed_mapping_adds_tables_and_columns_and_keeps_the_rows(spark, tmp
         ("bob", None, 40, address.address_key),
         ("zoe", "Zoe", None, None),
     ]
+    changes = table_changes(consumer.warehouse, ["customer"], since=1)
+    assert changes.collect() == [("customer", False, ["age", "address_key"], 2, 3)]
 
 
 def test_a_key_moves_up_into_the_row_that_an_unfinished_event_left(spark, tmp_path):
@@ -148,6 +151,18 @@ def test_a_stream_carries_on_from_a_batch_that_another_job_consumed(spark, tmp_p
     assert consumer.batches.number_of(f"stream {stream_id}, batch 0") == 1
 
 
+def test_a_replay_releases_a_parked_event_once_its_reference_is_loaded(spark, tmp_path):
+    consumer = open_shop(spark, tmp_path)
+    events = [order("o1", "ann", 1), order("o2", "nobody", 2), sign_up("c1", "ann")]
+    consumer.consume(batch_of(spark, *events))
+
+    def replayed():
+        return sorted(consumer.replay_parked().select("event_id", "outcome").collect())
+
+    assert replayed() == [("o1", "PUBLISHED"), ("o2", "SUSPENSE")]
+    assert replayed() == [("o2", "SUSPENSE")]
+
+
 def test_no_target_may_take_the_name_of_an_output(spark, tmp_path):
     with pytest.raises(ValueError, match=SUSPENSE):
         open_shop(spark, tmp_path, [{**row, "table_name": SUSPENSE} for row in CUSTOMERS])

@@ -17,18 +17,24 @@ def many_pieces(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def random_steps(seed):
+def random_steps(seed, n_facts=90):
     chance = random.Random(seed)
     for _ in range(400):
         roles = chance.choices([NEEDS, FORBIDS, GIVES], k=chance.randrange(1, 4))
-        yield chance.random() < 0.9, [(role, str(chance.randrange(90))) for role in roles]
+        yield chance.random() < 0.9, [(role, str(chance.randrange(n_facts))) for role in roles]
+
+
+def many_copies():
+    return random.Random(3).choices(list(random_steps(3, n_facts=12))[:25], k=400)
 
 
 def one_long_chain():
     return [(True, [(NEEDS, str(link)), (GIVES, str(link + 1))]) for link in range(2000)]
 
 
-@pytest.mark.parametrize("steps", [random_steps(1), random_steps(2), one_long_chain()])
+@pytest.mark.parametrize(
+    "steps", [random_steps(1), random_steps(2), many_copies(), one_long_chain()]
+)
 def test_steps_are_decided_as_if_one_at_a_time(spark, steps):
     numbered, facts, expected = [], {"0", "7"}, {}
     for number, (viable, claims) in enumerate(steps):
@@ -74,7 +80,8 @@ def test_a_hot_join_key_is_split_when_the_table_is_too_large_to_broadcast(spark,
         }
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 9 = 0, id, 1) AS key")
-    joined = join(rows, rows.groupBy("key").count(), "key")
+    odd_keys = rows.where("key % 2 = 1").groupBy("key").count()
+    joined = join(rows, odd_keys, "key").groupBy("key").max()
     joined.toArrow()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
