@@ -77,18 +77,22 @@ def _number(value: str, string: str) -> str:
     """
     size = f"abs(CAST({string} AS DOUBLE))"
     quoted = f"schema_of_variant({value}) = 'STRING'"
-    exact, coarse, zero = (
-        f"try_cast({number} AS {SPARK_TYPES[NUMBER]})"
-        for number in (string, f"try_cast({string} AS DECIMAL(30, 2))", "0")
-    )
-    return f"""CAST(CASE
+    coarse = f"CAST(try_cast({string} AS DECIMAL(30, 2)) AS STRING)"
+    digits = f"""CASE
         WHEN {string} RLIKE {literal(_PLAIN_NUMBER)}
-            THEN IF({size} < 1e-4 AND NOT {quoted}, {zero}, {exact})
+            THEN IF({size} < 1e-4 AND NOT {quoted}, '0', {string})
         WHEN {string} RLIKE {literal(_SCIENTIFIC_NUMBER)} THEN CASE
-            WHEN {size} < 1e-4 THEN {zero}
-            WHEN {size} < 1e29 THEN IF({quoted}, {coarse}, {exact})
+            WHEN {size} < 1e-4 THEN '0'
+            WHEN {size} < 1e29 THEN IF({quoted}, {coarse}, {_as_written(string)})
         END
-    END AS STRING)"""
+    END"""
+    return f"CAST(try_cast({digits} AS {SPARK_TYPES[NUMBER]}) AS STRING)"
+
+
+def _as_written(double: str) -> str:
+    """A bare number with an exponent is parsed as a double. Java 17 shows 2e23 as 1.99...98E23."""
+    short = f"format_string('%.14e', CAST({double} AS DOUBLE))"
+    return f"IF(CAST({short} AS DOUBLE) = CAST({double} AS DOUBLE), {short}, {double})"
 
 
 def _is_time(string: str) -> str:
