@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from eventloom.operators import audit, documents
 from eventloom.operators.catalog import reduce_catalog
 from eventloom.operators.envelope import MESSAGE_COLUMNS, POSITION
-from eventloom.operators.frames import union_all
+from eventloom.operators.frames import from_records, union_all
 from eventloom.operators.loading import Loader
 from eventloom.operators.mapping_table import load_mapping
-from eventloom.operators.routing import Router
+from eventloom.operators.routing import DETAILS, Router
 from eventloom.operators.skew import without_match
 from eventloom.operators.validation import CreationRule
 from eventloom.operators.value_reports import list_bad_values
 from eventloom.parallel import concurrently
+from eventloom.plans.targets import Target
 from eventloom.sources import files
 from eventloom.sources.batch_log import BatchLog
 from eventloom.sources.outputs import Output, OutputUnavailable
@@ -112,14 +113,16 @@ class Consumer:
         """The reduced error catalogue, as it was when it was first needed."""
         return Scratch(self.warehouse.spark).keep(reduce_catalog(self._exceptions))
 
-    def decide(self, messages: DataFrame, details: Collection[str] = ()) -> DataFrame:
+    def decide(
+        self, messages: DataFrame, details: Collection[str] = (), to_load: Collection[str] = ()
+    ) -> DataFrame:
         """The outcomes that the next batch would give these messages, without writing any output.
 
-        `details` names the `routing.DETAILS` to keep with them.
+        They come with the named `routing.DETAILS`, and with the rows for the tables `to_load`.
         """
         scratch = Scratch(messages.sparkSession)
         _, router = self._prepare(self.batches.next_number(), scratch)
-        return router.decide(scratch.keep(router.examine(messages, details)), scratch)
+        return router.decide(scratch.keep(router.examine(messages, details, to_load)), scratch)
 
     def consume(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Handles one batch, with the result of doing so in arrival order; returns the outcomes.
@@ -160,25 +163,33 @@ class Consumer:
             files.write_text(self.warehouse.spark, path, document)
 
     def _prepare(self, batch: int, scratch: Scratch) -> tuple[Loader, Router]:
-        creation_rule = self.settings.creation_rule
-        named = {rule.table for spec in self.mapping.specs for rule in spec.rules if rule.table}
-        required = {AUDIT_TABLE, EXCLUSION_TABLE, creation_rule.table}
-        tables = self.warehouse.read_existing(named | required, before=batch)
-        if missing := required - tables.keys():
-            raise ValueError(f"The warehouse lacks {', '.join(sorted(missing))}.")
+        loader, settings = Loader(self.mapping, self.warehouse, batch), self.settings
+        tables = self._looked_up_tables(batch, loader.targets)
         if not tables[EXCLUSION_TABLE].inputFiles():
             # Spark can't tell that a database table is small, and would shuffle the events for it.
             tables[EXCLUSION_TABLE] = scratch.keep(tables[EXCLUSION_TABLE])
-        loader = Loader(self.mapping, self.warehouse, batch)
         router = Router(
-            self.mapping, loader.targets, tables, creation_rule, self.settings.every_reference
+            self.mapping, loader.targets, tables, settings.creation_rule, settings.every_reference
         )
         return loader, router
 
+    def _looked_up_tables(self, batch: int, targets: list[Target]) -> dict[str, DataFrame]:
+        """The tables that the checks read. A target that nothing has written yet is empty."""
+        required = {AUDIT_TABLE, EXCLUSION_TABLE, self.settings.creation_rule.table}
+        rules = (rule for spec in self.mapping.specs for rule in spec.rules)
+        named = required | {rule.table for rule in rules if rule.table}
+        tables = self.warehouse.read_existing(named, before=batch)
+        for target in targets:
+            if target.name in named - tables.keys():
+                tables[target.name] = from_records(self.warehouse.spark, [], target.fields)
+        if missing := required - tables.keys():
+            raise ValueError(f"The warehouse lacks {', '.join(sorted(missing))}.")
+        return tables
+
     def _load_and_publish(self, messages: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
         """Rows are loaded before their notices go out, and taken back if those can't."""
         loader, router = self._prepare(batch, scratch)
-        examined = scratch.keep(router.examine(messages))
+        examined = scratch.keep(router.examine(messages, DETAILS, to_load=self.mapping.targets))
         routed, *_ = self._concurrently(
             partial(router.decide, examined, scratch),
             partial(self._set_aside, examined, batch),

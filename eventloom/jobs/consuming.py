@@ -54,7 +54,7 @@ def loaded_fund_master(
 ) -> DataFrame:
     """Writes the fund table as the consumer leaves it, and returns it with the new funds marked."""
     consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), ["offers", "moves"])
+    decided = consumer.decide(read_messages(spark, data_dir), to_load=["fund_master"])
     loader = Loader(consumer.mapping, consumer.warehouse, only=["fund_master"])
     loader.load(decided.where("outcome = 'PUBLISHED'"), Scratch(spark))
     stored = read_table(spark, data_dir, "fund_master").drop("ld_dt_tm")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from eventloom.functions import sql, variant
 from eventloom.operators.envelope import POSITION, read_events
 from eventloom.operators.frames import aggregate, union_all
+from eventloom.operators.skew import without_match
 from eventloom.plans.bindings import FirstAt
 from eventloom.plans.mapping import Mapping, Rule, Spec
 from eventloom.plans.walk import NODE_POS, Event, Node, Visit, walk
@@ -102,12 +103,9 @@ def check_stored_rows(mapping: Mapping, stored: Tables, keys: abc.Mapping[str, s
 
     def values_of(table: str, key: str) -> DataFrame:
         ruled = {
-            (column.name, rule.table, rule.column)
+            (rule.own_column, rule.table, rule.column)
             for spec, rule in rules
-            for column in spec.columns
-            if spec.table == table
-            and column.field_id == rule.field_id
-            and column.name in stored[table].columns
+            if spec.table == table and rule.own_column in stored[table].columns
         }
         values = sql.array(
             sql.struct(
@@ -156,4 +154,4 @@ def _unmatched(references: DataFrame, rules: Rules, stored: Tables) -> DataFrame
         )
         for table, column in sorted({(rule.table, rule.column) for _, rule in rules})
     ]
-    return references.join(union_all(values), _REFERENCED, "left_anti") if values else references
+    return without_match(references, union_all(values), *_REFERENCED) if values else references

@@ -23,8 +23,6 @@ from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
 
 # What the outputs need of a message besides its outcome. A job pays only for those it names.
 DETAILS = {
-    "offers": "offers",
-    "moves": "moves",
     "bad_values": "bad_values",
     "header": documents.HEADER,
     "notice": f"IF(load_status = 'OK', {documents.notice('event_time')}, NULL)",
@@ -62,14 +60,15 @@ class Router:
         looked_up = [creation_rule, *(rule for _, rule in self._rules)]
         self._watched = WatchedColumns(((rule.table, rule.column) for rule in looked_up), targets)
 
-    def examine(self, messages: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
+    def examine(
+        self, messages: DataFrame, details: Collection[str] = (), to_load: Collection[str] = ()
+    ) -> DataFrame:
         """Parses and shreds each message once, keeping its `claims` and the named `DETAILS`.
 
-        A message is `viable` if it will be published provided that all its claims hold.
+        A message is `viable` if it will be published provided that all its claims hold. For the
+        tables `to_load`, it also has the `offers` and `moves` that a `Loader` needs.
         """
-        mapping = self._mapping
-        if "offers" not in details:
-            mapping = mapping.for_judging(except_tables=self._watched.tables)
+        mapping = self._mapping.for_judging(except_tables={*self._watched.tables, *to_load})
         opened = shredding.open_shredded(messages, mapping).selectExpr(
             "*",
             f"{self._find(self._rules)} AS references",
@@ -89,6 +88,7 @@ class Router:
             "event_time",
             f"{self._watched.offered('offers')} AS row_facts",
             *(f"{DETAILS[name]} AS {name}" for name in details),
+            *shredding.load_of(mapping, to_load),
         )
         return validation.flag_excluded(assessed, self._exclusions).selectExpr(
             "*",

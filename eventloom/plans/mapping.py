@@ -64,10 +64,11 @@ class Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """An attribute whose text must occur in a column of a stored table."""
+    """An attribute, loaded as `own_column`, whose text must occur in `table` and `column`."""
 
     field_id: str
     attribute: str | None
+    own_column: str | None
     table: str | None
     column: str | None
 
@@ -106,6 +107,10 @@ class Spec:
         names = [column.name for column in self.columns]
         return names.index(name) if name is not None and name in names else None
 
+    def feeds(self, tables: Collection[str]) -> bool:
+        """Whether it gives rows to one of the tables, or moves a key up into one."""
+        return self.table in tables or (self.move_up is not None and self.move_up.table in tables)
+
     def for_judging(self) -> Spec:
         """The spec without the values that can make its row neither bad nor blank."""
         telling = self.columns[:-N_HOUSEKEEPING]
@@ -143,9 +148,9 @@ class Mapping:
     def for_judging(self, except_tables: Collection[str] = ()) -> Mapping:
         """A mapping that judges and counts rows the same, at about half the cost.
 
-        Only the rows of `except_tables` keep all their values.
+        Only the specs that feed `except_tables` keep all their values.
         """
-        specs = (spec if spec.table in except_tables else spec.for_judging() for spec in self.specs)
+        specs = (spec if spec.feeds(except_tables) else spec.for_judging() for spec in self.specs)
         return replace(self, specs=tuple(specs))
 
     @classmethod
@@ -249,7 +254,7 @@ class _Assembly:
     def _rule(self, row: Row) -> Rule:
         named = self.fields.get(row.ri_node)
         table, column = (named.table_name, named.column_name) if named else (None, None)
-        return Rule(row.field_id, row.attribute_name, table, column)
+        return Rule(row.field_id, row.attribute_name, row.column_name, table, column)
 
     def _move_up(self, root: Row, rows: list[Row], columns: tuple[Column, ...]) -> MoveUp | None:
         named = self.fields.get(root.move_up_field_id)

@@ -32,6 +32,12 @@ class Target:
     unique_key: str | None
     move_ups: dict[int, MoveUp]
 
+    @property
+    def fields(self) -> str:
+        """Its columns and their types, as the fields of a struct."""
+        types = self.column_types.items()
+        return ", ".join(f"{sql.identifier(name)}: {column_type}" for name, column_type in types)
+
     def value(self, name: str, spec_no: str = "spec_no", texts: str = "texts") -> str:
         """The typed value of a column in a shredded row; null if the row's spec lacks it."""
         if name in LINEAGE_COLUMNS:

@@ -42,13 +42,15 @@ def batch_of(spark, *values, first_offset=0):
     return frame(spark, "event_messages", messages(values, first_offset))
 
 
-def open_shop(spark, root, mapping=MAPPING, outputs=Outputs()):
-    """A consumer as it starts up, with one stored customer and one finished event."""
+def open_shop(spark, root, mapping=MAPPING, outputs=Outputs(), is_new=False):
+    """A consumer as it starts up, with one finished event and, unless it is new, one customer."""
     seeds = {
         AUDIT_TABLE: frame(spark, AUDIT_TABLE, [audit_row("old", "Process Finished")]),
         EXCLUSION_TABLE: frame(spark, EXCLUSION_TABLE, []),
         "customer": spark.sql("SELECT 'zoe' AS id, 'Zoe' AS name, 'left' AS bn_event_id"),
     }
+    if is_new:
+        del seeds["customer"]
     catalog = [{"entry_no": 1, "domain_name": "Order", "exception_type": "DUP", "is_active": "Y"}]
     return Consumer(
         frame(spark, "event_map", mapping),

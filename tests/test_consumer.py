@@ -152,7 +152,7 @@ def test_a_stream_carries_on_from_a_batch_that_another_job_consumed(spark, tmp_p
 
 
 def test_a_replay_releases_a_parked_event_once_its_reference_is_loaded(spark, tmp_path):
-    consumer = open_shop(spark, tmp_path)
+    consumer = open_shop(spark, tmp_path, is_new=True)
     events = [order("o1", "ann", 1), order("o2", "nobody", 2), sign_up("c1", "ann")]
     consumer.consume(batch_of(spark, *events))
 

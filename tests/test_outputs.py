@@ -46,6 +46,15 @@ def test_every_target_holds_the_rows_of_loading_one_by_one(spark, awkward_runs,
         assert_same_rows(written.collect(), expected)
 
 
+def test_loading_one_target_alone_moves_the_same_keys_up(awkward_runs):
+    alone, with_all = (
+        awkward_runs.written(job).read("fund_master").drop("ld_dt_tm").collect()
+        for job in ("loaded_fund_master", "consume_events")
+    )
+    assert any(row.domicile_key for row in alone)
+    assert_same_rows(alone, with_all)
+
+
 def test_a_notice_is_the_event_without_its_payload(awkward_runs):
     events = {message.position: message for message in awkward_runs.world.messages}
     for row in awkward_runs.rows("published_events"):

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventloom.jobs.registry import JOBS
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming.batches import MergedTable
 from tests.builders import arrow_table
 from tests.comparing import assert_matches_model
 
@@ -38,3 +40,12 @@ def test_the_intake_per_batch_can_be_limited(spark, awkward, tmp_path):
     assert_matches_model(awkward, "source_events", result.dtypes, result.collect())
     n_batches = len(list(tmp_path.glob("landed_messages/*")))
     assert n_batches == len(list(tmp_path.glob("*.inbox/*.parquet")))
+
+
+def test_a_merged_table_is_the_same_across_compactions_and_repeated_batches(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    table = MergedTable(warehouse, "totals", ["id"], {"n": "sum", "last": "max"}, compact_every=2)
+    for batch in (0, 1, 1, 2, 2, 3):
+        table.merge(spark.range(batch, 4).selectExpr("id", "1L AS n", f"{batch} AS last"), batch)
+    assert sorted(table.read().collect()) == [(0, 1, 0), (1, 2, 1), (2, 3, 2), (3, 4, 3)]
+    assert warehouse.read("totals").count() == 5
