@@ -147,17 +147,9 @@ def content(value: str, string: str) -> str:
     Spark shows 5.0 as 5, which would make it the same id as that integer. Only the type tells them
     apart: an integer of up to 18 digits is never parsed as a decimal.
     """
-    is_short_number = f"{string} < ':' AND octet_length({string}) <= 18"
+    json_type = f"schema_of_variant({value})"
     return f"""CASE
-        WHEN {string} IN ('true', 'false') AND schema_of_variant({value}) = 'BOOLEAN'
-            THEN IF({string} = 'true', 'True', 'False')
-        WHEN {is_short_number} AND endswith(schema_of_variant({value}), ',0)')
-            THEN concat({string}, '.0')
-        ELSE {string}
+        WHEN {json_type} = 'STRING' THEN {string}
+        WHEN {json_type} = 'BOOLEAN' THEN IF({string} = 'true', 'True', 'False')
+        ELSE concat({string}, IF({json_type} RLIKE '^DECIMAL[(](.|1[0-8]),0', '.0', ''))
     END"""
-
-
-def texts(values: str) -> str:
-    """The `text` of each value of an array. Each is cast once, which is the costly part."""
-    strings = f"CAST({values} AS array<string>)"
-    return f"zip_with({values}, {strings}, (part, shown) -> {text('part', 'shown')})"
