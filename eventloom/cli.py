@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from eventloom.consumer import EmptyMapping, NothingParked
 from eventloom.deployment import Deployment, InvalidDeployment
 from eventloom.jobs.registry import JOBS, writes
 from eventloom.session import build_session
@@ -108,5 +109,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("eventloom").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (UsageError, InvalidDeployment) as error:
+    except (UsageError, InvalidDeployment, EmptyMapping, NothingParked) as error:
         parser.error(str(error))

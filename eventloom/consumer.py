@@ -79,6 +79,10 @@ class EmptyMapping(ValueError):
     """The mapping has no spec, so that consuming would only reject every event."""
 
 
+class NothingParked(LookupError):
+    """The warehouse has no table of parked events, for example because they go to a topic."""
+
+
 class Consumer:
     """Consumes batches of messages into a warehouse.
 
@@ -148,7 +152,7 @@ class Consumer:
         batch, identity = self.batches.next_number(), [*POSITION, "event_id"]
         parked = self.warehouse.read_existing([SUSPENSE, UNSENT_SUSPENSE], batch)
         if not parked:
-            raise LookupError("No events are parked in this warehouse.")
+            raise NothingParked("No events are parked in this warehouse.")
         settled = self.warehouse.read(OUTCOMES, batch).where("outcome <> 'SUSPENSE'")
         waiting = without_match(union_all(parked.values()), settled, *identity)
         return self.consume(waiting.dropDuplicates(identity).select(*MESSAGE_COLUMNS))

@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of input tables, for the events of a fund administrator.
 
-Every public function in these modules is a job: it takes a session and the folder, and returns
-a DataFrame. Jobs that write take `output_dir` too, by default a new folder under
-`spark.checkpoint.dir`. No job changes its input tables.
+Every public function in the modules that `registry` lists is a job: it takes a session and the
+folder, and returns a DataFrame. Jobs that write take `output_dir` too, by default a new folder
+under `spark.checkpoint.dir`. No job changes its input tables.
 """

@@ -59,7 +59,10 @@ def test_a_described_consumer_runs_and_its_tables_can_be_exported(spark, tmp_pat
     sent = messages([sign_up("c1", "ann"), sign_up("c2", "zoe"), order("o1", "ann", 2)])
     pq.write_table(arrow_table("event_messages", sent), tmp_path / "incoming" / "1.parquet")
 
+    with pytest.raises(SystemExit):
+        cli.main(["replay", str(described)])
     cli.main(["consume", str(described), "--until-caught-up"])
+    cli.main(["replay", str(described)])
     cli.main(["compact", str(described), "customer"])
     as_json = ["--format", "json", "--option", "path", str(exported)]
     cli.main(["export", str(described), "customer", *as_json])
