@@ -164,7 +164,7 @@ class Consumer:
         """
         for domain, document in latest.select("domain_nm", "document").collect():
             path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
-            files.write_text(self.warehouse.spark, path, document)
+            files.write_bytes(self.warehouse.spark, path, document.encode())
 
     def _prepare(self, batch: int, scratch: Scratch) -> tuple[Loader, Router]:
         loader, settings = Loader(self.mapping, self.warehouse, batch), self.settings

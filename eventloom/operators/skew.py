@@ -92,11 +92,13 @@ def with_running(
 
     A plain window would sort a whole key in one task. Here the rows are first cut into ranges of
     equal size, so that a hot key falls into many. One window runs inside each range, and a second
-    over the ranges' totals. Keys must not be null, and `rows` should be cheap to read twice.
+    over the ranges' totals. Keys must not be null, and `rows` should be cheap to read twice. With
+    no keys, all rows are one sequence.
     """
+    piece = [*keys, "range_no"]
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"PARTITION BY {', '.join(keys)} ORDER BY range_no {earlier}"
-    within = f"PARTITION BY {', '.join(keys)}, range_no ORDER BY {order} {earlier}"
+    across = f"PARTITION BY {', '.join(keys) or 'range_no < 0'} ORDER BY range_no {earlier}"
+    within = f"PARTITION BY {', '.join(piece)} ORDER BY {order} {earlier}"
     totals, carried, running = [], [], []
     for name, (function, value) in measures.items():
         totals.append(f"{function}({value}) AS {name}")
@@ -107,6 +109,5 @@ def with_running(
     # Written, because the bounds of the ranges come from a sample and both windows must share them.
     ranges = rows.repartitionByRange(*keys, F.expr(order))
     ranges = scratch.keep(ranges.withColumn("range_no", F.spark_partition_id()))
-    piece = [*keys, "range_no"]
     carry = aggregate(ranges, piece, *totals).selectExpr(*piece, *carried)
     return ranges.join(carry, piece).selectExpr(*rows.columns, *running)

@@ -27,7 +27,8 @@ class BatchLog:
 
     def complete(self, number: int, label: str) -> None:
         """Records that all of a batch is written."""
-        files.write_text(self._spark, f"{self._folder}/{number:010d}-{_digest(label)}", label)
+        path = f"{self._folder}/{number:010d}-{_digest(label)}"
+        files.write_bytes(self._spark, path, label.encode())
 
     def _numbers(self) -> dict[str, int]:
         names = (name.partition("-") for name in files.list_names(self._spark, self._folder))

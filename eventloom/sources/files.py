@@ -39,11 +39,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(re.findall(rf"/{re.escape(located.getName())}/([^/,]+)[,}}]", listed))
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Makes `content` the content of one small file."""
     file_system, located = locate(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()

@@ -6,9 +6,9 @@ the optimizer true sizes and column pruning for the steps that follow.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.sources import files
@@ -21,15 +21,18 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may do without one. It gets Spark's own folder for the session's files,
+    which goes when the session stops.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventloom-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,10 +51,10 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **write_options: str) -> DataFrame:
         """Computes `rows` now, once, and returns them as read from the written table."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS, **write_options).parquet(path)
         kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
         n_tasks = 2 + files.size(self._spark, path) // _MIN_BYTES_PER_TASK
         is_small = n_tasks < self._spark.sparkContext.defaultParallelism
