@@ -13,13 +13,15 @@ from eventloom.llm.linear import fit_logistic, log_odds, sigmoid
 from eventloom.llm.pii.certain import CERTAIN_KINDS, Span, certain_spans
 from eventloom.llm.pii.kinds import KINDS
 from eventloom.llm.pii.label_model import estimate_accuracies, posteriors
-from eventloom.llm.pii.labelers import LABELERS, Candidate, find_candidates
+from eventloom.llm.pii.labelers import Candidate, find_candidates
 from eventloom.llm.tasks import Steps, map_slices, prepare_executors, slices
 from eventloom.operators.frames import aggregate
 
 SPAN_KINDS = (*CERTAIN_KINDS, *(kind.name for kind in KINDS))
 
-_BASE_RATES = {kind.name: kind.base_rate for kind in KINDS}
+# A little under half, so that labelers which only ever contradict each other flag nothing.
+_BASE_RATE = 0.4
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _VOTED = "kind string, votes array<long>, features array<string>"
 
@@ -35,7 +37,7 @@ class SpanModel:
     def probability(self, candidate: Candidate) -> float:
         """How likely a candidate is to be personal data."""
         evidence = sum(self.weights.get(feature, 0.0) for feature in candidate.features)
-        return sigmoid(log_odds(candidate.kind.base_rate) + evidence)
+        return sigmoid(log_odds(_BASE_RATE) + evidence)
 
     def spans(self, texts: pa.Array) -> Iterator[list[Span]]:
         """For each text its certain spans, and the likeliest candidates in the room they leave."""
@@ -73,10 +75,9 @@ def fit_span_model(
         examples = ranked.orderBy(draw, "features").limit(max_examples).collect()
 
     accuracies = {}
-    for kind, base_rate in _BASE_RATES.items():
+    for kind in {row.kind for row in patterns}:
         own = sorted((row.votes, row.n) for row in patterns if row.kind == kind)
-        votes = np.array([votes for votes, _ in own]).reshape(-1, len(LABELERS))
-        accuracies[kind] = estimate_accuracies(votes, np.array([n for _, n in own]), base_rate)
+        accuracies[kind] = estimate_accuracies(*map(np.array, zip(*own)), _BASE_RATE)
     return SpanModel(accuracies, _train(examples, accuracies, penalty), threshold)
 
 
@@ -130,11 +131,9 @@ def _train(examples: list, accuracies: dict[str, np.ndarray], penalty: float) ->
     features = np.array(
         [[numbers.setdefault(name, len(numbers)) for name in one.features] for one in examples]
     )
-    targets = np.array(
-        [posteriors(one.votes, accuracies[one.kind], _BASE_RATES[one.kind]) for one in examples]
-    )
-    offsets = log_odds(np.array([_BASE_RATES[one.kind] for one in examples]))
-    weights = fit_logistic(features, (features > 0).astype(float), targets, offsets, penalty)
+    targets = [posteriors(one.votes, accuracies[one.kind], _BASE_RATE) for one in examples]
+    values, offsets = (features > 0).astype(float), np.full(len(examples), log_odds(_BASE_RATE))
+    weights = fit_logistic(features, values, np.array(targets), offsets, penalty)
     return dict(zip(numbers, weights.tolist()))
 
 

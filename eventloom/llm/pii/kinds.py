@@ -9,10 +9,6 @@ from eventloom.llm.pii import gazetteers
 from eventloom.llm.pii.certain import digits_of, passes_luhn
 from eventloom.llm.pii.gazetteers import words
 
-# How often a candidate is personal before anyone has voted: one vote is enough for a shape that
-# little else has, while a shape that is everywhere needs two.
-_TELLING, _COMMON = 0.5, 0.05
-
 _NAME = "[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
 _TITLE = r"(?:Dr|Frau|Herr|Miss|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.? "
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
@@ -26,13 +22,14 @@ class Kind:
     `pattern` proposes candidates generously, in the texts that hold `sign` (which RE2 looks for,
     far faster). `strict` is the usual spelling, and `check` a checksum that may not apply. `opens`
     and `closes` look up the ends of a candidate in lower case. `cues` are words that announce one.
+    Where much else has the same shape, a candidate is suspect without `signs_needed` of these.
     """
 
     name: str
-    base_rate: float
+    signs_needed: int
     sign: str
     pattern: str
-    strict: str
+    strict: str | None
     cues: frozenset[str]
     check: Callable[[str], bool | None] | None = None
     opens: Callable[[str], bool] | None = None
@@ -57,7 +54,7 @@ def _is_never_issued(text: str) -> bool | None:
 KINDS = (
     Kind(
         "secret",
-        _COMMON,
+        signs_needed=2,
         sign=r"[=:0-9_]|[A-Z]{20}|sk-",
         pattern=r"(?=[\w-]{16})(?=[A-Za-z-]*[0-9_]|A[KS]IA[A-Z]{16}\b)[A-Za-z0-9_-]{16,}+"
         r"""|(?:(?<=[=:])|(?<=[=:][ "'])|(?<=[=:] ["']))(?![a-z]+\b)[\w!@#$%^&*-]{6,}+""",
@@ -67,7 +64,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        _COMMON,
+        signs_needed=2,
         sign=f"{_NAME} {_NAME}|{_TITLE}{_NAME}",
         pattern=f"{_TITLE}{_NAME}(?: {_NAME})?|{_NAME} {_NAME}(?! {_NAME})",
         strict=f"{_TITLE}.*",
@@ -77,7 +74,7 @@ KINDS = (
     ),
     Kind(
         "address",
-        _COMMON,
+        signs_needed=2,
         sign="[0-9] [A-ZÀ-Þ]",
         pattern=f"[0-9]{{1,5}}(?: {_NAME}){{2,4}}",
         strict=f"[1-9][0-9]{{0,3}}(?: {_NAME}){{2,3}}",
@@ -86,16 +83,16 @@ KINDS = (
     ),
     Kind(
         "birthday",
-        _COMMON,
+        signs_needed=1,
         sign="[0-9]{4}",
         pattern=r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
         rf"|(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},?) [0-9]{{4}}",
-        strict=r"(?:19|20)\d\d-.*|.*(?:19|20)\d\d",
+        strict=None,
         cues=words("birth birthday born dob geboren nacimiento naissance"),
     ),
     Kind(
         "tel",
-        _TELLING,
+        signs_needed=0,
         sign="[0-9]{2}",
         pattern=r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"
         r"|0[0-9]{1,4}(?:[ /-][0-9]{2,8}){1,4}",
@@ -104,16 +101,16 @@ KINDS = (
     ),
     Kind(
         "ssn",
-        _TELLING,
+        signs_needed=0,
         sign="[0-9]{4}",
         pattern="[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9}",
-        strict=r"\d+-\d+-\d+",
+        strict=r"(?!000|666|9)\d+-\d+-\d+",
         cues=words("security social ssn taxpayer"),
         check=_is_never_issued,
     ),
     Kind(
         "iban",
-        _COMMON,
+        signs_needed=2,
         sign="[A-Z]{2}[0-9]{2}",
         pattern="[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
         strict=r"(?:\w ?){15,34}",
@@ -123,7 +120,7 @@ KINDS = (
     ),
     Kind(
         "account",
-        _COMMON,
+        signs_needed=2,
         sign="[0-9]{4}",
         pattern="[0-9]{4}(?:[ -]?[0-9]){9,15}",
         strict=r"3[47]\d\d[ -]?\d{6}[ -]?\d{5}|\d{4}(?:[ -]\d{4}){3}",
@@ -132,7 +129,7 @@ KINDS = (
     ),
     Kind(
         "device",
-        _TELLING,
+        signs_needed=0,
         sign=":[0-9A-Fa-f]*:",
         pattern="[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
         strict=r"\w\w(?::\w\w){5}|\w+(?::\w+){7}|\w{4}(?::\w+)*::.*",
@@ -140,7 +137,7 @@ KINDS = (
     ),
     Kind(
         "mailbox",
-        _TELLING,
+        signs_needed=0,
         sign=r"[\[(]at[\])]",
         pattern=rf"[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}}",
         strict=r".*[\[(]dot[\])].*",

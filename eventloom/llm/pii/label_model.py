@@ -22,8 +22,10 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, base_rate: float)
     """The labelers' accuracies, by expectation-maximisation.
 
     Each row of `votes` is a pattern of 1, 0 and -1, one for each labeler, that `counts` candidates
-    have. `base_rate` is the share of true candidates.
+    have. `base_rate` is the share of true candidates. A lone vote agrees and disagrees with no
+    other, and so says nothing about its labeler.
     """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
     n_cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(_MAX_STEPS):

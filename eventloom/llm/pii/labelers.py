@@ -42,7 +42,6 @@ class Candidate:
         """
         traits = {
             "shape": _shape(self.text)[:_CONTEXT_CHARS],
-            "length": len(self.text).bit_length(),
             "first": self.words[0][:_CONTEXT_CHARS],
             "last": self.words[-1][:_CONTEXT_CHARS],
             "second before": self.before[-2],
@@ -72,7 +71,8 @@ def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
 
 def usual_spelling(candidate: Candidate) -> int:
     """Regex: it is written the way its kind usually is."""
-    return FOR if re.fullmatch(candidate.kind.strict, candidate.text) else ABSTAIN
+    strict = candidate.kind.strict
+    return FOR if strict and re.fullmatch(strict, candidate.text) else ABSTAIN
 
 
 def checksum(candidate: Candidate) -> int:
@@ -109,6 +109,13 @@ def impersonal_cue(candidate: Candidate) -> int:
     return AGAINST if gazetteers.IMPERSONAL_CUES.intersection(candidate.before) else ABSTAIN
 
 
+def uncorroborated(candidate: Candidate) -> int:
+    """Context: its shape is everywhere, and too little about it looks personal."""
+    signs = (usual_spelling, checksum, known_opening, known_closing, personal_cue)
+    n_signs = sum(sign(candidate) == FOR for sign in signs)
+    return AGAINST if n_signs < candidate.kind.signs_needed else ABSTAIN
+
+
 LABELERS = (
     usual_spelling,
     checksum,
@@ -117,4 +124,5 @@ LABELERS = (
     impersonal_word,
     personal_cue,
     impersonal_cue,
+    uncorroborated,
 )
