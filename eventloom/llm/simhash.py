@@ -5,7 +5,7 @@ blocks are equal. So fingerprints are joined on each choice of that many blocks,
 meet there have their Hamming distance checked (Manku, Jain and Das Sarma, 2007).
 
 A family of near copies crowds into a few buckets. Such a bucket is neither joined with itself nor
-capped: the bits that its members don't yet share are cut into blocks again, by the same argument,
+capped: the bits in which its members still vary are cut into blocks again, by the same argument,
 until every bucket is small.
 """
 
@@ -16,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions import sql
 from eventloom.llm import ragged
 from eventloom.llm.components import component_roots
 from eventloom.llm.corpus import pick_documents, text_digest, texts_of
@@ -121,29 +122,34 @@ def _small_buckets(
     fingerprints: DataFrame, max_distance: int, bucket_size: int, steps: Steps
 ) -> Iterator[DataFrame]:
     """Members of buckets, level by level. A bucket's members have the same `bits` under `mask`."""
-    # A bucket of more than 2^d fingerprints has more than d open bits, and so can be cut.
+    # More than 2^d fingerprints vary in more than d bits, and so their bucket can be cut.
     limit = max(bucket_size, 2**max_distance)
-    crowded = fingerprints.withColumn("mask", F.lit(0).cast("long"))
-    masks, n_blocks = [0], min(max_distance + _BLOCKS_PER_KEY, _BITS)
-    while masks:
-        finer = _finer_masks(masks, n_blocks, max_distance)
-        members = crowded.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+    of_all_bits = _masks("-1L", min(max_distance + _BLOCKS_PER_KEY, _BITS), max_distance)
+    [first_masks] = fingerprints.sparkSession.sql(f"SELECT {of_all_bits}").first()
+    masks = sql.constant(first_masks, "array<bigint>")
+    members = fingerprints.selectExpr("fingerprint", f"explode({masks}) AS mask")
+    while True:
         members = members.withColumn("bits", F.expr("fingerprint & mask"))
-        shared = aggregate(members, ["mask", "bits"], "count(*) AS size").where("size > 1")
+        varying = "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
+        shared = aggregate(members, ["mask", "bits"], "count(*) AS size", varying).where("size > 1")
         members = steps.keep(lookup(members, shared, "mask", "bits").where("size > 1"))
-        yield members.where(F.col("size") <= limit).drop("size")
+        yield members.where(F.col("size") <= limit).select("fingerprint", "mask", "bits")
         crowded = members.where(F.col("size") > limit)
-        masks, n_blocks = crowded.agg(F.collect_set("mask")).first()[0], max_distance + 1
-
-
-def _finer_masks(masks: list[int], n_blocks: int, max_distance: int) -> Column:
-    """A map from each mask to wider ones, under one of which a close pair must still agree."""
-    entries = []
-    for mask in masks:
-        # The highest bit of a bigint counts as negative.
-        bits = [1 << place for place in range(_BITS - 1)] + [-1 << _BITS - 1]
-        open_bits = [bit for bit in bits if not mask & bit]
-        blocks = [sum(open_bits[first::n_blocks]) for first in range(n_blocks)]
-        wider = (mask + sum(some) for some in combinations(blocks, n_blocks - max_distance))
-        entries.append(f"{mask}L, array({', '.join(f'{one}L' for one in wider)})")
-    return F.expr(f"map({', '.join(entries)})")
+        if crowded.isEmpty():
+            return
+        masks = _masks("varying", max_distance + 1, max_distance)
+        members = crowded.selectExpr("fingerprint", f"explode({masks}) AS mask").distinct()
+
+
+def _masks(varying: str, n_blocks: int, max_distance: int) -> str:
+    """Masks under one of which close fingerprints agree, if only the bits `varying` can differ.
+
+    Those bits are dealt out in turn to `n_blocks` blocks, and a mask leaves out `max_distance`.
+    """
+    bits = f"filter(sequence(0, {_BITS - 1}), place -> getbit({varying}, place) = 1)"
+    of_block = f"filter(places, (place, turn) -> turn % {n_blocks} = block)"
+    block = f"aggregate({of_block}, 0L, (so_far, place) -> so_far | shiftleft(1L, place))"
+    blocks = sql.let("places", bits, f"transform(sequence(0, {n_blocks - 1}), block -> {block})")
+    left_out = combinations([f"blocks[{no}]" for no in range(n_blocks)], max_distance)
+    masks = sql.array(f"~({' | '.join(['0L', *some])})" for some in left_out)
+    return sql.let("blocks", blocks, masks)
