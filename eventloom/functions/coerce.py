@@ -29,6 +29,7 @@ STRICT_TYPES = (NUMBER, DATE, TIMESTAMP)
 _DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^ *+{_DIGITS} *+\z"
 _SCIENTIFIC_NUMBER = rf"^ *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
+_ORDINARY_NUMBER = r"^-?(?!0\.0000)(?:0|[1-9][0-9]{0,27}+)(?:\.[0-9]{1,10}+)?\z"
 _UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?Z\z"
 
 
@@ -73,7 +74,8 @@ def _flag(value: str, string: str) -> str:
 def _number(value: str, string: str) -> str:
     """Strings with an exponent, and bare numbers below 0.0001, are rounded to two decimals.
 
-    The size is tested as a double first, so that an absurd exponent is never expanded.
+    Most numbers fit the type as they are written, and need no arithmetic. The size of the others is
+    tested as a double first, so that an absurd exponent is never expanded.
     """
     size = f"abs(CAST({string} AS DOUBLE))"
     quoted = f"schema_of_variant({value}) = 'STRING'"
@@ -86,7 +88,8 @@ def _number(value: str, string: str) -> str:
             WHEN {size} < 1e29 THEN IF({quoted}, {coarse}, {_as_written(string)})
         END
     END"""
-    return f"CAST(try_cast({digits} AS {SPARK_TYPES[NUMBER]}) AS STRING)"
+    converted = f"CAST(try_cast({digits} AS {SPARK_TYPES[NUMBER]}) AS STRING)"
+    return f"IF({string} RLIKE {literal(_ORDINARY_NUMBER)}, {string}, {converted})"
 
 
 def _as_written(double: str) -> str:

@@ -4,6 +4,7 @@ Values stay VARIANT until their type is known, because only VARIANT tells a miss
 JSON null, `true` from `"true"` and an object from a string that holds one.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,19 @@ from eventloom.functions.sql import identifier, let, literal
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+# A bare integer with more digits than a decimal holds, where JSON has a value.
+_LONG_INTEGER = r"(?<=[:,\[\s])-?[1-9][0-9]{38,}+(?=\s*+[,}\]])"
+
+# Marks what this module puts into a message. No sender can know it.
+_MARK = secrets.token_hex(8)
+
+# What is left of the parser's limits. It descends by recursion, so the stack bounds the depth; the
+# length of a key and the size of a VARIANT are fixed in Spark.
+MAX_DEPTH = 1500
+_MAX_KEY_CHARS = 50_000
+_MAX_BYTES = 128 << 20
+_UNLIMITED = 2**31 - 1
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count. `decode` needs this session setting."""
@@ -24,7 +38,7 @@ def is_ascii(string: str) -> str:
 
 
 def decode(string: str, schema: str = "variant") -> str:
-    """An ASCII string holding exactly one JSON value of `schema`, parsed; otherwise null.
+    """An ASCII string holding exactly one JSON value, as a VARIANT or a map; otherwise null.
 
     NaN, Infinity and -Infinity count as numbers. Along with them Spark's parser would admit INF
     and +Infinity, so they are only allowed on a second try, for strings without those two.
@@ -49,26 +63,67 @@ def decode_members(string: str) -> str:
     return let("members", decoded, f"IF({has_repeats}, {last_of_each}, members)")
 
 
+def with_exact_integers(string: str) -> str:
+    """A JSON text with its integers of over 38 digits in quotes, which keeps all their digits.
+
+    A text that doesn't decode still doesn't.
+    """
+    has_any = f"{string} RLIKE '[0-9]{{39}}'"
+    return f"IF({has_any}, {_quote(string, _LONG_INTEGER, '')}, {string})"
+
+
+def hide_numbers(string: str) -> str:
+    """A text that decodes, with each bare number as a string that `restore_numbers` knows."""
+    return _quote(string, "[-0-9NI][-+.0-9A-Za-z]*+", _MARK)
+
+
+def restore_numbers(json: str) -> str:
+    """JSON with the numbers that `hide_numbers` has hidden, exactly as they were sent."""
+    return f"""regexp_replace({json}, '"{_MARK}([^"]+)"', '$1')"""
+
+
+def _quote(string: str, token: str, prefix: str) -> str:
+    """Each match starts where the last one ended, so none starts inside a JSON string."""
+    up_to_token = rf'\G((?:{_JSON_STRING}|(?!{token})[^"])*+)({token})'
+    return f"""regexp_replace({string}, {literal(up_to_token)}, '$1"{prefix}$2"')"""
+
+
 def _parse(string: str, schema: str, non_finite: bool = False) -> str:
     """Spark's parser stops after the first value and ignores the rest.
 
-    The string is therefore parsed inside a frame, whose end is only reached if nothing trails it.
+    The string is therefore parsed as the first element of a list, whose second and last must turn
+    out to be the mark. Whatever trails the value would come between the two or close the list.
     """
-    framed = f"""concat('{{"_frame_values":[', {string}, '],"_frame_end":true}}')"""
-    frame_schema = f"_frame_values array<{schema}>, _frame_end boolean, _frame_error string"
+    framed = f"""concat('{{"{_MARK}":[', {string}, ',{{"{_MARK}":0}}]}}')"""
+    values = f"frame.`{_MARK}`"
+    frame_schema = f"`{_MARK}` array<{schema}>, _frame_error string"
     options = f"""map(
         'allowUnquotedControlChars', 'true',
         'allowSingleQuotes', 'false',
         'allowNonNumericNumbers', '{non_finite}',
+        'maxNestingDepth', '{MAX_DEPTH + 2}',
+        'maxStringLen', '{_UNLIMITED}',
+        'maxNumLen', '{_UNLIMITED}',
         'columnNameOfCorruptRecord', '_frame_error')"""
+    is_marked = f"try_cast({values}[1] AS map<string, variant>)['{_MARK}'] IS NOT NULL"
     return let(
         "frame",
         f"from_json({framed}, {literal(frame_schema)}, {options})",
-        """IF(frame._frame_end AND frame._frame_error IS NULL AND size(frame._frame_values) = 1,
-              frame._frame_values[0], NULL)""",
+        f"""IF(frame._frame_error IS NULL AND size({values}) = 2 AND {is_marked},
+               {values}[0], NULL)""",
     )
 
 
+def exceeds_limits(string: str) -> str:
+    """Whether a string is too large or too deep to decode, or has too long a key."""
+    long_key = rf'"(?:[^"\\]|\\.){{{_MAX_KEY_CHARS + 1},}}+"\s*+:'
+    has_long_key = rf'^(?:[^"]++|(?!{long_key}){_JSON_STRING})*+{long_key}'
+    return f"""(octet_length({string}) > {2 * MAX_DEPTH} AND (
+        octet_length({string}) > {_MAX_BYTES}
+        OR {string} RLIKE {literal(has_long_key)}
+        OR {nesting_depth(string)} > {MAX_DEPTH}))"""
+
+
 def nesting_depth(string: str) -> str:
     """How many objects and lists enclose the deepest value of a string that decodes."""
     all_but_brackets = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
@@ -145,10 +200,12 @@ def content(value: str, string: str) -> str:
     """`text`, but null for JSON null too.
 
     Spark shows 5.0 as 5, which would make it the same id as that integer. Only the type tells them
-    apart: an integer of up to 18 digits is never parsed as a decimal.
+    apart: an integer of up to 18 digits is never parsed as a decimal. Asking for the type is slow,
+    and needless for a text that sorts after all numbers and is no boolean's.
     """
     json_type = f"schema_of_variant({value})"
     return f"""CASE
+        WHEN {string} >= ':' AND {string} NOT IN ('true', 'false') THEN {string}
         WHEN {json_type} = 'STRING' THEN {string}
         WHEN {json_type} = 'BOOLEAN' THEN IF({string} = 'true', 'True', 'False')
         ELSE concat({string}, IF({json_type} RLIKE '^DECIMAL[(](.|1[0-8]),0', '.0', ''))

@@ -24,7 +24,8 @@ def envelope_gate(spark: SparkSession, data_dir: str, output_dir: str | None = N
         *POSITION, "gate", "event_id", "domain_nm", "IF(gate = 'OK', NULL, msg_value) AS msg_value"
     )
     gated = Scratch(spark).keep(gated)
-    refused = gated.where("gate <> 'OK'").selectExpr(*POSITION, "msg_value", "gate AS reason")
+    reason = envelope.quarantine_reason("gate")
+    refused = gated.where("gate <> 'OK'").selectExpr(*POSITION, "msg_value", reason)
     open_output(spark, output_dir).replace(QUARANTINE, refused)
     return gated.drop("msg_value")
 

@@ -8,6 +8,7 @@ from eventloom.functions.coerce import VARCHAR2, VERBATIM, read_as
 from eventloom.plans.walk import Event
 
 POSITION = ("msg_partition", "msg_offset")
+MESSAGE_KEY = ("topic_nm", *POSITION)
 MESSAGE_COLUMNS = (*POSITION, "topic_nm", "msg_key", "received_at", "msg_value")
 ARRIVAL = "struct(received_at, msg_partition, msg_offset)"
 
@@ -39,14 +40,16 @@ PUBLISHER_ID = nested_field("eventHeader", "publisherId")
 FUND_ID = nested_field("payload", "uBERFundId")
 
 
-def open_messages(messages: DataFrame) -> DataFrame:
+def open_messages(messages: DataFrame, exact_integers: bool = True) -> DataFrame:
     """Parses each message once, adding `event`, `event_id`, `domain_nm` and `refusal`.
 
     `event` is a map of the top-level members. `refusal` is null for an event, and otherwise says
-    why the message is none.
+    why the message is none. No number type holds an integer of over 38 digits. It becomes a string,
+    or without `exact_integers` a rounded number.
     """
     variant.allow_repeated_keys(messages.sparkSession)
-    decoded, event_id = variant.decode_members("msg_value"), _top_level("eventId")
+    sent = variant.with_exact_integers("msg_value") if exact_integers else "msg_value"
+    decoded, event_id = sql.let("sent", sent, variant.decode_members("sent")), _top_level("eventId")
     # Filters can't be pushed through a generator, where each would parse the message again.
     parsed = messages.selectExpr("*", f"explode(array({decoded})) AS event")
     refusal = f"""CASE
@@ -62,9 +65,9 @@ def open_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_events(messages: DataFrame) -> DataFrame:
+def read_events(messages: DataFrame, exact_integers: bool = True) -> DataFrame:
     """The opened messages that are events: objects with an id, a domain and a payload."""
-    return open_messages(messages).where("refusal IS NULL")
+    return open_messages(messages, exact_integers).where("refusal IS NULL")
 
 
 def read_domain(messages: DataFrame, domain: str) -> DataFrame:
@@ -84,6 +87,12 @@ def gate(messages: DataFrame) -> DataFrame:
     return open_messages(messages).selectExpr(*messages.columns, verdict, "event_id", "domain_nm")
 
 
+def quarantine_reason(refusal: str) -> str:
+    """The refusal of a message, or OVER_LIMIT if the parser's limits may be all that is wrong."""
+    is_over = f"{refusal} = 'BAD_JSON' AND {variant.exceeds_limits('msg_value')}"
+    return f"IF({is_over}, 'OVER_LIMIT', {refusal}) AS reason"
+
+
 def project(messages: DataFrame) -> DataFrame:
     """Each event's envelope as typed columns, with domain, type and class upper-cased."""
     return read_events(messages).selectExpr(

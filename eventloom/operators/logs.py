@@ -12,8 +12,6 @@ from eventloom.sources.scratch import Scratch
 
 # A record is `YYYY-MM-DD HH:MM:SS,mmm - logger - LEVEL - ` and then a JSON object.
 _PREFIX = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - [^ ]+ - [^ ]+ - "
-_RECORD_SCHEMA = """struct<message: variant, application: variant,
-                           Identity: variant, caller: variant>"""
 _STAGE_STEP = r"^[^ ]+ (started|completed|failed)\z"
 
 RECORD_COLUMNS = (
@@ -36,7 +34,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parts = sql.struct(
         logged_at="try_cast(concat(words[0], ' ', replace(words[1], ',', '.')) AS TIMESTAMP_NTZ)",
         log_level="words[5]",
-        record=variant.decode("words[7]", _RECORD_SCHEMA),
+        record=sql.let(
+            "sent", variant.with_exact_integers("words[7]"), variant.decode_members("sent")
+        ),
     )
     parsed = lines.selectExpr("*", f"inline(array({sql.let('words', words, parts)}))")
     line = variant.member("record.caller", "line")

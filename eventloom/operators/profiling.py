@@ -40,7 +40,7 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     shapes = f"transform({values}, one -> concat({variant.kind('one.value')}, ' ', one.path))"
     # Each event lists its shapes twice, the second time without repeats, which spares a shuffle.
     listed = (
-        read_events(messages)
+        read_events(messages, exact_integers=False)
         .selectExpr("domain_nm", f"{shapes} AS shapes")
         .selectExpr("*", "posexplode(array(shapes, array_distinct(shapes))) AS (list, listed)")
         .selectExpr("domain_nm", "list", "explode(listed) AS shape")
