@@ -1,7 +1,10 @@
 """Small summaries of the traffic, for questions that don't need an exact answer."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+from eventloom.functions import sql
 from eventloom.operators.envelope import FUND_ID, read_events
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import lookup
@@ -11,9 +14,12 @@ _HLL_PRECISION = 14
 
 _SKETCHES_PER_MERGE = 1000
 
-# Two ids to a 64-bit word, eight bits each, let about 3 in 10,000 other ids through.
-_IDS_PER_WORD = 2
-_BITS_PER_ID = 8
+# With 12 bits for each id, of which it sets 8, about 3 in 1,000 other ids get through.
+_BITS_PER_ID = 12
+_PROBES_PER_ID = 8
+
+# The sizes of a bitmap in bytes. The larger is that of Spark's own bitmaps.
+_BITMAP_BYTES = (64, 4096)
 
 
 def summarize_traffic(messages: DataFrame) -> DataFrame:
@@ -62,29 +68,34 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def build_id_filter(ids: DataFrame) -> DataFrame:
-    """A Bloom filter of `event_id`, as a table of words: `(word_no, bits, n_words)`.
+    """A Bloom filter of `event_id`, as a table of bitmaps: `(bucket, bitmap, n_buckets)`.
 
-    All bits of an id lie in one word, so the filter is built by an aggregate and probed by a
-    join, and never has to fit one machine.
+    All bits of an id lie in the bitmap of its bucket, which has some 2,700 ids. So the filter is
+    built by an aggregate and probed by a join, and never has to fit one machine.
     """
-    n_words = ids.selectExpr("approx_count_distinct(event_id)").first()[0] // _IDS_PER_WORD + 8
-    words = aggregate(ids, [_word_no(n_words)], f"bit_or({_mask()}) AS bits")
-    return words.selectExpr("*", f"{n_words}L AS n_words")
+    n_ids = ids.selectExpr("approx_count_distinct(event_id, 0.02)").first()[0]
+    n_bytes = max(n_ids * _BITS_PER_ID // 8, min(_BITMAP_BYTES))
+    n_buckets = math.ceil(n_bytes / max(_BITMAP_BYTES))
+    size = n_bytes // n_buckets
+    bits = ids.selectExpr(_bucket(n_buckets), f"explode({sql.array(_bits(size))}) AS bit")
+    bitmaps = aggregate(bits, ["bucket"], f"substr(bitmap_construct_agg(bit), 1, {size}) AS bitmap")
+    return bitmaps.selectExpr("*", f"{n_buckets}L AS n_buckets")
 
 
 def probe_id_filter(ids: DataFrame, id_filter: DataFrame, name: str) -> DataFrame:
     """Adds the flag `name`: true for every `event_id` in the filter, and for very few others."""
-    any_word = id_filter.select("n_words").first()
-    placed = ids.selectExpr("*", _word_no(any_word.n_words if any_word else 1))
-    return lookup(placed, id_filter, "word_no").selectExpr(
-        *ids.columns, f"({_mask()}) & ~bits <=> 0 AS {name}"
+    n_buckets, size = id_filter.selectExpr("n_buckets", "length(bitmap)").first() or (1, 1)
+    are_set = " AND ".join(
+        f"getbit(int(conv(hex(substr(bitmap, {bit} div 8 + 1, 1)), 16, 10)), int({bit} % 8)) <=> 1"
+        for bit in _bits(size)
     )
+    placed = lookup(ids.selectExpr("*", _bucket(n_buckets)), id_filter, "bucket")
+    return placed.selectExpr(*ids.columns, f"{are_set} AS {name}")
 
 
-def _word_no(n_words: int) -> str:
-    return f"pmod(xxhash64('word', event_id), {n_words}) AS word_no"
+def _bucket(n_buckets: int) -> str:
+    return f"pmod(xxhash64(event_id), {n_buckets}) AS bucket"
 
 
-def _mask() -> str:
-    slices = (f"shiftright(xxhash64(event_id), {6 * no}) & 63" for no in range(_BITS_PER_ID))
-    return " | ".join(f"shiftleft(1L, CAST({bit} AS INT))" for bit in slices)
+def _bits(n_bytes: int) -> list[str]:
+    return [f"pmod(xxhash64(event_id, {no}), {8 * n_bytes})" for no in range(_PROBES_PER_ID)]
