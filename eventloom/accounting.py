@@ -4,14 +4,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from eventloom.consumer import EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE, UNSENT_SUSPENSE
+from eventloom.consumer import (
+    EXCEPTION,
+    OUTCOMES,
+    PUBLISHED,
+    SUSPENSE,
+    UNSENT_EXCEPTION,
+    UNSENT_SUSPENSE,
+)
 from eventloom.functions.sql import literal
 from eventloom.operators.envelope import DEFAULT_DOMAIN, POSITION
 from eventloom.operators.frames import aggregate, from_records, union_all
-from eventloom.plans.targets import LINEAGE_COLUMNS
+from eventloom.plans.targets import BOOKKEEPING_COLUMNS, LINEAGE_COLUMNS
 from eventloom.sources.tables import AUDIT_TABLE
 from eventloom.sources.warehouse import Warehouse
 
+_OUTPUTS = (PUBLISHED, SUSPENSE, EXCEPTION, UNSENT_SUSPENSE, UNSENT_EXCEPTION)
+
 
 def trace_rows(warehouse: Warehouse, targets: Iterable[str]) -> DataFrame:
     """One row per row that an output or target has gained, with the outcome of its message.
@@ -24,7 +33,7 @@ def trace_rows(warehouse: Warehouse, targets: Iterable[str]) -> DataFrame:
         return rows.selectExpr(f"{literal(name)} AS output_name", *position)
 
     written = warehouse.without_seeds()
-    outputs = written.read_existing([PUBLISHED, SUSPENSE, EXCEPTION, UNSENT_SUSPENSE])
+    outputs = written.read_existing(_OUTPUTS)
     tables = written.read_existing(targets)
     gained = [
         traced("audit", written.read(AUDIT_TABLE), "partition_nm", "offset_nm"),
@@ -35,22 +44,30 @@ def trace_rows(warehouse: Warehouse, targets: Iterable[str]) -> DataFrame:
     return union_all(gained).join(outcomes, list(POSITION))
 
 
+def count_inserted(warehouse: Warehouse, targets: Iterable[str]) -> DataFrame:
+    """Each message's outcome, with how many of its rows were inserted rather than ignored."""
+    inserted = "count_if(startswith(output_name, 'table:')) AS n_inserted"
+    keys = [*POSITION, "event_id", "outcome", "row_count"]
+    return aggregate(trace_rows(warehouse, targets), keys, inserted)
+
+
 def table_changes(warehouse: Warehouse, tables: Iterable[str], since: int) -> DataFrame:
     """How tables have changed from batch `since` on: the columns and the rows that they gained."""
     after = warehouse.read_existing(tables)
     before = warehouse.read_existing(after, before=since)
+    known = {name: _own_columns(table) for name, table in before.items()}
     shapes = [
         {
             "table_name": name,
             "is_new": name not in before,
-            "added_columns": [
-                column
-                for column in table.columns
-                if name not in before or column not in before[name].columns
-            ],
+            "added_columns": sorted(_own_columns(table) - known.get(name, set())),
         }
         for name, table in after.items()
     ]
+    fields = "table_name: string, is_new: boolean, added_columns: array<string>"
+    described = from_records(warehouse.spark, shapes, fields)
+    if not after:
+        return described.selectExpr("*", "0L AS n_before", "0L AS n_after")
     rows = union_all(
         table.selectExpr(f"{literal(name)} AS table_name", f"{state is after} AS is_after")
         for state in (before, after)
@@ -59,6 +76,8 @@ def table_changes(warehouse: Warehouse, tables: Iterable[str], since: int) -> Da
     counts = aggregate(
         rows, ["table_name"], "count_if(NOT is_after) AS n_before", "count_if(is_after) AS n_after"
     )
-    fields = "table_name: string, is_new: boolean, added_columns: array<string>"
-    described = from_records(warehouse.spark, shapes, fields)
     return described.join(counts, "table_name", "left").fillna(0)
+
+
+def _own_columns(table: DataFrame) -> set[str]:
+    return {*table.columns} - {*BOOKKEEPING_COLUMNS}

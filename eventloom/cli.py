@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from eventloom.consumer import EmptyMapping, NothingParked
 from eventloom.deployment import Deployment, InvalidDeployment
 from eventloom.jobs.registry import JOBS, writes
 from eventloom.session import build_session
-from eventloom.sources.batch_log import BatchLog
 
 
 class UsageError(Exception):
@@ -28,6 +28,8 @@ def run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     if arguments.output_dir and not writes(job):
         raise UsageError(f"{arguments.job} writes no tables; use --result to keep its result.")
+    if writes(job) and not arguments.output_dir:
+        raise UsageError(f"{arguments.job} writes tables; say where with --output-dir.")
     options = {"output_dir": arguments.output_dir} if writes(job) else {}
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.result:
@@ -53,17 +55,22 @@ def replay(arguments: argparse.Namespace) -> None:
 def export(arguments: argparse.Namespace) -> None:
     """Copy a warehouse table, as of the last complete batch, through any Spark writer."""
     warehouse = Deployment.from_file(arguments.deployment).open_warehouse(build_session())
-    rows = warehouse.read(arguments.table, before=BatchLog(warehouse).next_number())
+    rows = warehouse.read(arguments.table)
     if rows is None:
         raise UsageError(f"The warehouse has no table {arguments.table}.")
-    rows.write.format(arguments.format).options(**dict(arguments.option)).save()
+    options = {"path" if key.lower() == "path" else key: value for key, value in arguments.option}
+    if "path" in options:
+        # Files are never written over. Every export gets a folder of its own.
+        options["path"] += f"/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        print(options["path"])
+    rows.write.format(arguments.format).mode(arguments.mode).options(**options).save()
 
 
 def compact(arguments: argparse.Namespace) -> None:
     """Rewrite warehouse tables that many small batches have added to."""
     warehouse = Deployment.from_file(arguments.deployment).open_warehouse(build_session())
     for table in arguments.tables:
-        warehouse.compact(table, before=BatchLog(warehouse).next_number())
+        warehouse.compact(table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting = command("export", export, is_live=True)
     exporting.add_argument("table")
     exporting.add_argument("--format", default="parquet", help="for example jdbc, csv or orc")
+    exporting.add_argument("--mode", default="error", help="for a database: append or overwrite")
     exporting.add_argument(
         "--option", nargs=2, action="append", required=True, metavar=("KEY", "VALUE")
     )

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from eventloom.operators import audit, documents
+from eventloom.operators import audit, documents, log_records
 from eventloom.operators.catalog import reduce_catalog
-from eventloom.operators.envelope import MESSAGE_COLUMNS, POSITION
-from eventloom.operators.frames import from_records, union_all
-from eventloom.operators.loading import Loader
+from eventloom.operators.envelope import MESSAGE_COLUMNS, MESSAGE_KEY, POSITION
+from eventloom.operators.frames import (
+    MAX_CONFIGURATION_ROWS,
+    collect_configuration,
+    from_records,
+    union_all,
+)
+from eventloom.operators.loading import KEY_COLLISIONS, Loader
 from eventloom.operators.mapping_table import load_mapping
-from eventloom.operators.routing import DETAILS, Router
+from eventloom.operators.routing import Router
 from eventloom.operators.skew import without_match
 from eventloom.operators.validation import CreationRule
 from eventloom.operators.value_reports import list_bad_values
 from eventloom.parallel import concurrently
 from eventloom.plans.targets import Target
 from eventloom.sources import files
-from eventloom.sources.batch_log import BatchLog
-from eventloom.sources.outputs import Output, OutputUnavailable
+from eventloom.sources.destination import deliver
+from eventloom.sources.outputs import NEVER, Outputs, OutputUnavailable
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE, FINISHED_IDS
 from eventloom.sources.warehouse import Warehouse
 
 # What the consumer keeps in the warehouse, besides the targets and the audit trail.
@@ -38,13 +42,14 @@ QUARANTINE = "quarantine"
 REJECTED_VALUES = "rejected_values"
 UNSENT_SUSPENSE = "unsent_suspense"
 UNSENT_EXCEPTION = "unsent_exception"
-EVENT_LOG = "event_log"
+CONSUMER_LOG = "consumer_log"
 LATEST_ERRORS = "latest_errors"
 
 _OWN_TABLES = {
-    *(AUDIT_TABLE, PUBLISHED, SUSPENSE, EXCEPTION, UNSENT_SUSPENSE, UNSENT_EXCEPTION),
-    *(OUTCOMES, QUARANTINE, REJECTED_VALUES, EVENT_LOG, LATEST_ERRORS),
+    *(AUDIT_TABLE, FINISHED_IDS, PUBLISHED, SUSPENSE, EXCEPTION, UNSENT_SUSPENSE, KEY_COLLISIONS),
+    *(UNSENT_EXCEPTION, OUTCOMES, QUARANTINE, REJECTED_VALUES, CONSUMER_LOG, LATEST_ERRORS),
 }
+_OUTCOME_COLUMNS = (*POSITION, "event_id", "domain_nm", "outcome", "row_count")
 
 # The details of an examined message that no output needs once its rows are loaded.
 _BULKY_DETAILS = ("offers", "moves", "bad_values", "refused_value")
@@ -52,27 +57,20 @@ _BULKY_DETAILS = ("offers", "moves", "bad_values", "refused_value")
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Outputs:
-    """Where notices, parked events and error documents go; by default to warehouse tables."""
-
-    published: Output | None = None
-    suspense: Output | None = None
-    exception: Output | None = None
-
-
 @dataclass(frozen=True)
 class Settings:
     """How the consumer names itself in audit rows and log records, and what it checks.
 
     By default a spec's last rule is checked, on the first element of each list on its path. With
-    `every_reference`, all rules are checked on all elements.
+    `every_reference`, all rules are checked on all elements. The mapping and the error catalogue
+    become part of the query plan; it is an error if either has over `max_configuration_rows`.
     """
 
     job_name: str = "PreProcessor"
     environment: str = "production"
     creation_rule: CreationRule = CreationRule()
     every_reference: bool = False
+    max_configuration_rows: int = MAX_CONFIGURATION_ROWS
 
 
 class EmptyMapping(ValueError):
@@ -87,8 +85,8 @@ class Consumer:
     """Consumes batches of messages into a warehouse.
 
     The mapping and the error catalogue are read once. All else is read from the warehouse for
-    every batch. It holds, or is seeded with, the audit trail, the exclusion list, the creation
-    rule's registry and the tables that the mapping refers to.
+    every batch. It is seeded with the earlier audit trail, and holds or is seeded with the
+    exclusion list, the creation rule's registry and the tables that the mapping refers to.
     """
 
     def __init__(
@@ -99,34 +97,31 @@ class Consumer:
         outputs: Outputs = Outputs(),
         settings: Settings = Settings(),
     ):
-        self.mapping = load_mapping(mapping_table)
+        self.mapping = load_mapping(mapping_table, settings.max_configuration_rows)
         if not self.mapping.specs:
             raise EmptyMapping("The mapping has no current spec; nothing was consumed.")
         if taken := _OWN_TABLES & self.mapping.targets.keys():
             raise ValueError(f"No target may be called {', '.join(sorted(taken))}.")
         self.warehouse = warehouse
-        self.batches = BatchLog(warehouse)
+        self.batches = warehouse.batches
         self.settings = settings
         self._exceptions = exceptions
-        self._publish = outputs.published or partial(warehouse.append, PUBLISHED)
-        self._park = outputs.suspense or partial(warehouse.append, SUSPENSE)
-        self._report = outputs.exception or partial(warehouse.append, EXCEPTION)
+        self._outputs = outputs
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The reduced error catalogue, as it was when it was first needed."""
-        return Scratch(self.warehouse.spark).keep(reduce_catalog(self._exceptions))
-
-    def decide(
-        self, messages: DataFrame, details: Collection[str] = (), to_load: Collection[str] = ()
-    ) -> DataFrame:
-        """The outcomes that the next batch would give these messages, without writing any output.
-
-        They come with the named `routing.DETAILS`, and with the rows for the tables `to_load`.
-        """
-        scratch = Scratch(messages.sparkSession)
-        _, router = self._prepare(self.batches.next_number(), scratch)
-        return router.decide(scratch.keep(router.examine(messages, details, to_load)), scratch)
+        reduced = reduce_catalog(self._exceptions)
+        entries = collect_configuration(reduced, self.settings.max_configuration_rows)
+        fields = ", ".join(f"{name}: {data_type}" for name, data_type in reduced.dtypes)
+        return from_records(self.warehouse.spark, [entry.asDict() for entry in entries], fields)
+
+    def preview(self, messages: DataFrame) -> DataFrame:
+        """Each message's outcome and `failure` in the next batch, without writing any output."""
+        with Scratch(messages.sparkSession) as scratch:
+            _, router = self._prepare(self.batches.next_number(), scratch)
+            decided = router.decide(scratch.keep(router.judge(messages)), scratch)
+            return Scratch(messages.sparkSession).keep(decided.select(*_OUTCOME_COLUMNS, "failure"))
 
     def consume(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Handles one batch, with the result of doing so in arrival order; returns the outcomes.
@@ -134,37 +129,42 @@ class Consumer:
         A batch whose `label` is complete already isn't handled again. One that stopped halfway is
         redone from the tables as they were before it, and takes the place of what it had written.
         """
-        label = label or uuid.uuid4().hex
-        batch = self.batches.number_of(label)
-        if batch is None:
-            batch = self.batches.next_number()
-            with Scratch(messages.sparkSession) as scratch:
-                decided = self._load_and_publish(messages, batch, scratch)
-                self._close(decided, messages, batch)
-            self.batches.complete(batch, label)
-            log.info("Batch %d (%s) is complete.", batch, label)
+        return self._handle(messages, label, to_park=messages)
+
+    def catch_up(self, messages: DataFrame) -> None:
+        """Consumes those of the messages that have no outcome in this warehouse yet."""
+        handled = self.warehouse.read(OUTCOMES)
+        new = messages if handled is None else messages.join(handled, [*MESSAGE_KEY], "left_anti")
+        if handled is None or not new.isEmpty():
+            self.consume(new)
         else:
-            log.info("Batch %d (%s) was complete already.", batch, label)
-        return self.warehouse.read_batch(OUTCOMES, batch)
+            self._deliver()
 
     def replay_parked(self) -> DataFrame:
-        """Consumes the events that still wait in the warehouse once more; returns the outcomes."""
-        batch, identity = self.batches.next_number(), [*POSITION, "event_id"]
-        parked = self.warehouse.read_existing([SUSPENSE, UNSENT_SUSPENSE], batch)
+        """Consumes the events that still wait in the warehouse once more; returns the outcomes.
+
+        Those that must go on waiting stay where they are, and aren't parked a second time.
+        """
+        parked = self.warehouse.read_existing([SUSPENSE, UNSENT_SUSPENSE])
         if not parked:
             raise NothingParked("No events are parked in this warehouse.")
-        settled = self.warehouse.read(OUTCOMES, batch).where("outcome <> 'SUSPENSE'")
-        waiting = without_match(union_all(parked.values()), settled, *identity)
-        return self.consume(waiting.dropDuplicates(identity).select(*MESSAGE_COLUMNS))
+        settled = self.warehouse.read(OUTCOMES).where("outcome <> 'SUSPENSE'")
+        waiting = without_match(union_all(parked.values()), settled, *MESSAGE_KEY)
+        waiting = waiting.dropDuplicates([*MESSAGE_KEY]).select(*MESSAGE_COLUMNS)
+        return self._handle(waiting, None, to_park=waiting.limit(0))
 
-    def file_latest_errors(self, latest: DataFrame) -> None:
-        """Puts each domain's document into `latest_errors/<domain>.json`, leaving other domains'.
-
-        Only catalogued domains have documents, so there are no more rows than the catalogue has.
-        """
-        for domain, document in latest.select("domain_nm", "document").collect():
-            path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
-            files.write_bytes(self.warehouse.spark, path, document.encode())
+    def _handle(self, messages: DataFrame, label: str | None, to_park: DataFrame) -> DataFrame:
+        batch = self.batches.number_of(label) if label else None
+        if batch is None:
+            with self.batches.new_batch(label) as batch, Scratch(messages.sparkSession) as scratch:
+                decided = self._load_and_publish(messages, batch, scratch)
+                self._close(decided, to_park, batch, scratch)
+            log.info("Batch %d (%s) is complete.", batch, label)
+        else:
+            log.info("Batch %d (%s) was complete already.", batch, label)
+        self._deliver()
+        outcomes = self.warehouse.read_added(OUTCOMES, range(batch, batch + 1))
+        return outcomes.select(*_OUTCOME_COLUMNS)
 
     def _prepare(self, batch: int, scratch: Scratch) -> tuple[Loader, Router]:
         loader, settings = Loader(self.mapping, self.warehouse, batch), self.settings
@@ -181,8 +181,11 @@ class Consumer:
         """The tables that the checks read. A target that nothing has written yet is empty."""
         required = {AUDIT_TABLE, EXCLUSION_TABLE, self.settings.creation_rule.table}
         rules = (rule for spec in self.mapping.specs for rule in spec.rules)
-        named = required | {rule.table for rule in rules if rule.table}
-        tables = self.warehouse.read_existing(named, before=batch)
+        named = {FINISHED_IDS, *required, *(rule.table for rule in rules if rule.table)}
+        tables = self.warehouse.read_existing(named - {AUDIT_TABLE}, before=batch)
+        # The far smaller table of finished ids stands for the audit rows that were written here.
+        if (history := self.warehouse.seeds.get(AUDIT_TABLE)) is not None:
+            tables[AUDIT_TABLE] = history
         for target in targets:
             if target.name in named - tables.keys():
                 tables[target.name] = from_records(self.warehouse.spark, [], target.fields)
@@ -193,7 +196,8 @@ class Consumer:
     def _load_and_publish(self, messages: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
         """Rows are loaded before their notices go out, and taken back if those can't."""
         loader, router = self._prepare(batch, scratch)
-        examined = scratch.keep(router.examine(messages, DETAILS, to_load=self.mapping.targets))
+        unsendable = self._outputs.refusal(PUBLISHED, "octet_length(notice.notice)")
+        examined = scratch.keep(router.examine(messages, unsendable))
         routed, *_ = self._concurrently(
             partial(router.decide, examined, scratch),
             partial(self._set_aside, examined, batch),
@@ -203,7 +207,7 @@ class Consumer:
             partial(scratch.keep, routed.drop(*_BULKY_DETAILS)),
             partial(loader.load, routed.where("outcome = 'PUBLISHED'"), scratch),
         )
-        if _sent(self._publish, documents.notices(decided), batch):
+        if self._sent(PUBLISHED, documents.notices(decided), batch):
             return decided
         loader.unload()
         rerouted = router.decide(examined, scratch, can_publish=False)
@@ -213,41 +217,67 @@ class Consumer:
         self.warehouse.append(QUARANTINE, documents.refused_messages(examined), batch)
         self.warehouse.append(REJECTED_VALUES, list_bad_values(examined, self.mapping), batch)
 
-    def _close(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
+    def _close(self, decided: DataFrame, messages: DataFrame, batch: int, scratch: Scratch) -> None:
         """Parks and reports the events that weren't published, and records every outcome."""
-        errors = documents.error_documents(decided, self.catalog)
-        outcomes = decided.select(*POSITION, "event_id", "domain_nm", "outcome", "row_count")
-        records = documents.log_records(outcomes, "outcome", self.settings.environment)
+        outcomes = decided.selectExpr(*_OUTCOME_COLUMNS, "topic_nm", f"{batch} AS batch")
         self._concurrently(
-            partial(self._park_and_audit, decided, messages, batch),
-            partial(self._send_or_keep, self._report, errors, UNSENT_EXCEPTION, batch),
-            partial(self.file_latest_errors, documents.latest_errors(errors)),
+            partial(self._park_and_account, decided, messages, batch),
+            partial(self._report, decided, batch, scratch),
             partial(self.warehouse.append, OUTCOMES, outcomes, batch),
-            partial(self.warehouse.append_lines, EVENT_LOG, records.select("log_record"), batch),
+            partial(self.warehouse.append, FINISHED_IDS, audit.newly_finished(decided), batch),
         )
 
-    def _park_and_audit(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
+    def _park_and_account(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
+        """The audit trail and the log come last, since they say whether parking has worked."""
         waiting = documents.parked_messages(decided, messages)
-        was_parked = self._send_or_keep(self._park, waiting, UNSENT_SUSPENSE, batch)
-        trail = audit.audit_rows(decided, self.settings.job_name, parking_failed=not was_parked)
-        self.warehouse.append(AUDIT_TABLE, trail, batch)
+        unparked = self._send_or_keep(SUSPENSE, waiting, "value_bytes", UNSENT_SUSPENSE, batch)
+        trail = audit.audit_rows(decided, self.settings.job_name, unparked)
+        records = log_records.of_stages(decided, self.catalog, self.settings.environment, unparked)
+        lines = log_records.as_lines(records, f"batch-{batch}")
+        self._concurrently(
+            partial(self.warehouse.append, AUDIT_TABLE, trail, batch),
+            partial(self.warehouse.append, CONSUMER_LOG, lines, batch),
+        )
+
+    def _report(self, decided: DataFrame, batch: int, scratch: Scratch) -> None:
+        """Sends the error documents, and files each domain's latest in `latest_errors`.
 
-    def _send_or_keep(self, output: Output, rows: DataFrame, unsent: str, batch: int) -> bool:
-        if _sent(output, rows, batch):
+        Only catalogued domains have documents, so no more are collected than the catalogue has.
+        """
+        errors = scratch.keep(documents.error_documents(decided, self.catalog))
+        size = "octet_length(document)"
+        latest, _ = self._concurrently(
+            documents.latest_errors(errors).select("domain_nm", "document").collect,
+            partial(self._send_or_keep, EXCEPTION, errors, size, UNSENT_EXCEPTION, batch),
+        )
+        for domain, document in latest:
+            path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
+            files.write_bytes(self.warehouse.spark, path, document.encode())
+
+    def _send_or_keep(self, name: str, rows: DataFrame, size: str, unsent: str, batch: int) -> str:
+        """Sends what an output takes and keeps the rest. Returns the condition for the rest."""
+        refused = self._outputs.refusal(name, size)
+        if not self._sent(name, rows.where(f"NOT {refused}"), batch):
+            refused = "true"
+        if refused == NEVER:
             # An earlier attempt at this batch may have met an outage.
             self.warehouse.withdraw(unsent, batch)
-            return True
-        self.warehouse.append(unsent, rows, batch)
-        return False
+        else:
+            self.warehouse.append(unsent, rows.where(refused), batch)
+        return refused
+
+    def _sent(self, name: str, rows: DataFrame, batch: int) -> bool:
+        output = getattr(self._outputs, name) or partial(self.warehouse.append, name)
+        try:
+            output(rows, batch)
+        except OutputUnavailable as outage:
+            log.warning("The output %s is down in batch %d: %s", name, batch, outage)
+            return False
+        return True
+
+    def _deliver(self) -> None:
+        tables = self._outputs.tables.items()
+        self._concurrently(*(partial(deliver, self.warehouse, *names) for names in tables))
 
     def _concurrently(self, *actions: Callable[[], object]) -> list:
         return concurrently(self.warehouse.spark, actions)
-
-
-def _sent(output: Output, rows: DataFrame, batch: int) -> bool:
-    try:
-        output(rows, batch)
-    except OutputUnavailable as outage:
-        log.warning("An output is down in batch %d: %s", batch, outage)
-        return False
-    return True

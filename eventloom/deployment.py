@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventloom.consumer import Consumer, Outputs, Settings
+from eventloom.consumer import Consumer, Settings
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.validation import CreationRule
 from eventloom.plans.mapping import NO_TABLE
 from eventloom.sources import kafka
+from eventloom.sources.outputs import Outputs
 from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE, SourcedTables
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
@@ -43,6 +44,7 @@ class Deployment:
     folder: str | None = None
     kafka: dict[str, str] = field(default_factory=dict, repr=False)
     output_topics: dict[str, str] = field(default_factory=dict)
+    destinations: dict[str, str] = field(default_factory=dict)
     unique_keys: dict[str, str] = field(default_factory=dict)
     settings: Settings = Settings()
 
@@ -76,11 +78,12 @@ class Deployment:
             output: kafka.topic_output(topic, _SENT_COLUMNS[output], self.kafka)
             for output, topic in self.output_topics.items()
         }
+        max_bytes = kafka.max_record_bytes(self.kafka)
         return Consumer(
             _lower_cased(tables["event_map"]),
             tables["event_exception"],
             self.open_warehouse(spark),
-            Outputs(**topics),
+            Outputs(**topics, max_bytes=max_bytes, tables=self.destinations),
             self.settings,
         )
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import EVENT_LOG, Settings
+from eventloom.consumer import Settings
 from eventloom.jobs.inputs import open_output, read_mapping, read_messages, read_stored
-from eventloom.operators import documents, envelope, references, shredding, validation
+from eventloom.operators import envelope, log_records, references, shredding, validation
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.frames import aggregate
 from eventloom.sources.scratch import Scratch
@@ -82,9 +82,9 @@ def event_log(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Writes JSON log records of every message's intake and validation."""
     judged = _validated(envelope.open_messages(read_messages(spark, data_dir)), data_dir, "refusal")
     records = Scratch(spark).keep(
-        documents.log_records(judged, "coalesce(refusal, verdict)", Settings().environment)
+        log_records.of_validation(judged, "coalesce(refusal, verdict)", Settings().environment)
     )
-    open_output(spark, output_dir).append_lines(EVENT_LOG, records.select("log_record"))
+    open_output(spark, output_dir).replace("event_log", records.select("log_record"), form="text")
     return records
 
 

@@ -1,50 +1,49 @@
-"""Jobs that run the consumer, whole or for one of its outputs, and that work off parked events."""
+"""Jobs that run the consumer and return one of its outputs, and that work off parked events.
 
-import logging
+Whichever output it returns, a job consumes the messages that are new to its `output_dir`, with all
+that this writes, and returns the rows of all its input messages. So these jobs may share a folder
+and be run again at any time: they add what is new and repeat nothing. Without a spec in the
+mapping, they consume nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from eventloom.consumer import EXCEPTION, PUBLISHED, SUSPENSE, EmptyMapping, Settings
+from eventloom.consumer import CONSUMER_LOG, EXCEPTION, OUTCOMES, PUBLISHED, SUSPENSE, Settings
 from eventloom.jobs.inputs import (
-    open_consumer,
     open_warehouse,
     read_mapping,
     read_messages,
     read_stored,
+    try_consumer,
 )
 from eventloom.operators import audit, audit_reports, documents, references, suspense
-from eventloom.operators.envelope import POSITION
+from eventloom.operators.envelope import MESSAGE_KEY, POSITION
+from eventloom.operators.frames import no_rows
 from eventloom.operators.loading import Loader
+from eventloom.operators.skew import last_per
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE, read_table
 
-_OUTCOME_SCHEMA = """
-    msg_partition int, msg_offset bigint, event_id string, domain_nm string, outcome string,
-    row_count bigint"""
-
-log = logging.getLogger(__name__)
+_POSITION = "msg_partition int, msg_offset bigint"
+_OUTCOMES = f"{_POSITION}, event_id string, domain_nm string, outcome string, row_count bigint"
+_ERRORS = f"""{_POSITION}, event_id string, error_type string, error_code string,
+    error_description string, domain_name string, event_type string, event_class string,
+    created_at string, source_event_id string, source_publisher_id string, document string"""
 
 
 def consume_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consumes all messages, writing every target and output, and returns each one's outcome.
-
-    Running it again with the same folders adds nothing. Without a spec, nothing is consumed.
-    """
-    try:
-        consumer = open_consumer(spark, data_dir, output_dir)
-    except EmptyMapping as error:
-        log.error("%s", error)
-        return spark.createDataFrame([], _OUTCOME_SCHEMA)
-    return consumer.consume(read_messages(spark, data_dir), label=data_dir.rstrip("/"))
+    """Consumes all messages, writing every target and output, and returns each one's outcome."""
+    return _consumed(spark, data_dir, output_dir, OUTCOMES, _OUTCOMES)
 
 
 def resume_after_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Takes over from a stopped consumer: consumes the messages that it never closed."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    history = consumer.warehouse.read(AUDIT_TABLE, before=consumer.batches.next_number())
-    outcomes = consumer.consume(audit_reports.unclosed(read_messages(spark, data_dir), history))
+    history = read_table(spark, data_dir, AUDIT_TABLE)
+    unclosed = audit_reports.unclosed(read_messages(spark, data_dir), history)
+    outcomes = _consumed(spark, data_dir, output_dir, OUTCOMES, _OUTCOMES, unclosed)
     flagged = audit_reports.flag_started(outcomes, history)
     return flagged.select(*POSITION, "was_started", "event_id", "outcome", "row_count")
 
@@ -52,99 +51,105 @@ def resume_after_stop(
 def loaded_fund_master(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Writes the fund table as the consumer leaves it, and returns it with the new funds marked."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), to_load=["fund_master"])
-    loader = Loader(consumer.mapping, consumer.warehouse, only=["fund_master"])
-    loader.load(decided.where("outcome = 'PUBLISHED'"), Scratch(spark))
+    """Returns the fund table as the consumer leaves it, with the new funds marked."""
     stored = read_table(spark, data_dir, "fund_master").drop("ld_dt_tm")
-    funds = consumer.warehouse.read("fund_master").join(
-        stored.selectExpr("ub_fd_id", "true AS was_stored"), "ub_fd_id", "left"
-    )
-    return funds.selectExpr(*stored.columns, "was_stored IS NULL AS is_new")
+    if (consumer := try_consumer(spark, data_dir, output_dir)) is None:
+        return stored.selectExpr("*", "false AS is_new")
+    consumer.catch_up(read_messages(spark, data_dir))
+    funds = consumer.warehouse.read("fund_master")
+    return funds.selectExpr(*stored.columns, "src_offset IS NOT NULL AS is_new")
 
 
 def published_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Writes the notice of every event that the consumer loads: its envelope, without payload."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), ["notice"])
-    return consumer.warehouse.append(PUBLISHED, documents.notices(decided))
+    columns = f"""{_POSITION}, event_id string, event_timestamp string,
+        member_names array<string>, notice string"""
+    return _consumed(spark, data_dir, output_dir, PUBLISHED, columns)
 
 
 def suspense_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parks the events that lack a reference when their turn comes, as messages fit for replay."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir))
-    parked = documents.parked_messages(decided, read_table(spark, data_dir, "event_messages"))
-    return consumer.warehouse.append(SUSPENSE, parked).select(
-        *POSITION, "event_id", "failed_spec_id", "ri_table", "ri_value", "msg_value"
-    )
+    columns = f"""{_POSITION}, event_id string, failed_spec_id string, ri_table string,
+        ri_value string, msg_value string"""
+    return _consumed(spark, data_dir, output_dir, SUSPENSE, columns)
 
 
 def error_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes a document with the catalogue's code and message for each event that is refused."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), ["header"])
-    errors = documents.error_documents(decided, consumer.catalog)
-    return consumer.warehouse.append(EXCEPTION, errors).drop("domain_nm", "received_at")
+    return _consumed(spark, data_dir, output_dir, EXCEPTION, _ERRORS)
 
 
 def latest_error_per_domain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keeps each domain's newest error document in a file of its own."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir), ["header"])
-    errors = documents.error_documents(decided, consumer.catalog)
-    latest = Scratch(spark).keep(documents.latest_errors(errors))
-    consumer.file_latest_errors(latest)
-    return latest
+    columns = f"{_ERRORS}, domain_nm string, received_at timestamp_ntz"
+    return documents.latest_errors(_consumed(spark, data_dir, output_dir, EXCEPTION, columns))
 
 
 def audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Appends the audit rows of a run: a start for each event, and how each message ended."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    decided = consumer.decide(read_messages(spark, data_dir))
-    rows = audit.audit_rows(decided, consumer.settings.job_name)
-    return consumer.warehouse.append(AUDIT_TABLE, rows)
+    columns = """partition_nm string, offset_nm string, stat string, evnt_id string, job_id string,
+        topic_nm string, domain_nm string, rslt string, rec_pros bigint, audit_ts timestamp_ntz"""
+    return _consumed(spark, data_dir, output_dir, AUDIT_TABLE, columns)
+
+
+def consumer_stage_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Logs each event's way through validation, reference check, load and publishing."""
+    columns = f"""{_POSITION}, step_no int, log_level string, log_message string,
+        application string, event_id string, log_line string"""
+    return _consumed(spark, data_dir, output_dir, CONSUMER_LOG, columns)
 
 
 def strict_reference_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows each message's outcome if all references were checked, without writing any output."""
-    consumer = open_consumer(spark, data_dir, None, Settings(every_reference=True))
-    return consumer.decide(read_messages(spark, data_dir)).select(
+    if consumer := try_consumer(spark, data_dir, None, settings=Settings(every_reference=True)):
+        outcomes = consumer.preview(read_messages(spark, data_dir))
+    else:
+        failure = "failure struct<field_id: string, ri_table: string, ri_value: string>"
+        outcomes = no_rows(spark, f"{_OUTCOMES}, {failure}")
+    return outcomes.select(
         *POSITION, "event_id", "outcome", "failure.field_id", "failure.ri_table", "failure.ri_value"
     )
 
 
 def suspense_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consumes the parked events once more. Those that still lack a reference are parked anew."""
-    consumer = open_consumer(spark, data_dir, output_dir)
-    return consumer.consume(read_messages(spark, data_dir, "suspense_messages"))
+    parked = read_messages(spark, data_dir, "suspense_messages")
+    return _consumed(spark, data_dir, output_dir, OUTCOMES, _OUTCOMES, parked)
 
 
 def suspense_replay_until_stable(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Releases and loads parked events for as long as that frees others; the rest stay parked."""
-    mapping, scratch = read_mapping(spark, data_dir), Scratch(spark)
-    parked = read_messages(spark, data_dir, "suspense_messages")
-    warehouse = open_warehouse(spark, data_dir, output_dir)
-    loader = Loader(mapping, warehouse)
-    events = suspense.release_until_stable(
-        parked, mapping, loader.targets, read_stored(spark, data_dir), scratch
-    )
-    released = events.where("wave IS NOT NULL")
-    loader.load(released, scratch)
-    warehouse.replace(SUSPENSE, parked.join(released, list(POSITION), "left_anti"))
-    return events.selectExpr(
-        *POSITION,
-        "event_id",
-        "wave AS released_round",
-        "wave IS NOT NULL AND load_status = 'OK' AS loaded",
-    )
+    """Releases and loads parked events for as long as that frees others; the rest stay parked.
+
+    A later run into the same folder tries its new events and those in `still_parked`. Events that
+    were released before keep their round, and aren't loaded again.
+    """
+    mapping, warehouse = read_mapping(spark, data_dir), open_warehouse(spark, data_dir, output_dir)
+    parked = waiting = read_messages(spark, data_dir, "suspense_messages")
+    if (earlier := warehouse.read("releases")) is not None:
+        new = parked.join(earlier, [*POSITION], "left_anti")
+        waiting = new.unionByName(warehouse.read("still_parked")).dropDuplicates([*POSITION])
+    with warehouse.batches.new_batch() as batch, Scratch(spark) as scratch:
+        loader = Loader(mapping, warehouse, batch)
+        stored = warehouse.read_existing(warehouse.unique_keys, batch)
+        events = suspense.release_until_stable(waiting, mapping, loader.targets, stored, scratch)
+        released = events.where("wave IS NOT NULL")
+        loader.load(released, scratch)
+        warehouse.replace("still_parked", waiting.join(released, [*POSITION], "left_anti"), batch)
+        loaded = "wave IS NOT NULL AND load_status = 'OK' AS loaded"
+        verdicts = ["event_id", "wave AS released_round", loaded, f"{batch} AS batch"]
+        releases = warehouse.append("releases", events.selectExpr(*POSITION, *verdicts), batch)
+    if earlier is not None:
+        of_input = warehouse.read("releases").join(parked, [*POSITION], "left_semi")
+        releases = last_per(of_input, POSITION, "batch")
+    return releases.drop("batch")
 
 
 def suspense_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +160,26 @@ def suspense_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         read_stored(spark, data_dir),
     )
     return suspense.rank_missing_keys(checked)
+
+
+def _consumed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table: str,
+    columns: str,
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Consumes what is new of the messages, and returns the rows that all have in a table."""
+    if (consumer := try_consumer(spark, data_dir, output_dir)) is None:
+        return no_rows(spark, columns)
+    messages = read_messages(spark, data_dir) if messages is None else messages
+    has_others = consumer.batches.next_number() > 0
+    consumer.catch_up(messages)
+    rows = consumer.warehouse.without_seeds().read(table)
+    if has_others:
+        rows = audit.positioned(rows) if table == AUDIT_TABLE else rows
+        rows = rows.join(messages, [*MESSAGE_KEY], "left_semi")
+        # An event that was parked and replayed has had several outcomes.
+        rows = last_per(rows, MESSAGE_KEY, "batch") if table == OUTCOMES else rows
+    return rows.select(StructType.fromDDL(columns).names)

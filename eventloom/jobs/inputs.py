@@ -1,22 +1,28 @@
 """Opening a job's inputs and outputs."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.consumer import Consumer, Settings
+from eventloom.consumer import Consumer, EmptyMapping, Settings
 from eventloom.operators.envelope import POSITION
 from eventloom.operators.mapping_table import load_mapping
 from eventloom.operators.skew import balanced
 from eventloom.plans.mapping import Mapping
+from eventloom.sources.outputs import Outputs
 from eventloom.sources.scratch import new_folder
 from eventloom.sources.tables import (
     AUDIT_TABLE,
     EXCLUSION_TABLE,
     STORED_KEYS,
+    FolderTables,
     read_table,
     read_tables,
 )
 from eventloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def read_messages(spark: SparkSession, data_dir: str, name: str = "event_messages") -> DataFrame:
     """A table of messages, spread evenly over the cores because parsing is bound by them."""
@@ -34,20 +40,37 @@ def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def open_output(spark: SparkSession, output_dir: str | None) -> Warehouse:
-    """A warehouse for a job's outputs."""
-    return Warehouse(spark, output_dir or new_folder(spark, "output"))
+    """A warehouse for a job that writes its tables whole, or numbers its batches itself."""
+    output = Warehouse(spark, output_dir or new_folder(spark, "output"))
+    if output.batches.is_kept():
+        raise ValueError(f"{output_dir} holds a consumer's tables; this job needs its own folder.")
+    return output
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """A warehouse that starts from the stored tables, the audit history and the exclusions."""
-    seeds = read_tables(spark, data_dir, AUDIT_TABLE, EXCLUSION_TABLE, *STORED_KEYS)
+    """A warehouse on top of the stored tables, the audit history and the exclusions."""
+    seeds = FolderTables(spark, data_dir, [AUDIT_TABLE, EXCLUSION_TABLE, *STORED_KEYS])
     return Warehouse(spark, output_dir or new_folder(spark, "output"), seeds, STORED_KEYS)
 
 
 def open_consumer(
-    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    outputs: Outputs = Outputs(),
+    settings: Settings = Settings(),
+    mapping: str = "event_map",
 ) -> Consumer:
     """A consumer with the folder's mapping and error catalogue."""
-    tables = read_tables(spark, data_dir, "event_map", "event_exception")
+    tables = read_tables(spark, data_dir, mapping, "event_exception")
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    return Consumer(*tables.values(), warehouse, settings=settings)
+    return Consumer(*tables.values(), warehouse, outputs, settings)
+
+
+def try_consumer(*arguments, **options) -> Consumer | None:
+    """`open_consumer`, but None and an error in the log if the mapping has no spec."""
+    try:
+        return open_consumer(*arguments, **options)
+    except EmptyMapping as error:
+        log.error("%s", error)
+        return None

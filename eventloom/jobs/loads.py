@@ -11,7 +11,7 @@ from eventloom.functions.times import UTC_NOW
 from eventloom.jobs.extracts import SHARE_CLASS_COLUMNS
 from eventloom.jobs.inputs import open_output, open_warehouse, read_mapping, read_messages
 from eventloom.operators import compensation, merging, shredding
-from eventloom.operators.envelope import ARRIVAL, POSITION
+from eventloom.operators.envelope import ARRIVAL, MESSAGE_KEY, POSITION
 from eventloom.operators.extracting import shred_path
 from eventloom.operators.frames import union_all
 from eventloom.operators.loading import LOAD_INPUTS, Loader
@@ -71,22 +71,28 @@ def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Loads every loadable event, unvalidated, into the mapped tables and reports on each table.
 
     Events that can't be loaded go to `failed_events`, and unreadable values to `rejected_values`.
+    A later run into the same folder loads only the new messages, and reports on all runs together.
     """
-    mapping, scratch = read_mapping(spark, data_dir), Scratch(spark)
-    shredded = shredding.shred(read_messages(spark, data_dir), mapping)
-    events = scratch.keep(shredded.selectExpr(*LOAD_INPUTS, "load_status", "bad_values"))
-    failed = events.where("load_status <> 'OK'").select(*POSITION, "event_id", "load_status")
-    warehouse = open_warehouse(spark, data_dir, output_dir)
-    loader = Loader(mapping, warehouse)
-    inserted, *_ = concurrently(
-        spark,
-        [
-            lambda: loader.load(events, scratch),
-            lambda: warehouse.append("failed_events", failed),
-            lambda: warehouse.append(REJECTED_VALUES, list_bad_values(events, mapping)),
-        ],
-    )
-    return loader.report(events, inserted)
+    mapping, warehouse = read_mapping(spark, data_dir), open_warehouse(spark, data_dir, output_dir)
+    messages = read_messages(spark, data_dir)
+    if (earlier := warehouse.read("offered_events")) is not None:
+        messages = messages.join(earlier, [*MESSAGE_KEY], "left_anti")
+    shredded = shredding.shred(messages, mapping)
+    with warehouse.batches.new_batch() as batch, Scratch(spark) as scratch:
+        append, loader = partial(warehouse.append, batch=batch), Loader(mapping, warehouse, batch)
+        kept = (*LOAD_INPUTS, "topic_nm", "load_status", "bad_values")
+        events = scratch.keep(shredded.selectExpr(*kept))
+        failed = events.where("load_status <> 'OK'").select(*POSITION, "event_id", "load_status")
+        concurrently(
+            spark,
+            [
+                lambda: append("load_counts", loader.count(events, loader.load(events, scratch))),
+                lambda: append("offered_events", events.select(*MESSAGE_KEY)),
+                lambda: append("failed_events", failed),
+                lambda: append(REJECTED_VALUES, list_bad_values(events, mapping)),
+            ],
+        )
+    return loader.report(warehouse.read("load_counts"))
 
 
 def _share_class_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,21 @@
 """Jobs that watch over the consumer, from its audit trail and its logs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.jobs.inputs import open_output
-from eventloom.operators import audit_reports, logs
+from eventloom.jobs.inputs import open_output, open_warehouse
+from eventloom.operators import archiving, audit_reports, logs
 from eventloom.operators.frames import union_all
 from eventloom.parallel import concurrently
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.tables import AUDIT_TABLE, STORED_TARGET_DOMAINS, read_table, row_identity
+from eventloom.sources.tables import (
+    AUDIT_TABLE,
+    FINISHED_IDS,
+    STORED_TARGET_DOMAINS,
+    read_table,
+    row_identity,
+)
 
 
 def audit_event_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +47,38 @@ def audit_target_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_reports.unaccounted_rows(rows, read_table(spark, data_dir, AUDIT_TABLE))
 
 
+def audit_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = datetime(2024, 3, 1),
+) -> DataFrame:
+    """Moves closed history from before `cutoff` to an archive, and counts each id's rows.
+
+    It adds to `audit_archive`, and writes the rest as `audit_live`. That and `finished_ids` can
+    seed a consumer in the place of the whole trail. The three tables change together or not at all,
+    and rows that the archive holds already are passed over.
+    """
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    trail, archived = read_table(spark, data_dir, AUDIT_TABLE), warehouse.read("audit_archive")
+    trail = trail if archived is None else trail.exceptAll(archived)
+    with warehouse.batches.new_batch() as batch, Scratch(spark) as scratch:
+        flagged = scratch.keep(archiving.flag_archivable(trail, cutoff))
+        finished = archiving.first_finishes(flagged, warehouse.read(FINISHED_IDS))
+        moved = flagged.where("is_archivable").select(trail.columns)
+        live = flagged.where("NOT is_archivable").select(trail.columns)
+        concurrently(
+            spark,
+            [
+                lambda: warehouse.append("audit_archive", moved, batch),
+                lambda: warehouse.replace("audit_live", live, batch),
+                lambda: warehouse.replace(FINISHED_IDS, finished, batch),
+            ],
+        )
+    tables = map(warehouse.read, ["audit_live", "audit_archive", FINISHED_IDS])
+    return archiving.count_by_id(*tables)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how far the audited consumer is behind the topic in each partition."""
     return audit_reports.partition_lag(

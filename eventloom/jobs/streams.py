@@ -1,22 +1,23 @@
 """The streaming jobs, run over the retained messages.
 
-Each plays the messages through its stream in several batches, with a stop and a restart between
-them, and returns what the stream's tables hold at the end. To run one on a live topic instead,
-pass `sources.kafka.read_topic` to the function of `eventloom.streaming` that it calls.
+Each plays the messages through its stream in several batches, in arrival order where that matters,
+and returns what the stream's tables hold at the end. To run one on a live topic instead, pass
+`sources.kafka.read_topic` to the function of `eventloom.streaming` that it calls.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.accounting import trace_rows
+from eventloom.accounting import table_changes, trace_rows
 from eventloom.consumer import SUSPENSE
-from eventloom.jobs.inputs import open_consumer, open_output, read_messages
+from eventloom.jobs.inputs import open_output, open_warehouse, read_messages, try_consumer
 from eventloom.operators.envelope import POSITION
-from eventloom.operators.frames import aggregate
+from eventloom.operators.frames import aggregate, collect_configuration, no_rows
+from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.tables import AUDIT_TABLE, read_table
 from eventloom.streaming import funds, intake, monitors
-from eventloom.streaming.replay import Inbox
+from eventloom.streaming.replay import Inbox, arrival_halves
 
 
 def source_events(
@@ -33,13 +34,49 @@ def consume_events_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Runs the whole consumer as a stream, and counts the rows that each output gained."""
-    consumer = open_consumer(spark, data_dir, output_dir)
+    if (consumer := try_consumer(spark, data_dir, output_dir)) is None:
+        return no_rows(spark, "output_name string, domain_nm string, n_rows bigint")
     job = partial(intake.consume, consumer=consumer)
     Inbox(consumer.warehouse).replay(read_messages(spark, data_dir), job)
     gained = trace_rows(consumer.warehouse, consumer.mapping.targets)
     return aggregate(gained, ["output_name", "domain_nm"], "count(*) AS n_rows")
 
 
+def publish_outage_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Consumes through the spans in `outages`, and counts what each output gained, by outcome.
+
+    An event whose notice is refused leaves no row, is audited and reported as KAFKA_ERR, and can be
+    sent again. Parked events and error documents that are refused are kept in the `unsent_` tables.
+    """
+    spans = read_table(spark, data_dir, "outages").select(*Outage._fields).distinct()
+    outputs = Outputs(outages=[Outage(*row) for row in collect_configuration(spans)])
+    if (consumer := try_consumer(spark, data_dir, output_dir, outputs)) is None:
+        return no_rows(spark, "output_name string, domain_nm string, outcome string, n_rows bigint")
+    job = partial(intake.consume, consumer=consumer)
+    Inbox(consumer.warehouse).replay(read_messages(spark, data_dir), job, n_slices=2)
+    gained = trace_rows(consumer.warehouse, consumer.mapping.targets)
+    return aggregate(gained, ["output_name", "domain_nm", "outcome"], "count(*) AS n_rows")
+
+
+def mapping_change_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Consumes the first half of the time by `event_map`, and restarts with `event_map_next`.
+
+    Returns each target's new columns, and its rows before the restart and at the end.
+    """
+    warehouse, targets = open_warehouse(spark, data_dir, output_dir), set()
+    inbox, halves = Inbox(warehouse), arrival_halves(read_messages(spark, data_dir))
+    for messages, mapping in zip(halves, ("event_map", "event_map_next")):
+        restart = warehouse.batches.next_number()
+        if consumer := try_consumer(spark, data_dir, warehouse.root, mapping=mapping):
+            inbox.deliver(inbox.undelivered(messages), partial(intake.consume, consumer=consumer))
+            targets |= consumer.mapping.targets.keys()
+    return table_changes(warehouse, sorted(targets), since=restart)
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Passes on the first event of each id that no earlier run has finished."""
     output, audit = open_output(spark, output_dir), read_table(spark, data_dir, AUDIT_TABLE)
@@ -60,7 +97,7 @@ def stream_hourly_rejects(
         registry=read_table(spark, data_dir, "fund_master"),
         warehouse=output,
     )
-    Inbox(output).replay(read_messages(spark, data_dir), job)
+    Inbox(output).replay_unordered(read_messages(spark, data_dir), job)
     return monitors.hourly_verdicts(output).read()
 
 
@@ -70,7 +107,7 @@ def stream_late_events(
     """Counts events by the day they happened, and diverts those that are over an hour late."""
     output = open_output(spark, output_dir)
     job = partial(monitors.divert_late_events, warehouse=output)
-    Inbox(output).replay(read_messages(spark, data_dir), job)
+    Inbox(output).replay_unordered(read_messages(spark, data_dir), job)
     return monitors.daily_lateness(output).read()
 
 
@@ -95,7 +132,7 @@ def stream_price_upsert(
     """Keeps the newest price of each share class and day. A late, older one never replaces it."""
     output = open_output(spark, output_dir)
     job = partial(funds.upsert_prices, warehouse=output)
-    Inbox(output).replay(read_messages(spark, data_dir), job)
+    Inbox(output).replay_unordered(read_messages(spark, data_dir), job)
     prices = funds.class_prices(output).read()
     winner = ("winner.nav_amt", "winner.event_id", "winner.event_time")
     return prices.select("class_id", "valued_dt", *winner, "n_offers")

@@ -43,6 +43,13 @@ IS_CLOSING = f"stat <> '{STARTED}'"
 IS_FINISH = f"stat = '{FINISHED}'"
 IS_REJECTION = f"stat = '{REJECTED}'"
 
+_HAS_POSITION = r"partition_nm RLIKE r'^[0-9]{1,9}\z' AND offset_nm RLIKE r'^[0-9]{1,18}\z'"
+_POSITION_AS_NUMBERS = (
+    "try_cast(partition_nm AS INT) AS msg_partition",
+    "try_cast(offset_nm AS BIGINT) AS msg_offset",
+)
+POSITION_OF_ROW = f"IF({_HAS_POSITION}, struct({', '.join(_POSITION_AS_NUMBERS)}), NULL)"
+
 
 def finishes(audit: DataFrame) -> DataFrame:
     """The `event_id` and `audit_ts` of every row that records a finished event."""
@@ -50,21 +57,22 @@ def finishes(audit: DataFrame) -> DataFrame:
     return finished.selectExpr("evnt_id AS event_id", "audit_ts")
 
 
+def newly_finished(decided: DataFrame) -> DataFrame:
+    """The ids that decided messages finish, sorted so that a search can skip most of them."""
+    published = decided.where("outcome = 'PUBLISHED'").sortWithinPartitions("event_id")
+    return published.selectExpr("event_id", f"{UTC_NOW} AS finished_at")
+
+
 def positioned(audit: DataFrame) -> DataFrame:
     """The audit rows that name their message, with its position as numbers."""
-    digits = r"partition_nm RLIKE r'^[0-9]{1,9}\z' AND offset_nm RLIKE r'^[0-9]{1,18}\z'"
-    return audit.where(digits).selectExpr(
-        "*",
-        "try_cast(partition_nm AS INT) AS msg_partition",
-        "try_cast(offset_nm AS BIGINT) AS msg_offset",
-    )
+    return audit.where(_HAS_POSITION).selectExpr("*", *_POSITION_AS_NUMBERS)
 
 
-def audit_rows(decided: DataFrame, job_name: str, parking_failed: bool = False) -> DataFrame:
+def audit_rows(decided: DataFrame, job_name: str, unparked: str) -> DataFrame:
     """The audit rows for decided messages.
 
-    An event that can't be loaded is only closed if a bad number is the cause. If the suspense
-    output was down, each event meant for it gets a second rejection that says so.
+    An event that can't be loaded is only closed if a bad number is the cause. `unparked` is the
+    condition for events that the suspense output didn't take; a second rejection says so.
     """
 
     def entry(condition: str, stat: str, result: str, row_count: str = "0L") -> str:
@@ -72,6 +80,7 @@ def audit_rows(decided: DataFrame, job_name: str, parking_failed: bool = False)
 
     texts = {outcome: sql.literal(text) for outcome, text in RESULT_TEXTS.items()}
     named_id = "IF(outcome IN ('ETORECMISSING', 'DUP'), event_id, '')"
+    is_unparked = f"outcome = 'SUSPENSE' AND {unparked}"
     entries = [
         entry("domain_nm IS NOT NULL", sql.literal(STARTED), texts["STARTED"]),
         entry(
@@ -80,9 +89,8 @@ def audit_rows(decided: DataFrame, job_name: str, parking_failed: bool = False)
             f"concat({sql.choose('outcome', texts, 'NULL')}, {named_id})",
             "row_count",
         ),
+        entry(is_unparked, sql.literal(REJECTED), sql.literal(NOT_PARKED_TEXT)),
     ]
-    if parking_failed:
-        entries.append(entry("outcome = 'SUSPENSE'", f"'{REJECTED}'", sql.literal(NOT_PARKED_TEXT)))
     domain = f"coalesce(domain_nm, '{DEFAULT_DOMAIN}')"
     return (
         decided.selectExpr("*", f"inline({sql.array(entries)})")

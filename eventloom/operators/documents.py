@@ -1,23 +1,20 @@
-"""What the consumer sends on: notices, parked events, error documents and log records."""
+"""What the consumer sends on: notices, parked events and error documents."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventloom.functions import sql, times
+from eventloom.functions import sql, times, variant
 from eventloom.functions.coerce import VERBATIM
 from eventloom.operators import envelope
-from eventloom.operators.envelope import ARRIVAL, MESSAGE_COLUMNS, POSITION
+from eventloom.operators.envelope import ARRIVAL, MESSAGE_COLUMNS, MESSAGE_KEY
 from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import lookup
 from eventloom.operators.validation import FAILED_VERDICTS
 
 _DOCUMENTED_OUTCOMES = (*FAILED_VERDICTS, "DB_INSERT_ERR", "KAFKA_ERR")
 
-# What the log says about a message that is no event.
-_REFUSAL_MESSAGES = {
-    "BAD_JSON": "Event processing is denied due to incorrect JSON format",
-    "NO_EVENT_ID": "JSON message cannot be processed without EVENT ID",
-    "NO_PAYLOAD_OR_DOMAIN": "JSON message cannot be processed without PAYLOAD and DOMAIN_NAME",
-}
+# How the parser shows a number that it may have rounded or turned into a string.
+_INEXACT_NUMBER = r"NaN|Infinity|[0-9]{39}|\.[0-9]++(?:E-?[0-9]++)?[,}\]]"
 
 # The envelope of an opened message as an error document quotes it.
 HEADER = sql.struct(
@@ -35,38 +32,54 @@ def _json(value: str) -> str:
 
 
 def notice(event_time: str) -> str:
-    """An opened event without payload, with a readable time: `struct<member_names, notice>`."""
-    rewritten = f"""map_concat(
-        map_filter(event, (name, value) -> name NOT IN ('payload', 'eventTimestamp')),
-        map('eventTimestamp', CAST({times.time_text(event_time)} AS VARIANT)))"""
-    described = sql.struct(member_names="sort_array(map_keys(kept))", notice=_json("kept"))
-    return sql.let("kept", rewritten, described)
+    """An opened event without payload, with a readable time: `struct<member_names, notice>`.
+
+    The rare notice with a number that may not be exact is made again from the message's text.
+    """
+
+    def rewritten(members: str) -> str:
+        return f"""map_concat(
+            map_filter({members}, (name, value) -> name NOT IN ('payload', 'eventTimestamp')),
+            map('eventTimestamp', CAST({times.time_text(event_time)} AS VARIANT)))"""
+
+    hidden = sql.let("sent", variant.hide_numbers("msg_value"), variant.decode_members("sent"))
+    exact = variant.restore_numbers(_json(rewritten(hidden)))
+    checked = f"IF(json RLIKE {sql.literal(_INEXACT_NUMBER)}, {exact}, json)"
+    described = sql.struct(
+        member_names="sort_array(map_keys(kept))", notice=sql.let("json", _json("kept"), checked)
+    )
+    return sql.let("kept", rewritten("event"), described)
 
 
 def notices(decided: DataFrame) -> DataFrame:
     """The notice of every published event."""
-    return decided.where("outcome = 'PUBLISHED'").selectExpr(
-        *POSITION, "event_id", f"{times.time_text('event_time')} AS event_timestamp", "notice.*"
-    )
+    sent_at = f"{times.time_text('event_time')} AS event_timestamp"
+    published = decided.where("outcome = 'PUBLISHED'")
+    return published.selectExpr(*MESSAGE_KEY, "event_id", sent_at, "notice.*")
 
 
 def parked_messages(decided: DataFrame, messages: DataFrame) -> DataFrame:
-    """The messages that wait for a reference, unchanged, with the reference that they lack."""
+    """The messages that wait for a reference, unchanged, with the reference that they lack.
+
+    Only the span of offsets that holds them is read again, and nothing if there are none.
+    """
     reasons = decided.where("outcome = 'SUSPENSE'").selectExpr(
-        *POSITION,
+        *MESSAGE_KEY,
         "event_id",
+        "value_bytes",
         "failure.spec_id AS failed_spec_id",
         "failure.ri_table",
         "failure.ri_value",
     )
-    return messages.select(*MESSAGE_COLUMNS).join(reasons, list(POSITION))
+    first, last = reasons.selectExpr("min(msg_offset)", "max(msg_offset)").first()
+    spanned = messages.where(F.col("msg_offset").between(first, last))
+    return spanned.select(*MESSAGE_COLUMNS).join(reasons, [*MESSAGE_KEY])
 
 
 def refused_messages(decided: DataFrame) -> DataFrame:
     """The messages that are no events, unchanged, with the `reason`."""
-    return decided.where("refusal IS NOT NULL").selectExpr(
-        *POSITION, "topic_nm", "received_at", "refused_value.*", "refusal AS reason"
-    )
+    refused = decided.where("refusal IS NOT NULL").select("*", "refused_value.*")
+    return refused.selectExpr(*MESSAGE_COLUMNS, envelope.quarantine_reason("refusal"))
 
 
 def error_documents(decided: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -84,7 +97,8 @@ def error_documents(decided: DataFrame, catalog: DataFrame) -> DataFrame:
         .selectExpr(
             "domain_nm",
             "received_at",
-            *POSITION,
+            "value_bytes",
+            *MESSAGE_KEY,
             "event_id",
             "outcome AS error_type",
             "nvl2(entries[outcome], entries[outcome].exception_code, '') AS error_code",
@@ -123,52 +137,3 @@ def latest_errors(errors: DataFrame) -> DataFrame:
         "count(*) AS n_errors",
         f"max_by(document, {ARRIVAL}) AS document",
     ).select("domain_nm", "latest.*", "n_errors", "document")
-
-
-def log_records(judged: DataFrame, outcome: str, environment: str) -> DataFrame:
-    """The JSON log records of each message's intake and validation.
-
-    `outcome` is the message's refusal or failed verdict; anything else counts as valid.
-    """
-
-    def step(level: str, stage: str, message: str) -> str:
-        return sql.struct(log_level=f"'{level}'", stage=f"'{stage}'", log_message=message)
-
-    def validation(flag: str) -> list[str]:
-        completed = f"concat('Validation is completed with ValidationFlag = ', {flag})"
-        return [step("INFO", "validation", text) for text in ("'Validation is started'", completed)]
-
-    failure = step("ERROR", "validation", "'Validation Failed'")
-    by_outcome = {
-        name: sql.array([*validation(f"'F|{name}'"), failure]) for name in FAILED_VERDICTS
-    }
-    for name, message in _REFUSAL_MESSAGES.items():
-        by_outcome[name] = sql.array([step("ERROR", "intake", sql.literal(message))])
-    steps = sql.choose(outcome, by_outcome, sql.array(validation("'T|None'")))
-
-    unused = sql.literal(None)
-    caller = {"class": "'Consumer'", "method": "step.stage", "file": unused, "line": unused}
-    record = sql.struct(
-        message="step.log_message",
-        timestamp=f"date_format({times.UTC_NOW}, 'EEE dd-MMM-yyyy HH:mm:ss:SSS')",
-        sequence=unused,
-        application="domain_nm",
-        environment=sql.literal(environment),
-        host=unused,
-        UBERFundId=unused,
-        FundIdentifierText=unused,
-        Identity="event_id",
-        caller=sql.struct(**caller),
-        level="step.log_level",
-        logger=unused,
-        thread=unused,
-    )
-    return judged.selectExpr("*", f"posexplode({steps}) AS (index, step)").selectExpr(
-        *POSITION,
-        "index + 1 AS step_no",
-        "step.log_level",
-        "step.log_message",
-        "domain_nm AS application",
-        "event_id",
-        f"{_json(record)} AS log_record",
-    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from eventloom.functions import sql
 from eventloom.operators.references import Tables
+from eventloom.operators.sequencing import FORBIDS, GIVES, claim, stored_turn
 from eventloom.plans.targets import Target
+from eventloom.sources.tables import DELIVERED_AT
 
 _ROW_FACTS = "struct<spec_no: int, row_no: int, key_fact: string, facts: array<string>>"
 
@@ -48,11 +50,25 @@ class WatchedColumns:
         return f"transform({references}, one -> {f'CASE {cases} END' if cases else 'one.ri_value'})"
 
     def stored(self, tables: Tables) -> list[DataFrame]:
-        """The facts that the tables hold, one DataFrame per column."""
-        return [
-            tables[table].selectExpr(f"{self.fact(table, column, sql.identifier(column))} AS fact")
-            for table, column in self._columns
-        ]
+        """Each `fact` that the tables hold and its `turn`, but for those of `deliveries`."""
+        found, contested = [], self._contested(tables)
+        for table, column in self._columns:
+            rows = tables[table]
+            rows = rows.where(f"{DELIVERED_AT} IS NULL") if table in contested else rows
+            fact = self._held(table, column)
+            found.append(rows.selectExpr(f"{fact} AS fact", f"{stored_turn(rows)} AS turn"))
+        return found
+
+    def deliveries(self, tables: Tables) -> list[DataFrame]:
+        """Delivered rows as steps: one only adds its facts if no event has taken its key first."""
+        steps = []
+        for table, key in self._contested(tables).items():
+            rows, key_fact = tables[table].dropna(subset=DELIVERED_AT), self._held(table, key)
+            facts = (self._held(*one) for one in self._columns if one[0] == table)
+            claims = [claim(FORBIDS, key_fact), *(claim(GIVES, fact) for fact in facts)]
+            turn = f"concat({stored_turn(rows)}, X'00', CAST({key_fact} AS BINARY))"
+            steps.append(rows.selectExpr(turn, "true", sql.array(claims)))
+        return steps
 
     def offered(self, offers: str) -> str:
         """The `facts` that each of an event's offered rows would add.
@@ -79,6 +95,14 @@ class WatchedColumns:
         each = sql.choose("row.spec_no", by_spec, f"CAST(NULL AS {_ROW_FACTS})")
         return f"array_compact(transform({offers}, (row, row_no) -> {each}))"
 
+    def _held(self, table: str, column: str) -> str:
+        return self.fact(table, column, sql.identifier(column))
+
+    def _contested(self, tables: Tables) -> dict[str, str]:
+        """The keys of the tables in which it matters whether an event or a delivery comes first."""
+        fed = (one for one in self._targets if DELIVERED_AT in tables[one.name].columns)
+        return {one.name: one.unique_key for one in fed if self._guarding_key(one)}
+
     def _guarding_key(self, target: Target) -> str | None:
         n_watched = sum(table == target.name for table, _ in self._columns)
         return target.unique_key if n_watched > 1 else None

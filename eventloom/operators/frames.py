@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.sql import constant
 
+# Configuration becomes part of query plans, so by default a table of it may be no larger.
+MAX_CONFIGURATION_ROWS = 100_000
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """`groupBy(keys).agg(measures)`, with keys and measures as SQL expressions."""
@@ -22,3 +25,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def from_records(spark: SparkSession, records: list[dict], fields: str) -> DataFrame:
     """Configuration rows as a DataFrame. Unlike `createDataFrame`, it starts no Python worker."""
     return spark.sql(f"SELECT inline({constant(records, f'array<struct<{fields}>>')})")
+
+
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty DataFrame with the given columns and types."""
+    return from_records(spark, [], columns)
+
+
+def collect_configuration(table: DataFrame, max_rows: int = MAX_CONFIGURATION_ROWS) -> list[Row]:
+    """All rows of a table that is kept by hand. It is an error if it has more than `max_rows`."""
+    rows = table.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"The table of {table.columns[0]} has more than {max_rows} rows.")
+    return rows

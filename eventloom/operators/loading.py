@@ -5,7 +5,6 @@ none. The result is sorted by spec, so that each table's write skips the others'
 """
 
 from collections import defaultdict
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,36 +12,38 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import sql
 from eventloom.functions.keys import surrogate_key
+from eventloom.operators.amendments import amendments_of, as_amendments
 from eventloom.operators.envelope import POSITION
-from eventloom.operators.frames import aggregate, union_all
-from eventloom.operators.sequencing import ARRIVAL_TURN, BEFOREHAND
+from eventloom.operators.frames import aggregate, no_rows, union_all
+from eventloom.operators.sequencing import ARRIVAL_TURN, stored_turn
 from eventloom.operators.shredding import typed_rows
-from eventloom.operators.skew import first_per, lookup, with_match
+from eventloom.operators.skew import lookup, with_match
 from eventloom.parallel import concurrently
 from eventloom.plans.mapping import Mapping, MoveUp
-from eventloom.plans.targets import EVENT_COLUMN, Target, plan_targets
+from eventloom.plans.targets import EVENT_COLUMN, KEY_CHECK, LINEAGE_COLUMNS, Target, plan_targets
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.warehouse import Warehouse
 
 # What a load needs of a shredded event.
 LOAD_INPUTS = (*POSITION, f"{ARRIVAL_TURN} AS turn", "event_id", "offers", "moves")
 
+KEY_COLLISIONS = "key_collisions"
+
+_ROW_ORDER = "struct(turn, spec_no, row_no)"
+_NO_CHECK = "CAST(NULL AS BIGINT)"
+
 
 class Loader:
-    """Loads one batch into all targets, or `only` some, on top of what earlier batches left."""
-
-    def __init__(
-        self,
-        mapping: Mapping,
-        warehouse: Warehouse,
-        batch: int = 0,
-        only: Collection[str] | None = None,
-    ):
+    """Loads one batch into all targets, on top of their seeds and of what earlier batches left.
+
+    Only new rows are written. A key that moves up into an older row is kept as an amendment.
+    """
+
+    def __init__(self, mapping: Mapping, warehouse: Warehouse, batch: int):
         self._warehouse = warehouse
         self._batch = batch
         self._existing = warehouse.read_existing(mapping.targets, before=batch)
-        targets = plan_targets(mapping, self._existing, warehouse.unique_keys)
-        self.targets = [target for target in targets if only is None or target.name in only]
+        self.targets = plan_targets(mapping, self._existing, warehouse.unique_keys)
 
     def load(self, events: DataFrame, scratch: Scratch) -> DataFrame:
         """Writes every target from events with the `LOAD_INPUTS`, in the order of their `turn`.
@@ -51,38 +52,43 @@ class Loader:
         place of the first attempt.
         """
         spark = events.sparkSession
-        inserted, moves = concurrently(
+        judged, moves = concurrently(
             spark,
             [
-                lambda: scratch.keep(self._insertable(events)),
+                lambda: scratch.keep(self._judged(events)),
                 lambda: scratch.keep(self._moves(events)),
             ],
         )
-        concurrently(spark, [partial(self._write, one, inserted, moves) for one in self.targets])
+        inserted = judged.where("is_new")
+        writes = [partial(self._write, target, inserted, moves) for target in self.targets]
+        concurrently(spark, [*writes, partial(self._set_collisions_aside, events, judged)])
         return inserted
 
     def unload(self) -> None:
         """Takes the batch's rows and move-ups out of every target again."""
-        withdraw = partial(self._warehouse.withdraw, batch=self._batch)
-        concurrently(self._warehouse.spark, [partial(withdraw, one.name) for one in self.targets])
+        tables = [name for one in self.targets for name in (one.name, amendments_of(one.name))]
+        tables.append(KEY_COLLISIONS)
+        withdrawals = [partial(self._warehouse.withdraw, name, self._batch) for name in tables]
+        concurrently(self._warehouse.spark, withdrawals)
+
+    def count(self, events: DataFrame, inserted: DataFrame) -> DataFrame:
+        """Per table that a load offered rows: how many, and those it took and their events."""
+        table = [self._table_name()]
+        offers = events.selectExpr("explode(offers.spec_no) AS spec_no")
+        offered = aggregate(offers, table, "count(*) AS n_offered")
+        taken = ("count(*) AS n_inserted", "count(DISTINCT turn) AS n_events")
+        return offered.join(aggregate(inserted, table, *taken), "table_name", "left").fillna(0)
 
-    def report(self, events: DataFrame, inserted: DataFrame) -> DataFrame:
-        """Per table that a load offered rows: how many it took and ignored, and now holds."""
-        names = {no: sql.literal(target.name) for target in self.targets for no in target.specs}
-        table = [f"{sql.choose('spec_no', names, sql.literal(None))} AS table_name"]
-        offered = events.selectExpr("explode(offers.spec_no) AS spec_no")
+    def report(self, counts: DataFrame) -> DataFrame:
+        """The counts of any number of complete loads added up, with the rows each table now has."""
+        totals = (f"sum({name}) AS {name}" for name in ("n_offered", "n_inserted", "n_events"))
         written = [
             self._warehouse.read(one.name).selectExpr(f"{sql.literal(one.name)} AS table_name")
             for one in self.targets
         ]
-        taken = ("count(*) AS n_inserted", "count(DISTINCT turn) AS n_events")
-        after = union_all(written or [inserted.selectExpr(*table)])
-        counts = (
-            aggregate(offered, table, "count(*) AS n_offered")
-            .join(aggregate(inserted, table, *taken), "table_name", "left")
-            .join(aggregate(after, ["table_name"], "count(*) AS n_after"), "table_name", "left")
-        )
-        return counts.fillna(0).selectExpr(
+        sizes = aggregate(union_all(written or [counts]), ["table_name"], "count(*) AS n_after")
+        summed = aggregate(counts, ["table_name"], *totals).join(sizes, "table_name", "left")
+        return summed.fillna(0).selectExpr(
             "table_name",
             "n_offered",
             "n_inserted",
@@ -91,29 +97,67 @@ class Loader:
             "n_after",
         )
 
-    def _insertable(self, events: DataFrame) -> DataFrame:
-        """All rows of the targets without a unique key, and the rows with a new key of the rest."""
+    def _judged(self, events: DataFrame) -> DataFrame:
+        """The rows that are to be inserted (`is_new`), and those that mark a shared surrogate."""
+        rows = self._offered(events)
+        keyed = [no for target in self.targets if target.unique_key for no in target.specs]
+        keyless = rows.where(~F.col("spec_no").isin(keyed)).selectExpr("*", "true AS is_new")
+        firsts = self._first_of_each_key(rows.where(F.col("spec_no").isin(keyed)))
+        judged = keyless.unionByName(firsts, allowMissingColumns=True)
+        return judged.drop("row_no", "row_key", "key_check").sortWithinPartitions("spec_no")
+
+    def _offered(self, events: DataFrame) -> DataFrame:
+        """The events' rows, each with its `row_key` and the `key_check` of a surrogate."""
+        keys, checks = {}, {}
+        for number, target in enumerate(self.targets):
+            if target.unique_key:
+                key = _tagged(number, target.value(target.unique_key))
+                keys |= dict.fromkeys(target.specs, key)
+                checks |= target.key_checks()
         offers = events.selectExpr(*POSITION, "turn", "posexplode(offers) AS (row_no, row)")
-        rows = offers.selectExpr(*POSITION, "turn", "row_no", "row.*")
-        keyed = [target for target in self.targets if target.unique_key]
-        has_key = F.col("spec_no").isin([spec_no for target in keyed for spec_no in target.specs])
-        insertable = rows.where(~has_key).unionByName(self._new_keys(rows.where(has_key), keyed))
-        return insertable.drop("row_no").sortWithinPartitions("spec_no")
-
-    def _new_keys(self, rows: DataFrame, targets: list[Target]) -> DataFrame:
-        """The rows whose key is neither null, nor stored, nor taken by an earlier row."""
-        keys, stored = {}, []
-        for number, target in enumerate(targets):
-            offered = _tagged(number, target.value(target.unique_key))
-            keys.update(dict.fromkeys(target.specs, offered))
+        return offers.selectExpr(*POSITION, "turn", "row_no", "row.*").selectExpr(
+            "*",
+            f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key",
+            f"{sql.choose('spec_no', checks, _NO_CHECK)} AS key_check",
+        )
+
+    def _first_of_each_key(self, rows: DataFrame) -> DataFrame:
+        """The first row of each key that isn't stored, or that is `shared` by two texts."""
+        stored = [no_rows(rows.sparkSession, "taken string, since binary, taken_check bigint")]
+        for number, target in enumerate(self.targets):
             table = self._existing.get(target.name)
             if table is not None and target.unique_key in table.columns:
                 taken = _tagged(number, sql.identifier(target.unique_key))
-                stored.append(table.selectExpr(f"{taken} AS row_key"))
-        keyed = rows.selectExpr("*", f"{sql.choose('spec_no', keys, sql.literal(None))} AS row_key")
-        first = first_per(keyed, ["row_key"], "struct(turn, spec_no, row_no)")
-        new = first.join(union_all(stored), "row_key", "left_anti") if stored else first
-        return new.dropna(subset="row_key").drop("row_key")
+                check = KEY_CHECK if KEY_CHECK in table.columns else _NO_CHECK
+                held = table.selectExpr(taken, stored_turn(table), check)
+                stored.append(held.toDF(*stored[0].columns))
+        first = aggregate(
+            rows,
+            ["row_key"],
+            f"min_by(struct({', '.join(rows.drop('row_key').columns)}), {_ROW_ORDER}) AS first",
+            "min(key_check) <> max(key_check) AS is_mixed",
+        ).select("row_key", "is_mixed", "first.*")
+        shared = "struct(row_key, IF(taken IS NULL, key_check, taken_check) AS holder)"
+        judged = first.join(union_all(stored), F.expr("row_key = taken AND since < turn"), "left")
+        return judged.selectExpr(
+            *rows.columns,
+            "taken IS NULL AND row_key IS NOT NULL AS is_new",
+            f"IF(is_mixed OR key_check <> taken_check, {shared}, NULL) AS shared",
+        ).where("is_new OR shared IS NOT NULL")
+
+    def _set_collisions_aside(self, events: DataFrame, judged: DataFrame) -> None:
+        """Keeps the rows that are ignored only because another key text has their surrogate."""
+        shared = judged.where("shared.row_key IS NOT NULL").select("shared.*")
+        if shared.isEmpty():
+            self._warehouse.withdraw(KEY_COLLISIONS, self._batch)
+            return
+        lost = lookup(self._offered(events), shared, "row_key").where("key_check <> holder")
+        described = lost.selectExpr(*POSITION, self._table_name(), "texts")
+        self._warehouse.append(KEY_COLLISIONS, described, self._batch)
+
+    def _table_name(self) -> str:
+        names = {no: sql.literal(target.name) for target in self.targets for no in target.specs}
+        return f"{sql.choose('spec_no', names, sql.literal(None))} AS table_name"
 
     def _moves(self, events: DataFrame) -> DataFrame:
         """The last key that each spec moves up, per event id and value of the parent."""
@@ -131,22 +175,26 @@ class Loader:
 
     def _write(self, target: Target, inserted: DataFrame, moves: DataFrame) -> None:
         new = _moved_up(typed_rows(inserted, target, "turn AS _turn"), target, moves)
+        self._warehouse.append(target.name, new, self._batch)
         existing = self._existing.get(target.name)
-        if existing is None or self._stays_as_written(existing, target, moves):
-            self._warehouse.append(target.name, new, self._batch)
-            return
-        widened = existing.unionByName(new.limit(0), allowMissingColumns=True)
-        kept = _moved_up(widened.selectExpr("*", f"{BEFOREHAND} AS _turn"), target, moves)
-        self._warehouse.replace(target.name, kept.unionByName(new), self._batch)
-
-    def _stays_as_written(self, existing: DataFrame, target: Target, moves: DataFrame) -> bool:
-        """Whether the warehouse holds the table's earlier rows, and no key moves up into them."""
-        if self._warehouse.last_batch(target.name, before=self._batch) is None:
-            return False
-        if not target.move_ups or EVENT_COLUMN not in existing.columns:
-            return True
+        if target.move_ups and existing is not None:
+            widened = existing.unionByName(new.limit(0), allowMissingColumns=True)
+            self._amend(widened.selectExpr("*", f"{stored_turn(widened)} AS _turn"), target, moves)
+
+    def _amend(self, existing: DataFrame, target: Target, moves: DataFrame) -> None:
+        """Records the keys that move up into older rows, which have the id of one of the events."""
         movers = moves.selectExpr(f"event_id AS {EVENT_COLUMN}")
-        return with_match(existing, movers, EVENT_COLUMN).isEmpty()
+        reached = with_match(existing, movers, EVENT_COLUMN)
+        if reached.isEmpty():
+            self._warehouse.withdraw(amendments_of(target.name), self._batch)
+            return
+        move_ups = target.move_ups.values()
+        origin = [*LINEAGE_COLUMNS, *(move_up.match_column for move_up in move_ups)]
+        which = {EVENT_COLUMN, *([target.unique_key] if target.unique_key else origin)}
+        values = {move_up.set_column for move_up in move_ups}
+        changed = _moved_up(reached, target, moves)
+        changes = as_amendments(changed, sorted(which), sorted(values), self._batch)
+        self._warehouse.append(amendments_of(target.name), changes, self._batch)
 
 
 def _tagged(target_no: int, key: str) -> str:

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from eventloom.functions.coerce import SPARK_TYPES
 from eventloom.functions.sql import literal, struct
 from eventloom.operators.chains import follow_chains
-from eventloom.operators.frames import aggregate, union_all
+from eventloom.operators.frames import (
+    MAX_CONFIGURATION_ROWS,
+    aggregate,
+    collect_configuration,
+    union_all,
+)
 from eventloom.plans.mapping import SPEC_KEY, Mapping
 from eventloom.sources.scratch import Scratch
 
-# The most rows that a mapping may have. It is configuration, and becomes part of the query plan.
-MAX_FIELDS = 100_000
-
 _TEXT_COLUMNS = (
     "field_id entity_name domain_name node_level table_name attribute_name logical_datatype "
     "parent_column is_key_gen feild_for_key key_transfer is_key_moveup field_for_entity_transfer "
@@ -72,12 +74,9 @@ def clean_fields(mapping_table: DataFrame) -> DataFrame:
     )
 
 
-def load_mapping(mapping_table: DataFrame) -> Mapping:
+def load_mapping(mapping_table: DataFrame, max_rows: int = MAX_CONFIGURATION_ROWS) -> Mapping:
     """The mapping as the specs that drive shredding, reference checks and loading."""
-    fields = clean_fields(mapping_table).limit(MAX_FIELDS + 1).collect()
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The mapping has more than {MAX_FIELDS} rows.")
-    return Mapping.from_fields(fields)
+    return Mapping.from_fields(collect_configuration(clean_fields(mapping_table), max_rows))
 
 
 def spec_roots(fields: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ messages (is the id finished, the entity created, the reference loaded?) becomes
 `sequencing`, which only ever shuffles ids and keys.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from eventloom.functions import sql
@@ -15,14 +13,15 @@ from eventloom.operators.audit import finishes
 from eventloom.operators.facts import WatchedColumns
 from eventloom.operators.frames import union_all
 from eventloom.operators.sequencing import FORBIDS, GIVES, NEEDS, claim
+from eventloom.operators.skew import keys_near
 from eventloom.operators.validation import CreationRule
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.targets import Target
 from eventloom.sources.scratch import Scratch
-from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
+from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE, FINISHED_IDS
 
-# What the outputs need of a message besides its outcome. A job pays only for those it names.
-DETAILS = {
+# What the outputs need of a message besides its outcome.
+_DETAILS = {
     "bad_values": "bad_values",
     "header": documents.HEADER,
     "notice": f"IF(load_status = 'OK', {documents.notice('event_time')}, NULL)",
@@ -39,7 +38,8 @@ _PUBLISHED = "concat('published:', hex(turn))"
 class Router:
     """Routes messages by one mapping, starting from one state of the tables.
 
-    `stored` holds the audit trail, the exclusion list and the tables that are looked up.
+    `stored` holds the audit trail, perhaps further finished ids, the exclusion list and the tables
+    that are looked up.
     """
 
     def __init__(
@@ -52,7 +52,6 @@ class Router:
     ):
         self._mapping = mapping
         self._stored = stored
-        self._audit = stored[AUDIT_TABLE]
         self._exclusions = stored[EXCLUSION_TABLE]
         self._creation = creation_rule
         self._rules = references.live_rules(mapping, stored, every_reference)
@@ -60,15 +59,22 @@ class Router:
         looked_up = [creation_rule, *(rule for _, rule in self._rules)]
         self._watched = WatchedColumns(((rule.table, rule.column) for rule in looked_up), targets)
 
-    def examine(
-        self, messages: DataFrame, details: Collection[str] = (), to_load: Collection[str] = ()
-    ) -> DataFrame:
-        """Parses and shreds each message once, keeping its `claims` and the named `DETAILS`.
+    def examine(self, messages: DataFrame, unsendable: str) -> DataFrame:
+        """Parses and shreds each message once, keeping its `claims` and all that outputs need.
 
-        A message is `viable` if it will be published provided that all its claims hold. For the
-        tables `to_load`, it also has the `offers` and `moves` that a `Loader` needs.
+        A message is `viable` if it will be published provided that all its claims hold. It also has
+        the `offers` and `moves` for a `Loader`. `unsendable` says whose notice would be refused.
         """
-        mapping = self._mapping.for_judging(except_tables={*self._watched.tables, *to_load})
+        details = [f"{value} AS {name}" for name, value in _DETAILS.items()]
+        return self._assess(messages, self._mapping, unsendable, *details, "offers", "moves")
+
+    def judge(self, messages: DataFrame) -> DataFrame:
+        """`examine`, with just what `decide` needs."""
+        return self._assess(messages, self._mapping.for_judging(self._watched.tables), "false")
+
+    def _assess(
+        self, messages: DataFrame, mapping: Mapping, unsendable: str, *details: str
+    ) -> DataFrame:
         opened = shredding.open_shredded(messages, mapping).selectExpr(
             "*",
             f"{self._find(self._rules)} AS references",
@@ -87,9 +93,9 @@ class Router:
             "row_count",
             "event_time",
             f"{self._watched.offered('offers')} AS row_facts",
-            *(f"{DETAILS[name]} AS {name}" for name in details),
-            *shredding.load_of(mapping, to_load),
-        )
+            "octet_length(msg_value) AS value_bytes",
+            *details,
+        ).selectExpr("*", f"event_time IS NOT NULL AND NOT {unsendable} AS is_sendable")
         return validation.flag_excluded(assessed, self._exclusions).selectExpr(
             "*",
             f"{self._claims()} AS claims",
@@ -102,9 +108,10 @@ class Router:
         While notices can't be published no event finishes, so none sees another's rows or id.
         """
         steps = examined.selectExpr("turn", f"viable AND {can_publish} AS viable", "claims")
-        all_steps = steps.union(_row_steps(examined)) if self._watched.has_non_key else steps
-        finished = finishes(self._audit).selectExpr(f"{_FINISHED} AS fact")
-        stored = union_all([finished, *self._watched.stored(self._stored)])
+        row_steps = [_row_steps(examined)] if self._watched.has_non_key else []
+        row_steps += self._watched.deliveries(self._stored)
+        all_steps = union_all(rows.toDF(*steps.columns) for rows in [steps, *row_steps])
+        stored = union_all([self._finished(examined), *self._watched.stored(self._stored)])
         given = sequencing.first_given(all_steps, stored, scratch)
         failed = scratch.keep(sequencing.first_failed_claim(steps, given))
         failure = f"references[failed_claim - {_FIRST_REFERENCE}]"
@@ -116,6 +123,12 @@ class Router:
             f"IF(outcome = 'SUSPENSE', {failure}, NULL) AS failure",
         )
 
+    def _finished(self, examined: DataFrame) -> DataFrame:
+        """The finished ids that may be among those of the messages, as facts."""
+        sources = [finishes(self._stored[AUDIT_TABLE]), self._stored.get(FINISHED_IDS)]
+        near = keys_near(examined, "event_id", sources)
+        return near.selectExpr(f"{_FINISHED} AS fact", f"{sequencing.BEFOREHAND} AS turn")
+
     def _claims(self) -> str:
         """An event forbids its id and what it creates, needs its references, and gives its rows."""
         created = self._watched.fact(self._creation.table, self._creation.column, "created_key")
@@ -135,7 +148,7 @@ def _outcome(failed_claim: str, can_publish: str) -> str:
     return f"""coalesce(refusal, {invalid}, CASE
         WHEN {failed_claim} IS NOT NULL THEN 'SUSPENSE'
         WHEN load_status <> 'OK' THEN 'DB_INSERT_ERR'
-        WHEN event_time IS NULL OR NOT {can_publish} THEN 'KAFKA_ERR'
+        WHEN NOT is_sendable OR NOT {can_publish} THEN 'KAFKA_ERR'
         ELSE 'PUBLISHED'
     END)"""
 

@@ -4,11 +4,12 @@ A step has a `turn` and makes `claims` about facts (strings). It is accepted if
 it NEEDS, and none that it FORBIDS, was stored beforehand or given by an accepted earlier step.
 If accepted, it GIVES its own facts.
 
-Most steps give nothing that a later one asks about, and joins alone decide those. The rest are
-cut into blocks of consecutive turns. One task sweeps each block and decides every step that
-doesn't wait on an earlier block, however long the chain that leads to it. Joins then carry the
-decisions across blocks, and the shrinking remainder is swept again. The first block is always
-decided whole, so there are no more passes than blocks, nor than the longest chain has steps.
+Most steps give nothing that a later one asks about, and joins alone decide those. So they do
+for the steps that ask about nothing which is still open. Only the contested rest is cut into
+blocks of consecutive turns. One task sweeps each block and decides every step that doesn't wait on
+an earlier block, however long the chain that leads to it. Joins then carry the decisions across
+blocks, and the shrinking remainder is swept again. The first block is always decided whole, so
+there are no more passes than blocks, nor than the longest chain has steps.
 """
 
 import math
@@ -23,6 +24,7 @@ from eventloom.functions import sql, times
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.operators.skew import lookup, with_match
 from eventloom.sources.scratch import Scratch
+from eventloom.sources.tables import DELIVERED_AT
 
 NEEDS, FORBIDS, GIVES = 0, 1, 2
 
@@ -39,6 +41,13 @@ def turn(*numbers: str) -> str:
 ARRIVAL_TURN = turn(times.epoch_micros("received_at"), "msg_partition", "msg_offset")
 
 
+def stored_turn(table: DataFrame) -> str:
+    """The turn in which a stored row came: before the messages of that instant, or before all."""
+    if DELIVERED_AT not in table.columns:
+        return BEFOREHAND
+    return f"coalesce({turn(times.epoch_micros(DELIVERED_AT))}, {BEFOREHAND})"
+
+
 def claim(role: int, fact: str) -> str:
     """One element of a step's `claims`."""
     return sql.struct(role=str(role), fact=fact)
@@ -50,24 +59,31 @@ def first_given(
     """For the facts that steps ask about, the turn in which they came true: `(fact, given_at)`.
 
     `steps` has `turn`, `claims` and `viable`; a step that isn't viable asks but is never
-    accepted. `stored` has one column, `fact`, and may be far larger than `steps`.
+    accepted. `stored` has `fact` and `turn`, and may be far larger than `steps`.
     `steps_per_block` bounds what one task has to remember.
     """
     ledger = scratch.keep(_open_ledger(steps, stored))
     given = [ledger.where("given_at IS NOT NULL").select("fact", "given_at")]
-    undecided = steps.where("viable")
-    while n_undecided := undecided.count():
-        n_blocks = math.ceil(n_undecided / steps_per_block)
-        swept = scratch.keep(_sweep(_without_repeats(_narrow(undecided, ledger)), n_blocks))
-        gifts = swept.selectExpr("turn", "accepted", "inline(claims)").where(f"role = {GIVES}")
+    is_uncontested = f"forall(claims, one -> one.role = {GIVES})"
+    judged = scratch.keep(
+        _without_repeats(_narrow(steps.where("viable"), ledger)).selectExpr(
+            "*", f"IF({is_uncontested}, true, NULL) AS accepted"
+        )
+    )
+    while True:
+        gifts = judged.selectExpr("turn", "accepted", "inline(claims)").where(f"role = {GIVES}")
         given.append(gifts.where("accepted").selectExpr("fact", "turn AS given_at"))
-        undecided = swept.where("accepted IS NULL")
+        contested = judged.where("accepted IS NULL")
+        if not (n_contested := contested.count()):
+            break
         ledger = aggregate(
             gifts,
             ["fact"],
             "min(IF(accepted, turn, NULL)) AS given_at",
             "min(IF(accepted IS NULL, turn, NULL)) AS first_offer",
         )
+        n_blocks = math.ceil(n_contested / steps_per_block)
+        judged = scratch.keep(_sweep(_without_repeats(_narrow(contested, ledger)), n_blocks))
     return aggregate(union_all(given), ["fact"], "min(given_at) AS given_at")
 
 
@@ -89,9 +105,7 @@ def _open_ledger(steps: DataFrame, stored: DataFrame) -> DataFrame:
     """
     claims = steps.selectExpr("turn", "viable", "inline(claims)").where("fact IS NOT NULL")
     known = with_match(stored, claims.where(f"role <> {GIVES}"), "fact")
-    mentions = claims.unionByName(
-        known.selectExpr("fact", f"{BEFOREHAND} AS turn"), allowMissingColumns=True
-    )
+    mentions = claims.unionByName(known, allowMissingColumns=True)
     ledger = aggregate(
         mentions,
         ["fact"],

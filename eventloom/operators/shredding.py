@@ -4,12 +4,9 @@ All of an event's rows are made in the task that parsed it, as one array, so shr
 verdict on whether the event can be loaded need no shuffle.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions import sql
 from eventloom.operators.envelope import POSITION, open_messages
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.rows import gather_rows, read_rows
@@ -61,15 +58,6 @@ def shred(messages: DataFrame, mapping: Mapping) -> DataFrame:
     return open_shredded(messages, mapping).where("refusal IS NULL")
 
 
-def load_of(mapping: Mapping, tables: Collection[str]) -> list[str]:
-    """A shredded event's `offers` and `moves`, cut down to the specs that feed these tables."""
-    feeding = [spec.feeds(tables) for spec in mapping.row_specs]
-    if all(feeding):
-        return ["offers", "moves"]
-    is_kept = f"{sql.constant(feeding, 'array<boolean>')}[row.spec_no]"
-    return [f"filter({name}, row -> {is_kept}) AS {name}" for name in ("offers", "moves")]
-
-
 def sound_rows(shredded: DataFrame) -> DataFrame:
     """The rows of shredded events that are neither blank nor hold a bad value."""
     return shredded.selectExpr(*POSITION, f"inline({_sound_rows('spec_no', 'indexes', 'texts')})")

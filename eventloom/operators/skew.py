@@ -1,19 +1,24 @@
 """Per-key operations that hold up when one key has a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.sql import identifier
-from eventloom.operators.frames import aggregate
+from eventloom.operators.frames import aggregate, union_all
 from eventloom.sources.scratch import Scratch
 
 # With this many splits for each core, the slow and the fast ones even out.
 _ENOUGH_SPLITS_PER_CORE = 4
 
+# Enough for each style of key to have a range of its own.
+_KEY_RANGES = 16
+
 # How two partial results of an aggregate combine; either may be null.
 _COMBINE = {
     "min": "least({}, {})",
@@ -75,6 +80,20 @@ def without_match(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return _join_unique(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def keys_near(rows: DataFrame, key: str, tables: Iterable[DataFrame | None]) -> DataFrame:
+    """The values of a string column in some tables, at least all those that `rows` has too.
+
+    The keys of `rows` are covered by a few ranges, one for each length and initial. Where keys rise
+    with time, the scans skip nearly all older files by them. A database might sort texts in another
+    way than Spark does, so a table that isn't files is read whole.
+    """
+    style = f"pmod(hash(length({key}), left({key}, 1)), {_KEY_RANGES})"
+    ranges = aggregate(rows.dropna(subset=key), [style], f"min({key})", f"max({key})").collect()
+    is_near = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+    keys = (table.select(key) for table in tables if table is not None)
+    return union_all(some.where(is_near) if some.inputFiles() else some for some in keys)
+
+
 def _join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spark broadcasts the table if it is small, and otherwise splits the hot keys of `rows`.
 
@@ -86,7 +105,11 @@ def _join_unique(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: str, scratch: Scratch, **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str | Sequence[str],
+    scratch: Scratch,
+    **measures: Running,
 ) -> DataFrame:
     """Adds aggregates over each row's predecessors, by `order`, among the rows of its key.
 
@@ -95,10 +118,10 @@ def with_running(
     over the ranges' totals. Keys must not be null, and `rows` should be cheap to read twice. With
     no keys, all rows are one sequence.
     """
-    piece = [*keys, "range_no"]
+    piece, order = [*keys, "range_no"], [order] if isinstance(order, str) else order
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     across = f"PARTITION BY {', '.join(keys) or 'range_no < 0'} ORDER BY range_no {earlier}"
-    within = f"PARTITION BY {', '.join(piece)} ORDER BY {order} {earlier}"
+    within = f"PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order)} {earlier}"
     totals, carried, running = [], [], []
     for name, (function, value) in measures.items():
         totals.append(f"{function}({value}) AS {name}")
@@ -107,7 +130,7 @@ def with_running(
         running.append(f"{_COMBINE[function].format(f'carried_{name}', local)} AS {name}")
 
     # Written, because the bounds of the ranges come from a sample and both windows must share them.
-    ranges = rows.repartitionByRange(*keys, F.expr(order))
+    ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     ranges = scratch.keep(ranges.withColumn("range_no", F.spark_partition_id()))
     carry = aggregate(ranges, piece, *totals).selectExpr(*piece, *carried)
     return ranges.join(carry, piece).selectExpr(*rows.columns, *running)

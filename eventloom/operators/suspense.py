@@ -8,11 +8,14 @@ from eventloom.operators import references, sequencing, shredding
 from eventloom.operators.facts import WatchedColumns
 from eventloom.operators.frames import aggregate, union_all
 from eventloom.operators.loading import LOAD_INPUTS
-from eventloom.operators.skew import first_per, lookup
+from eventloom.operators.skew import first_per, lookup, with_match, without_match
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.targets import Target
 from eventloom.sources.scratch import Scratch
 
+# Every event has this need, which is met from the start, so that none is without one.
+_NO_NEED = "''"
+
 
 def rank_missing_keys(checked: DataFrame) -> DataFrame:
     """The values that events fail on first, ranked within each table by the ids they hold up."""
@@ -45,8 +48,9 @@ def release_until_stable(
     """Each parked event with the `wave` that releases it, or null, ready for `Loader.load`.
 
     The first wave releases the events whose references are stored. Each further one releases
-    those whose references the waves before it load. The waves pass on nothing but keys; `turn`
-    orders the events so that a single load at the end equals one after every wave.
+    those whose references the waves before it load. The needs are written once, and a wave writes
+    only those that it meets. `turn` orders the events so that a single load at the end equals one
+    after every wave.
     """
     rules = references.live_rules(mapping, stored)
     watched = WatchedColumns(((rule.table, rule.column) for _, rule in rules), targets)
@@ -60,40 +64,56 @@ def release_until_stable(
         )
     )
 
-    waiting = events.select("turn", "missing", "row_facts")
-    known = watched.stored(stored) or [events.selectExpr("event_id AS fact").limit(0)]
-    arrived, waves = union_all(known), []
-    for wave in count(1):
-        judged = scratch.keep(_strike_off(waiting, arrived))
-        released, waiting = judged.where("size(missing) = 0"), judged.where("size(missing) > 0")
-        waves.append(released.selectExpr("turn", f"{wave} AS wave"))
-        if released.where("size(row_facts) > 0").isEmpty():
-            break
-        loaded = released.selectExpr("turn", "inline(row_facts)")
-        if watched.has_non_key:
-            loaded = scratch.keep(_inserted(loaded, union_all(known)))
-        arrived = loaded.selectExpr("explode(facts) AS fact")
-        known.append(arrived)
-
-    return events.join(scratch.keep(union_all(waves)), "turn", "left").selectExpr(
+    nothing = events.selectExpr("event_id AS fact").limit(0)
+    known = union_all([nothing, *(facts.select("fact") for facts in watched.stored(stored))])
+    rows = events.selectExpr("turn", "inline(row_facts)")
+    if watched.has_non_key:
+        rows = without_match(rows, known.toDF("key_fact"), "key_fact")
+    rows = scratch.keep(rows)
+    needs = scratch.keep(_open_needs(events, rows, known, scratch))
+
+    with Scratch(messages.sparkSession) as ledger:
+        # The ledger has a row for each need that is met, with the first wave that may rely on it.
+        added = ledger.keep(needs.where(f"fact = {_NO_NEED}").selectExpr("*", "1 AS wave"))
+        for wave in count(1):
+            met = ledger.all_kept(added.schema)
+            released = _released(met)
+            if added.isEmpty():
+                break
+            loaded = _inserted(rows.join(released, "turn"), watched.has_non_key)
+            arrived = loaded.where(f"wave = {wave}").selectExpr("explode(facts) AS fact")
+            newly_met = with_match(needs, without_match(arrived, met, "fact"), "fact")
+            added = ledger.keep(newly_met.selectExpr(*needs.columns, f"{wave + 1} AS wave"))
+        waves = scratch.keep(released)
+
+    return events.join(waves, "turn", "left").selectExpr(
         "* EXCEPT (turn, missing, row_facts)", f"concat({sequencing.turn('wave')}, turn) AS turn"
     )
 
 
-def _strike_off(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The waiting events, with the facts that arrived taken out of `missing`."""
-    needs = waiting.selectExpr("turn", "row_facts", "posexplode_outer(missing) AS (need_no, fact)")
-    met = arrived.distinct().selectExpr("fact", "true AS is_met")
-    return aggregate(
-        lookup(needs, met, "fact"),
-        ["turn"],
-        "collect_list(IF(need_no IS NULL OR is_met, NULL, struct(fact))).fact AS missing",
-        "any_value(row_facts) AS row_facts",
-    )
+def _open_needs(
+    events: DataFrame, rows: DataFrame, known: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Each `fact` that an event lacks, of `n_needs`. One that lacks what no row offers has none."""
+    wanted = f"explode(array_distinct(array_append(missing, {_NO_NEED}))) AS fact"
+    offered = rows.selectExpr("explode(facts) AS fact", "true AS is_offered").distinct()
+    lacking = without_match(events.selectExpr("turn", wanted), known, "fact")
+    lacking = scratch.keep(lookup(lacking, offered, "fact"))
+    has_hope = f"bool_and(is_offered IS TRUE OR fact <=> {_NO_NEED}) AS has_hope"
+    hopeful = aggregate(lacking, ["turn"], "count(*) AS n_needs", has_hope).where("has_hope")
+    return lacking.join(hopeful, "turn").select("turn", "fact", "n_needs")
+
+
+def _released(met: DataFrame) -> DataFrame:
+    """The events with all their needs met, each with the `wave` that meets the last."""
+    counted = aggregate(met, ["turn", "n_needs"], "count(*) AS n_met", "max(wave) AS wave")
+    return counted.where("n_met = n_needs").select("turn", "wave")
 
 
-def _inserted(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The offered rows that aren't ignored for their key."""
-    first = first_per(rows.dropna(subset="key_fact"), ["key_fact"], "struct(turn, spec_no, row_no)")
-    new = first.join(known.withColumnRenamed("fact", "key_fact"), "key_fact", "left_anti")
-    return new.unionByName(rows.where("key_fact IS NULL"))
+def _inserted(rows: DataFrame, keys_matter: bool) -> DataFrame:
+    """The rows of released events, without those that are ignored for their key if that matters."""
+    if not keys_matter:
+        return rows
+    order = "struct(wave, turn, spec_no, row_no)"
+    first = first_per(rows.dropna(subset="key_fact"), ["key_fact"], order)
+    return first.unionByName(rows.where("key_fact IS NULL"))

@@ -21,6 +21,12 @@ LINEAGE_COLUMNS = {
     "src_offset": ("msg_offset", "bigint"),
 }
 
+# A target with a surrogate as its unique key also gains a checksum of that key's text, which tells
+# a repeated key from two texts that share a surrogate by chance.
+KEY_CHECK = "src_key_check"
+
+BOOKKEEPING_COLUMNS = (*LINEAGE_COLUMNS, KEY_CHECK)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -42,6 +48,8 @@ class Target:
         """The typed value of a column in a shredded row; null if the row's spec lacks it."""
         if name in LINEAGE_COLUMNS:
             return LINEAGE_COLUMNS[name][0]
+        if name == KEY_CHECK:
+            return sql.choose(spec_no, self.key_checks(texts), "CAST(NULL AS BIGINT)")
         column_type = self.column_types[name]
         by_spec = {}
         for number, spec in self.specs.items():
@@ -53,6 +61,15 @@ class Target:
             return by_spec.popitem()[1]
         return sql.choose(spec_no, by_spec, f"CAST(NULL AS {column_type})")
 
+    def key_checks(self, texts: str = "texts") -> dict[int, str]:
+        """The checksum of a shredded row's key text, by the specs whose key is a surrogate."""
+        places = {number: spec.column_no(self.unique_key) for number, spec in self.specs.items()}
+        return {
+            number: f"crc32({texts}[{place}])"
+            for number, place in places.items()
+            if place is not None and self.specs[number].columns[place].is_surrogate_key
+        }
+
     def projection(self) -> list[str]:
         """The expressions that turn a shredded row into a row of this table."""
         return [f"{self.value(name)} AS {sql.identifier(name)}" for name in self.column_types]
@@ -85,7 +102,10 @@ def plan_targets(
             types.setdefault(move_up.set_column, "bigint")
         generated = next((column.name for column in columns if column.is_unique_key), None)
         types.update({name: column_type for name, (_, column_type) in LINEAGE_COLUMNS.items()})
-        targets.append(Target(name, specs, types, unique_keys.get(name, generated), move_ups))
+        unique_key = unique_keys.get(name, generated)
+        if any(column.name == unique_key and column.is_surrogate_key for column in columns):
+            types[KEY_CHECK] = "bigint"
+        targets.append(Target(name, specs, types, unique_key, move_ups))
     return targets
 
 

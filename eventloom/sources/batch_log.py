@@ -1,38 +1,61 @@
 """Which batches are complete in all the tables of a warehouse."""
 
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 
+from pyspark.sql import SparkSession
+
 from eventloom.sources import files
-from eventloom.sources.warehouse import Warehouse
 
 
 class BatchLog:
-    """One small file per complete batch, named by the batch's number and by its label.
+    """One small file for each complete batch, `<number>/<label>`, and an index by label.
 
-    The number orders the batches, whichever job they come from. The label says which input a batch
-    was, so that a job can tell whether it has done that input already.
+    The number orders the batches, whichever job they come from, and leaves no gaps. The label says
+    which input a batch was, so that a job can tell whether it has done that input already. Nothing
+    here ever lists all batches.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._folder = f"{warehouse.root}/_batches"
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._n_known = 0
 
-    def next_number(self) -> int:
-        """The number above all complete batches. What is written under it doesn't count yet."""
-        return 1 + max(self._numbers().values(), default=-1)
+    def is_kept(self) -> bool:
+        """Whether any job has begun a batch here."""
+        return self._n_known > 0 or files.exists(self._spark, self._folder)
 
-    def number_of(self, label: str) -> int | None:
-        """The number of the complete batch with this label, if there is one."""
-        return self._numbers().get(_digest(label))
+    @contextmanager
+    def new_batch(self, label: str | None = None) -> Iterator[int]:
+        """Gives a new batch its number, and records it as complete unless its work fails."""
+        number, label = self.next_number(), label or uuid.uuid4().hex
+        files.write_bytes(self._spark, f"{self._folder}/labels/{_digest(label)}/{number}", b"")
+        yield number
+        self.complete(number, label)
 
     def complete(self, number: int, label: str) -> None:
         """Records that all of a batch is written."""
-        path = f"{self._folder}/{number:010d}-{_digest(label)}"
-        files.write_bytes(self._spark, path, label.encode())
+        files.write_bytes(self._spark, f"{self._folder}/{number}/{_digest(label)}", label.encode())
+
+    def next_number(self) -> int:
+        """The number above all complete batches, found by doubling a step and then halving it."""
+        known, step = self._n_known, 1
+        while self._labels(known + step - 1):
+            known, step = known + step, 2 * step
+        unknown = range(known, known + step - 1)
+        self._n_known = known + bisect_left(unknown, True, key=lambda no: not self._labels(no))
+        return self._n_known
+
+    def number_of(self, label: str) -> int | None:
+        """The number of the complete batch with this label, if there is one."""
+        begun = files.list_names(self._spark, f"{self._folder}/labels/{_digest(label)}")
+        return next((no for no in map(int, begun) if _digest(label) in self._labels(no)), None)
 
-    def _numbers(self) -> dict[str, int]:
-        names = (name.partition("-") for name in files.list_names(self._spark, self._folder))
-        return {digest: int(number) for number, _, digest in names if number.isdigit()}
+    def _labels(self, number: int) -> list[str]:
+        return files.list_names(self._spark, f"{self._folder}/{number}")
 
 
 def _digest(label: str) -> str:

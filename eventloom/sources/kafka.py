@@ -4,6 +4,7 @@ These need the spark-sql-kafka package. `options` go to the connector as they ar
 `kafka.bootstrap.servers`, `kafka.security.protocol` and the `kafka.ssl.*` settings.
 """
 
+import re
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -20,8 +21,16 @@ _READ_DEFAULTS = {
     "maxRecordsPerPartition": "50000",
 }
 
-# How the client reports brokers that don't answer.
-_BROKER_DOWN = "org.apache.kafka.common.errors.TimeoutException"
+# How the client reports brokers that don't answer, can't store a record or won't take it. Other
+# errors, such as a wrong password, would reject every event, and stop the consumer instead.
+_SEND_FAILED = re.compile(
+    r"org\.apache\.kafka\.common\.(errors\.)?"
+    r"(Timeout|Network|KafkaStorage|NotEnoughReplicas\w*|Record\w*TooLarge|InvalidRecord)Exception"
+)
+
+# The client's default limit for a request, and room in it for the headers around one record.
+_MAX_REQUEST_BYTES = 1 << 20
+_HEADER_BYTES = 128
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -42,6 +51,11 @@ def read_topic(spark: SparkSession, topic: str, options: Mapping[str, str]) -> D
     return as_messages(spark.readStream.load(format="kafka", subscribe=topic, **settings))
 
 
+def max_record_bytes(options: Mapping[str, str]) -> int:
+    """The most bytes of key and value that a producer with these options sends."""
+    return int(options.get("kafka.max.request.size", _MAX_REQUEST_BYTES)) - _HEADER_BYTES
+
+
 def topic_output(topic: str, value_column: str, options: Mapping[str, str]) -> Output:
     """An output that sends one column to a topic.
 
@@ -53,7 +67,7 @@ def topic_output(topic: str, value_column: str, options: Mapping[str, str]) -> O
         try:
             records.write.save(format="kafka", mode="append", topic=topic, **options)
         except (Py4JJavaError, PySparkException) as error:
-            if _BROKER_DOWN in str(error):
+            if _SEND_FAILED.search(str(error)):
                 raise OutputUnavailable(topic) from error
             raise
 

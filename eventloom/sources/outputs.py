@@ -1,15 +1,63 @@
 """What the consumer expects of the places that it sends events to."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 # Takes the rows of one batch and the batch's number. It is called again if the batch is retried.
 Output = Callable[[DataFrame, int], object]
 
+NEVER = "false"
+
 
 class OutputUnavailable(Exception):
     """An output is down. The consumer undoes what depended on it, audits that and carries on.
 
     Any other exception fails the batch.
     """
+
+
+class Outage(NamedTuple):
+    """A span of arrival times in which an output takes no message, or none above a size."""
+
+    output_name: str
+    down_from: datetime
+    down_until: datetime | None = None
+    over_bytes: int | None = None
+
+    @property
+    def condition(self) -> str:
+        """Whether it hits a message with `received_at` and `value_bytes`."""
+        tests = [f"received_at >= TIMESTAMP_NTZ '{self.down_from}'"]
+        if self.down_until is not None:
+            tests.append(f"received_at < TIMESTAMP_NTZ '{self.down_until}'")
+        if self.over_bytes is not None:
+            tests.append(f"value_bytes > {self.over_bytes}")
+        return " AND ".join(tests)
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """Where notices, parked events and error documents go; by default to warehouse tables.
+
+    An output that is given here is sent no record whose key and value exceed `max_bytes`, and no
+    output is sent what one of the known `outages` hits. `tables` names, for any target and for the
+    audit trail, a table of Spark's catalog to which every complete batch is delivered.
+    """
+
+    published: Output | None = None
+    suspense: Output | None = None
+    exception: Output | None = None
+    max_bytes: int | None = None
+    outages: Sequence[Outage] = ()
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def refusal(self, name: str, record_bytes: str) -> str:
+        """Whether the output `name` would refuse an event's record of `record_bytes`."""
+        tests = [outage.condition for outage in self.outages if outage.output_name == name]
+        if self.max_bytes is not None and getattr(self, name) is not None:
+            tests.append(f"octet_length(event_id) + {record_bytes} > {self.max_bytes}")
+        return f"(({' OR '.join(tests)}) IS TRUE)" if tests else NEVER

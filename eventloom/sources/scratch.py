@@ -10,6 +10,7 @@ import uuid
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventloom.sources import files
 
@@ -60,6 +61,10 @@ class Scratch:
         is_small = n_tasks < self._spark.sparkContext.defaultParallelism
         return kept.coalesce(n_tasks) if is_small else kept
 
+    def all_kept(self, schema: StructType) -> DataFrame:
+        """Everything that was kept here as one table, however many parts it has come in."""
+        return self._spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,11 +42,25 @@ SCHEMAS = {
         active_ind string, bn_event_id string, ld_dt_tm timestamp_ntz""",
     "security_master": "sec_id string, sec_nm string, asset_class string, sec_ccy string",
     "currency_codes": "ccy_cd string, ccy_nm string, minor_units int",
+    "outages": """
+        outage_no bigint, output_name string, down_from timestamp_ntz, down_until timestamp_ntz,
+        over_bytes bigint""",
+}
+SCHEMAS |= {
+    "event_map_next": SCHEMAS["event_map"],
+    "fund_feed": SCHEMAS["fund_master"],
+    "party_feed": SCHEMAS["party_master"],
 }
 
 AUDIT_TABLE = "audit_history"
 EXCLUSION_TABLE = "event_exclusion"
 
+# Each finished `event_id` and when it was `finished_at`: all that the duplicate check needs.
+FINISHED_IDS = "finished_ids"
+
+# A stored table may say in this column when a row came. Messages received earlier don't see it.
+DELIVERED_AT = "src_delivered_at"
+
 # The tables that exist before the first run, with their unique keys.
 STORED_KEYS = {
     "fund_master": "ub_fd_id",
@@ -102,3 +117,19 @@ class SourcedTables(Mapping[str, DataFrame]):
 def row_identity(table: str) -> list[str]:
     """The expressions that name a row of a stored table among those of other tables."""
     return [f"'{table}' AS table_name", f"{STORED_KEYS[table]} AS row_key"]
+
+
+class FolderTables(Mapping[str, DataFrame]):
+    """Some tables of one folder. Each access sees what other feeds have added to them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str]):
+        self._readers = {name: partial(read_table, spark, data_dir, name) for name in names}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._readers[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._readers)
+
+    def __len__(self) -> int:
+        return len(self._readers)

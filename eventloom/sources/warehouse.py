@@ -1,25 +1,31 @@
 """Parquet tables that are written batch by batch, safely under retries.
 
-Every write goes to a new folder, `<root>/<table>/<batch>-<attempt>-<kind>`, and counts once Spark
-has marked it `_SUCCESS`. Of a batch's attempts only the last counts, so a retried batch takes
-the place of its earlier self, and nothing is ever overwritten or deleted.
+Every write goes to a new folder, `<root>/<table>/<generation>/<batch>-<attempt>-<kind>`, and counts
+once Spark has marked it `_SUCCESS`. Of a batch's attempts only the last counts, so a retried batch
+takes the place of its earlier self, and nothing is ever overwritten or deleted. Writing a table
+whole starts a generation, and reads never look into the ones before it.
 """
 
 from __future__ import annotations
 
 import copy
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventloom.functions.sql import identifier
+from eventloom.operators.amendments import amended, amendments_of
 from eventloom.sources import files
+from eventloom.sources.batch_log import BatchLog
 
 _ADDED, _WHOLE = "added", "whole"
 _FOLDER_NAME = re.compile(rf"(\d+)-\d+-({_ADDED}|{_WHOLE})")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_ALL_BATCHES = 10**10
 
 
 class _Write(NamedTuple):
@@ -31,9 +37,10 @@ class _Write(NamedTuple):
 class Warehouse:
     """The tables under `root`. One job at a time may write to a table.
 
-    `seeds` are the contents that tables have before their first write. They may come from any
-    source (Parquet, JDBC, a catalog) and are never written to. `unique_keys` names the key
-    column of the tables that have one.
+    A table is its seed and what was written here. `seeds` may come from any source (Parquet, JDBC,
+    a catalog). They are never copied or written to, so every read sees what others have added.
+    `unique_keys` names the key column of the tables that have one; a written row hides a seed's
+    row with the same key.
     """
 
     def __init__(
@@ -45,52 +52,57 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = root
+        self.seeds = seeds or {}
         self.unique_keys = dict(unique_keys or {})
-        self._seeds = seeds or {}
+        self.batches = BatchLog(spark, f"{root}/_batches")
         self._schemas: dict[str, StructType] = {}
         self._complete: set[str] = set()
 
-    def append(self, table: str, rows: DataFrame, batch: int = 0) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
         """Adds a batch's rows to a table and returns them as written."""
         return self._write(table, rows, batch, _ADDED, "parquet")
 
-    def append_lines(self, table: str, lines: DataFrame, batch: int = 0) -> DataFrame:
-        """Adds a batch's single string column as text files, for tools that read lines."""
-        return self._write(table, lines, batch, _ADDED, "text")
-
-    def replace(self, table: str, rows: DataFrame, batch: int = 0) -> DataFrame:
-        """Makes `rows` the whole of a table as of a batch and returns them as written."""
-        return self._write(table, rows, batch, _WHOLE, "parquet")
+    def replace(
+        self, table: str, rows: DataFrame, batch: int | None = None, form: str = "parquet"
+    ) -> DataFrame:
+        """Puts `rows` in the place of all that was written up to a batch, by default the last."""
+        batch = (self.last_batch(table) or 0) if batch is None else batch
+        return self._write(table, rows, batch, _WHOLE, form)
 
     def withdraw(self, table: str, batch: int) -> None:
         """Takes back all that a batch did to a table, at a cost independent of its size."""
-        if self.last_batch(table, before=batch + 1) == batch:
-            self.append(table, self.read(table).limit(0), batch)
+        write = next(self._newest_first(table, batch + 1), None)
+        if write and write.batch == batch:
+            self.append(table, self._read([write]).limit(0), batch)
 
-    def compact(self, table: str, before: int) -> None:
-        """Writes a table whole as the batches below `before` left it, to spare later reads."""
-        writes = self._current_writes(table, before)
-        if len(writes) > 1:
-            self.replace(table, self.read(table, before).hint("rebalance"), writes[0].batch)
+    def compact(self, table: str) -> None:
+        """Writes what the complete batches added to a table as one, to spare later reads."""
+        for part in (table, amendments_of(table)):
+            writes = self._current_writes(part, None)
+            if len(writes) > 1:
+                self.replace(part, self._read(writes).hint("rebalance"), writes[0].batch)
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
-        """A table as the batches below `before`, or all, left it; None if it doesn't exist.
+        """A table as the batches below `before` left it; None if it doesn't exist.
 
-        It has the columns of its latest write, null in rows that were written without them.
+        By default these are the complete batches, or all where no job keeps a batch log. The table
+        has the columns of its seed and of its latest write, null in the rows that lack them.
         """
-        writes = self._current_writes(table, before)
-        if not writes:
-            return self._seeds.get(table)
-        written = self._read(writes)
-        seed = None if writes[-1].kind == _WHOLE else self._seeds.get(table)
-        return written if seed is None else seed.unionByName(written, allowMissingColumns=True)
-
-    def read_batch(self, table: str, batch: int) -> DataFrame:
-        """What one batch wrote to a table."""
-        write = next(self._newest_first(table, batch + 1), None)
-        if write is None or write.batch != batch:
-            raise LookupError(f"Batch {batch} wrote nothing to {table}.")
-        return self._read([write])
+        seed, rows = self.seeds.get(table), self._read(self._current_writes(table, before))
+        if rows is None:
+            return seed
+        if seed is not None:
+            key = self.unique_keys.get(table)
+            if key in seed.columns and key in rows.columns:
+                unwritten = seed.join(rows.select(identifier(key)), key, "left_anti")
+                seed = unwritten.select(*map(identifier, seed.columns))
+            rows = seed.unionByName(rows, allowMissingColumns=True)
+        return amended(rows, self._read(self._current_writes(amendments_of(table), before)))
+
+    def read_added(self, table: str, batches: range) -> DataFrame | None:
+        """What some consecutive batches appended to a table; None if none of them did."""
+        appends = self._newest_first(table, batches.stop, kinds=[_ADDED])
+        return self._read(list(takewhile(lambda write: write.batch in batches, appends)))
 
     def read_existing(
         self, tables: Iterable[str], before: int | None = None
@@ -102,27 +114,33 @@ class Warehouse:
     def without_seeds(self) -> Warehouse:
         """A view of just what was written here."""
         view = copy.copy(self)
-        view._seeds = {}
+        view.seeds = {}
         return view
 
-    def last_batch(self, table: str, before: int | None = None) -> int | None:
-        """The latest batch below `before`, or of all, that has written to a table."""
-        return next((write.batch for write in self._newest_first(table, before)), None)
+    def last_batch(self, table: str) -> int | None:
+        """The latest of the batches that `read` sees to have written to a table."""
+        return next((write.batch for write in self._newest_first(table, None)), None)
 
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{files.safe_name(table)}"
+    def _generations(self, table: str, before: int) -> list[str]:
+        folder = f"{self.root}/{files.safe_name(table)}"
+        names = files.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.isdigit() and int(name) < before]
 
-    def _attempts(self, table: str) -> list[_Write]:
-        folder = self._folder(table)
+    def _attempts(self, folder: str) -> list[_Write]:
         names = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, folder))
         return [_Write(int(name[1]), name[2], f"{folder}/{name[0]}") for name in names if name]
 
-    def _newest_first(self, table: str, before: int | None) -> Iterator[_Write]:
+    def _newest_first(
+        self, table: str, before: int | None, kinds: Collection[str] = (_ADDED, _WHOLE)
+    ) -> Iterator[_Write]:
         """The last complete attempt of each batch."""
-        for attempt in reversed(self._attempts(table)):
-            if (before is None or attempt.batch < before) and self._is_complete(attempt.path):
-                before = attempt.batch
-                yield attempt
+        if before is None:
+            before = self.batches.next_number() if self.batches.is_kept() else _ALL_BATCHES
+        for generation in reversed(self._generations(table, before)):
+            for write in reversed(self._attempts(generation)):
+                if write.batch < before and write.kind in kinds and self._is_complete(write.path):
+                    before = write.batch
+                    yield write
 
     def _is_complete(self, path: str) -> bool:
         if path not in self._complete and files.exists(self.spark, f"{path}/_SUCCESS"):
@@ -138,15 +156,19 @@ class Warehouse:
                 break
         return writes
 
-    def _read(self, writes: list[_Write]) -> DataFrame:
+    def _read(self, writes: list[_Write]) -> DataFrame | None:
+        if not writes:
+            return None
         paths = [write.path for write in writes]
         if paths[0] not in self._schemas:
             self._schemas[paths[0]] = self.spark.read.parquet(paths[0]).schema
         return self.spark.read.schema(self._schemas[paths[0]]).parquet(*paths)
 
     def _write(self, table: str, rows: DataFrame, batch: int, kind: str, form: str) -> DataFrame:
-        attempt = sum(earlier.batch == batch for earlier in self._attempts(table))
-        path = f"{self._folder(table)}/{batch:010d}-{attempt:04d}-{kind}"
+        begun = self._generations(table, batch + 1) if kind == _ADDED else []
+        generation = begun[-1] if begun else f"{self.root}/{files.safe_name(table)}/{batch:010d}"
+        attempt = sum(earlier.batch == batch for earlier in self._attempts(generation))
+        path = f"{generation}/{batch:010d}-{attempt:04d}-{kind}"
         rows.write.save(path, form, **_MARK_SUCCESS)
         self._complete.add(path)
         self._schemas[path] = rows.schema

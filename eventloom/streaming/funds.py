@@ -1,6 +1,7 @@
 """Running state about funds: their latest event, their latest prices, and who waits for them."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,7 @@ from eventloom.functions.coerce import DATE, NUMBER, VARCHAR2
 from eventloom.operators import envelope
 from eventloom.operators.envelope import ARRIVAL, POSITION
 from eventloom.operators.extracting import shred_path
+from eventloom.operators.frames import union_all
 from eventloom.operators.skew import Running, lookup, with_running
 from eventloom.operators.validation import CreationRule
 from eventloom.parallel import concurrently
@@ -94,8 +96,9 @@ class FundHold:
     """Holds prices and holdings of unregistered funds until their fund's first event arrives.
 
     Each such event ends up, whole, in `PASSED_EVENTS` (READY if the fund came first, RELEASED if
-    it came within `patience`) or in the suspense table (UNRESOLVED). Until then it waits in
-    `HELD_EVENTS`: a table rather than per-fund state, so any number may wait for one fund.
+    it came within `patience`) or in the suspense table (UNRESOLVED). One that has to wait is
+    written to `HELD_EVENTS` once, and waits for as long as it is in neither. These are tables
+    rather than per-fund state, so any number may wait for one fund.
     """
 
     def __init__(
@@ -103,8 +106,9 @@ class FundHold:
     ):
         self._registered = CreationRule().registered(registry, "fund_id")
         self._warehouse = warehouse
-        self._patience = patience // timedelta(microseconds=1)
+        self._patience = patience
         self._funds = MergedTable(warehouse, "funds_seen", ["fund_id"], {"parent": "min"})
+        self._clock = MergedTable(warehouse, "last_arrival", [], {"received_at": "max"})
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """The streaming job."""
@@ -112,10 +116,10 @@ class FundHold:
 
     def give_up(self) -> None:
         """Sends all events that still wait to the suspense table, when the stream has ended."""
-        batch, held = self._warehouse.last_batch(HELD_EVENTS) + 1, self._warehouse.read(HELD_EVENTS)
-        unresolved = held.selectExpr("*", "'UNRESOLVED' AS hold_status", "bigint(NULL) AS wait_ms")
-        self._warehouse.append(SUSPENSE, unresolved, batch)
-        self._warehouse.replace(HELD_EVENTS, held.limit(0), batch)
+        batch = self._warehouse.last_batch(HELD_EVENTS) + 1
+        waiting = self._unended(self._warehouse.read(HELD_EVENTS), batch, self._in_time(batch))
+        verdict = ["'UNRESOLVED' AS hold_status", "bigint(NULL) AS wait_ms"]
+        self._warehouse.append(SUSPENSE, waiting.selectExpr("*", *verdict), batch)
 
     def _hold(self, rows: DataFrame, batch: int) -> None:
         is_child = "domain_nm IN ('PRICE', 'HOLDING')"
@@ -129,33 +133,44 @@ class FundHold:
             unknown = scratch.keep(unknown)
             parents = unknown.where("domain_nm = 'FUND'")
             self._funds.merge(parents.selectExpr("fund_id", f"{ARRIVAL} AS parent"), batch)
-            children, held = unknown.where(is_child), self._warehouse.read(HELD_EVENTS, batch)
-            if held is not None:
-                children = children.unionByName(held)
-            clock = rows.selectExpr(f"max({times.epoch_micros('received_at')})").first()[0]
-            judged = self._with_status(children, self._funds.read(batch + 1, children), clock)
-            passed = judged.where("hold_status IN ('READY', 'RELEASED')")
-            unresolved = judged.where("hold_status = 'UNRESOLVED'")
-            waiting = judged.where("hold_status IS NULL").select(*children.columns)
-            concurrently(
-                rows.sparkSession,
-                [
-                    lambda: self._warehouse.append(PASSED_EVENTS, passed, batch),
-                    lambda: self._warehouse.append(SUSPENSE, unresolved, batch),
-                    lambda: self._warehouse.replace(HELD_EVENTS, waiting, batch),
-                ],
-            )
-
-    def _with_status(self, children: DataFrame, parents: DataFrame, clock: int | None) -> DataFrame:
+            self._clock.merge(rows.select("received_at"), batch)
+            changed = scratch.keep(self._changed(unknown.where(is_child), batch, scratch))
+            parts = {
+                PASSED_EVENTS: changed.where("hold_status IN ('READY', 'RELEASED')"),
+                SUSPENSE: changed.where("hold_status = 'UNRESOLVED'"),
+                HELD_EVENTS: changed.where("hold_status IS NULL").select(*unknown.columns),
+            }
+            appends = [partial(self._warehouse.append, *part, batch) for part in parts.items()]
+            concurrently(rows.sparkSession, appends)
+
+    def _changed(self, new: DataFrame, batch: int, scratch: Scratch) -> DataFrame:
+        """The new events and those whose wait ends, judged by position, fund and time alone."""
+        whole, candidates = new, new.selectExpr("*", "true AS is_new")
+        if (held := self._warehouse.read(HELD_EVENTS, batch)) is not None:
+            was_in_time = self._in_time(batch)
+            whole = new.unionByName(held.where(was_in_time))
+            waiting = self._unended(held, batch, was_in_time).selectExpr("*", "false AS is_new")
+            candidates = candidates.unionByName(waiting)
         wait = times.micros_between("received_at", "parent.received_at")
-        waited = f"{'NULL' if clock is None else clock} - {times.epoch_micros('received_at')}"
-        return lookup(children, parents, "fund_id").selectExpr(
-            *children.columns,
+        judged = lookup(candidates, self._funds.read(batch + 1, candidates), "fund_id").selectExpr(
+            *POSITION,
+            "is_new",
             f"""CASE
                 WHEN parent < {ARRIVAL} THEN 'READY'
-                WHEN {wait} <= {self._patience} THEN 'RELEASED'
-                WHEN coalesce({wait}, {waited}) > {self._patience} THEN 'UNRESOLVED'
+                WHEN {wait} <= {self._patience // timedelta(microseconds=1)} THEN 'RELEASED'
+                WHEN parent IS NOT NULL OR NOT {self._in_time(batch + 1)} THEN 'UNRESOLVED'
             END AS hold_status""",
             f"""CASE hold_status WHEN 'READY' THEN 0 WHEN 'RELEASED' THEN {wait} div 1000 END
                 AS wait_ms""",
         )
+        verdicts = scratch.keep(judged.where("is_new OR hold_status IS NOT NULL").drop("is_new"))
+        return whole.join(verdicts, [*POSITION])
+
+    def _in_time(self, batch: int) -> str:
+        """Whether an event's patience hadn't run out before a batch. Scans skip files by it."""
+        [clock] = self._clock.read(batch).first()
+        return f"received_at >= TIMESTAMP_NTZ '{clock - self._patience}'" if clock else "true"
+
+    def _unended(self, held: DataFrame, batch: int, in_time: str) -> DataFrame:
+        ended = self._warehouse.read_existing([PASSED_EVENTS, SUSPENSE], batch).values()
+        return held.where(in_time).join(union_all(ended).where(in_time), [*POSITION], "left_anti")

@@ -5,9 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.consumer import Consumer
 from eventloom.operators.audit import finishes
-from eventloom.operators.envelope import read_events
+from eventloom.operators.envelope import ARRIVAL, POSITION, read_events
 from eventloom.operators.frames import aggregate
-from eventloom.operators.skew import without_match
+from eventloom.operators.skew import first_per, keys_near, without_match
+from eventloom.sources.scratch import Scratch
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.batches import each_batch
 
@@ -54,21 +55,16 @@ def deduplicate(messages: DataFrame, audit: DataFrame, warehouse: Warehouse) ->
 
     `dropDuplicates` would keep any one of a batch's copies, and send them all to one task. An
     aggregate keeps the earliest and combines copies before the shuffle. A resend may come at any
-    distance, so the state has no watermark. The batch's time, which is the same when a batch is
-    retried, tells new ids from those that were only sent again.
+    distance, so no id may be forgotten. The output table itself remembers them, and the stream
+    holds no state that would grow on the executors.
     """
-    events = read_events(messages).selectExpr("*", "current_timestamp() AS batch_time")
-    earliest = aggregate(
-        events,
-        ["event_id"],
-        "min(struct(received_at, msg_partition, msg_offset, domain_nm)) AS first",
-        "min(batch_time) = max(batch_time) AS is_new",
-    )
 
-    def pass_on(updated: DataFrame, batch: int) -> None:
-        new = without_match(updated.where("is_new"), finishes(audit), "event_id")
-        columns = ("msg_partition", "msg_offset", "domain_nm", "received_at")
-        first = new.select("event_id", *(f"first.{name}" for name in columns))
-        warehouse.append(FIRST_EVENTS, first, batch)
+    def pass_on(rows: DataFrame, batch: int) -> None:
+        events = read_events(rows).select("event_id", *POSITION, "domain_nm", "received_at")
+        with Scratch(rows.sparkSession) as scratch:
+            first = scratch.keep(first_per(events, ["event_id"], ARRIVAL))
+            sources = [finishes(audit), warehouse.read(FIRST_EVENTS, before=batch)]
+            new = without_match(first, keys_near(first, "event_id", sources), "event_id")
+            warehouse.append(FIRST_EVENTS, new, batch)
 
-    return each_batch(earliest, pass_on, warehouse, FIRST_EVENTS).outputMode("update")
+    return each_batch(messages, pass_on, warehouse, FIRST_EVENTS)

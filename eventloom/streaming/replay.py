@@ -1,5 +1,6 @@
 """Message files as a stream, and retained messages played through a streaming job."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,13 @@ def arrival_slices(messages: DataFrame, n_slices: int) -> list[DataFrame]:
     return [messages.where(f"{start} AND {end}") for start, end in zip(lower, upper)]
 
 
+def arrival_halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages up to the middle of the time in which they arrived, and those after it."""
+    first, last = messages.selectExpr("min(received_at)", "max(received_at)").first()
+    is_early = f"received_at <= TIMESTAMP_NTZ '{first + (last - first) / 2}'" if first else "true"
+    return messages.where(is_early), messages.where(f"NOT {is_early}")
+
+
 class Inbox:
     """The folder of a warehouse through which messages are delivered to its streaming job.
 
@@ -53,8 +61,7 @@ class Inbox:
     def deliver(self, messages: DataFrame, job: StreamingJob) -> None:
         """Adds messages, then runs the job from its checkpoint until it has caught up."""
         messages.write.parquet(self._folder, mode="append")
-        stream = read_folder(self._spark, self._folder, self._max_files)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+        self._catch_up(job, self._max_files)
 
     def replay(self, messages: DataFrame, job: StreamingJob, n_slices: int = 3) -> None:
         """Plays the undelivered messages through a job in slices, restarting it for each.
@@ -63,3 +70,14 @@ class Inbox:
         """
         for messages_of_slice in arrival_slices(self.undelivered(messages), n_slices):
             self.deliver(messages_of_slice, job)
+
+    def replay_unordered(self, messages: DataFrame, job: StreamingJob, n_batches: int = 3) -> None:
+        """`replay` for a job that takes any order, which spares cutting the messages by time."""
+        n_before = len(files.list_names(self._spark, self._folder))
+        self.undelivered(messages).write.parquet(self._folder, mode="append")
+        n_files = len(files.list_names(self._spark, self._folder)) - n_before
+        self._catch_up(job, math.ceil(n_files / n_batches))
+
+    def _catch_up(self, job: StreamingJob, max_files: int | None) -> None:
+        stream = read_folder(self._spark, self._folder, max_files)
+        job(stream).trigger(availableNow=True).start().awaitTermination()

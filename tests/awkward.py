@@ -74,6 +74,27 @@ MAPPING = [
     *spec(9000, "Lookup", "Currency", 1, "currency_codes", "code ccy_cd current_ind=N"),
 ]
 
+NEXT_MAPPING = [
+    *(
+        {**row, "current_ind": "Y"} if row["column_name"] == "risk_band" else row
+        for row in MAPPING
+        if row["table_name"] != "fund_rating" and row["column_name"] != "objective_txt"
+    ),
+    *spec(1800, "Fund", "Tiers", "Fees|1500", "fee_tier", "tierNo tier_no NUMBER", *HOUSEKEEPING),
+]
+
+_DAY = timedelta(days=1)
+OUTAGES = [
+    ("published", START - _DAY, START, None),
+    ("published", START, None, 30_000),
+    ("published", START + 2 * _DAY, START, None),
+    ("Published", START, None, None),
+    ("suspense", START, START + _DAY, None),
+    ("suspense", START, START + _DAY, None),
+    ("exception", START + _DAY, None, 500),
+    (None, START, None, None),
+]
+
 EMPTY = [None, "", " ", "null", "nULL", "None"]
 TEXTS = ["none", "  ", " null", "a|b", 'l\'été "1" \\', "two\nlines", "基金 📈", "true", True,
          False, 404, -7, 10**25, {"en": "x"}, [1, "a", None], "INF", "NaN"]
@@ -245,6 +266,11 @@ class _Maker:
                 "msg_value": self.message_value(at),
             }
 
+    def feed(self, key_column, keys):
+        for key in keys:
+            at = START + timedelta(hours=6 * self.random.randrange(-5, 16))
+            yield {key_column: key, "bn_event_id": self.event_id(), "ld_dt_tm": at}
+
     def event_id(self):
         return self.pick([None, "-99", "", *(str(self.random.randrange(120)) for _ in range(20))])
 
@@ -299,6 +325,7 @@ def write_awkward_tables(folder, seed=0):
         ("HOLDING", " ", "H1", "untyped", "Y"),
     ]
     exception_columns = "entry_no domain_name exception_type exception_code exception_msg is_active"
+    outage_columns = "outage_no output_name down_from down_until over_bytes".split()
     write_tables(
         folder,
         event_messages=make.messages(900),
@@ -336,4 +363,8 @@ def write_awkward_tables(folder, seed=0):
             for n in range(5)
         ],
         currency_codes=[{"ccy_cd": "X1"}],
+        event_map_next=NEXT_MAPPING,
+        outages=[dict(zip(outage_columns, (number, *row))) for number, row in enumerate(OUTAGES)],
+        fund_feed=make.feed("ub_fd_id", [str(n) for n in range(5, 40, 2)]),
+        party_feed=make.feed("party_id", [f"P{n}" for n in range(3, 30, 2)]),
     )

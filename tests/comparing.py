@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark import inheritable_thread_target
 from pyspark.sql.types import StructType
 
+from eventloom.jobs.inputs import open_warehouse
 from eventloom.jobs.registry import JOBS, writes
 from eventloom.sources.warehouse import Warehouse
 from tests.model import consumer_jobs, event_jobs, table_jobs
@@ -17,6 +18,13 @@ EXPECTED = {
 }
 
 
+# These return other outputs of the very work that `consume_events` does, and can share its folder.
+CONSUMER_OUTPUTS = """
+    loaded_fund_master published_events suspense_events error_documents latest_error_per_domain
+    audit_trail consumer_stage_log
+""".split()
+
+
 class JobRuns:
     """Runs each job once on a world's tables, for all the tests that look at its results."""
 
@@ -28,6 +36,8 @@ class JobRuns:
         self._started = {}
 
     def start(self, name):
+        if name in CONSUMER_OUTPUTS:
+            self.start("consume_events")
         if name not in self._started:
             run = inheritable_thread_target(self._spark)(self.run)
             self._started[name] = self._pool.submit(run, name)
@@ -35,7 +45,7 @@ class JobRuns:
 
     def run(self, name):
         """Runs a job now, and returns its column types and rows."""
-        options = {"output_dir": f"{self._output_root}/{name}"} if writes(JOBS[name]) else {}
+        options = {"output_dir": self._folder(name)} if writes(JOBS[name]) else {}
         result = JOBS[name](self._spark, self.world.folder, **options)
         return result.dtypes, result.collect()
 
@@ -48,7 +58,16 @@ class JobRuns:
     def written(self, name):
         """The tables that a job wrote."""
         self.start(name).result()
-        return Warehouse(self._spark, f"{self._output_root}/{name}")
+        return Warehouse(self._spark, self._folder(name))
+
+    def loaded(self, name):
+        """The stored tables with what a job has added to them."""
+        return open_warehouse(self._spark, self.world.folder, self.written(name).root)
+
+    def _folder(self, name):
+        if name in CONSUMER_OUTPUTS:
+            return self.written("consume_events").root
+        return f"{self._output_root}/{name}"
 
 
 def _comparable(value):

@@ -1,13 +1,15 @@
 """The jobs whose result depends on the order of messages: consuming, loading and streams."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
-from tests.model.event_jobs import CLASSES, PRICES, read, share_class, visit
+import pyarrow.parquet as pq
+
+from tests.model.event_jobs import CLASSES, PRICES, event_log, read, share_class, visit
 from tests.model.results import DECIMAL, POSITION, grouped, returns
 from tests.model.values import BAD, get, text
-from tests.model.world import Tables
+from tests.model.world import STORED_KEYS, Tables, World
 
 MILLISECOND = timedelta(milliseconds=1)
 
@@ -38,10 +40,11 @@ def with_outcome(world, *names):
     return [result for result in world.consumed.results if result.outcome in names]
 
 
-def documented(world):
+def documented(world, run=None):
     refused = "ETORECMISSING DUP EXCLUSION OOFORDR DB_INSERT_ERR KAFKA_ERR".split()
-    for result in with_outcome(world, *refused):
-        if any(domain == result.m.domain for domain, _ in world.catalog):
+    for result in (run or world.consumed).results:
+        is_listed = any(domain == result.m.domain for domain, _ in world.catalog)
+        if is_listed and result.outcome in refused:
             entries = world.catalog.get((result.m.domain, result.outcome), [("", "")])
             yield result.m, result.outcome, *entries[-1]
 
@@ -157,6 +160,89 @@ def consume_events_stream(world):
     return [(*key, n_rows) for key, n_rows in counts.items()]
 
 
+@returns(
+    f"""{POSITION}, step_no int, log_level string, log_message string, application string,
+    event_id string""",
+    unchecked="log_line string",
+)
+def consumer_stage_log(world):
+    yield from (record for record in event_log(world) if record[5] is None)
+    fails_at = {"SUSPENSE": "integrity", "DB_INSERT_ERR": "load", "KAFKA_ERR": "publish"}
+    for m, outcome, *_ in filter(lambda r: not r.m.refusal, world.consumed.results):
+        said = []
+        for stage in ("validation", "integrity", "load", "publish"):
+            said.append(("INFO", f"{stage} started"))
+            if outcome != "PUBLISHED" and stage == fails_at.get(outcome, "validation"):
+                said.append(("ERROR", f"{stage} failed"))
+                break
+            said.append(("INFO", f"{stage} completed"))
+        if outcome == "SUSPENSE":
+            said.append(("ERROR", "RI Validation failed"))
+            said.append(("INFO", "Event is published in Suspense Topic = suspense"))
+        if outcome == "DB_INSERT_ERR" and all(domain != m.domain for domain, _ in world.catalog):
+            said.append(("ERROR", "Data insertion failed"))
+        if outcome in ("PUBLISHED", "KAFKA_ERR"):
+            said.append(("INFO", f"Audit table is inserted with status = {RESULT_TEXTS[outcome]}"))
+        for step_no, record in enumerate(said, 1):
+            yield *m.position, step_no, *record, m.domain, m.event_id
+
+
+@returns("output_name string, domain_nm string, outcome string, n_rows bigint")
+def publish_outage_recovery(world):
+    outages = world.table("outages")
+
+    def taker(output, m):
+        is_refused = any(
+            span["output_name"] == output
+            and span["down_from"] <= m.received_at < (span["down_until"] or datetime.max)
+            and (span["over_bytes"] is None or len(m.value.encode()) > span["over_bytes"])
+            for span in outages
+        )
+        return f"unsent_{output}" if is_refused else output
+
+    run = world.consume(world.messages, lambda m: taker("published", m) == "published")
+    errors = documented(world, run)
+    counts = Counter((taker("exception", m), m.domain, outcome) for m, outcome, *_ in errors)
+    for m, outcome, *_ in run.results:
+        n_audited = (not m.refusal) + (outcome != "DB_INSERT_ERR" or m.load_status == "BAD_NUMBER")
+        if outcome in ("PUBLISHED", "SUSPENSE"):
+            counts[taker(outcome.lower(), m), m.domain, outcome] += 1
+            n_audited += taker(outcome.lower(), m) == "unsent_suspense"
+        counts["audit", "DEFAULT-DOMAIN" if m.refusal else m.domain, outcome] += n_audited
+    for table, rows in run.tables.rows.items():
+        loaded = (row["message"] for row in rows if "message" in row)
+        counts.update((f"table:{table}", m.domain, "PUBLISHED") for m in loaded)
+    return [(*key, n_rows) for key, n_rows in counts.items()]
+
+
+def mapped_columns(world):
+    specs = (s for s in world.mapping.specs if s.path is not None and s.columns)
+    return {
+        table: {column.column_name for spec in found for column in spec.columns} - {None}
+        for table, found in grouped(specs, lambda spec: spec.table_name)
+        if table != "DUMMY"
+    }
+
+
+@returns(
+    """table_name string, is_new boolean, added_columns array<string>, n_before bigint,
+    n_after bigint"""
+)
+def mapping_change_restart(world):
+    changed, times = World(world.folder, "event_map_next"), [m.received_at for m in world.messages]
+    n_early = sum(time <= times[0] + (times[-1] - times[0]) / 2 for time in times)
+    run = world.consume(world.messages[:n_early])
+    n_before = {table: len(rows) for table, rows in run.tables.rows.items()}
+    after = changed.consume(changed.messages[n_early:], after=run).tables.rows
+    known, wanted = mapped_columns(world), mapped_columns(changed)
+    for table in known.keys() | wanted.keys():
+        if table in STORED_KEYS:
+            stored = pq.read_schema(f"{world.folder}/{table}.parquet").names
+            known.setdefault(table, set()).update(stored)
+        added = sorted(wanted.get(table, set()) - known.get(table, set()))
+        yield table, table not in known, added, n_before.get(table, 0), len(after[table])
+
+
 def load_all(world):
     tables = Tables(world)
     for m in world.events():

@@ -10,7 +10,7 @@ from tests.model.consumer_jobs import MILLISECOND, RESULT_TEXTS
 from tests.model.mapping import items
 from tests.model.results import POSITION, grouped, returns
 from tests.model.values import LOGICAL_TYPES, decode, get, typed
-from tests.model.world import STORED_KEYS
+from tests.model.world import STORED_KEYS, position_of
 
 STARTED, FINISHED, REJECTED = "Process Started", "Process Finished", "Process Rejected"
 
@@ -306,3 +306,19 @@ def approx_distinct_traffic(world):
 @returns("event_id string, n_events bigint", unchecked="maybe_finished boolean")
 def approx_duplicate_screen(world):
     return Counter(m.event_id for m in world.events()).items()
+
+
+@returns("evnt_id string, n_live bigint, n_archived bigint, finished_at timestamp_ntz")
+def audit_archive(world, cutoff=datetime(2024, 3, 1)):
+    rows = world.table("audit_history")
+    for position, together in grouped(rows, position_of):
+        is_closed = any(row["stat"] != STARTED for row in together)
+        is_over = is_closed and all(row["audit_ts"] < cutoff for row in together)
+        for row in together:
+            row["moves"] = is_over if position else row["audit_ts"] < cutoff
+            row["known_as"] = "-99" if row["evnt_id"] is None else row["evnt_id"]
+    for event_id, found in grouped(rows, lambda row: row["known_as"]):
+        named = (row for row in found if row["evnt_id"] is not None)
+        finishes = [row["audit_ts"] for row in named if row["stat"] == FINISHED]
+        n_archived = sum(row["moves"] for row in found)
+        yield event_id, len(found) - n_archived, n_archived, min(finishes, default=None)

@@ -66,7 +66,7 @@ class Tables:
     """The stored and the target tables, as loading changes them."""
 
     def __init__(self, world):
-        self._mapping = world.mapping
+        self.mapping = world.mapping
         self.rows = defaultdict(list)
         self._values = set()
         self._by_event = defaultdict(list)
@@ -82,8 +82,12 @@ class Tables:
         self._values.update((table, *item) for item in row.items())
         self._by_event[table, row.get("bn_event_id")].append(row)
 
+    def feed(self, table, row):
+        if not self.holds(table, STORED_KEYS[table], row[STORED_KEYS[table]]):
+            self._insert(table, dict(row))
+
     def _unique_key(self, table):
-        specs = [s for s in self._mapping.specs if s.table_name == table and s.path is not None]
+        specs = [s for s in self.mapping.specs if s.table_name == table and s.path is not None]
         names = [c.column_name for s in specs for c in s.columns if c.is_key_gen == "T"]
         return STORED_KEYS.get(table) or next(filter(None, names), None)
 
@@ -99,7 +103,7 @@ class Tables:
 
     def _move_up(self, message, offer):
         column, _, field_id = (offer.spec.key_moveup_feilds or "").rpartition("|")
-        named = self._mapping.fields.get(field_id)
+        named = self.mapping.fields.get(field_id)
         moving = [cell.value for cell in offer.cells if cell.column.is_key_moveup == "T"]
         keys = [value for value in moving if isinstance(value, Key)]
         if not (column and named and named.column_name and keys):
@@ -113,8 +117,9 @@ class Tables:
 
 
 class World:
-    def __init__(self, folder):
+    def __init__(self, folder, mapping_table="event_map"):
         self.folder = str(folder)
+        self._mapping_table = mapping_table
 
     def table(self, name):
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
@@ -125,7 +130,7 @@ class World:
 
     @cached_property
     def mapping(self):
-        return Mapping(self.table("event_map"))
+        return Mapping(self.table(self._mapping_table))
 
     @cached_property
     def messages(self):
@@ -145,7 +150,7 @@ class World:
     @cached_property
     def audit(self):
         rows = [dict(row) for row in {tuple(row.items()) for row in self.table("audit_history")}]
-        return [SimpleNamespace(**row, position=_position(row)) for row in rows]
+        return [SimpleNamespace(**row, position=position_of(row)) for row in rows]
 
     @cached_property
     def finished(self):
@@ -180,10 +185,14 @@ class World:
         known = (tables or self.stored).holds("fund_master", "ub_fd_id", event.fund_id)
         return "OOFORDR" if event.event_type == "FUND_ADD" and known else "OK"
 
-    def consume(self, messages, can_publish=lambda message: True, check=None):
-        check = check or self.mapping.first_failure
-        tables, published, results = Tables(self), set(), []
+    def consume(self, messages, can_publish=lambda message: True, check=None, after=None, fed=()):
+        """Carries on `after` another run if given. `fed` are pairs of a table and a row for it."""
+        check, results = check or self.mapping.first_failure, []
+        tables, published = (after.tables, after.published) if after else (Tables(self), set())
+        tables.mapping, fed = self.mapping, sorted(fed, key=lambda pair: pair[1]["ld_dt_tm"])
         for message in messages:
+            while fed and fed[0][1]["ld_dt_tm"] <= message.received_at:
+                tables.feed(*fed.pop(0))
             outcome, failure = message.refusal or self.verdict(message, tables, published), None
             if outcome == "OK":
                 failure = check(message, tables)
@@ -199,14 +208,14 @@ class World:
                     published.add(message.event_id)
             count = len(message.offers) if outcome == "PUBLISHED" else 0
             results.append(Result(message, outcome, failure, count))
-        return SimpleNamespace(results=results, tables=tables)
+        return SimpleNamespace(results=results, tables=tables, published=published)
 
     @cached_property
     def consumed(self):
         return self.consume(self.messages)
 
 
-def _position(row):
+def position_of(row):
     texts = [(row["partition_nm"] or "", 9), (row["offset_nm"] or "", 18)]
     if all(text.isascii() and text.isdigit() and len(text) <= most for text, most in texts):
         return tuple(int(text) for text, _ in texts)

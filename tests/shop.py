@@ -1,7 +1,8 @@
 """A small shop, made up for the tests: nothing in the consumer may depend on the fund domain."""
 
-from eventloom.consumer import OUTCOMES, Consumer, Outputs, Settings
+from eventloom.consumer import OUTCOMES, Consumer, Settings
 from eventloom.operators.validation import CreationRule
+from eventloom.sources.outputs import Outputs
 from eventloom.sources.tables import AUDIT_TABLE, EXCLUSION_TABLE
 from eventloom.sources.warehouse import Warehouse
 from tests.builders import HOUSEKEEPING, audit_row, event, frame, messages, spec

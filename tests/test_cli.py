@@ -66,8 +66,10 @@ def test_a_described_consumer_runs_and_its_tables_can_be_exported(spark, tmp_pat
     cli.main(["compact", str(described), "customer"])
     as_json = ["--format", "json", "--option", "path", str(exported)]
     cli.main(["export", str(described), "customer", *as_json])
+    cli.main(["export", str(described), "customer", *as_json])
 
-    lines = [line for file in exported.glob("*.json") for line in file.read_text().splitlines()]
+    _, latest = sorted(exported.iterdir())
+    lines = [line for file in latest.glob("*.json") for line in file.read_text().splitlines()]
     has_address = {row["id"]: "address_key" in row for row in map(json.loads, lines)}
     assert has_address == {"ann": True, "zoe": False}
     assert not (tmp_path / "warehouse" / "dummy").exists()

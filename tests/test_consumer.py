@@ -3,6 +3,7 @@
 import json
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventloom.accounting import table_changes
@@ -14,15 +15,18 @@ from eventloom.consumer import (
     UNSENT_EXCEPTION,
     UNSENT_SUSPENSE,
     EmptyMapping,
-    Outputs,
 )
-from eventloom.jobs.consuming import consume_events
+from eventloom.jobs.registry import JOBS
 from eventloom.operators.audit import NOT_PARKED_TEXT, finishes
-from eventloom.sources.outputs import OutputUnavailable
-from eventloom.sources.tables import AUDIT_TABLE
+from eventloom.operators.loading import KEY_COLLISIONS
+from eventloom.operators.mapping_table import load_mapping
+from eventloom.plans import targets
+from eventloom.sources.outputs import Outputs, OutputUnavailable
+from eventloom.sources.tables import AUDIT_TABLE, DELIVERED_AT
 from eventloom.streaming import intake
 from eventloom.streaming.replay import Inbox
-from tests.builders import HOUSEKEEPING, messages, spec, write_tables
+from tests.builders import HOUSEKEEPING, frame, messages, spec, write_tables
+from tests.comparing import CONSUMER_OUTPUTS, assert_matches_model
 from tests.shop import (
     ADDRESSES,
     CUSTOMERS,
@@ -137,6 +141,81 @@ def test_a_key_moves_up_into_the_row_that_an_unfinished_event_left(spark, tmp_pa
     customers, addresses = map(consumer.warehouse.read, ["customer", "address"])
     homes = customers.join(addresses, "address_key").select("id", "city")
     assert sorted(homes.collect()) == [("ann", "Ashby"), ("zoe", "Brill")]
+    written = tmp_path.glob("customer/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+
+def test_a_row_whose_surrogate_another_text_has_is_set_aside(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(targets, "surrogate_key", lambda text: f"length({text})")
+    consumer = open_shop(spark, tmp_path)
+    again = sign_up("c3", "ann") | {"eventType": "UPDATE"}
+    consumer.consume(batch_of(spark, sign_up("c1", "ann"), sign_up("c2", "bob"), again))
+    consumer.consume(batch_of(spark, sign_up("c4", "eve"), sign_up("c5", "jo"), first_offset=3))
+
+    assert column(consumer.warehouse, "address", "bn_event_id") == ["c1", "c5"]
+    assert column(consumer.warehouse, KEY_COLLISIONS, "msg_offset") == [1, 3]
+
+
+def test_a_row_that_another_feed_adds_counts_from_its_delivery_on(spark, tmp_path):
+    consumer = open_shop(spark, tmp_path)
+    consumer.consume(batch_of(spark, sign_up("c1", "ann")))
+    delivery = f"TIMESTAMP_NTZ '{messages([None], first_offset=5)[0]['received_at']}'"
+    fed = spark.sql(f"VALUES ('bob', NULL), ('cy', {delivery}), ('di', {delivery})")
+    seeds = consumer.warehouse.seeds
+    seeds["customer"] = seeds["customer"].unionByName(fed.toDF("id", DELIVERED_AT), True)
+    early = [order("o1", "bob", 1), sign_up("c2", "bob"), sign_up("c3", "di"), order("o2", "cy", 1)]
+    consumer.consume(batch_of(spark, *early, order("o2", "cy", 1), first_offset=1))
+
+    assert outcomes(consumer.warehouse)[1:] == [
+        *("PUBLISHED", "OOFORDR"),
+        *("PUBLISHED", "SUSPENSE", "PUBLISHED"),
+    ]
+    assert column(consumer.warehouse, "customer", "name") == [None, None, "Ann", "Di", "Zoe"]
+
+
+def test_a_record_that_is_too_large_is_set_aside_and_the_others_are_sent(spark, tmp_path):
+    sent = []
+
+    def topic(rows, batch):
+        sent.extend(row.event_id for row in rows.collect())
+
+    bulk = {"padding": "x" * 2000}
+    events = [order("o1", "max", 1) | bulk, order("o2", "max", 1), sign_up("c1", "ann") | bulk]
+    events += [sign_up("c2", "bob", **bulk), order("old", "zoe", 1) | {"eventClass": "x" * 2000}]
+    consumer = open_shop(spark, tmp_path, outputs=Outputs(topic, topic, topic, max_bytes=1000))
+    consumer.consume(batch_of(spark, *events))
+
+    warehouse = consumer.warehouse
+    assert sorted(sent) == ["c2", "o2"]
+    assert outcomes(warehouse) == ["SUSPENSE", "SUSPENSE", "KAFKA_ERR", "PUBLISHED", "DUP"]
+    assert column(warehouse, "customer", "id") == ["bob", "zoe"]
+    assert column(warehouse, UNSENT_SUSPENSE, "event_id") == ["o1"]
+    assert column(warehouse, UNSENT_EXCEPTION, "event_id") == ["old"]
+    assert column(warehouse, AUDIT_TABLE, "rslt").count(NOT_PARKED_TEXT) == 1
+
+
+def test_ordinary_tables_get_each_row_once_also_if_a_delivery_is_cut_off(spark, tmp_path):
+    names = {table: f"shop_{table}" for table in ("customer", "line", AUDIT_TABLE)}
+    consumer = open_shop(spark, tmp_path, outputs=Outputs(tables=names))
+    for table in ("customer", AUDIT_TABLE):
+        consumer.warehouse.seeds[table].write.saveAsTable(names[table])
+    consumer.consume(batch_of(spark, sign_up("c1", "ann"), order("o1", "ann", 1)))
+    move = sign_up("left", "zoe") | {"eventType": "UPDATE"}
+    second = batch_of(spark, move, sign_up("c2", "bob"), order("o2", "zoe", 2, 2), first_offset=2)
+    consumer.consume(second, "second")
+    for name in names.values():
+        [done] = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key LIKE '%.done'").collect()
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{done.key}' = 1)")
+    consumer.consume(second, "second")
+
+    def read_plainly(table):
+        [folder] = {file.rpartition("/")[0] for file in spark.table(names[table]).inputFiles()}
+        return spark.read.parquet(folder).collect()
+
+    customers = sorted((row.id, bool(row.address_key)) for row in read_plainly("customer"))
+    assert customers == [("ann", True), ("bob", True), ("zoe", True)]
+    assert sorted(row.qty for row in read_plainly("line")) == [1, 2, 2]
+    assert len(read_plainly(AUDIT_TABLE)) == 1 + 2 * 5
 
 
 def test_a_stream_carries_on_from_a_batch_that_another_job_consumed(spark, tmp_path):
@@ -161,6 +240,7 @@ def test_a_replay_releases_a_parked_event_once_its_reference_is_loaded(spark, tm
 
     assert replayed() == [("o1", "PUBLISHED"), ("o2", "SUSPENSE")]
     assert replayed() == [("o2", "SUSPENSE")]
+    assert column(consumer.warehouse, SUSPENSE, "event_id") == ["o1", "o2"]
 
 
 def test_no_target_may_take_the_name_of_an_output(spark, tmp_path):
@@ -168,10 +248,20 @@ def test_no_target_may_take_the_name_of_an_output(spark, tmp_path):
         open_shop(spark, tmp_path, [{**row, "table_name": SUSPENSE} for row in CUSTOMERS])
 
 
-def test_the_job_returns_no_outcome_without_a_spec(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name",
+    [*CONSUMER_OUTPUTS, "consume_events", "consume_events_stream", "resume_after_stop"],
+)
+def test_a_job_consumes_nothing_without_a_spec(spark, empty, tmp_path, name):
     write_tables(tmp_path, event_messages=messages([sign_up("c1", "ann")]))
-    result = consume_events(spark, str(tmp_path), str(tmp_path / "output"))
-    assert result.isEmpty() and not (tmp_path / "output").exists()
+    result = JOBS[name](spark, str(tmp_path), str(tmp_path / "output"))
+    assert_matches_model(empty, name, result.dtypes, result.collect())
+    assert not (tmp_path / "output").exists()
+
+
+def test_too_large_a_mapping_is_an_error(spark):
+    with pytest.raises(ValueError, match="more than 3 rows"):
+        load_mapping(frame(spark, "event_map", CUSTOMERS), max_rows=3)
 
 
 def test_nothing_is_consumed_without_a_spec(spark, tmp_path):

@@ -1,11 +1,19 @@
 """Single messages that are very long or very deep. They are made up for the tests."""
 
+import json
+from decimal import Decimal
+
 import pytest
 
+from eventloom.consumer import QUARANTINE
+from eventloom.functions.variant import MAX_DEPTH
 from eventloom.jobs.registry import JOBS
+from eventloom.operators import documents, envelope
+from eventloom.sources.warehouse import Warehouse
 from tests.builders import HOUSEKEEPING, event, messages, spec, write_tables
 from tests.comparing import assert_matches_model
 from tests.model.world import World
+from tests.shop import batch_of
 
 _MAPPED_DEPTH = 12
 
@@ -43,3 +51,60 @@ def large(tmp_path_factory):
 def test_large_messages_are_read_whole(spark, large, name):
     result = JOBS[name](spark, large.folder)
     assert_matches_model(large, name, result.dtypes, result.collect())
+
+
+def with_member(value, event_id=1):
+    """An event as text, with one more member that is given as text too."""
+    return json.dumps(event(event_id, "Tree", {}))[:-1] + f', "extra": {value}}}'
+
+
+def test_only_what_exceeds_the_last_limits_is_refused_and_under_its_own_reason(spark, tmp_path):
+    reasons = {
+        "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1): None,
+        json.dumps("x" * 21_000_000): None,
+        "7" * 1100: None,
+        "0." + "7" * 1100: None,
+        "[" * MAX_DEPTH + "]" * MAX_DEPTH: "OVER_LIMIT",
+        "[" * 200_000 + "]" * 200_000: "OVER_LIMIT",
+        json.dumps({"k" * 50_001: 1}): "OVER_LIMIT",
+        json.dumps("x" * 60_000) + " junk": "BAD_JSON",
+    }
+    write_tables(tmp_path, event_messages=messages(map(with_member, reasons)))
+    gated = JOBS["envelope_gate"](spark, str(tmp_path), str(tmp_path / "output"))
+    refused = Warehouse(spark, str(tmp_path / "output")).read(QUARANTINE)
+    found = dict(refused.select("msg_offset", "reason").collect())
+    assert [found.get(offset) for offset in range(gated.count())] == [*reasons.values()]
+    assert JOBS["json_decode"](spark, str(tmp_path)).where("decode_status = 'OK'").count() == 4
+
+
+def test_the_deepest_message_that_decodes_can_be_profiled_and_published(spark, tmp_path):
+    deepest = '{"a":' * (MAX_DEPTH - 1) + "1" + "}" * (MAX_DEPTH - 1)
+    sent = with_member(deepest).replace('"payload": {}', f'"payload": {deepest}')
+    mapping = spec(100, "Tree", "payload", 1, "part", "a text", "a flag CHAR", *HOUSEKEEPING)
+    write_tables(tmp_path, event_map=mapping, event_messages=messages([sent]))
+    assert JOBS["payload_profile"](spark, str(tmp_path)).count() == MAX_DEPTH
+    assert deepest in JOBS["published_events"](spark, str(tmp_path)).first().notice
+
+
+def test_no_tail_gets_a_message_past_the_parser(spark):
+    tails = ['],"Fees":[{"b":2}', '],"_frame_end":true} junk', ',{}],"a":[{}', ",{}]}", "]}", ',"']
+    texts = [with_member(1) + tail for tail in tails]
+    texts += [with_member(value) for value in ("{%s: 1}" % ("1" * 40), "0" + "1" * 40)]
+    assert {row.gate for row in envelope.gate(batch_of(spark, *texts)).collect()} == {"BAD_JSON"}
+
+
+def test_long_ids_stay_distinct_and_notices_keep_their_numbers(spark):
+    digits = "1" * 39
+    extras = ["NaN", "[-Infinity, 1e400]", "1e-400", f"0.{digits}7", f'[-{digits}, "NaN"]']
+    extras.append(json.dumps(f'\\":{digits}, " {digits}]'))
+    texts = [with_member(extra, int(f"{digits}{no}")) for no, extra in enumerate(extras)]
+    notice = f"{documents.notice(envelope.EVENT_TIME)}.notice"
+    found = envelope.read_events(batch_of(spark, *texts)).selectExpr("event_id", notice).collect()
+
+    def exactly(text):
+        members = json.loads(text, parse_float=Decimal, parse_constant=lambda name: [name])
+        return members["eventId"], members["extra"]
+
+    assert {event_id: exactly(text) for event_id, text in found} == {
+        f"{digits}{no}": exactly(text) for no, text in enumerate(texts)
+    }

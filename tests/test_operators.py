@@ -7,8 +7,16 @@ import pytest
 
 from eventloom.operators import sequencing, sketches
 from eventloom.operators.chains import follow_chains
+from eventloom.operators.frames import no_rows
 from eventloom.operators.sequencing import FORBIDS, GIVES, NEEDS
-from eventloom.operators.skew import Running, balanced, lookup, with_running, without_match
+from eventloom.operators.skew import (
+    Running,
+    balanced,
+    keys_near,
+    lookup,
+    with_running,
+    without_match,
+)
 from eventloom.sources.scratch import Scratch
 
 
@@ -48,7 +56,7 @@ def test_steps_are_decided_as_if_one_at_a_time(spark, steps):
     schema = "number int, viable boolean, claims array<struct<role: int, fact: string>>"
     rows = spark.createDataFrame(numbered, schema)
     rows = rows.selectExpr("*", f"{sequencing.turn('number - 50')} AS turn")
-    stored = spark.sql("SELECT explode(array('0', '7', '7', NULL)) AS fact")
+    stored = spark.sql("SELECT explode(array('0', '7', '7', NULL)) AS fact, X'' AS turn")
     with Scratch(spark) as scratch:
         rows = scratch.keep(rows)
         given = sequencing.first_given(rows, stored, scratch, steps_per_block=len(numbered) // 8)
@@ -57,6 +65,23 @@ def test_steps_are_decided_as_if_one_at_a_time(spark, steps):
     assert dict(found) == expected
 
 
+def test_uncontested_steps_never_reach_python(spark, monkeypatch):
+    monkeypatch.delattr(sequencing, "_sweep")
+    gives, needs = (sequencing.claim(role, "string(id % 50)") for role in (GIVES, NEEDS))
+    claims = f"array(IF(id < 50, {gives}, {needs})) AS claims"
+    steps = spark.range(100).selectExpr(f"{sequencing.turn('id')} turn", "true viable", claims)
+    with Scratch(spark) as scratch:
+        given = sequencing.first_given(steps, no_rows(spark, "fact string, turn binary"), scratch)
+        assert given.count() == 50
+
+
+def test_a_search_for_recent_keys_skips_the_old_ones(spark, tmp_path):
+    spark.range(9000).selectExpr("concat('id', 1000 + id) AS key").write.parquet(f"{tmp_path}/keys")
+    asked = spark.sql("SELECT explode(array('id9990', 'id9995', '7', 'other', NULL)) AS key")
+    near = keys_near(asked, "key", [spark.read.parquet(f"{tmp_path}/keys"), None])
+    assert sorted(row.key for row in near.collect()) == [f"id{n}" for n in range(9990, 9996)]
+
+
 def test_running_aggregates_carry_across_the_pieces_of_a_hot_key(spark, many_pieces):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id % 7, 0) AS key", "id * 37 % 991 v")
     measures = {"total": Running("sum", "v"), "peak": Running("max", "v")}
@@ -113,6 +138,8 @@ def test_hot_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
 
 def test_the_id_filter_passes_all_of_its_ids_and_few_others(spark):
     ids = spark.range(200_000).selectExpr("id < 100000 AS is_listed", "string(id) AS event_id")
-    probed = sketches.probe_id_filter(ids, sketches.build_id_filter(ids.where("is_listed")), "hit")
+    id_filter = sketches.build_id_filter(ids.where("is_listed"))
+    probed = sketches.probe_id_filter(ids, id_filter, "hit")
     hits = dict(probed.where("hit").groupBy("is_listed").count().collect())
-    assert hits[True] == 100_000 and hits[False] < 200
+    assert hits[True] == 100_000 and hits[False] < 500
+    assert id_filter.selectExpr("sum(bit_length(bitmap))").first()[0] < 13 * 100_000

@@ -3,12 +3,15 @@
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date, datetime, time
 from pathlib import Path
 
 import pytest
 
-from eventloom.consumer import EVENT_LOG, LATEST_ERRORS, QUARANTINE, SUSPENSE
+from eventloom.consumer import CONSUMER_LOG, LATEST_ERRORS, QUARANTINE, REJECTED_VALUES, SUSPENSE
+from eventloom.jobs import monitoring
 from eventloom.operators.frames import from_records
+from eventloom.plans.targets import BOOKKEEPING_COLUMNS
 from eventloom.streaming.monitors import LATE_EVENTS
 from tests.comparing import assert_same_rows
 from tests.model import consumer_jobs, table_jobs
@@ -40,19 +43,74 @@ def test_every_target_holds_the_rows_of_loading_one_by_one(spark, awkward_runs,
         return keys[value] if isinstance(value, Key) else value
 
     for table in tables.rows.keys() - {"currency_codes"}:
-        written = awkward_runs.written(job).read(table)
-        written = written.drop("ld_dt_tm", "src_partition", "src_offset")
+        written = awkward_runs.loaded(job).read(table)
+        written = written.drop("ld_dt_tm", *BOOKKEEPING_COLUMNS)
         expected = [[stored(row.get(c)) for c in written.columns] for row in tables.rows[table]]
         assert_same_rows(written.collect(), expected)
 
 
-def test_loading_one_target_alone_moves_the_same_keys_up(awkward_runs):
-    alone, with_all = (
-        awkward_runs.written(job).read("fund_master").drop("ld_dt_tm").collect()
-        for job in ("loaded_fund_master", "consume_events")
-    )
-    assert any(row.domicile_key for row in alone)
-    assert_same_rows(alone, with_all)
+def test_the_loaded_funds_have_the_keys_that_moved_up(awkward_runs):
+    returned = awkward_runs.rows("loaded_fund_master")
+    written = awkward_runs.loaded("consume_events_stream").read("fund_master")
+    assert any(row.domicile_key for row in returned)
+    assert_same_rows(returned, written.select(*returned[0].asDict()).collect())
+
+
+def test_each_shredded_value_is_in_a_typed_column_of_its_data_set(sample_runs):
+    values, written = sample_runs.rows("shred_by_mapping"), sample_runs.written("shred_by_mapping")
+    for table, found in grouped(values, lambda value: value.table_name):
+        rows = written.read(table).collect()
+        assert len(rows) == len({value[:4] for value in found})
+        typed = (value for value in found if value.value_text is None)
+        for column, cells in grouped(typed, lambda value: value.column_name):
+            held = [row[column] for row in rows if row[column] is not None]
+            as_times = [datetime.combine(one, time()) if type(one) is date else one for one in held]
+            assert sorted(as_times) == sorted(one.value_time or one.value_number for one in cells)
+
+
+def test_the_gate_quarantines_what_it_refuses(awkward_runs):
+    messages = awkward_runs.world.messages
+    reasons = ((m, m.refusal or (None if m.has_header else "ETORECMISSING")) for m in messages)
+    expected = [(*m.position, m.value, reason) for m, reason in reasons if reason]
+    assert_same_rows(awkward_runs.written("envelope_gate").read(QUARANTINE).collect(), expected)
+
+
+def test_log_lines_that_are_no_records_are_quarantined(awkward_runs):
+    records = {row[:2] for row in awkward_runs.rows("log_parse")}
+    lines = {tuple(row.values()) for row in awkward_runs.world.table("consumer_log")}
+    written = awkward_runs.written("log_parse").read("log_quarantine").collect()
+    assert written
+    assert_same_rows(written, [line for line in lines if line[:2] not in records])
+
+
+def test_a_load_sets_failed_events_and_bad_values_aside(awkward_runs):
+    written, events = awkward_runs.written("load_targets"), awkward_runs.world.events()
+    failed = [(*m.position, m.event_id, m.load_status) for m in events if m.load_status != "OK"]
+    assert_same_rows(written.read("failed_events").collect(), failed)
+    assert_same_rows(written.read(REJECTED_VALUES).collect(), awkward_runs.rows("row_rejects"))
+
+
+def test_events_that_are_never_released_stay_parked_whole(awkward_runs):
+    _, waves = consumer_jobs.release_all(awkward_runs.world)
+    expected = [m.row for m in awkward_runs.world.parked if m not in waves]
+    written = awkward_runs.written("suspense_replay_until_stable").read("still_parked")
+    assert_same_rows(written.select(*expected[0]).collect(), [row.values() for row in expected])
+
+
+def test_the_log_jobs_can_read_the_log_of_the_consumer(spark, awkward_runs, tmp_path):
+    job = "consumer_stage_log"
+    lines = awkward_runs.written(job).read(CONSUMER_LOG)
+    lines.write.parquet(str(tmp_path / "consumer_log.parquet"))
+    parsed = monitoring.log_parse(spark, str(tmp_path))
+    told = ["log_level", "log_message", "application", "event_id"]
+    assert_same_rows(parsed.select(told).collect(), lines.select(told).collect())
+
+    stages = monitoring.log_stage_durations(spark, str(tmp_path)).groupBy("stage")
+    found = {row[0]: row[1:] for row in stages.sum("n_failed", "n_open").collect()}
+    outcomes = Counter(result.outcome for result in awkward_runs.world.consumed.results)
+    assert found["integrity"] == (outcomes["SUSPENSE"], 0)
+    assert found["load"] == (outcomes["DB_INSERT_ERR"], 0)
+    assert found["publish"] == (outcomes["KAFKA_ERR"], 0)
 
 
 def test_a_notice_is_the_event_without_its_payload(awkward_runs):
@@ -93,7 +151,7 @@ def test_each_domain_has_one_file_with_its_latest_error(awkward_runs):
 
 
 def test_log_records_are_written_as_json_lines(awkward_runs):
-    files = Path(awkward_runs.written("event_log").root, EVENT_LOG).glob("*/*.txt")
+    files = Path(awkward_runs.written("event_log").root).glob("event_log/**/*.txt")
     records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert_same_rows(
         [(record["message"], record["application"], record["Identity"]) for record in records],

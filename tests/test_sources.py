@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from eventloom.sources import kafka
+from eventloom.sources import files, kafka
 from eventloom.sources.outputs import OutputUnavailable
 from eventloom.sources.scratch import Scratch, shared_folder
 from eventloom.sources.tables import SourcedTables
@@ -29,12 +29,12 @@ def test_a_retried_batch_takes_the_place_of_its_first_attempt(spark, warehouse):
 
 
 def test_a_write_that_stopped_halfway_does_not_count(spark, warehouse, tmp_path):
-    warehouse.append("t", spark.range(5, 9))
-    [marker] = tmp_path.glob("t/*/_SUCCESS")
+    warehouse.append("t", spark.range(5, 9), batch=0)
+    [marker] = tmp_path.glob("t/**/_SUCCESS")
     marker.unlink()
     restarted = Warehouse(spark, warehouse.root)
     assert restarted.read("t") is None and restarted.last_batch("t") is None
-    restarted.append("t", spark.range(2))
+    restarted.append("t", spark.range(2), batch=0)
     assert column(restarted, "t", "id") == [0, 1]
 
 
@@ -45,15 +45,46 @@ def test_withdrawing_a_batch_restores_what_it_replaced(spark, warehouse):
 
 
 def test_compacting_keeps_the_rows_in_fewer_folders(spark, warehouse):
-    for batch in range(4):
+    for batch in range(3):
         warehouse.append("t", spark.range(batch + 1, batch + 2), batch)
-    warehouse.compact("t", before=3)
+    warehouse.compact("t")
+    warehouse.append("t", spark.range(4, 5), batch=3)
     assert column(warehouse, "t", "id") == [0, 1, 2, 3, 4]
     assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 2
+    assert sorted(warehouse.read_added("t", range(1, 3)).collect()) == [(2,), (3,)]
+
+
+def test_a_batch_is_only_read_once_it_is_complete(spark, warehouse):
+    with pytest.raises(KeyError), warehouse.batches.new_batch("lost") as batch:
+        warehouse.append("t", spark.range(5, 9), batch)
+        raise KeyError
+    assert column(warehouse, "t", "id") == [0]
+    with warehouse.batches.new_batch("other") as batch:
+        warehouse.append("t", spark.range(1, 2), batch)
+    assert column(warehouse, "t", "id") == [0, 1]
+    assert list(map(warehouse.batches.number_of, ["lost", "other"])) == [None, 0]
+
+
+def test_no_listing_grows_with_the_number_of_compacted_batches(spark, warehouse, monkeypatch):
+    for number in range(13):
+        with warehouse.batches.new_batch(f"run {number}") as batch:
+            warehouse.append("t", spark.sql(f"SELECT {batch + 1}L AS id"), batch)
+    warehouse.compact("t")
+    listings, list_names = [], files.list_names
+
+    def watched(*arguments):
+        listings.append(list_names(*arguments))
+        return listings[-1]
+
+    monkeypatch.setattr(files, "list_names", watched)
+    restarted = Warehouse(spark, warehouse.root)
+    assert (restarted.batches.next_number(), restarted.batches.number_of("run 7")) == (13, 7)
+    assert restarted.read("t").count() == 13
+    assert max(map(len, listings)) == 2
 
 
 def test_a_table_name_cannot_leave_the_warehouse(spark, tmp_path):
-    Warehouse(spark, str(tmp_path / "root")).append("../outside", spark.range(1))
+    Warehouse(spark, str(tmp_path / "root")).append("../outside", spark.range(1), batch=0)
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
@@ -92,9 +123,14 @@ def test_records_of_a_topic_become_messages_whatever_their_bytes(spark):
 
 @pytest.mark.parametrize(
     ("cause", "raised"),
-    [("TimeoutException", OutputUnavailable), ("RecordTooLargeException", PySparkException)],
+    [
+        ("TimeoutException", OutputUnavailable),
+        ("NotEnoughReplicasException", OutputUnavailable),
+        ("RecordTooLargeException", OutputUnavailable),
+        ("SaslAuthenticationException", PySparkException),
+    ],
 )
-def test_only_an_unreachable_broker_counts_as_an_outage(cause, raised):
+def test_a_failed_send_is_an_outage_but_a_wrong_setting_is_not(cause, raised):
     rows = Mock()
     error = PySparkException(f"org.apache.kafka.common.errors.{cause}")
     rows.selectExpr.return_value.write.save.side_effect = error

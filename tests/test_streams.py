@@ -1,44 +1,15 @@
-"""Streams give the same result when a batch is repeated and when more messages come later."""
-
-import shutil
-
-import pyarrow.parquet as pq
-import pytest
+"""How streams cut their batches and merge them. `test_second_runs` restarts them."""
 
 from eventloom.jobs.registry import JOBS
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming.batches import MergedTable
-from tests.builders import arrow_table
 from tests.comparing import assert_matches_model
 
 
-def forget_last_commit(output):
-    """Leaves the checkpoint as a stop between a batch's output and its commit would."""
-    [commits] = output.glob("_checkpoints/*/commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-@pytest.mark.parametrize(
-    "name", ["source_events", "stream_dedupe", "stream_fund_registry", "stream_price_upsert"]
-)
-def test_a_second_run_carries_on_where_the_first_stopped(spark, awkward, tmp_path, name):
-    early, output = shutil.copytree(awkward.folder, tmp_path / "early"), tmp_path / "output"
-    first_half = [message.row for message in awkward.messages[: len(awkward.messages) // 2]]
-    pq.write_table(arrow_table("event_messages", first_half), early / "event_messages.parquet")
-    JOBS[name](spark, str(early), str(output))
-    forget_last_commit(output)
-
-    result = JOBS[name](spark, awkward.folder, str(output))
-
-    assert_matches_model(awkward, name, result.dtypes, result.collect())
-
-
 def test_the_intake_per_batch_can_be_limited(spark, awkward, tmp_path):
     result = JOBS["source_events"](spark, awkward.folder, str(tmp_path), max_files=1)
     assert_matches_model(awkward, "source_events", result.dtypes, result.collect())
-    n_batches = len(list(tmp_path.glob("landed_messages/*")))
+    n_batches = len(list(tmp_path.glob("landed_messages/*/*")))
     assert n_batches == len(list(tmp_path.glob("*.inbox/*.parquet")))
 
 
