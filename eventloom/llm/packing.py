@@ -63,7 +63,7 @@ def pack_documents(
         queued = with_running(
             tokens.withColumn("queue", F.struct("source")).drop("source", "ids"),
             ["queue"],
-            "struct(doc_id, tie_break, row_no)",
+            ["doc_id", "tie_break", "row_no"],
             steps,
             ahead=Running("sum", "n_tokens"),
         )
@@ -71,7 +71,7 @@ def pack_documents(
         sent = with_running(
             _turns(lookup(queued, quanta, "queue"), packet_tokens),
             [],
-            "struct(cycle, queue, ahead)",
+            ["cycle", "queue.source", "ahead"],
             steps,
             position=Running("sum", "length"),
         )

@@ -22,9 +22,11 @@ from eventloom.llm.words import Words
 
 _ID_LISTS = pa.list_(pa.uint32())
 _WHITE_SPACE = " \t\n\v\f\r"
-_PROBE_WORDS = ("Word", "it's", "42", "?!", "\u0301e", "ΟΔΟΣ", "語")
+_STOPS = ".,"
+_PROBE_WORDS = ("Word", "it's,", "e.g.", "42", "?!", "\u0301e", "ΟΔΟΣ", "語")
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 256
+_RARE_WORD = "^"
 
 
 @dataclass(frozen=True)
@@ -105,14 +107,15 @@ class _JsonEncoder:
         self._model.no_truncation()
         self._model.no_padding()
         self._added = [token.content for token in self._model.get_added_tokens_decoder().values()]
-        self._memo = _WordMemo(self._encode_each) if self._goes_word_by_word() else None
+        self._split = next(filter(self._goes_word_by_word, (_words_and_stops, Words)), None)
+        self._memo = _WordMemo(self._encode_words)
         self.greatest_id = max(self._model.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds between the texts."""
-        if self._memo is None:
+        if self._split is None:
             return _flattened(self._encode_each(texts))
-        words = Words(texts)
+        words = self._split(texts)
         ids, edges = _flattened(self._memo.ids_of(words.vocabulary).take(words.codes))
         return ids, edges[words.bounds]
 
@@ -131,15 +134,35 @@ class _JsonEncoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
-    def _goes_word_by_word(self) -> bool:
-        """Whether white space only separates, so that a text's ids are those of its words."""
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """`_encode_each` at about half the cost: many words as one text, a rare word after each.
+
+        Should the rare word's id turn up anywhere else, those words are encoded one by one.
+        """
+        mark = self._model.encode(_RARE_WORD, add_special_tokens=False).ids
+        parts = [pa.array([], _ID_LISTS)]
+        for first in range(0, len(words), _TEXTS_PER_CALL):
+            some = words.slice(first, _TEXTS_PER_CALL)
+            text = f" {_RARE_WORD} ".join([*some.to_numpy(zero_copy_only=False), ""])
+            [encoding] = self._model.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(marks) == len(some):
+                edges = np.append(0, marks - np.arange(len(marks)))
+                parts.append(ragged.to_lists(np.delete(ids, marks), edges))
+            else:
+                parts.append(self._encode_each(some))
+        return pa.concat_arrays(parts)
+
+    def _goes_word_by_word(self, split: Callable[[pa.Array], Words]) -> bool:
+        """Whether the tokenizer cuts a text wherever `split` does, and forgets the white space."""
         splitter = self._model.pre_tokenizer
-        if splitter is None or any(set(token) & set(_WHITE_SPACE) for token in self._added):
+        if splitter is None or set("".join(self._added)) & set(_WHITE_SPACE + _STOPS):
             return False
         if any(splitter.pre_tokenize_str(space) for space in _WHITE_SPACE):
             return False
         probes = pa.array(map("".join, product(_PROBE_WORDS, _WHITE_SPACE, _PROBE_WORDS)))
-        apart = self._encode_each(Words(probes).values)
+        apart = self._encode_each(split(probes).values)
         return self._encode_each(probes).flatten().equals(apart.flatten())
 
 
@@ -176,6 +199,16 @@ class _WordMemo:
         self._uses = self._uses[kept]
 
 
+def _words_and_stops(texts: pa.Array) -> Words:
+    """Words, with a full stop or comma after a letter as a word of its own. Far fewer are new."""
+    content, edges = ragged.from_binary(texts, np.uint8)
+    stops = np.flatnonzero(np.logical_or(*(content[1:-1] == ord(stop) for stop in _STOPS))) + 1
+    before, after = content[stops - 1], content[stops + 1]
+    stops = stops[(before >= ord("a")) & (before <= ord("z")) & np.isin(after, list(b" \n"))]
+    spaced = np.insert(content, stops, ord(" "))
+    return Words(ragged.to_binary(spaced, edges + np.searchsorted(stops, edges)))
+
+
 def _flattened(id_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return id_lists.flatten().to_numpy(), ragged.bounds(id_lists.value_lengths().to_numpy())
 
