@@ -4,6 +4,8 @@ Each applies one operator to all documents with the settings used in production,
 and token ids by their checksums.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup_sql() -> str:
+    """The same report for DuckDB, as a cross-check."""
+    return files(__package__).joinpath("substring_dedup.sql").read_text()
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold a benchmark item, as it is or with other numbers, names or units."""
     benchmark = read_table(spark, data_dir, "benchmark")
