@@ -151,8 +151,8 @@ def _seeds(docs: DataFrame, shared_anchors: DataFrame, lengths: _Lengths) -> Dat
             "context": words.joined(ragged.ranges(starts, sizes), sizes),
         }
 
-    seeded = docs.select(document_key(), whole_text()).join(shared_anchors, "key").drop("key")
-    return map_slices(seeded, cut_contexts, _SEEDS)
+    seeded = docs.select(document_key(), whole_text()).join(shared_anchors, "key")
+    return map_slices(seeded.dropDuplicates(["key"]).drop("key"), cut_contexts, _SEEDS)
 
 
 def _extend_all(seeds: DataFrame, lengths: _Lengths, seeds_per_pivot: int) -> DataFrame:
