@@ -13,7 +13,7 @@ from eventloom.llm.linear import fit_logistic, log_odds, sigmoid
 from eventloom.llm.pii.certain import CERTAIN_KINDS, Span, certain_spans
 from eventloom.llm.pii.kinds import KINDS
 from eventloom.llm.pii.label_model import estimate_accuracies, posteriors
-from eventloom.llm.pii.labelers import Candidate, find_candidates
+from eventloom.llm.pii.labelers import LABELERS, Candidate, find_candidates, uncorroborated
 from eventloom.llm.tasks import Steps, map_slices, prepare_executors, slices
 from eventloom.operators.frames import aggregate
 
@@ -22,6 +22,10 @@ SPAN_KINDS = (*CERTAIN_KINDS, *(kind.name for kind in KINDS))
 # A little under half, so that labelers which only ever contradict each other flag nothing.
 _BASE_RATE = 0.4
 
+# Every labeler's least accuracy outweighs the base rate, so that two which agree never drag each
+# other down. Among many real keys, `uncorroborated` would be outvoted on every hash or serial.
+_FLOORS = [0.9 if labeler is uncorroborated else 0.65 for labeler in LABELERS]
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _VOTED = "kind string, votes array<long>, features array<string>"
 
@@ -77,7 +81,7 @@ def fit_span_model(
     accuracies = {}
     for kind in {row.kind for row in patterns}:
         own = sorted((row.votes, row.n) for row in patterns if row.kind == kind)
-        accuracies[kind] = estimate_accuracies(*map(np.array, zip(*own)), _BASE_RATE)
+        accuracies[kind] = estimate_accuracies(*map(np.array, zip(*own)), _BASE_RATE, _FLOORS)
     return SpanModel(accuracies, _train(examples, accuracies, penalty), threshold)
 
 

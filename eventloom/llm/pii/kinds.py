@@ -123,9 +123,9 @@ KINDS = (
         signs_needed=2,
         sign="[0-9]{4}",
         pattern="[0-9]{4}(?:[ -]?[0-9]){9,15}",
-        strict=r"3[47]\d\d[ -]?\d{6}[ -]?\d{5}|\d{4}(?:[ -]\d{4}){3}",
+        strict=r"3[47]\d\d[ -]?\d{6}[ -]?\d{5}|[2-6]\d{3}(?:[ -]?\d{4}){3}",
         cues=words("account amex card carte credit debit karte mastercard tarjeta visa"),
-        check=lambda text: passes_luhn(digits_of(text)) or None,
+        check=lambda text: passes_luhn(digits_of(text)),
     ),
     Kind(
         "device",

@@ -4,6 +4,7 @@ A labeler that votes is right with some probability, its accuracy, independently
 """
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from eventloom.llm.linear import log_odds, sigmoid
 
@@ -11,19 +12,21 @@ from eventloom.llm.linear import log_odds, sigmoid
 # and keeps a handful of candidates from moving the estimate far.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.9, 20
 
-# Labelers are never quite independent, so none is believed fully, and none is turned around.
-_ACCURACY_RANGE = (0.55, 0.95)
+# Labelers are never quite independent, so none is believed fully.
+_GREATEST_ACCURACY = 0.95
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 1000
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, base_rate: float) -> np.ndarray:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, base_rate: float, floors: ArrayLike = 0.5
+) -> np.ndarray:
     """The labelers' accuracies, by expectation-maximisation.
 
     Each row of `votes` is a pattern of 1, 0 and -1, one for each labeler, that `counts` candidates
     have. `base_rate` is the share of true candidates. A lone vote agrees and disagrees with no
-    other, and so says nothing about its labeler.
+    other, and so says nothing about its labeler. No estimate falls below its labeler's floor.
     """
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
@@ -31,8 +34,8 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, base_rate: float)
     for _ in range(_MAX_STEPS):
         n_true = counts * posteriors(votes, accuracies, base_rate)
         n_right = n_true @ (votes > 0) + (counts - n_true) @ (votes < 0)
-        before = accuracies
-        accuracies = np.clip((n_right + _PRIOR_ACCURACY * _PRIOR_VOTES) / n_cast, *_ACCURACY_RANGE)
+        estimates = (n_right + _PRIOR_ACCURACY * _PRIOR_VOTES) / n_cast
+        before, accuracies = accuracies, np.clip(estimates, floors, _GREATEST_ACCURACY)
         if np.abs(accuracies - before).max() < _TOLERANCE:
             break
     return accuracies
