@@ -1,6 +1,6 @@
 """Reading JSON values as the logical types of the mapping."""
 
-from eventloom.functions.sql import literal
+from eventloom.functions.sql import let, literal
 from eventloom.functions.variant import content, text
 
 VARCHAR2 = "VARCHAR2"
@@ -55,7 +55,8 @@ def read_as(value: str, logical_type: str, string: str | None = None) -> str:
 
 def normalize(value: str, logical_type: str, string: str | None = None) -> str:
     """`read_as`, but as a text that casts exactly to the type, so that one array holds a row."""
-    string = string or f"CAST({value} AS STRING)"
+    if string is None:
+        return let("shown", f"CAST({value} AS STRING)", normalize(value, logical_type, "shown"))
     return _READERS[logical_type](value, string)
 
 

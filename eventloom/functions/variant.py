@@ -14,7 +14,8 @@ from eventloom.functions.sql import identifier, let, literal
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A bare integer with more digits than a decimal holds, where JSON has a value.
-_LONG_INTEGER = r"(?<=[:,\[\s])-?[1-9][0-9]{38,}+(?=\s*+[,}\]])"
+_DECIMAL_DIGITS = 38
+_LONG_INTEGER = rf"(?<=[:,\[\s])-?[1-9][0-9]{{{_DECIMAL_DIGITS},}}+(?=\s*+[,}}\]])"
 
 # Marks what this module puts into a message. No sender can know it.
 _MARK = secrets.token_hex(8)
@@ -37,19 +38,22 @@ def is_ascii(string: str) -> str:
     return f"(length({string}) = octet_length({string}))"
 
 
-def decode(string: str, schema: str = "variant") -> str:
+def decode(string: str, schema: str = "variant", exact_integers: bool = False) -> str:
     """An ASCII string holding exactly one JSON value, as a VARIANT or a map; otherwise null.
 
     NaN, Infinity and -Infinity count as numbers. Along with them Spark's parser would admit INF
-    and +Infinity, so they are only allowed on a second try, for strings without those two.
+    and +Infinity, so they are only allowed on a second try, for strings without those two. So are
+    numbers of over 38 digits, which no type holds. They are rounded, except that with
+    `exact_integers` an integer in a list or object becomes the string of its digits.
     """
     unquoted = f"regexp_replace({string}, {literal(_JSON_STRING)}, '')"
-    non_finite = f"{unquoted} RLIKE '(?s)^(?!.*(INF|[+]Inf)).*(NaN|Infinity)'"
-    second_try = f"IF({non_finite}, {_parse(string, schema, non_finite=True)}, NULL)"
+    exact = _quote(string, _LONG_INTEGER, "") if exact_integers else string
+    lenient = _parse(exact, schema, any_number=True)
+    second_try = f"IF({unquoted} RLIKE 'INF|[+]Inf', NULL, {lenient})"
     return f"IF({is_ascii(string)}, coalesce({_parse(string, schema)}, {second_try}), NULL)"
 
 
-def decode_members(string: str) -> str:
+def decode_members(string: str, exact_integers: bool = True) -> str:
     """The members of a string that decodes to an object, as a map; otherwise null.
 
     Parsing straight to a map costs a third as much as going through one VARIANT, but keeps every
@@ -59,19 +63,10 @@ def decode_members(string: str) -> str:
     is_last = f"array_position(reverse({names}), entry.key) = size(members) - index"
     last_of_each = f"map_from_entries(filter(map_entries(members), (entry, index) -> {is_last}))"
     has_repeats = f"size(array_distinct({names})) < size(members)"
-    decoded = decode(string, "map<string, variant>")
+    decoded = decode(string, "map<string, variant>", exact_integers)
     return let("members", decoded, f"IF({has_repeats}, {last_of_each}, members)")
 
 
-def with_exact_integers(string: str) -> str:
-    """A JSON text with its integers of over 38 digits in quotes, which keeps all their digits.
-
-    A text that doesn't decode still doesn't.
-    """
-    has_any = f"{string} RLIKE '[0-9]{{39}}'"
-    return f"IF({has_any}, {_quote(string, _LONG_INTEGER, '')}, {string})"
-
-
 def hide_numbers(string: str) -> str:
     """A text that decodes, with each bare number as a string that `restore_numbers` knows."""
     return _quote(string, "[-0-9NI][-+.0-9A-Za-z]*+", _MARK)
@@ -88,7 +83,7 @@ def _quote(string: str, token: str, prefix: str) -> str:
     return f"""regexp_replace({string}, {literal(up_to_token)}, '$1"{prefix}$2"')"""
 
 
-def _parse(string: str, schema: str, non_finite: bool = False) -> str:
+def _parse(string: str, schema: str, any_number: bool = False) -> str:
     """Spark's parser stops after the first value and ignores the rest.
 
     The string is therefore parsed as the first element of a list, whose second and last must turn
@@ -100,10 +95,10 @@ def _parse(string: str, schema: str, non_finite: bool = False) -> str:
     options = f"""map(
         'allowUnquotedControlChars', 'true',
         'allowSingleQuotes', 'false',
-        'allowNonNumericNumbers', '{non_finite}',
+        'allowNonNumericNumbers', '{any_number}',
         'maxNestingDepth', '{MAX_DEPTH + 2}',
         'maxStringLen', '{_UNLIMITED}',
-        'maxNumLen', '{_UNLIMITED}',
+        'maxNumLen', '{_UNLIMITED if any_number else _DECIMAL_DIGITS}',
         'columnNameOfCorruptRecord', '_frame_error')"""
     is_marked = f"try_cast({values}[1] AS map<string, variant>)['{_MARK}'] IS NOT NULL"
     return let(
@@ -192,7 +187,8 @@ def text(value: str, string: str | None = None) -> str:
 
     It is null only for a missing value. `string` may name the value already cast to STRING.
     """
-    string = string or f"CAST({value} AS STRING)"
+    if string is None:
+        return let("shown", f"CAST({value} AS STRING)", text(value, "shown"))
     return f"coalesce({content(value, string)}, IF({value} IS NULL, {literal(None)}, 'None'))"
 
 

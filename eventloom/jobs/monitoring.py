@@ -96,25 +96,29 @@ def learn_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_reports.fit_processing_time(read_table(spark, data_dir, AUDIT_TABLE))
 
 
-def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Scratch(spark).keep(logs.parse_lines(read_table(spark, data_dir, "consumer_log")))
+def _parsed_log(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
+    return scratch.keep(logs.parse_lines(read_table(spark, data_dir, "consumer_log")))
 
 
 def log_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the console output's records as a typed table, and quarantines its other lines."""
-    lines, output = _parsed_log(spark, data_dir), open_output(spark, output_dir)
-    records = lines.where("is_record").select(*logs.RECORD_COLUMNS)
-    others = lines.where("NOT is_record").select("log_file", "line_no", "log_line")
-    written, _ = concurrently(
-        spark,
-        [
-            lambda: output.replace("log_records", records),
-            lambda: output.replace("log_quarantine", others),
-        ],
-    )
+    output = open_output(spark, output_dir)
+    with Scratch(spark) as scratch:
+        lines = _parsed_log(spark, data_dir, scratch)
+        records = lines.where("is_record").select(*logs.RECORD_COLUMNS)
+        others = lines.where("NOT is_record").select("log_file", "line_no", "log_line")
+        written, _ = concurrently(
+            spark,
+            [
+                lambda: output.replace("log_records", records),
+                lambda: output.replace("log_quarantine", others),
+            ],
+        )
     return written
 
 
 def log_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures from the logs how long each stage takes, and how often it fails or never ends."""
-    return logs.stage_durations(_parsed_log(spark, data_dir).where("is_record"))
+    with Scratch(spark) as scratch:
+        records = _parsed_log(spark, data_dir, scratch).where("is_record")
+        return Scratch(spark).keep(logs.stage_durations(records, scratch))

@@ -48,8 +48,7 @@ def open_messages(messages: DataFrame, exact_integers: bool = True) -> DataFrame
     or without `exact_integers` a rounded number.
     """
     variant.allow_repeated_keys(messages.sparkSession)
-    sent = variant.with_exact_integers("msg_value") if exact_integers else "msg_value"
-    decoded, event_id = sql.let("sent", sent, variant.decode_members("sent")), _top_level("eventId")
+    decoded, event_id = variant.decode_members("msg_value", exact_integers), _top_level("eventId")
     # Filters can't be pushed through a generator, where each would parse the message again.
     parsed = messages.selectExpr("*", f"explode(array({decoded})) AS event")
     refusal = f"""CASE

@@ -34,9 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parts = sql.struct(
         logged_at="try_cast(concat(words[0], ' ', replace(words[1], ',', '.')) AS TIMESTAMP_NTZ)",
         log_level="words[5]",
-        record=sql.let(
-            "sent", variant.with_exact_integers("words[7]"), variant.decode_members("sent")
-        ),
+        record=variant.decode_members("words[7]"),
     )
     parsed = lines.selectExpr("*", f"inline(array({sql.let('words', words, parts)}))")
     line = variant.member("record.caller", "line")
@@ -56,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def stage_durations(records: DataFrame) -> DataFrame:
+def stage_durations(records: DataFrame, scratch: Scratch) -> DataFrame:
     """How often each application's stages complete, fail or never end, and how long they take.
 
     A start is ended by the next step of the same file, event and stage. `records` is read twice.
@@ -76,7 +74,7 @@ def stage_durations(records: DataFrame) -> DataFrame:
         steps,
         ["log_file", "event_id", "stage"],
         "~line_no",
-        Scratch(records.sparkSession),
+        scratch,
         following=Running("min", "struct(line_no, step, logged_at)"),
     )
     elapsed = micros_between("logged_at", "following.logged_at")

@@ -59,9 +59,17 @@ class AncestorMember:
     name: str | None
 
     def value(self, node: Node) -> str:
-        found = next((other for other in node.ancestors() if other.name == self.ancestor), None)
+        found = self._holder(node)
         return found.member(self.name) if found else MISSING
 
+    def text(self, node: Node) -> str:
+        """The text of the value, worked out once for all the rows below its object."""
+        found, text = self._holder(node), variant.text(self.value(node))
+        return found.share(text) if found else text
+
+    def _holder(self, node: Node) -> Node | None:
+        return next((other for other in node.ancestors() if other.name == self.ancestor), None)
+
 
 @dataclass(frozen=True)
 class FirstAt:
@@ -109,7 +117,11 @@ class CompositeKey:
     members: tuple[str, ...]
 
     def value(self, node: Node) -> str:
-        inherited = [f"coalesce({variant.text(key.value(node))}, 'None')" for key in self.inherited]
+        texts = (
+            key.text(node) if isinstance(key, AncestorMember) else variant.text(key.value(node))
+            for key in self.inherited
+        )
+        inherited = [f"coalesce({text}, 'None')" for text in texts]
         own = [variant.text(node.member(name)) for name in self.members]
         return f"CAST({key_text(inherited + own)} AS VARIANT)"
 

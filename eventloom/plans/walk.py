@@ -61,8 +61,9 @@ class Node:
         return f"CAST({indexes} AS array<int>)"
 
     def share(self, value: str) -> str:
-        """A name for a VARIANT, which is then computed once for all the objects below this one."""
-        return self._shared.setdefault(value, f"shared_{self.depth}[{len(self._shared)}]")
+        """A name for a value, which is then computed once for all the objects below this one."""
+        field = self._shared.setdefault(value, f"value_{len(self._shared)}")
+        return f"shared_{self.depth}.{field}"
 
     def _instances(self) -> str:
         found = variant.elements(self.parent.member(self.name), _struct_of(self._fields))
@@ -78,8 +79,10 @@ class Node:
             each = f"({child.variable}, index_{child.depth}) -> {found}"
             arrays.append(f"flatten(transform({child._instances()}, {each}))")
         gathered = arrays[0] if len(arrays) == 1 else f"concat({', '.join(arrays)})"
-        shared, self._shared = self._shared, {}
-        return sql.let(f"shared_{self.depth}", sql.array(shared), gathered) if shared else gathered
+        shared, self._shared = {field: value for value, field in self._shared.items()}, {}
+        if not shared:
+            return gathered
+        return sql.let(f"shared_{self.depth}", sql.struct(**shared), gathered)
 
 
 class Event(Node):
