@@ -214,4 +214,5 @@ def compensation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, rows in _flagged_targets(spark, data_dir).items()
     )
-    return compensation.dependents(links, Scratch(spark))
+    with Scratch(spark) as scratch:
+        return Scratch(spark).keep(compensation.dependents(links, scratch))

@@ -17,6 +17,7 @@ from eventloom.operators.skew import without_match
 from eventloom.plans.bindings import FirstAt
 from eventloom.plans.mapping import Mapping, Rule, Spec
 from eventloom.plans.walk import NODE_POS, Event, Node, Visit, walk
+from eventloom.sources.scratch import Scratch
 
 Tables = abc.Mapping[str, DataFrame]
 Rules = list[tuple[Spec, Rule]]
@@ -59,16 +60,10 @@ def all_references(rules: Rules) -> str:
 
 def first_failure(events: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
     """Replaces each event's `references` by `failure`: the first that isn't stored, or null."""
-    carried = [name for name in events.columns if name != "references"]
-    # One reference that never matches keeps each event through the join. It differs from event
-    # to event, so that these rows spread over the partitions.
-    keeper = f"CAST(struct(NULL, NULL, '', '', msg_offset) AS {_REFERENCE})"
-    references = events.selectExpr(*carried, f"inline(array_append(references, {keeper}))")
-    return aggregate(
-        _unmatched(references, rules, stored),
-        carried,
-        "min(IF(spec_id IS NULL, NULL, struct(spec_id, ri_table, ri_value))) AS failure",
-    )
+    events = Scratch(events.sparkSession).keep(events)
+    unmatched = _unmatched(events.selectExpr(*POSITION, "inline(references)"), rules, stored)
+    failures = aggregate(unmatched, POSITION, "min(struct(spec_id, ri_table, ri_value)) AS failure")
+    return events.drop("references").join(failures, [*POSITION], "left")
 
 
 def check_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
