@@ -1,6 +1,7 @@
 """Comparing a job's result with the brute-force model's."""
 
 from collections import Counter
+from concurrent.futures import wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql.types import StructType
@@ -49,6 +50,9 @@ class JobRuns:
         result = JOBS[name](self._spark, self.world.folder, **options)
         return result.dtypes, result.collect()
 
+    def finish(self):
+        wait(self._started.values())
+
     def types(self, name):
         return self.start(name).result()[0]
 

@@ -24,6 +24,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "8g",
+            # On tables this small, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -84,6 +88,14 @@ def awkward_runs(runs):
     return runs["awkward"]
 
 
+@pytest.fixture
+def patch_library(runs, monkeypatch):
+    """`monkeypatch`, once no job is running in the background that a change could reach."""
+    for of_world in runs.values():
+        of_world.finish()
+    return monkeypatch
+
+
 @pytest.fixture
 def settings(spark):
     """Changes settings of the session for one test."""

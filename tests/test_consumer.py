@@ -145,8 +145,8 @@ def test_a_key_moves_up_into_the_row_that_an_unfinished_event_left(spark, tmp_pa
     assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 
 
-def test_a_row_whose_surrogate_another_text_has_is_set_aside(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(targets, "surrogate_key", lambda text: f"length({text})")
+def test_a_row_whose_surrogate_another_text_has_is_set_aside(spark, tmp_path, patch_library):
+    patch_library.setattr(targets, "surrogate_key", lambda text: f"length({text})")
     consumer = open_shop(spark, tmp_path)
     again = sign_up("c3", "ann") | {"eventType": "UPDATE"}
     consumer.consume(batch_of(spark, sign_up("c1", "ann"), sign_up("c2", "bob"), again))

@@ -65,8 +65,8 @@ def test_steps_are_decided_as_if_one_at_a_time(spark, steps):
     assert dict(found) == expected
 
 
-def test_uncontested_steps_never_reach_python(spark, monkeypatch):
-    monkeypatch.delattr(sequencing, "_sweep")
+def test_uncontested_steps_never_reach_python(spark, patch_library):
+    patch_library.delattr(sequencing, "_sweep")
     gives, needs = (sequencing.claim(role, "string(id % 50)") for role in (GIVES, NEEDS))
     claims = f"array(IF(id < 50, {gives}, {needs})) AS claims"
     steps = spark.range(100).selectExpr(f"{sequencing.turn('id')} turn", "true viable", claims)

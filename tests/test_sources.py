@@ -65,7 +65,7 @@ def test_a_batch_is_only_read_once_it_is_complete(spark, warehouse):
     assert list(map(warehouse.batches.number_of, ["lost", "other"])) == [None, 0]
 
 
-def test_no_listing_grows_with_the_number_of_compacted_batches(spark, warehouse, monkeypatch):
+def test_no_listing_grows_with_the_number_of_compacted_batches(spark, warehouse, patch_library):
     for number in range(13):
         with warehouse.batches.new_batch(f"run {number}") as batch:
             warehouse.append("t", spark.sql(f"SELECT {batch + 1}L AS id"), batch)
@@ -76,7 +76,7 @@ def test_no_listing_grows_with_the_number_of_compacted_batches(spark, warehouse,
         listings.append(list_names(*arguments))
         return listings[-1]
 
-    monkeypatch.setattr(files, "list_names", watched)
+    patch_library.setattr(files, "list_names", watched)
     restarted = Warehouse(spark, warehouse.root)
     assert (restarted.batches.next_number(), restarted.batches.number_of("run 7")) == (13, 7)
     assert restarted.read("t").count() == 13
