@@ -220,17 +220,23 @@ class Consumer:
     def _close(self, decided: DataFrame, messages: DataFrame, batch: int, scratch: Scratch) -> None:
         """Parks and reports the events that weren't published, and records every outcome."""
         outcomes = decided.selectExpr(*_OUTCOME_COLUMNS, "topic_nm", f"{batch} AS batch")
-        self._concurrently(
-            partial(self._park_and_account, decided, messages, batch),
+        unparkable = self._outputs.refusal(SUSPENSE, "value_bytes")
+        was_parked, *_ = self._concurrently(
+            partial(self._park, decided, messages, unparkable, batch),
+            partial(self._account, decided, unparkable, batch),
             partial(self._report, decided, batch, scratch),
             partial(self.warehouse.append, OUTCOMES, outcomes, batch),
             partial(self.warehouse.append, FINISHED_IDS, audit.newly_finished(decided), batch),
         )
+        if not was_parked:
+            self._account(decided, "true", batch)
 
-    def _park_and_account(self, decided: DataFrame, messages: DataFrame, batch: int) -> None:
-        """The audit trail and the log come last, since they say whether parking has worked."""
+    def _park(self, decided: DataFrame, messages: DataFrame, refused: str, batch: int) -> bool:
         waiting = documents.parked_messages(decided, messages)
-        unparked = self._send_or_keep(SUSPENSE, waiting, "value_bytes", UNSENT_SUSPENSE, batch)
+        return self._send_or_keep(SUSPENSE, waiting, refused, UNSENT_SUSPENSE, batch)
+
+    def _account(self, decided: DataFrame, unparked: str, batch: int) -> None:
+        """Writes the batch's audit rows and log, in the place of any that it has written before."""
         trail = audit.audit_rows(decided, self.settings.job_name, unparked)
         records = log_records.of_stages(decided, self.catalog, self.settings.environment, unparked)
         lines = log_records.as_lines(records, f"batch-{batch}")
@@ -245,26 +251,26 @@ class Consumer:
         Only catalogued domains have documents, so no more are collected than the catalogue has.
         """
         errors = scratch.keep(documents.error_documents(decided, self.catalog))
-        size = "octet_length(document)"
+        refused = self._outputs.refusal(EXCEPTION, "octet_length(document)")
         latest, _ = self._concurrently(
             documents.latest_errors(errors).select("domain_nm", "document").collect,
-            partial(self._send_or_keep, EXCEPTION, errors, size, UNSENT_EXCEPTION, batch),
+            partial(self._send_or_keep, EXCEPTION, errors, refused, UNSENT_EXCEPTION, batch),
         )
         for domain, document in latest:
             path = f"{self.warehouse.root}/{LATEST_ERRORS}/{files.safe_name(domain)}.json"
             files.write_bytes(self.warehouse.spark, path, document.encode())
 
-    def _send_or_keep(self, name: str, rows: DataFrame, size: str, unsent: str, batch: int) -> str:
-        """Sends what an output takes and keeps the rest. Returns the condition for the rest."""
-        refused = self._outputs.refusal(name, size)
-        if not self._sent(name, rows.where(f"NOT {refused}"), batch):
-            refused = "true"
-        if refused == NEVER:
+    def _send_or_keep(
+        self, name: str, rows: DataFrame, refused: str, unsent: str, batch: int
+    ) -> bool:
+        """Sends all but the `refused` rows and keeps those, or all if the output is down."""
+        was_up = self._sent(name, rows.where(f"NOT {refused}"), batch)
+        if was_up and refused == NEVER:
             # An earlier attempt at this batch may have met an outage.
             self.warehouse.withdraw(unsent, batch)
         else:
-            self.warehouse.append(unsent, rows.where(refused), batch)
-        return refused
+            self.warehouse.append(unsent, rows.where(refused) if was_up else rows, batch)
+        return was_up
 
     def _sent(self, name: str, rows: DataFrame, batch: int) -> bool:
         output = getattr(self._outputs, name) or partial(self.warehouse.append, name)

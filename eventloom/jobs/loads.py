@@ -86,7 +86,7 @@ def load_targets(spark: SparkSession, data_dir: str, output_dir: str | None = No
         concurrently(
             spark,
             [
-                lambda: append("load_counts", loader.count(events, loader.load(events, scratch))),
+                lambda: loader.load(events, scratch, counts="load_counts"),
                 lambda: append("offered_events", events.select(*MESSAGE_KEY)),
                 lambda: append("failed_events", failed),
                 lambda: append(REJECTED_VALUES, list_bad_values(events, mapping)),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.bloom import BloomFilter
 from eventloom.operators.skew import without_match
 
 _DIGEST_BYTES = 16
@@ -45,8 +46,14 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def drop_documents(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
-    """The documents whose `key` isn't in the single column of `rejected`."""
-    return without_match(_keyed(docs, key), rejected.toDF("key"), "key").select("doc.*")
+    """The documents whose `key` isn't in the single column of `rejected`.
+
+    Only those that a filter of the rejected keys suspects are joined. The others aren't shuffled.
+    """
+    rejected = rejected.toDF("key")
+    is_suspect = BloomFilter(rejected.select(F.xxhash64("key"))).condition(F.xxhash64(key))
+    cleared = without_match(_keyed(docs.where(is_suspect), key), rejected, "key")
+    return docs.where(~is_suspect).union(cleared.select("doc.*"))
 
 
 def pick_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:

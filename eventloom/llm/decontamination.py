@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm import ragged
+from eventloom.llm.bloom import BloomFilter
 from eventloom.llm.corpus import document_id, drop_documents, text_digest, whole_text
 from eventloom.llm.tasks import Steps, lasting, map_slices
 from eventloom.llm.templates import NAME, WORD, Templates
@@ -26,11 +27,6 @@ from eventloom.operators.skew import lookup
 
 _WINDOWS = "digest binary, window long, start long, values array<long>, kinds array<tinyint>"
 
-# The filter has two 64-bit cells for each window, up to 32 MiB. A window sets three bits of one
-# cell, which are read from these places of its hash.
-_MAX_FILTER_CELLS = 1 << 22
-_FILTER_SHIFTS = (40, 46, 52)
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -108,14 +104,14 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
 
 def _candidate_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The documents' windows that pass the filter, in each width that the items have."""
-    n_windows, widths = item_windows.selectExpr("count(*)", "collect_set(size(values))").first()
-    cells = docs.sparkSession.sparkContext.broadcast(_build_filter(item_windows, n_windows))
+    [widths] = item_windows.selectExpr("collect_set(size(values))").first()
+    known = BloomFilter(item_windows.select("window"))
 
     def list_windows(part: pa.RecordBatch) -> dict:
         templates, found = Templates(part["text"]), []
         for width in widths:
             starts, hashes = templates.windows(width)
-            passes = _passes_filter(hashes, cells.value)
+            passes = known.passes(hashes)
             found.append((starts[passes], hashes[passes], np.full(passes.sum(), width)))
         return _window_rows(part, templates, found)
 
@@ -136,20 +132,6 @@ def _window_rows(part: pa.RecordBatch, templates: Templates, found: Sequence[tup
     }
 
 
-def _build_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
-    cells = np.zeros(min(2 << n_windows.bit_length(), _MAX_FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int((window >> {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    filled = aggregate(windows, [f"window & {len(cells) - 1} AS cell"], f"bit_or({bits}) AS bits")
-    filled = filled.toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _passes_filter(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    found = cells[hashes & (len(cells) - 1)]
-    return np.all([found >> (hashes >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
-
-
 def _aligned_tokens(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Each matched token of an item, at its `place`, with the value `asked` and the one `given`."""
     matched = doc_windows.alias("doc").join(item_windows.alias("item"), "window")

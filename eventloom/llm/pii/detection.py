@@ -76,7 +76,8 @@ def fit_span_model(
         # A draw is about a candidate's rank within its pattern, so rare patterns are taken whole.
         draw = (F.xxhash64("features") / 2.0**64 + 0.5) * F.col("n_distinct")
         ranked = distinct.join(F.broadcast(tally.drop("n")), ["kind", "votes"])
-        examples = ranked.orderBy(draw, "features").limit(max_examples).collect()
+        drawn = ranked.where(draw * len(patterns) <= max_examples)
+        examples = drawn.orderBy(draw, "features").limit(max_examples).collect()
 
     accuracies = {}
     for kind in {row.kind for row in patterns}:

@@ -132,7 +132,9 @@ def _small_buckets(
         members = members.withColumn("bits", F.expr("fingerprint & mask"))
         varying = "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
         shared = aggregate(members, ["mask", "bits"], "count(*) AS size", varying).where("size > 1")
-        members = steps.keep(lookup(members, shared, "mask", "bits").where("size > 1"))
+        # Spark doesn't foresee how the masks multiply the rows, and might broadcast them.
+        sized = lookup(members.hint("merge"), shared, "mask", "bits")
+        members = steps.keep(sized.where("size > 1"))
         yield members.where(F.col("size") <= limit).select("fingerprint", "mask", "bits")
         crowded = members.where(F.col("size") > limit)
         if crowded.isEmpty():

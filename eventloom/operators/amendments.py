@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.sql import identifier
-from eventloom.operators.skew import last_per, lookup
+from eventloom.operators.skew import last_per
 
 
 def amendments_of(table: str) -> str:
@@ -41,4 +41,6 @@ def amended(rows: DataFrame, changes: DataFrame | None) -> DataFrame:
     which, values = (changes.schema[name].dataType for name in ("_which", "_values"))
     identified = rows.withColumn("_which", F.struct(*map(present, which.names)).cast(which))
     changed = {name: F.coalesce(F.col("_values")[name], present(name)) for name in values.names}
-    return lookup(identified, latest(changes), "_which").withColumns(changed).drop(*changes.columns)
+    # Spark leaves this join out of a query that reads none of the changed columns.
+    joined = identified.join(latest(changes), "_which", "left")
+    return joined.withColumns(changed).drop(*changes.columns)

@@ -45,11 +45,11 @@ class Loader:
         self._existing = warehouse.read_existing(mapping.targets, before=batch)
         self.targets = plan_targets(mapping, self._existing, warehouse.unique_keys)
 
-    def load(self, events: DataFrame, scratch: Scratch) -> DataFrame:
+    def load(self, events: DataFrame, scratch: Scratch, counts: str | None = None) -> None:
         """Writes every target from events with the `LOAD_INPUTS`, in the order of their `turn`.
 
-        Returns the shredded rows that were inserted. Loading the same batch again takes the
-        place of the first attempt.
+        `counts` may name a table that gains what `report` needs. Loading the same batch again takes
+        the place of the first attempt.
         """
         spark = events.sparkSession
         judged, moves = concurrently(
@@ -61,8 +61,12 @@ class Loader:
         )
         inserted = judged.where("is_new")
         writes = [partial(self._write, target, inserted, moves) for target in self.targets]
-        concurrently(spark, [*writes, partial(self._set_collisions_aside, events, judged)])
-        return inserted
+        writes += [partial(self._amend, target, moves) for target in self.targets]
+        writes.append(partial(self._set_collisions_aside, events, judged))
+        if counts:
+            writes.append(partial(self._count, events, inserted, counts))
+        # The last ones take several steps each, and so should start first.
+        concurrently(spark, reversed(writes))
 
     def unload(self) -> None:
         """Takes the batch's rows and move-ups out of every target again."""
@@ -71,21 +75,11 @@ class Loader:
         withdrawals = [partial(self._warehouse.withdraw, name, self._batch) for name in tables]
         concurrently(self._warehouse.spark, withdrawals)
 
-    def count(self, events: DataFrame, inserted: DataFrame) -> DataFrame:
-        """Per table that a load offered rows: how many, and those it took and their events."""
-        table = [self._table_name()]
-        offers = events.selectExpr("explode(offers.spec_no) AS spec_no")
-        offered = aggregate(offers, table, "count(*) AS n_offered")
-        taken = ("count(*) AS n_inserted", "count(DISTINCT turn) AS n_events")
-        return offered.join(aggregate(inserted, table, *taken), "table_name", "left").fillna(0)
-
     def report(self, counts: DataFrame) -> DataFrame:
-        """The counts of any number of complete loads added up, with the rows each table now has."""
+        """The counts of this load and any earlier ones added up, with the rows each table has."""
         totals = (f"sum({name}) AS {name}" for name in ("n_offered", "n_inserted", "n_events"))
-        written = [
-            self._warehouse.read(one.name).selectExpr(f"{sql.literal(one.name)} AS table_name")
-            for one in self.targets
-        ]
+        tables = self._warehouse.read_existing((one.name for one in self.targets), self._batch + 1)
+        written = [tables[name].selectExpr(f"{sql.literal(name)} AS table_name") for name in tables]
         sizes = aggregate(union_all(written or [counts]), ["table_name"], "count(*) AS n_after")
         summed = aggregate(counts, ["table_name"], *totals).join(sizes, "table_name", "left")
         return summed.fillna(0).selectExpr(
@@ -155,6 +149,15 @@ class Loader:
         described = lost.selectExpr(*POSITION, self._table_name(), "texts")
         self._warehouse.append(KEY_COLLISIONS, described, self._batch)
 
+    def _count(self, events: DataFrame, inserted: DataFrame, into: str) -> None:
+        """Per table that a load offered rows: how many, and those it took and their events."""
+        table = [self._table_name()]
+        offers = events.selectExpr("explode(offers.spec_no) AS spec_no")
+        offered = aggregate(offers, table, "count(*) AS n_offered")
+        taken = aggregate(inserted, table, "count(*) n_inserted", "count(DISTINCT turn) n_events")
+        counts = offered.unionByName(taken, allowMissingColumns=True)
+        self._warehouse.append(into, counts, self._batch)
+
     def _table_name(self) -> str:
         names = {no: sql.literal(target.name) for target in self.targets for no in target.specs}
         return f"{sql.choose('spec_no', names, sql.literal(None))} AS table_name"
@@ -176,13 +179,13 @@ class Loader:
     def _write(self, target: Target, inserted: DataFrame, moves: DataFrame) -> None:
         new = _moved_up(typed_rows(inserted, target, "turn AS _turn"), target, moves)
         self._warehouse.append(target.name, new, self._batch)
-        existing = self._existing.get(target.name)
-        if target.move_ups and existing is not None:
-            widened = existing.unionByName(new.limit(0), allowMissingColumns=True)
-            self._amend(widened.selectExpr("*", f"{stored_turn(widened)} AS _turn"), target, moves)
 
-    def _amend(self, existing: DataFrame, target: Target, moves: DataFrame) -> None:
+    def _amend(self, target: Target, moves: DataFrame) -> None:
         """Records the keys that move up into older rows, which have the id of one of the events."""
+        if not target.move_ups or target.name not in self._existing:
+            return
+        all_columns = no_rows(moves.sparkSession, target.fields)
+        existing = self._existing[target.name].unionByName(all_columns, allowMissingColumns=True)
         movers = moves.selectExpr(f"event_id AS {EVENT_COLUMN}")
         reached = with_match(existing, movers, EVENT_COLUMN)
         if reached.isEmpty():
@@ -192,7 +195,7 @@ class Loader:
         origin = [*LINEAGE_COLUMNS, *(move_up.match_column for move_up in move_ups)]
         which = {EVENT_COLUMN, *([target.unique_key] if target.unique_key else origin)}
         values = {move_up.set_column for move_up in move_ups}
-        changed = _moved_up(reached, target, moves)
+        changed = _moved_up(reached.selectExpr("*", f"{stored_turn(reached)} _turn"), target, moves)
         changes = as_amendments(changed, sorted(which), sorted(values), self._batch)
         self._warehouse.append(amendments_of(target.name), changes, self._batch)
 

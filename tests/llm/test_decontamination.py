@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from eventloom.llm import decontamination, queries
+from eventloom.llm import bloom, queries
 from eventloom.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -69,7 +69,7 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, like_a_clust
 
 
 def test_a_benchmark_that_overfills_the_filter_gives_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "_MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(bloom, "_MAX_CELLS", 1)
     docs = documents(spark, numbered([prose(0, 300), REWORKED]))
     assert bag(drop_contaminated(docs, benchmark_of(spark, [(1, ITEM)])), "doc_id") == {(0,): 1}
 
