@@ -6,7 +6,9 @@ consistently: wherever the item repeats a value the document repeats one too, an
 stay different. That tells the same question with other values from one that merely reads alike.
 
 A Bloom filter of the benchmark's windows, which has a size limit, holds nearly all of the corpus's
-windows back from the join. It never holds back a match, so the benchmark may be of any size.
+windows back from the join. It never holds back a match, so the benchmark may be of any size. Texts
+that have just the same in common with the benchmark are aligned once, so that a phrase which many
+items and many documents share doesn't pair them all.
 """
 
 from collections.abc import Sequence
@@ -23,7 +25,7 @@ from eventloom.llm.corpus import document_id, drop_documents, text_digest, whole
 from eventloom.llm.tasks import Steps, lasting, map_slices
 from eventloom.llm.templates import NAME, WORD, Templates
 from eventloom.operators.frames import aggregate
-from eventloom.operators.skew import lookup
+from eventloom.operators.skew import lookup, with_match
 
 _WINDOWS = "digest binary, window long, start long, values array<long>, kinds array<tinyint>"
 
@@ -80,11 +82,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     items = aggregate(items, ["digest"], "first(text) AS text", "min(item_id) AS item_id")
     with Steps(docs.sparkSession) as steps:
         item_windows = steps.keep(_item_windows(items.drop("item_id"), matching))
-        tokens = _aligned_tokens(_candidate_windows(docs, item_windows), item_windows)
+        excerpts = steps.keep(_excerpts(_candidate_windows(docs, item_windows), item_windows))
+        tokens = _aligned_tokens(excerpts.dropDuplicates(["excerpt"]), item_windows)
         held = _held_items(_consistent(tokens, matching.max_conflicts), matching)
         named = lookup(held, items.selectExpr("digest AS item", "item_id"), "item")
         best = "min_by(struct(item_id, coverage, reparameterised), (-coverage, item_id, item))"
-        return lasting(aggregate(named, ["digest"], "count(*) AS n_items", f"{best} AS best"))
+        verdicts = aggregate(named, ["excerpt"], "count(*) AS n_items", f"{best} AS best")
+        leaks = lookup(excerpts, verdicts, "excerpt").where("n_items > 0")
+        return lasting(leaks.select("digest", "n_items", "best"))
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
@@ -132,11 +137,24 @@ def _window_rows(part: pa.RecordBatch, templates: Templates, found: Sequence[tup
     }
 
 
-def _aligned_tokens(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _excerpts(candidates: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each text's `windows` that an item has too, and their digest, `excerpt`.
+
+    Their starts count from the first of them, so it doesn't matter where in a text they stand.
+    """
+    found = "sort_array(collect_set(struct(start, window, values))) AS found"
+    listed = aggregate(with_match(candidates, item_windows, "window"), ["digest"], found)
+    moved = "struct(one.start - found[0].start AS start, one.window, one.values)"
+    excerpts = listed.selectExpr("digest", f"transform(found, one -> {moved}) AS windows")
+    return excerpts.withColumn("excerpt", F.unhex(F.sha2(F.col("windows").cast("string"), 256)))
+
+
+def _aligned_tokens(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Each matched token of an item, at its `place`, with the value `asked` and the one `given`."""
+    doc_windows = excerpts.selectExpr("excerpt", "inline(windows)")
     matched = doc_windows.alias("doc").join(item_windows.alias("item"), "window")
     tokens = matched.selectExpr(
-        "doc.digest",
+        "doc.excerpt",
         "item.digest AS item",
         "item.n_tokens",
         "doc.start - item.start AS shift",
@@ -150,7 +168,7 @@ def _consistent(tokens: DataFrame, max_conflicts: float) -> DataFrame:
     """The alignments whose slots agree. None holds more tokens than its item."""
     alignments = aggregate(
         tokens,
-        ["digest", "item", "n_tokens", "shift"],
+        ["excerpt", "item", "n_tokens", "shift"],
         "collect_list(place) AS places",
         "bool_or(asked != given) AS is_changed",
         f"count_if(kind != {WORD}) AS n_slots",
@@ -166,7 +184,7 @@ def _held_items(alignments: DataFrame, matching: Matching) -> DataFrame:
     """Alignments add up, so that an inserted or dropped word doesn't hide an item."""
     covered = aggregate(
         alignments.selectExpr("*", "explode(places) AS place"),
-        ["digest", "item", "n_tokens"],
+        ["excerpt", "item", "n_tokens"],
         "size(collect_set(place)) AS n_covered",
         "bool_or(is_changed) AS reparameterised",
     ).withColumn("coverage", F.expr("n_covered / n_tokens"))

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from eventloom.llm import bloom, queries
+from eventloom.llm import bloom, decontamination, queries
 from eventloom.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -68,6 +68,22 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, like_a_clust
     assert dict(zip(cases, verdicts)) == cases
 
 
+def test_a_phrase_of_many_items_and_many_documents_is_aligned_once(spark, monkeypatch):
+    n_aligned, align = [], decontamination._aligned_tokens
+
+    def counting(excerpts, item_windows):
+        n_aligned.append(excerpts.count())
+        return align(excerpts, item_windows)
+
+    monkeypatch.setattr(decontamination, "_aligned_tokens", counting)
+    phrase = "which of the following statements about the passage is true"
+    items = [(n, f"{phrase} {prose(f'item {n}', 12)}") for n in range(40)]
+    texts = [f"{prose(n, n)} {phrase if n % 50 else items[7][1]} said {n}" for n in range(100)]
+    found = flag_contaminated(documents(spark, numbered(texts)), benchmark_of(spark, items))
+    assert bag(found.where("contaminated"), "doc_id", "item_id") == {(0, 7): 1, (50, 7): 1}
+    assert n_aligned == [2]
+
+
 def test_a_benchmark_that_overfills_the_filter_gives_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(bloom, "_MAX_CELLS", 1)
     docs = documents(spark, numbered([prose(0, 300), REWORKED]))
