@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.bloom import BloomFilter
-from eventloom.operators.skew import without_match
+from eventloom.operators.skew import first_per, lookup, without_match
 
 _DIGEST_BYTES = 16
 
@@ -57,11 +57,16 @@ def drop_documents(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFra
 
 
 def pick_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One document for each `document_key` in the single column of `chosen`."""
-    matches = _keyed(docs, document_key()).join(chosen.toDF("key"), "key", "left_semi")
-    # Rows with one key differ at most in their other columns.
-    first = F.min_by("doc", F.xxhash64(F.col("doc").dropFields("text").cast("string")))
-    return matches.groupBy("key").agg(first.alias("doc")).select("doc.*")
+    """Adds to `chosen`, which has distinct `document_key`s, one row of `docs` each as `doc`.
+
+    Spark shuffles no text for the join if few are chosen, and otherwise splits a hot key. Only if
+    ids repeat can a key match several rows, which each task then reduces to one.
+    """
+    marked = lookup(_keyed(docs, document_key()), chosen.withColumn("picked", F.lit(True)), "key")
+    matches = marked.where("picked").drop("picked")
+    if docs.groupBy(document_id()).count().where("count > 1").isEmpty():
+        return matches
+    return first_per(matches, ["key"], "xxhash64(string(doc))")
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:

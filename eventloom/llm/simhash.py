@@ -65,7 +65,7 @@ def drop_near_duplicates(
     with Steps(docs.sparkSession) as steps:
         grouped = _grouped(_fingerprints(docs, shingle_words), max_distance, bucket_size, steps)
         keepers = lasting(_first_document(grouped, "root").selectExpr("(doc_id, digest) AS key"))
-    return pick_documents(docs, keepers)
+    return pick_documents(docs, keepers).select("doc.*")
 
 
 def close_pairs(

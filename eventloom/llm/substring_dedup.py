@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm import ragged
-from eventloom.llm.corpus import document_key, text_digest, texts_of, whole_text
+from eventloom.llm.corpus import document_key, pick_documents, text_digest, texts_of, whole_text
 from eventloom.llm.tasks import (
     Batches,
     Steps,
@@ -151,8 +151,8 @@ def _seeds(docs: DataFrame, shared_anchors: DataFrame, lengths: _Lengths) -> Dat
             "context": words.joined(ragged.ranges(starts, sizes), sizes),
         }
 
-    seeded = docs.select(document_key(), whole_text()).join(shared_anchors, "key")
-    return map_slices(seeded.dropDuplicates(["key"]).drop("key"), cut_contexts, _SEEDS)
+    seeded = pick_documents(texts_of(docs), shared_anchors).select("text_no", "shared", "doc.text")
+    return map_slices(seeded, cut_contexts, _SEEDS)
 
 
 def _extend_all(seeds: DataFrame, lengths: _Lengths, seeds_per_pivot: int) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.llm.corpus import document_key, whole_text
+from eventloom.llm.corpus import document_key, pick_documents, texts_of, whole_text
 from eventloom.llm.tasks import Steps, lasting, map_slices
 from eventloom.llm.tokenizing import TokenizerFile
 from eventloom.operators.frames import aggregate
@@ -67,11 +67,9 @@ def _stored(spark: SparkSession, partition: str) -> DataFrame:
 
 
 def _encode(docs: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Spark broadcasts the misses if they are few, and then no text is shuffled."""
-
     def count(part: pa.RecordBatch) -> dict:
         _, edges = tokenizer.encoder().encode(part["text"])
         return {"content": part["content"], "n_tokens": np.diff(edges)}
 
-    texts = docs.select(document_key(), whole_text()).join(misses, "key").dropDuplicates(["key"])
-    return map_slices(texts.drop("key"), count, _ENTRIES)
+    texts = pick_documents(texts_of(docs), misses).select("content", "doc.text")
+    return map_slices(texts, count, _ENTRIES)
