@@ -65,7 +65,8 @@ def fit_span_model(
     The accuracies are estimated from all candidates, of which only the count of each pattern of
     votes is collected. The classifier is a logistic regression on the probabilities that follow. It
     also sees spelling and neighbouring words, and so can judge candidates on which no labeler
-    votes. It is fitted on at most `max_examples` candidates, spread evenly over the patterns.
+    votes. It is fitted on at most `max_examples` distinct candidates, spread evenly over the
+    patterns. The more often one occurs, the likelier it is to be among them.
     """
     with Steps(docs.sparkSession) as steps:
         voted = map_slices(docs.select(whole_text()), _vote, _VOTED)
@@ -74,7 +75,7 @@ def fit_span_model(
         tally = steps.keep(tally)
         patterns = tally.collect()
         # A draw is about a candidate's rank within its pattern, so rare patterns are taken whole.
-        draw = (F.xxhash64("features") / 2.0**64 + 0.5) * F.col("n_distinct")
+        draw = (F.xxhash64("features") / 2.0**64 + 0.5) * F.col("n_distinct") / F.col("n")
         ranked = distinct.join(F.broadcast(tally.drop("n")), ["kind", "votes"])
         drawn = ranked.where(draw * len(patterns) <= max_examples)
         examples = drawn.orderBy(draw, "features").limit(max_examples).collect()
