@@ -52,7 +52,7 @@ def count_inserted(warehouse: Warehouse, targets: Iterable[str]) -> DataFrame:
 
 
 def table_changes(warehouse: Warehouse, tables: Iterable[str], since: int) -> DataFrame:
-    """How tables have changed from batch `since` on: the columns and the rows that they gained."""
+    """What tables have gained from batch `since` on: columns, sorted by name, and rows."""
     after = warehouse.read_existing(tables)
     before = warehouse.read_existing(after, before=since)
     known = {name: _own_columns(table) for name, table in before.items()}

@@ -128,7 +128,7 @@ def test_a_changed_mapping_adds_tables_and_columns_and_keeps_the_rows(spark, tmp
         ("zoe", "Zoe", None, None),
     ]
     changes = table_changes(consumer.warehouse, ["customer"], since=1)
-    assert changes.collect() == [("customer", False, ["age", "address_key"], 2, 3)]
+    assert changes.collect() == [("customer", False, ["address_key", "age"], 2, 3)]
 
 
 def test_a_key_moves_up_into_the_row_that_an_unfinished_event_left(spark, tmp_path):

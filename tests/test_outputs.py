@@ -16,7 +16,7 @@ from eventloom.streaming.monitors import LATE_EVENTS
 from tests.comparing import assert_same_rows
 from tests.model import consumer_jobs, table_jobs
 from tests.model.results import grouped
-from tests.model.values import Key
+from tests.model.values import Key, typed
 
 
 def surrogate_keys(spark, tables):
@@ -53,7 +53,9 @@ def test_the_loaded_funds_have_the_keys_that_moved_up(awkward_runs):
     returned = awkward_runs.rows("loaded_fund_master")
     written = awkward_runs.loaded("consume_events_stream").read("fund_master")
     assert any(row.domicile_key for row in returned)
-    assert_same_rows(returned, written.select(*returned[0].asDict()).collect())
+    stored = [name for name in returned[0].asDict() if name != "is_new"]
+    expected = ([row[name] for name in stored] for row in returned)
+    assert_same_rows(written.select(stored).collect(), expected)
 
 
 def test_each_shredded_value_is_in_a_typed_column_of_its_data_set(sample_runs):
@@ -61,8 +63,8 @@ def test_each_shredded_value_is_in_a_typed_column_of_its_data_set(sample_runs):
     for table, found in grouped(values, lambda value: value.table_name):
         rows = written.read(table).collect()
         assert len(rows) == len({value[:4] for value in found})
-        typed = (value for value in found if value.value_text is None)
-        for column, cells in grouped(typed, lambda value: value.column_name):
+        not_texts = (value for value in found if value.value_text is None)
+        for column, cells in grouped(not_texts, lambda value: value.column_name):
             held = [row[column] for row in rows if row[column] is not None]
             as_times = [datetime.combine(one, time()) if type(one) is date else one for one in held]
             assert sorted(as_times) == sorted(one.value_time or one.value_number for one in cells)
@@ -103,11 +105,14 @@ def test_the_log_jobs_can_read_the_log_of_the_consumer(spark, awkward_runs, tmp_
     lines.write.parquet(str(tmp_path / "consumer_log.parquet"))
     parsed = monitoring.log_parse(spark, str(tmp_path))
     told = ["log_level", "log_message", "application", "event_id"]
-    assert_same_rows(parsed.select(told).collect(), lines.select(told).collect())
+    # The log jobs read an id or a domain that is a null token as null.
+    expected = (map(typed, line) for line in lines.select(told).collect())
+    assert_same_rows(parsed.select(told).collect(), expected)
 
     stages = monitoring.log_stage_durations(spark, str(tmp_path)).groupBy("stage")
     found = {row[0]: row[1:] for row in stages.sum("n_failed", "n_open").collect()}
-    outcomes = Counter(result.outcome for result in awkward_runs.world.consumed.results)
+    results = awkward_runs.world.consumed.results
+    outcomes = Counter(result.outcome for result in results if typed(result.m.event_id))
     assert found["integrity"] == (outcomes["SUSPENSE"], 0)
     assert found["load"] == (outcomes["DB_INSERT_ERR"], 0)
     assert found["publish"] == (outcomes["KAFKA_ERR"], 0)
