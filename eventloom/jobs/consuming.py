@@ -154,12 +154,12 @@ def suspense_replay_until_stable(
 
 def suspense_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks the missing reference values by how many parked events each holds up."""
-    checked = references.check_first_nodes(
+    failing = references.failing_first_nodes(
         read_messages(spark, data_dir, "suspense_messages"),
         read_mapping(spark, data_dir),
         read_stored(spark, data_dir),
     )
-    return suspense.rank_missing_keys(checked)
+    return suspense.rank_missing_keys(failing)
 
 
 def _consumed(

@@ -17,6 +17,7 @@ from eventloom.operators.skew import without_match
 from eventloom.plans.bindings import FirstAt
 from eventloom.plans.mapping import Mapping, Rule, Spec
 from eventloom.plans.walk import NODE_POS, Event, Node, Visit, walk
+from eventloom.sources.scratch import Scratch
 
 Tables = abc.Mapping[str, DataFrame]
 Rules = list[tuple[Spec, Rule]]
@@ -57,28 +58,33 @@ def all_references(rules: Rules) -> str:
     return f"sort_array(({_placed_references(rules)}).reference)"
 
 
-def first_failure(events: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
-    """Replaces each event's `references` by `failure`: the first that isn't stored, or null."""
+def failing_events(events: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
+    """The events with `references` that aren't stored, and in their place the first, `failure`."""
     carried = [name for name in events.columns if name != "references"]
-    # One reference that never matches keeps each event through the join. It differs from event
-    # to event, so that these rows spread over the partitions.
-    keeper = f"CAST(struct(NULL, NULL, '', '', msg_offset) AS {_REFERENCE})"
-    references = events.selectExpr(*carried, f"inline(array_append(references, {keeper}))")
-    return aggregate(
-        _unmatched(references, rules, stored),
-        carried,
-        "min(IF(spec_id IS NULL, NULL, struct(spec_id, ri_table, ri_value))) AS failure",
-    )
+    broken = _unmatched(events.selectExpr(*carried, "inline(references)"), rules, stored)
+    return aggregate(broken, carried, "min(struct(spec_id, ri_table, ri_value)) AS failure")
+
+
+def first_failure(events: DataFrame, rules: Rules, stored: Tables) -> DataFrame:
+    """Replaces each event's `references` by `failure`: the first that isn't stored, or null.
+
+    Only broken references are aggregated. The events are kept, so that none is parsed twice.
+    """
+    events = Scratch(events.sparkSession).keep(events)
+    failures = failing_events(events.select(*POSITION, "references"), rules, stored)
+    return events.drop("references").join(failures, [*POSITION], "left")
 
 
 def check_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
     """Each event with its `failure`, by the last rule of each spec and the first node."""
     rules = live_rules(mapping, stored)
-    references = first_references(rules)
-    events = read_events(messages).selectExpr(
-        *POSITION, "received_at", "event_id", f"{references} AS references"
-    )
-    return first_failure(events, rules, stored)
+    return first_failure(_referring_events(messages, rules), rules, stored)
+
+
+def failing_first_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
+    """`check_first_nodes`, of just the events that have a failure."""
+    rules = live_rules(mapping, stored)
+    return failing_events(_referring_events(messages, rules), rules, stored)
 
 
 def check_all_nodes(messages: DataFrame, mapping: Mapping, stored: Tables) -> DataFrame:
@@ -126,6 +132,11 @@ def check_stored_rows(mapping: Mapping, stored: Tables, keys: abc.Mapping[str, s
     return _unmatched(references, rules, stored).select(references.columns)
 
 
+def _referring_events(messages: DataFrame, rules: Rules) -> DataFrame:
+    references = f"{first_references(rules)} AS references"
+    return read_events(messages).selectExpr(*POSITION, "received_at", "event_id", references)
+
+
 def _placed_references(rules: Rules) -> str:
     def emit(spec: Spec, rule: Rule, node: Node) -> str:
         reference = _reference(spec, rule, node.member(rule.attribute))

@@ -17,16 +17,16 @@ from eventloom.sources.scratch import Scratch
 _NO_NEED = "''"
 
 
-def rank_missing_keys(checked: DataFrame) -> DataFrame:
+def rank_missing_keys(failing: DataFrame) -> DataFrame:
     """The values that events fail on first, ranked within each table by the ids they hold up."""
     blockers = aggregate(
-        checked.where("failure IS NOT NULL"),
+        failing,
         ["failure.ri_table AS ri_table", "coalesce(failure.ri_value, 'None') AS ri_value"],
         "count(*) AS n_messages",
         "count(DISTINCT event_id) AS n_event_ids",
         "min(received_at) AS parked_since",
     )
-    blockers = Scratch(checked.sparkSession).keep(blockers)
+    blockers = Scratch(failing.sparkSession).keep(blockers)
     # Only the distinct counts are ranked. N events can't give more than sqrt(2 N) of them.
     ranks = aggregate(blockers, ["ri_table", "n_event_ids"], "count(*) AS n_tied").selectExpr(
         "ri_table",
