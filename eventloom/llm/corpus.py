@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.bloom import BloomFilter
+from eventloom.operators.frames import aggregate
 from eventloom.operators.skew import first_per, lookup, without_match
+from eventloom.sources.scratch import Scratch
 
 _DIGEST_BYTES = 16
 
@@ -45,30 +47,57 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(document_id(), whole_text(), *more)
 
 
+def may_be_in(keys: DataFrame, key: Column) -> Column:
+    """True wherever `key` is in the single column of `keys`, and seldom elsewhere."""
+    return BloomFilter(keys.select(F.xxhash64(*keys.columns))).condition(F.xxhash64(key))
+
+
 def drop_documents(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The documents whose `key` isn't in the single column of `rejected`.
 
     Only those that a filter of the rejected keys suspects are joined. The others aren't shuffled.
     """
-    rejected = rejected.toDF("key")
-    is_suspect = BloomFilter(rejected.select(F.xxhash64("key"))).condition(F.xxhash64(key))
-    cleared = without_match(_keyed(docs.where(is_suspect), key), rejected, "key")
+    is_suspect = may_be_in(rejected, key)
+    cleared = without_match(_keyed(docs.where(is_suspect), key), rejected.toDF("key"), "key")
     return docs.where(~is_suspect).union(cleared.select("doc.*"))
 
 
 def pick_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Adds to `chosen`, which has distinct `document_key`s, one row of `docs` each as `doc`.
 
-    Spark shuffles no text for the join if few are chosen, and otherwise splits a hot key. Only if
+    Only documents that pass a filter of those keys are joined, and Spark splits a hot key. Only if
     ids repeat can a key match several rows, which each task then reduces to one.
     """
-    marked = lookup(_keyed(docs, document_key()), chosen.withColumn("picked", F.lit(True)), "key")
+    likely = docs.where(may_be_in(chosen.select("key"), document_key()))
+    marked = lookup(_keyed(likely, document_key()), chosen.withColumn("picked", F.lit(True)), "key")
     matches = marked.where("picked").drop("picked")
     if docs.groupBy(document_id()).count().where("count > 1").isEmpty():
         return matches
     return first_per(matches, ["key"], "xxhash64(string(doc))")
 
 
+def keep_documents(
+    docs: DataFrame, all_keys: DataFrame, chosen: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """One of `docs` for each distinct `document_key` in `chosen`. `all_keys` has those of all.
+
+    Either the chosen documents are picked or the others are dropped, whichever are fewer, so that
+    the texts of the majority stay where they are. The result reads a table in `scratch`.
+    """
+    chosen = scratch.keep(chosen.select("key"))
+    if 2 * chosen.count() <= all_keys.count():
+        return pick_documents(docs, chosen).select("doc.*")
+    balance = all_keys.selectExpr("key", "1 AS n").union(chosen.selectExpr("key", "-1 AS n"))
+    tally = aggregate(balance, ["key"], "sum(n) AS n_surplus", "min(n) < 0 AS is_chosen")
+    surplus = scratch.keep(tally.where("n_surplus > 0"))
+    kept = drop_documents(docs, document_key(), surplus.select("key"))
+    # A chosen document that is repeated with its id has gone with its copies, and is fetched back.
+    repeated = surplus.where("is_chosen").select("key")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(pick_documents(docs, repeated).select("doc.*"))
+
+
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:
     """The caller's columns travel in a struct, where their names can't clash with any other."""
     return docs.select(F.struct("*").alias("doc"), key.alias("key"))

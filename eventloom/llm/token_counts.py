@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.llm.corpus import document_key, pick_documents, texts_of, whole_text
+from eventloom.llm.corpus import document_key, keep_documents, texts_of, whole_text
 from eventloom.llm.tasks import Steps, lasting, map_slices
 from eventloom.llm.tokenizing import TokenizerFile
 from eventloom.operators.frames import aggregate
@@ -20,6 +20,7 @@ from eventloom.operators.skew import lookup
 from eventloom.sources import files
 
 _ENTRIES = "content binary, n_tokens long"
+_KEY = "key struct<doc_id: long, digest: binary>"
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
@@ -34,11 +35,12 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     with Steps(spark) as steps:
         distinct = aggregate(digests, ["content"], "min(key) AS key")
         known = steps.keep(distinct.join(_stored(spark, partition), "content", "left"))
-        misses = steps.keep(known.where("n_tokens IS NULL").select("key", "content"))
+        misses = known.where("n_tokens IS NULL").select("key", "content")
         counts = known.where("n_tokens IS NOT NULL")
         counts = counts.selectExpr("content", "n_tokens", "true AS was_cached")
         if not misses.isEmpty():
-            fresh = steps.keep(_encode(docs, misses, tokenizer))
+            missed = keep_documents(texts_of(docs), digests, misses, steps)
+            fresh = steps.keep(misses.join(_encode(missed, tokenizer), "key").drop("key"))
             fresh.write.mode("append").parquet(partition)
             counts = counts.unionByName(fresh.selectExpr("*", "false AS was_cached"))
         counts = lasting(counts)
@@ -56,7 +58,7 @@ def _digests(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
             "content": [hashlib.sha256(form.encode()).digest() for form in forms],
         }
 
-    schema = "key struct<doc_id: long, digest: binary>, n_bytes long, content binary"
+    schema = f"{_KEY}, n_bytes long, content binary"
     return map_slices(docs.select(document_key(), whole_text()), digest, schema)
 
 
@@ -66,10 +68,9 @@ def _stored(spark: SparkSession, partition: str) -> DataFrame:
     return aggregate(entries, ["content"], "min(n_tokens) AS n_tokens")
 
 
-def _encode(docs: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(part: pa.RecordBatch) -> dict:
         _, edges = tokenizer.encoder().encode(part["text"])
-        return {"content": part["content"], "n_tokens": np.diff(edges)}
+        return {"key": part["key"], "n_tokens": np.diff(edges)}
 
-    texts = pick_documents(texts_of(docs), misses).select("content", "doc.text")
-    return map_slices(texts, count, _ENTRIES)
+    return map_slices(texts.select(document_key(), "text"), count, f"{_KEY}, n_tokens long")

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.llm import bloom
-from eventloom.llm.corpus import document_key, drop_documents, pick_documents, text_digest
+from eventloom.llm.corpus import (
+    document_key,
+    drop_documents,
+    keep_documents,
+    pick_documents,
+    text_digest,
+)
+from eventloom.llm.tasks import Steps
 from tests.llm.corpora import documents, numbered, prose, rows_of
 
 
@@ -38,6 +45,18 @@ def test_only_rejected_documents_go_however_full_the_filter_is(spark, monkeypatc
     assert rows_of(drop_documents(docs, text_digest(), rejected)) == Counter(rows[::2])
 
 
+@pytest.mark.parametrize("n_chosen, max_cells", [(2, 1024), (28, 1024), (28, 1)])
+def test_few_or_most_documents_are_kept_once_each(
+    spark, like_a_cluster, monkeypatch, n_chosen, max_cells
+):
+    monkeypatch.setattr(bloom, "_MAX_CELLS", max_cells)
+    distinct, nameless = numbered(map(str, range(30))), (None, None, "b")
+    docs = documents(spark, [*distinct, distinct[0], distinct[-1], nameless, nameless])
+    chosen = docs.where(f"doc_id IS NULL OR doc_id < {n_chosen}").select(document_key()).distinct()
+    kept = keep_documents(docs, docs.select(document_key()), chosen, Steps(spark))
+    assert rows_of(kept) == Counter([*distinct[:n_chosen], nameless])
+
+
 def test_a_filter_passes_all_of_its_hashes_and_few_others(spark):
     hashes = spark.range(5000).select(F.xxhash64("id"))
     known = bloom.BloomFilter(hashes)
