@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import sql
 from eventloom.llm import ragged
 from eventloom.llm.components import component_roots
-from eventloom.llm.corpus import pick_documents, text_digest, texts_of
+from eventloom.llm.corpus import keep_documents, text_digest, texts_of
 from eventloom.llm.tasks import Steps, lasting, map_slices
 from eventloom.llm.words import Words, hash_strings
 from eventloom.operators.frames import aggregate, union_all
@@ -63,9 +63,11 @@ def drop_near_duplicates(
     It is the one with the least id. Null ids come last, and ties go by the digest of the text.
     """
     with Steps(docs.sparkSession) as steps:
-        grouped = _grouped(_fingerprints(docs, shingle_words), max_distance, bucket_size, steps)
-        keepers = lasting(_first_document(grouped, "root").selectExpr("(doc_id, digest) AS key"))
-    return pick_documents(docs, keepers).select("doc.*")
+        prints, key = steps.keep(_fingerprints(docs, shingle_words)), "(doc_id, digest) AS key"
+        grouped = _grouped(prints, max_distance, bucket_size, steps)
+        keepers = _first_document(grouped, "root").selectExpr(key)
+        # The result is lazy, so the tables that it reads must outlast these steps.
+        return keep_documents(docs, prints.selectExpr(key), keepers, Steps(docs.sparkSession))
 
 
 def close_pairs(
