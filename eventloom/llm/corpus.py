@@ -47,7 +47,7 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(document_id(), whole_text(), *more)
 
 
-def may_be_in(keys: DataFrame, key: Column) -> Column:
+def _may_be_in(keys: DataFrame, key: Column) -> Column:
     """True wherever `key` is in the single column of `keys`, and seldom elsewhere."""
     return BloomFilter(keys.select(F.xxhash64(*keys.columns))).condition(F.xxhash64(key))
 
@@ -57,18 +57,19 @@ def drop_documents(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFra
 
     Only those that a filter of the rejected keys suspects are joined. The others aren't shuffled.
     """
-    is_suspect = may_be_in(rejected, key)
+    is_suspect = _may_be_in(rejected, key)
     cleared = without_match(_keyed(docs.where(is_suspect), key), rejected.toDF("key"), "key")
     return docs.where(~is_suspect).union(cleared.select("doc.*"))
 
 
-def pick_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def pick_documents(docs: DataFrame, chosen: DataFrame, are_few: bool = False) -> DataFrame:
     """Adds to `chosen`, which has distinct `document_key`s, one row of `docs` each as `doc`.
 
-    Only documents that pass a filter of those keys are joined, and Spark splits a hot key. Only if
-    ids repeat can a key match several rows, which each task then reduces to one.
+    If the chosen `are_few`, a filter of their keys holds the other texts back from the join. Spark
+    splits a hot key. Only if ids repeat can a key match several rows, which each task then reduces
+    to one.
     """
-    likely = docs.where(may_be_in(chosen.select("key"), document_key()))
+    likely = docs.where(_may_be_in(chosen.select("key"), document_key())) if are_few else docs
     marked = lookup(_keyed(likely, document_key()), chosen.withColumn("picked", F.lit(True)), "key")
     matches = marked.where("picked").drop("picked")
     if docs.groupBy(document_id()).count().where("count > 1").isEmpty():
@@ -86,7 +87,7 @@ def keep_documents(
     """
     chosen = scratch.keep(chosen.select("key"))
     if 2 * chosen.count() <= all_keys.count():
-        return pick_documents(docs, chosen).select("doc.*")
+        return pick_documents(docs, chosen, are_few=True).select("doc.*")
     balance = all_keys.selectExpr("key", "1 AS n").union(chosen.selectExpr("key", "-1 AS n"))
     tally = aggregate(balance, ["key"], "sum(n) AS n_surplus", "min(n) < 0 AS is_chosen")
     surplus = scratch.keep(tally.where("n_surplus > 0"))
@@ -95,7 +96,7 @@ def keep_documents(
     repeated = surplus.where("is_chosen").select("key")
     if repeated.isEmpty():
         return kept
-    return kept.union(pick_documents(docs, repeated).select("doc.*"))
+    return kept.union(pick_documents(docs, repeated, are_few=True).select("doc.*"))
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:
