@@ -12,6 +12,7 @@ from eventloom.operators import documents, envelope, references, sequencing, shr
 from eventloom.operators.audit import finishes
 from eventloom.operators.facts import WatchedColumns
 from eventloom.operators.frames import union_all
+from eventloom.operators.packed import lookup_numbered
 from eventloom.operators.sequencing import FORBIDS, GIVES, NEEDS, claim
 from eventloom.operators.skew import keys_near
 from eventloom.operators.validation import CreationRule
@@ -100,6 +101,7 @@ class Router:
             "*",
             f"{self._claims()} AS claims",
             f"{_outcome('CAST(NULL AS INT)', 'true')} = 'PUBLISHED' AS viable",
+            "monotonically_increasing_id() AS message_no",
         )
 
     def decide(self, examined: DataFrame, scratch: Scratch, can_publish: bool = True) -> DataFrame:
@@ -113,10 +115,11 @@ class Router:
         all_steps = union_all(rows.toDF(*steps.columns) for rows in [steps, *row_steps])
         stored = union_all([self._finished(examined), *self._watched.stored(self._stored)])
         given = sequencing.first_given(all_steps, stored, scratch)
-        failed = scratch.keep(sequencing.first_failed_claim(steps, given))
+        failed = sequencing.first_failed_claim(examined, given, "message_no")
+        checked = lookup_numbered(examined, failed, "message_no", "failed_claim", scratch)
         failure = f"references[failed_claim - {_FIRST_REFERENCE}]"
-        spent = {"claims", "row_facts", "references", "viable", "row_count"}
-        return examined.join(failed, "turn", "left").selectExpr(
+        spent = {"claims", "row_facts", "references", "viable", "row_count", "message_no"}
+        return checked.selectExpr(
             *(name for name in examined.columns if name not in spent),
             f"{_outcome('failed_claim', str(can_publish))} AS outcome",
             "IF(outcome = 'PUBLISHED', row_count, 0) AS row_count",

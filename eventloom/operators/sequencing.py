@@ -87,15 +87,16 @@ def first_given(
     return aggregate(union_all(given), ["fact"], "min(given_at) AS given_at")
 
 
-def first_failed_claim(steps: DataFrame, given: DataFrame) -> DataFrame:
-    """For the steps with a claim that doesn't hold, the index of the first: `failed_claim`."""
+def first_failed_claim(steps: DataFrame, given: DataFrame, key: str = "turn") -> DataFrame:
+    """The `key` of each step with a claim that doesn't hold, and the first one: `failed_claim`."""
     asked = (
-        steps.selectExpr("turn", "posexplode(claims) AS (claim_no, claim)")
-        .selectExpr("turn", "claim_no", "claim.*")
+        steps.where("turn IS NOT NULL")
+        .selectExpr("*", "posexplode(claims) AS (claim_no, claim)")
+        .selectExpr(*dict.fromkeys([key, "turn"]), "claim_no", "claim.*")
         .where(f"role = {NEEDS} OR role = {FORBIDS} AND fact IS NOT NULL")
     )
     failed = lookup(asked, given, "fact").where(f"(given_at < turn IS TRUE) <> (role = {NEEDS})")
-    return aggregate(failed, ["turn"], "min(claim_no) AS failed_claim")
+    return aggregate(failed, [key], "min(claim_no) AS failed_claim")
 
 
 def _open_ledger(steps: DataFrame, stored: DataFrame) -> DataFrame:
