@@ -20,6 +20,7 @@ from eventloom.operators.frames import (
 )
 from eventloom.operators.loading import KEY_COLLISIONS, Loader
 from eventloom.operators.mapping_table import load_mapping
+from eventloom.operators.packed import without_positions
 from eventloom.operators.routing import Router
 from eventloom.operators.skew import without_match
 from eventloom.operators.validation import CreationRule
@@ -134,11 +135,13 @@ class Consumer:
     def catch_up(self, messages: DataFrame) -> None:
         """Consumes those of the messages that have no outcome in this warehouse yet."""
         handled = self.warehouse.read(OUTCOMES)
-        new = messages if handled is None else messages.join(handled, [*MESSAGE_KEY], "left_anti")
-        if handled is None or not new.isEmpty():
-            self.consume(new)
-        else:
-            self._deliver()
+        with Scratch(messages.sparkSession) as scratch:
+            if handled is not None:
+                messages = without_positions(messages, handled, MESSAGE_KEY, scratch)
+            if handled is None or not messages.isEmpty():
+                self.consume(messages)
+            else:
+                self._deliver()
 
     def replay_parked(self) -> DataFrame:
         """Consumes the events that still wait in the warehouse once more; returns the outcomes.

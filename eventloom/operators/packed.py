@@ -4,6 +4,8 @@ Row numbers and offsets mostly come in runs, so what is known about neighbours p
 Packed, a table of many millions is small enough to broadcast. If it isn't, the same join shuffles.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,22 @@ def lookup_numbered(
     return joined.selectExpr("* EXCEPT (_word, _bits, _values)", f"{found} AS {value}")
 
 
+def without_positions(
+    messages: DataFrame, others: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The messages whose `keys` don't occur in `others`. The last key is the offset.
+
+    The offsets of `others` become bits, 64 to a row. They are read now, and only once.
+    """
+    *log, offset = keys
+    word, bit = [*log, _word(offset)], _bit(offset)
+    named = [f"{part} AS _word_{no}" for no, part in enumerate(word)]
+    words = scratch.keep(aggregate(others, named, f"bit_or({bit}) AS _bits"))
+    same_word = (f"{part} = _word_{no}" for no, part in enumerate(word))
+    is_set = F.expr(" AND ".join([*same_word, f"(_bits & {bit}) <> 0"]))
+    return messages.join(_broadcast_if_small(words, str(_ROW_BYTES)), is_set, "left_anti")
+
+
 def _word(number: str) -> str:
     return f"shiftright({number}, 6)"
 

@@ -38,3 +38,17 @@ def test_a_packed_lookup_is_exact_at_any_size(spark, patch_library, is_shuffled,
         found = packed.lookup_numbered(rows, table, "id", "value", scratch)
         assert is_shuffled(found) == (max_bytes == 0)
         assert sorted(found.collect()) == sorted(rows.join(table, "id", "left").collect())
+
+
+def test_catching_up_finds_new_messages_without_shuffling_them(spark, tmp_path, is_shuffled):
+    shop, seen = open_shop(spark, tmp_path), []
+    sent = batch_of(spark, *["no event"] * 130)
+    shop.consume(sent.where("msg_offset NOT IN (0, 63, 64, 129)"))
+    other_topic = sent.where("msg_offset = 5").replace("events", "others", "topic_nm")
+
+    def note(new):
+        seen.append((is_shuffled(new), sorted(row.msg_offset for row in new.collect())))
+
+    shop.consume = note
+    shop.catch_up(sent.union(other_topic))
+    assert seen == [(False, [0, 5, 63, 64, 129])]
