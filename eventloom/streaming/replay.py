@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventloom.operators.envelope import POSITION
+from eventloom.operators.packed import without_positions
 from eventloom.sources import files
+from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import MESSAGE_SCHEMA
 from eventloom.sources.warehouse import Warehouse
 
@@ -56,7 +58,7 @@ class Inbox:
         if not files.exists(self._spark, self._folder):
             return messages
         delivered = self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder)
-        return messages.join(delivered, list(POSITION), "left_anti")
+        return without_positions(messages, delivered, POSITION, Scratch(self._spark))
 
     def deliver(self, messages: DataFrame, job: StreamingJob) -> None:
         """Adds messages, then runs the job from its checkpoint until it has caught up."""

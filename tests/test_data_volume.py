@@ -4,6 +4,9 @@ import pytest
 
 from eventloom.operators import packed
 from eventloom.sources.scratch import Scratch
+from eventloom.sources.warehouse import Warehouse
+from eventloom.streaming import intake
+from eventloom.streaming.replay import Inbox
 from tests.shop import batch_of, open_shop, order
 
 
@@ -52,3 +55,17 @@ def test_catching_up_finds_new_messages_without_shuffling_them(spark, tmp_path,
     shop.consume = note
     shop.catch_up(sent.union(other_topic))
     assert seen == [(False, [0, 5, 63, 64, 129])]
+
+
+def inbox_with(messages, root):
+    warehouse = Warehouse(messages.sparkSession, str(root))
+    inbox = Inbox(warehouse)
+    inbox.deliver(messages, lambda stream: intake.land(stream, warehouse))
+    return inbox
+
+
+def test_a_restart_finds_undelivered_messages_without_shuffling_them(spark, tmp_path, is_shuffled):
+    sent = batch_of(spark, *["no event"] * 70)
+    new = inbox_with(sent.where("msg_offset BETWEEN 1 AND 67"), tmp_path).undelivered(sent)
+    assert not is_shuffled(new)
+    assert sorted(row.msg_offset for row in new.collect()) == [0, 68, 69]
