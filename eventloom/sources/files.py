@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Write options for Parquet. At its fastest level, Zstandard packs text far tighter than Snappy.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def safe_name(name: str) -> str:
     """A name from the data, escaped so that it is one step of a path and can't leave its folder."""

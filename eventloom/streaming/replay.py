@@ -62,7 +62,7 @@ class Inbox:
 
     def deliver(self, messages: DataFrame, job: StreamingJob) -> None:
         """Adds messages, then runs the job from its checkpoint until it has caught up."""
-        messages.write.parquet(self._folder, mode="append")
+        self._add(messages)
         self._catch_up(job, self._max_files)
 
     def replay(self, messages: DataFrame, job: StreamingJob, n_slices: int = 3) -> None:
@@ -76,10 +76,13 @@ class Inbox:
     def replay_unordered(self, messages: DataFrame, job: StreamingJob, n_batches: int = 3) -> None:
         """`replay` for a job that takes any order, which spares cutting the messages by time."""
         n_before = len(files.list_names(self._spark, self._folder))
-        self.undelivered(messages).write.parquet(self._folder, mode="append")
+        self._add(self.undelivered(messages))
         n_files = len(files.list_names(self._spark, self._folder)) - n_before
         self._catch_up(job, math.ceil(n_files / n_batches))
 
+    def _add(self, messages: DataFrame) -> None:
+        messages.write.options(**files.COMPRESSED).parquet(self._folder, mode="append")
+
     def _catch_up(self, job: StreamingJob, max_files: int | None) -> None:
         stream = read_folder(self._spark, self._folder, max_files)
         job(stream).trigger(availableNow=True).start().awaitTermination()

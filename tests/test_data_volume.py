@@ -1,5 +1,8 @@
 """What the consumer reads, shuffles and writes. All messages are made up for the tests."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from eventloom.operators import packed
@@ -69,3 +72,13 @@ def test_a_restart_finds_undelivered_messages_without_shuffling_them(spark, tmp_
     new = inbox_with(sent.where("msg_offset BETWEEN 1 AND 67"), tmp_path).undelivered(sent)
     assert not is_shuffled(new)
     assert sorted(row.msg_offset for row in new.collect()) == [0, 68, 69]
+
+
+def codecs(paths):
+    footers = [pq.read_metadata(urlparse(str(path)).path) for path in paths]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_the_inbox_is_tightly_compressed(spark, tmp_path):
+    inbox_with(batch_of(spark, order("a", "zoe", 1)), tmp_path)
+    assert codecs(tmp_path.glob("stream.inbox/*.parquet")) == {"ZSTD"}
