@@ -130,7 +130,7 @@ class Consumer:
         A batch whose `label` is complete already isn't handled again. One that stopped halfway is
         redone from the tables as they were before it, and takes the place of what it had written.
         """
-        return self._handle(messages, label, to_park=messages)
+        return self._handle(messages, label, are_parked=False)
 
     def catch_up(self, messages: DataFrame) -> None:
         """Consumes those of the messages that have no outcome in this warehouse yet."""
@@ -154,14 +154,14 @@ class Consumer:
         settled = self.warehouse.read(OUTCOMES).where("outcome <> 'SUSPENSE'")
         waiting = without_match(union_all(parked.values()), settled, *MESSAGE_KEY)
         waiting = waiting.dropDuplicates([*MESSAGE_KEY]).select(*MESSAGE_COLUMNS)
-        return self._handle(waiting, None, to_park=waiting.limit(0))
+        return self._handle(waiting, None, are_parked=True)
 
-    def _handle(self, messages: DataFrame, label: str | None, to_park: DataFrame) -> DataFrame:
+    def _handle(self, messages: DataFrame, label: str | None, are_parked: bool) -> DataFrame:
         batch = self.batches.number_of(label) if label else None
         if batch is None:
             with self.batches.new_batch(label) as batch, Scratch(messages.sparkSession) as scratch:
                 decided = self._load_and_publish(messages, batch, scratch)
-                self._close(decided, to_park, batch, scratch)
+                self._close(decided, are_parked, batch, scratch)
             log.info("Batch %d (%s) is complete.", batch, label)
         else:
             log.info("Batch %d (%s) was complete already.", batch, label)
@@ -220,12 +220,12 @@ class Consumer:
         self.warehouse.append(QUARANTINE, documents.refused_messages(examined), batch)
         self.warehouse.append(REJECTED_VALUES, list_bad_values(examined, self.mapping), batch)
 
-    def _close(self, decided: DataFrame, messages: DataFrame, batch: int, scratch: Scratch) -> None:
+    def _close(self, decided: DataFrame, are_parked: bool, batch: int, scratch: Scratch) -> None:
         """Parks and reports the events that weren't published, and records every outcome."""
         outcomes = decided.selectExpr(*_OUTCOME_COLUMNS, "topic_nm", f"{batch} AS batch")
         unparkable = self._outputs.refusal(SUSPENSE, "value_bytes")
         was_parked, *_ = self._concurrently(
-            partial(self._park, decided, messages, unparkable, batch),
+            partial(self._park, decided.limit(0) if are_parked else decided, unparkable, batch),
             partial(self._account, decided, unparkable, batch),
             partial(self._report, decided, batch, scratch),
             partial(self.warehouse.append, OUTCOMES, outcomes, batch),
@@ -234,8 +234,8 @@ class Consumer:
         if not was_parked:
             self._account(decided, "true", batch)
 
-    def _park(self, decided: DataFrame, messages: DataFrame, refused: str, batch: int) -> bool:
-        waiting = documents.parked_messages(decided, messages)
+    def _park(self, decided: DataFrame, refused: str, batch: int) -> bool:
+        waiting = documents.parked_messages(decided)
         return self._send_or_keep(SUSPENSE, waiting, refused, UNSENT_SUSPENSE, batch)
 
     def _account(self, decided: DataFrame, unparked: str, batch: int) -> None:

@@ -1,7 +1,6 @@
 """What the consumer sends on: notices, parked events and error documents."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventloom.functions import sql, times, variant
 from eventloom.functions.coerce import VERBATIM
@@ -58,27 +57,24 @@ def notices(decided: DataFrame) -> DataFrame:
     return published.selectExpr(*MESSAGE_KEY, "event_id", sent_at, "notice.*")
 
 
-def parked_messages(decided: DataFrame, messages: DataFrame) -> DataFrame:
-    """The messages that wait for a reference, unchanged, with the reference that they lack.
-
-    Only the span of offsets that holds them is read again, and nothing if there are none.
-    """
-    reasons = decided.where("outcome = 'SUSPENSE'").selectExpr(
+def parked_messages(decided: DataFrame) -> DataFrame:
+    """The messages that wait for a reference, unchanged, with the reference that they lack."""
+    return decided.where("outcome = 'SUSPENSE'").selectExpr(
         *MESSAGE_KEY,
+        "as_sent.msg_key",
+        "received_at",
+        "as_sent.msg_value",
         "event_id",
         "value_bytes",
         "failure.spec_id AS failed_spec_id",
         "failure.ri_table",
         "failure.ri_value",
     )
-    first, last = reasons.selectExpr("min(msg_offset)", "max(msg_offset)").first()
-    spanned = messages.where(F.col("msg_offset").between(first, last))
-    return spanned.select(*MESSAGE_COLUMNS).join(reasons, [*MESSAGE_KEY])
 
 
 def refused_messages(decided: DataFrame) -> DataFrame:
     """The messages that are no events, unchanged, with the `reason`."""
-    refused = decided.where("refusal IS NOT NULL").select("*", "refused_value.*")
+    refused = decided.where("refusal IS NOT NULL").select("*", "as_sent.*")
     return refused.selectExpr(*MESSAGE_COLUMNS, envelope.quarantine_reason("refusal"))
 
 

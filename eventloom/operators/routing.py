@@ -26,7 +26,7 @@ _DETAILS = {
     "bad_values": "bad_values",
     "header": documents.HEADER,
     "notice": f"IF(load_status = 'OK', {documents.notice('event_time')}, NULL)",
-    "refused_value": "IF(refusal IS NULL, NULL, struct(msg_key, msg_value))",
+    "as_sent": "IF(refusal IS NULL AND size(references) = 0, NULL, struct(msg_key, msg_value))",
 }
 
 # The places in an event's claims: its id, the key that it creates, then its references.

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from eventloom.consumer import SUSPENSE
 from eventloom.operators import packed
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.warehouse import Warehouse
@@ -82,3 +83,25 @@ def codecs(paths):
 def test_the_inbox_is_tightly_compressed(spark, tmp_path):
     inbox_with(batch_of(spark, order("a", "zoe", 1)), tmp_path)
     assert codecs(tmp_path.glob("stream.inbox/*.parquet")) == {"ZSTD"}
+
+
+def counted(messages):
+    """The messages, and a count of how many of them have been read."""
+    n_read = messages.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return messages.mapInArrow(count, messages.schema), n_read
+
+
+def test_parking_does_not_read_the_source_again(spark, tmp_path):
+    shop = open_shop(spark, tmp_path)
+    sent = batch_of(spark, order("a", "zoe", 1), order("b", "nobody", 1))
+    messages, n_read = counted(sent)
+    shop.consume(messages)
+    assert n_read.value == 2
+    parked = shop.warehouse.read(SUSPENSE).select(sent.columns)
+    assert parked.collect() == sent.where("msg_offset = 1").collect()
