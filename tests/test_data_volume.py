@@ -1,17 +1,20 @@
 """What the consumer reads, shuffles and writes. All messages are made up for the tests."""
 
+from datetime import timedelta
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from eventloom.consumer import SUSPENSE
+from eventloom.consumer import SUSPENSE, UNSENT_SUSPENSE
 from eventloom.operators import packed
+from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
 from eventloom.streaming.replay import Inbox
-from tests.shop import batch_of, open_shop, order
+from tests.builders import START
+from tests.shop import batch_of, column, open_shop, order
 
 
 @pytest.fixture
@@ -105,3 +108,13 @@ def test_parking_does_not_read_the_source_again(spark, tmp_path):
     assert n_read.value == 2
     parked = shop.warehouse.read(SUSPENSE).select(sent.columns)
     assert parked.collect() == sent.where("msg_offset = 1").collect()
+
+
+def test_an_outage_does_not_read_the_source_again(spark, tmp_path):
+    outage = Outage(SUSPENSE, START + timedelta(seconds=1))
+    shop = open_shop(spark, tmp_path, outputs=Outputs(outages=[outage]))
+    messages, n_read = counted(batch_of(spark, order("a", "nobody", 1), order("b", "nobody", 1)))
+    shop.consume(messages)
+    assert n_read.value == 2
+    assert column(shop.warehouse, SUSPENSE, "event_id") == ["a"]
+    assert column(shop.warehouse, UNSENT_SUSPENSE, "event_id") == ["b"]
