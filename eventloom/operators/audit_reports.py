@@ -17,7 +17,8 @@ from eventloom.operators.audit import (
 )
 from eventloom.operators.envelope import DEFAULT_DOMAIN, POSITION
 from eventloom.operators.frames import aggregate
-from eventloom.operators.skew import Running, lookup, with_running, without_match
+from eventloom.operators.packed import without_positions
+from eventloom.operators.skew import Running, lookup, with_match, with_running
 from eventloom.sources.scratch import Scratch
 
 _IS_AHEAD = "(committed_offset IS NULL OR msg_offset >= committed_offset)"
@@ -73,14 +74,12 @@ def restart_points(audit: DataFrame) -> DataFrame:
 def unclosed(messages: DataFrame, audit: DataFrame) -> DataFrame:
     """The messages without a closing row: all from the restart point on, and some before it.
 
-    The latter are found by position alone, so that no value is shuffled while they are few.
+    The latter are found by position alone, so that no value is shuffled for it.
     """
     placed = lookup(messages, restart_points(audit), "msg_partition")
     passed = placed.where("msg_offset < committed_offset").select(*POSITION)
-    left_open = without_match(passed, positioned(audit.where(IS_CLOSING)), *POSITION)
-    left_open = Scratch(audit.sparkSession).keep(left_open).selectExpr("*", "true AS is_open")
-    waiting = lookup(placed, left_open, *POSITION).where(f"is_open OR {_IS_AHEAD}")
-    return waiting.select(messages.columns)
+    closed = with_match(passed, positioned(audit.where(IS_CLOSING)), *POSITION)
+    return without_positions(messages, closed, POSITION, Scratch(audit.sparkSession))
 
 
 def flag_started(messages: DataFrame, audit: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventloom.consumer import SUSPENSE, UNSENT_SUSPENSE
-from eventloom.operators import packed
+from eventloom.operators import audit_reports, packed
 from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
+from eventloom.sources.tables import AUDIT_TABLE
 from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
 from eventloom.streaming.replay import Inbox
-from tests.builders import START
+from tests.builders import START, audit_row, frame
 from tests.shop import batch_of, column, open_shop, order
 
 
@@ -118,3 +119,12 @@ def test_an_outage_does_not_read_the_source_again(spark, tmp_path):
     assert n_read.value == 2
     assert column(shop.warehouse, SUSPENSE, "event_id") == ["a"]
     assert column(shop.warehouse, UNSENT_SUSPENSE, "event_id") == ["b"]
+
+
+def test_unclosed_messages_are_found_without_shuffling_them(spark, is_shuffled):
+    trail = [audit_row("a", "Process Finished", (offset % 3, offset)) for offset in (1, 3, 3, 6)]
+    trail += [audit_row("b", "Process Started", (0, 0)), audit_row("c", "Process Finished")]
+    sent = batch_of(spark, *["no event"] * 8)
+    waiting = audit_reports.unclosed(sent, frame(spark, AUDIT_TABLE, trail))
+    assert not is_shuffled(waiting)
+    assert sorted(row.msg_offset for row in waiting.collect()) == [0, 2, 4, 5, 7]
