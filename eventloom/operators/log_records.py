@@ -1,5 +1,7 @@
 """The structured log: what is said about each message, as JSON records and as console lines."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from eventloom.functions import sql, times
@@ -59,14 +61,16 @@ def of_stages(decided: DataFrame, catalog: DataFrame, environment: str, unparked
             _step("ERROR", "integrity", "RI Validation failed"),
             f"IF({unparked}, {_step('ERROR', 'integrity', NOT_PARKED_TEXT)}, {parked})",
         ],
-        # A catalogued domain reports this in an error document instead.
-        "DB_INSERT_ERR": [f"IF(is_listed, NULL, {not_loaded})"],
+        "DB_INSERT_ERR": [not_loaded],
     }
     for name in ("PUBLISHED", "KAFKA_ERR"):
         audited = f"Audit table is inserted with status = {RESULT_TEXTS[name]}"
         endings[name] = [_step("INFO", "audit", audited)]
     steps = {name: sql.array([*_stage_steps(name), *ending]) for name, ending in endings.items()}
-    chosen = f"array_compact({sql.choose('outcome', steps | _refusal_steps(), 'NULL')})"
+    # A catalogued domain reports a failed load in an error document instead.
+    documented = sql.array(_stage_steps("DB_INSERT_ERR"))
+    steps["DB_INSERT_ERR"] = f"IF(is_listed, {documented}, {steps['DB_INSERT_ERR']})"
+    chosen = sql.choose("outcome", steps | _refusal_steps(), "NULL")
     listed = catalog.selectExpr("domain_nm", "true AS is_listed").distinct()
     return _records(lookup(decided, listed, "domain_nm"), chosen, environment, *MESSAGE_KEY)
 
@@ -86,7 +90,18 @@ def as_lines(records: DataFrame, run: str) -> DataFrame:
 
 
 def _step(level: str, stage: str, message: str) -> str:
-    return sql.struct(log_level=f"'{level}'", stage=f"'{stage}'", log_message=sql.literal(message))
+    """A step, with the members at either end of its JSON record, which no message changes."""
+    caller = {"class": "Consumer", "method": stage, "file": None, "line": None}
+    return sql.struct(
+        log_level=sql.literal(level),
+        log_message=sql.literal(message),
+        opening=_members(message=message),
+        closing=_members(caller=caller, level=level, logger=None, thread=None),
+    )
+
+
+def _members(**values: object) -> str:
+    return sql.literal(json.dumps(values, separators=(",", ":"))[1:-1])
 
 
 def _refusal_steps() -> dict[str, str]:
@@ -106,9 +121,7 @@ def _stage_steps(outcome: str) -> list[str]:
 
 def _records(messages: DataFrame, steps: str, environment: str, *carried: str) -> DataFrame:
     unused = sql.literal(None)
-    caller = {"class": "'Consumer'", "method": "step.stage", "file": unused, "line": unused}
-    record = sql.struct(
-        message="step.log_message",
+    shared = sql.struct(
         timestamp=f"date_format({times.UTC_NOW}, 'EEE dd-MMM-yyyy HH:mm:ss:SSS')",
         sequence=unused,
         application="domain_nm",
@@ -117,17 +130,15 @@ def _records(messages: DataFrame, steps: str, environment: str, *carried: str) -
         UBERFundId=unused,
         FundIdentifierText=unused,
         Identity="event_id",
-        caller=sql.struct(**caller),
-        level="step.log_level",
-        logger=unused,
-        thread=unused,
     )
-    return messages.selectExpr("*", f"posexplode({steps}) AS (index, step)").selectExpr(
+    members = f"trim(BOTH '{{}}' FROM to_json({shared}, {_JSON_OPTIONS})) AS shared_members"
+    described = messages.selectExpr("*", members)
+    return described.selectExpr("*", f"posexplode({steps}) AS (index, step)").selectExpr(
         *carried,
         "index + 1 AS step_no",
         "step.log_level",
         "step.log_message",
         "domain_nm AS application",
         "event_id",
-        f"to_json({record}, {_JSON_OPTIONS}) AS log_record",
+        "concat('{', step.opening, ',', shared_members, ',', step.closing, '}') AS log_record",
     )

@@ -1,5 +1,6 @@
 """What the consumer reads, shuffles and writes. All messages are made up for the tests."""
 
+import json
 from datetime import timedelta
 from urllib.parse import urlparse
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventloom.consumer import SUSPENSE, UNSENT_SUSPENSE
-from eventloom.operators import audit_reports, packed
+from eventloom.operators import audit_reports, log_records, packed
 from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE
@@ -128,3 +129,19 @@ def test_unclosed_messages_are_found_without_shuffling_them(spark, is_shuffled):
     waiting = audit_reports.unclosed(sent, frame(spark, AUDIT_TABLE, trail))
     assert not is_shuffled(waiting)
     assert sorted(row.msg_offset for row in waiting.collect()) == [0, 2, 4, 5, 7]
+
+
+def test_the_log_makes_json_once_for_all_lines_of_a_message(spark, settings, capsys):
+    settings({"spark.sql.debug.maxToStringFields": "9999"})
+    judged = spark.range(1).selectExpr(
+        "0 AS msg_partition", "id AS msg_offset", "'{' AS domain_nm", "id || '\"é}' AS event_id"
+    )
+    records = log_records.of_validation(judged, "event_id", "test")
+    records.explain()
+    per_line, _, per_message = capsys.readouterr().out.lower().partition("generate")
+    assert "json" in per_message and "json" not in per_line
+    for row in records.collect():
+        record = json.loads(row.log_record)
+        assert row.log_record.isascii()
+        assert (record["message"], record["level"]) == (row.log_message, row.log_level)
+        assert (record["application"], record["Identity"]) == ("{", '0"é}')
