@@ -38,7 +38,7 @@ class WatchedColumns:
 
     def fact(self, table: str, column: str, value: str) -> str:
         """The fact that `value` occurs in a column; null for a null value."""
-        return f"concat('{self._columns.index((table, column))}:', CAST({value} AS STRING))"
+        return f"concat(CAST({value} AS STRING), ':{self._columns.index((table, column))}')"
 
     def needed(self, references: str) -> str:
         """The facts that an array of references stands for."""

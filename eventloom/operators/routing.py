@@ -32,8 +32,9 @@ _DETAILS = {
 # The places in an event's claims: its id, the key that it creates, then its references.
 _ID_CLAIM, _CREATION_CLAIM, _FIRST_REFERENCE = 0, 1, 2
 
-_FINISHED = "concat('finished:', event_id)"
-_PUBLISHED = "concat('published:', hex(turn))"
+# A fact's kind comes last, because Spark sorts texts fastest if their first bytes differ.
+_FINISHED = "concat(event_id, ':f')"
+_PUBLISHED = "concat(base64(turn), ':p')"
 
 
 class Router:

@@ -16,7 +16,7 @@ from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
 from eventloom.streaming.replay import Inbox
 from tests.builders import START, audit_row, frame
-from tests.shop import batch_of, column, open_shop, order
+from tests.shop import batch_of, column, open_shop, order, sign_up
 
 
 @pytest.fixture
@@ -145,3 +145,10 @@ def test_the_log_makes_json_once_for_all_lines_of_a_message(spark, settings, cap
         assert row.log_record.isascii()
         assert (record["message"], record["level"]) == (row.log_message, row.log_level)
         assert (record["application"], record["Identity"]) == ("{", '0"é}')
+
+
+def test_facts_about_different_ids_differ_in_their_first_bytes(spark, tmp_path):
+    _, router = open_shop(spark, tmp_path)._prepare(0, Scratch(spark))
+    judged = router.judge(batch_of(spark, sign_up("a", "ann"), sign_up("b", "a")))
+    facts = {one.fact for row in judged.select("claims").collect() for one in row.claims}
+    assert len({fact[:8] for fact in facts}) == len(facts) == 4
