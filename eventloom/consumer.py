@@ -52,9 +52,6 @@ _OWN_TABLES = {
 }
 _OUTCOME_COLUMNS = (*POSITION, "event_id", "domain_nm", "outcome", "row_count")
 
-# The details of an examined message that no output needs once its rows are loaded.
-_BULKY_DETAILS = ("offers", "moves", "bad_values", "refused_value")
-
 log = logging.getLogger(__name__)
 
 
@@ -201,20 +198,16 @@ class Consumer:
         loader, router = self._prepare(batch, scratch)
         unsendable = self._outputs.refusal(PUBLISHED, "octet_length(notice.notice)")
         examined = scratch.keep(router.examine(messages, unsendable))
-        routed, *_ = self._concurrently(
+        decided, *_ = self._concurrently(
             partial(router.decide, examined, scratch),
             partial(self._set_aside, examined, batch),
             lambda: self.catalog,
         )
-        decided, _ = self._concurrently(
-            partial(scratch.keep, routed.drop(*_BULKY_DETAILS)),
-            partial(loader.load, routed.where("outcome = 'PUBLISHED'"), scratch),
-        )
+        loader.load(decided.where("outcome = 'PUBLISHED'"), scratch)
         if self._sent(PUBLISHED, documents.notices(decided), batch):
             return decided
         loader.unload()
-        rerouted = router.decide(examined, scratch, can_publish=False)
-        return scratch.keep(rerouted.drop(*_BULKY_DETAILS))
+        return router.decide(examined, scratch, can_publish=False)
 
     def _set_aside(self, examined: DataFrame, batch: int) -> None:
         self.warehouse.append(QUARANTINE, documents.refused_messages(examined), batch)

@@ -16,7 +16,7 @@ from eventloom.sources.warehouse import Warehouse
 from eventloom.streaming import intake
 from eventloom.streaming.replay import Inbox
 from tests.builders import START, audit_row, frame
-from tests.shop import batch_of, column, open_shop, order, sign_up
+from tests.shop import batch_of, column, open_shop, order, outcomes, sign_up
 
 
 @pytest.fixture
@@ -152,3 +152,17 @@ def test_facts_about_different_ids_differ_in_their_first_bytes(spark, tmp_path):
     judged = router.judge(batch_of(spark, sign_up("a", "ann"), sign_up("b", "a")))
     facts = {one.fact for row in judged.select("claims").collect() for one in row.claims}
     assert len({fact[:8] for fact in facts}) == len(facts) == 4
+
+
+def test_notices_pass_through_one_intermediate_table(spark, tmp_path, patch_library):
+    keep, kept = Scratch.keep, []
+
+    def watched(scratch, rows):
+        kept.extend(rows.columns)
+        return keep(scratch, rows)
+
+    patch_library.setattr(Scratch, "keep", watched)
+    shop = open_shop(spark, tmp_path)
+    shop.consume(batch_of(spark, order("a", "zoe", 1)))
+    assert outcomes(shop.warehouse) == ["PUBLISHED"]
+    assert kept.count("notice") == 1
