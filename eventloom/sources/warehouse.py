@@ -169,7 +169,8 @@ class Warehouse:
         generation = begun[-1] if begun else f"{self.root}/{files.safe_name(table)}/{batch:010d}"
         attempt = sum(earlier.batch == batch for earlier in self._attempts(generation))
         path = f"{generation}/{batch:010d}-{attempt:04d}-{kind}"
-        rows.write.save(path, form, **_MARK_SUCCESS)
+        compression = files.COMPRESSED if form == "parquet" else {}
+        rows.write.save(path, form, **_MARK_SUCCESS, **compression)
         self._complete.add(path)
         self._schemas[path] = rows.schema
         return self.spark.read.load(path, form, rows.schema)

@@ -166,3 +166,10 @@ def test_notices_pass_through_one_intermediate_table(spark, tmp_path, patch_libr
     shop.consume(batch_of(spark, order("a", "zoe", 1)))
     assert outcomes(shop.warehouse) == ["PUBLISHED"]
     assert kept.count("notice") == 1
+
+
+def test_warehouse_tables_are_tightly_compressed(spark, tmp_path):
+    trail = frame(spark, AUDIT_TABLE, [audit_row("a", "Process Finished")])
+    written = Warehouse(spark, str(tmp_path)).append(AUDIT_TABLE, trail, 0)
+    assert codecs(written.inputFiles()) == {"ZSTD"}
+    assert written.collect() == trail.collect()
