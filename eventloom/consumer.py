@@ -156,7 +156,8 @@ class Consumer:
     def _handle(self, messages: DataFrame, label: str | None, are_parked: bool) -> DataFrame:
         batch = self.batches.number_of(label) if label else None
         if batch is None:
-            with self.batches.new_batch(label) as batch, Scratch(messages.sparkSession) as scratch:
+            scratch = Scratch(messages.sparkSession, **files.COMPRESSED)
+            with self.batches.new_batch(label) as batch, scratch:
                 decided = self._load_and_publish(messages, batch, scratch)
                 self._close(decided, are_parked, batch, scratch)
             log.info("Batch %d (%s) is complete.", batch, label)

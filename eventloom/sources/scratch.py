@@ -45,17 +45,18 @@ class Scratch:
     """A new folder for the intermediate tables of one job.
 
     As a context manager it removes that folder at the end. Otherwise the folder stays, like a
-    checkpoint, for as long as lazy results may read it.
+    checkpoint, for as long as lazy results may read it. `write_options` hold for all its tables.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, **write_options: str):
         self._spark = spark
+        self._write_options = _WRITE_OPTIONS | write_options
         self._folder = new_folder(spark, "scratch")
 
     def keep(self, rows: DataFrame, **write_options: str) -> DataFrame:
         """Computes `rows` now, once, and returns them as read from the written table."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.options(**_WRITE_OPTIONS, **write_options).parquet(path)
+        rows.write.options(**self._write_options | write_options).parquet(path)
         kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
         n_tasks = 2 + files.size(self._spark, path) // _MIN_BYTES_PER_TASK
         is_small = n_tasks < self._spark.sparkContext.defaultParallelism

@@ -173,3 +173,10 @@ def test_warehouse_tables_are_tightly_compressed(spark, tmp_path):
     written = Warehouse(spark, str(tmp_path)).append(AUDIT_TABLE, trail, 0)
     assert codecs(written.inputFiles()) == {"ZSTD"}
     assert written.collect() == trail.collect()
+
+
+def test_the_intermediate_tables_of_a_batch_are_tightly_compressed(spark, tmp_path):
+    found = set()
+    outputs = Outputs(published=lambda rows, _: found.update(codecs(rows.inputFiles())))
+    open_shop(spark, tmp_path, outputs=outputs).consume(batch_of(spark, order("a", "zoe", 1)))
+    assert found == {"ZSTD"}
