@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from eventloom.consumer import SUSPENSE, UNSENT_SUSPENSE
+from eventloom.consumer import EXCEPTION, SUSPENSE, UNSENT_SUSPENSE
 from eventloom.operators import audit_reports, log_records, packed
 from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
@@ -180,3 +180,10 @@ def test_the_intermediate_tables_of_a_batch_are_tightly_compressed(spark, tmp_pa
     outputs = Outputs(published=lambda rows, _: found.update(codecs(rows.inputFiles())))
     open_shop(spark, tmp_path, outputs=outputs).consume(batch_of(spark, order("a", "zoe", 1)))
     assert found == {"ZSTD"}
+
+
+def test_error_documents_are_tightly_compressed(spark, tmp_path):
+    shop = open_shop(spark, tmp_path)
+    shop.consume(batch_of(spark, order("old", "zoe", 1)))
+    assert column(shop.warehouse, EXCEPTION, "error_type") == ["DUP"]
+    assert codecs(shop.warehouse.read(EXCEPTION).inputFiles()) == {"ZSTD"}
