@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default of 100 is enough for mapped paths of 16 steps, but not of 32.
     "spark.sql.analyzer.maxIterations": "1000",
+    # Spark copies a VARIANT by recursion, and the deepest messages can overflow the default stack.
+    "spark.driver.defaultJavaOptions": "-Xss8m",
+    "spark.executor.defaultJavaOptions": "-Xss8m",
     # A batch of the consumer compiles more classes than the default of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the ids seen, so it is kept on disk rather than on the heap.

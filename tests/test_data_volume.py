@@ -9,6 +9,7 @@ import pytest
 
 from eventloom.consumer import EXCEPTION, SUSPENSE, UNSENT_SUSPENSE
 from eventloom.operators import audit_reports, log_records, packed
+from eventloom.operators.loading import Loader
 from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE
@@ -187,3 +188,17 @@ def test_error_documents_are_tightly_compressed(spark, tmp_path):
     shop.consume(batch_of(spark, order("old", "zoe", 1)))
     assert column(shop.warehouse, EXCEPTION, "error_type") == ["DUP"]
     assert codecs(shop.warehouse.read(EXCEPTION).inputFiles()) == {"ZSTD"}
+
+
+def test_events_reach_the_loader_without_a_shuffle(spark, tmp_path, patch_library, is_shuffled):
+    load, shuffled = Loader.load, []
+
+    def watched(loader, events, scratch):
+        shuffled.append(is_shuffled(events))
+        load(loader, events, scratch)
+
+    patch_library.setattr(Loader, "load", watched)
+    shop = open_shop(spark, tmp_path)
+    shop.consume(batch_of(spark, sign_up("a", "ann"), sign_up("a", "bob")))
+    assert shuffled == [False]
+    assert column(shop.warehouse, "customer", "id") == ["ann", "zoe"]
