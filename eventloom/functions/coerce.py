@@ -60,8 +60,13 @@ def normalize(value: str, logical_type: str, string: str | None = None) -> str:
     return _READERS[logical_type](value, string)
 
 
+def _only_if(condition: str, string: str) -> str:
+    """Spark interprets lambda functions, and there IF is much faster than CASE."""
+    return f"IF({condition}, {string}, {literal(None)})"
+
+
 def _text(value: str, string: str) -> str:
-    return f"CASE WHEN NOT {is_null_token(string)} THEN {content(value, string)} END"
+    return _only_if(f"NOT {is_null_token(string)}", content(value, string))
 
 
 def _flag(value: str, string: str) -> str:
@@ -106,11 +111,11 @@ def _is_time(string: str) -> str:
 
 def _timestamp(value: str, string: str) -> str:
     to_the_millisecond = f"substr({string}, 1, least(octet_length({string}) - 1, 23))"
-    return f"CASE WHEN {_is_time(string)} THEN {to_the_millisecond} END"
+    return _only_if(_is_time(string), to_the_millisecond)
 
 
 def _date(value: str, string: str) -> str:
-    return f"CASE WHEN {_is_time(string)} THEN substr({string}, 1, 10) END"
+    return _only_if(_is_time(string), f"substr({string}, 1, 10)")
 
 
 _READERS = {

@@ -1,6 +1,7 @@
 """Literals, names and bindings for generated Spark SQL expressions."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 
@@ -37,16 +38,20 @@ def struct(**fields: str) -> str:
 
 
 def choose(selector: str, branches: Mapping[str | int, str], default: str) -> str:
-    """The branch whose label equals `selector`, else `default`."""
+    """The branch whose label equals `selector`, else `default`. Equal branches become one."""
     if not branches:
         return default
-    cases = " ".join(f"WHEN {literal(label)} THEN {sql}" for label, sql in branches.items())
-    return f"CASE {selector} {cases} ELSE {default} END"
+    labels = defaultdict(list)
+    for label, sql in branches.items():
+        labels[sql].append(literal(label))
+    cases = (f"WHEN ({selector}) IN ({', '.join(same)}) THEN {sql}" for sql, same in labels.items())
+    return f"CASE {' '.join(cases)} ELSE {default} END"
 
 
 def let(name: str, value: str, body: str) -> str:
     """`body` with `name` bound to `value`, which is evaluated once.
 
-    Spark shares repeated subexpressions in a projection, but not inside lambda functions.
+    Spark shares repeated subexpressions in a projection, but not inside lambda functions. A fold
+    over nothing hands its start straight to its last step; `transform` would copy the result.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, (_bound, _none) -> _bound, {name} -> {body})"

@@ -34,8 +34,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def is_ascii(string: str) -> str:
-    """Whether a string has no character above 127."""
-    return f"(length({string}) = octet_length({string}))"
+    """Whether a string has no character above 127.
+
+    Counting characters is slow, and needless if reading the bytes as Latin-1 adds none to them.
+    """
+    n_bytes, as_latin = f"octet_length({string})", f"decode(binary({string}), 'ISO-8859-1')"
+    return f"(octet_length({as_latin}) = {n_bytes} OR length({string}) = {n_bytes})"
 
 
 def decode(string: str, schema: str = "variant", exact_integers: bool = False) -> str:
@@ -150,10 +154,26 @@ def elements(value: str, element_type: str = "variant") -> str:
 
 def follow_first(value: str, names: Sequence[str]) -> str:
     """The value reached through the members `names`, entering every list at its first element."""
-    for name in names:
-        entered = "coalesce(try_variant_get(step, '$[0]', 'variant'), step)"
-        value = let("step", value, member(entered, name))
-    return value
+    if not names:
+        return value
+    holder = _entered(value)
+    for name in names[:-1]:
+        is_plain = name.isidentifier()
+        holder = _entered(holder, f"$.{name}") if is_plain else _entered(member(holder, name))
+    return member(holder, names[-1])
+
+
+def _entered(value: str, path: str = "$") -> str:
+    """The object at a path, or the first element of the list there, without copying that list.
+
+    Spark leaves a path that doesn't fit by an exception, which costs far more than asking first.
+    """
+
+    def at(path: str, data_type: str = "variant") -> str:
+        return f"try_variant_get(step, {literal(path)}, '{data_type}')"
+
+    found, first = "step" if path == "$" else at(path), at(f"{path}[0]")
+    return let("step", value, f"IF({at(path, 'struct<>')} IS NULL, {first}, {found})")
 
 
 def is_object(value: str) -> str:
@@ -200,9 +220,8 @@ def content(value: str, string: str) -> str:
     and needless for a text that sorts after all numbers and is no boolean's.
     """
     json_type = f"schema_of_variant({value})"
-    return f"""CASE
-        WHEN {string} >= ':' AND {string} NOT IN ('true', 'false') THEN {string}
-        WHEN {json_type} = 'STRING' THEN {string}
-        WHEN {json_type} = 'BOOLEAN' THEN IF({string} = 'true', 'True', 'False')
-        ELSE concat({string}, IF({json_type} RLIKE '^DECIMAL[(](.|1[0-8]),0', '.0', ''))
-    END"""
+    is_word = f"{string} >= ':' AND {string} <> 'true' AND {string} <> 'false'"
+    other = f"""IF({json_type} = 'BOOLEAN',
+        IF({string} = 'true', 'True', 'False'),
+        concat({string}, IF({json_type} RLIKE '^DECIMAL[(](.|1[0-8]),0', '.0', '')))"""
+    return f"IF({is_word} OR {json_type} = 'STRING' OR {json_type} = 'BIGINT', {string}, {other})"

@@ -62,7 +62,7 @@ def first_given(
     accepted. `stored` has `fact` and `turn`, and may be far larger than `steps`.
     `steps_per_block` bounds what one task has to remember.
     """
-    ledger = scratch.keep(_open_ledger(steps, stored))
+    ledger = scratch.keep(_open_ledger(steps, stored, are_few=steps.count() <= steps_per_block))
     given = [ledger.where("given_at IS NOT NULL").select("fact", "given_at")]
     is_uncontested = f"forall(claims, one -> one.role = {GIVES})"
     judged = scratch.keep(
@@ -99,13 +99,15 @@ def first_failed_claim(steps: DataFrame, given: DataFrame, key: str = "turn") ->
     return aggregate(failed, [key], "min(claim_no) AS failed_claim")
 
 
-def _open_ledger(steps: DataFrame, stored: DataFrame) -> DataFrame:
+def _open_ledger(steps: DataFrame, stored: DataFrame, are_few: bool) -> DataFrame:
     """The facts that matter: when each was `given_at`, and the `first_offer` that may yet give it.
 
-    A fact matters if a step asks about it, and it is stored or an earlier step offers it.
+    A fact matters if a step asks about it, and it is stored or an earlier step offers it. What few
+    steps ask can be broadcast, to pick from the stored facts first. For many, that would only
+    shuffle both sides once more.
     """
     claims = steps.selectExpr("turn", "viable", "inline(claims)").where("fact IS NOT NULL")
-    known = with_match(stored, claims.where(f"role <> {GIVES}"), "fact")
+    known = with_match(stored, claims.where(f"role <> {GIVES}"), "fact") if are_few else stored
     mentions = claims.unionByName(known, allowMissingColumns=True)
     ledger = aggregate(
         mentions,
@@ -114,7 +116,8 @@ def _open_ledger(steps: DataFrame, stored: DataFrame) -> DataFrame:
         f"min(IF(role = {GIVES} AND viable, turn, NULL)) AS first_offer",
         f"max(IF(role <> {GIVES}, turn, NULL)) AS last_ask",
     )
-    return ledger.where("given_at IS NOT NULL OR first_offer < last_ask").drop("last_ask")
+    asked = ledger.where("last_ask IS NOT NULL")
+    return asked.where("given_at IS NOT NULL OR first_offer < last_ask").drop("last_ask")
 
 
 def _narrow(steps: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -124,10 +127,11 @@ def _narrow(steps: DataFrame, ledger: DataFrame) -> DataFrame:
         "*", "given_at < turn IS TRUE AS holds", "first_offer < turn IS TRUE AS may_hold"
     )
     is_open = f"NOT holds AND IF(role = {GIVES}, first_offer IS NOT NULL, may_hold)"
+    fails = f"IF(holds, role = {FORBIDS}, role = {NEEDS} AND NOT may_hold)"
     narrowed = aggregate(
-        judged,
+        judged.where(f"{fails} OR {is_open}"),
         ["turn"],
-        f"bool_or(IF(holds, role = {FORBIDS}, role = {NEEDS} AND NOT may_hold)) AS refused",
+        f"bool_or({fails}) AS refused",
         f"collect_list(IF({is_open}, struct(role, fact, first_offer), NULL)) AS claims",
     )
     return narrowed.where(f"NOT refused AND array_contains(claims.role, {GIVES})").drop("refused")

@@ -117,13 +117,17 @@ class CompositeKey:
     members: tuple[str, ...]
 
     def value(self, node: Node) -> str:
+        return f"CAST({self.text(node)} AS VARIANT)"
+
+    def text(self, node: Node) -> str:
+        """The key text as a string."""
         texts = (
             key.text(node) if isinstance(key, AncestorMember) else variant.text(key.value(node))
             for key in self.inherited
         )
         inherited = [f"coalesce({text}, 'None')" for text in texts]
         own = [variant.text(node.member(name)) for name in self.members]
-        return f"CAST({key_text(inherited + own)} AS VARIANT)"
+        return key_text(inherited + own)
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,20 @@ from functools import partial
 
 from eventloom.functions import coerce, sql, variant
 from eventloom.functions.coerce import DATE, TIMESTAMP
-from eventloom.plans.bindings import ParentMember, Text
+from eventloom.plans.bindings import CompositeKey, ParentMember, Text
 from eventloom.plans.mapping import N_HOUSEKEEPING, Column, Mapping, Spec
 from eventloom.plans.walk import MISSING, Node, Visit, walk
 
-_RAW_ROW = "struct<spec_no: int, indexes: array<int>, anchor: string, sent: array<variant>>"
+_RAW_ROW = """struct<spec_no: int, indexes: array<int>, anchor: string, key: string,
+                     sent: array<variant>>"""
 
 # A value of the raw row `raw` that is being read.
 _SENT = "raw.sent[column_no]"
 
+# A row without a null is neither bad nor blank. A search for any text is only false in such a row.
+_IS_FILLED = "array_contains(texts, ' ') IS FALSE"
+_FAULTLESS = sql.struct(faults="array()", status="'OK'")
+
 
 def gather_rows(mapping: Mapping) -> str:
     """An array of raw rows, each with the JSON values that were `sent` for its columns."""
@@ -43,7 +48,7 @@ def read_rows(raw_rows: str, mapping: Mapping) -> str:
         indexes="raw.indexes",
         texts="texts",
         anchor="raw.anchor",
-        check=sql.let("faults", _faults(mapping), check),
+        check=f"IF({_IS_FILLED}, {_FAULTLESS}, {sql.let('faults', _faults(mapping), check)})",
     )
     return f"transform({raw_rows}, raw -> {sql.let('texts', _texts(mapping), row)})"
 
@@ -54,16 +59,24 @@ def _raw_row(spec_no: int, spec: Spec, node: Node) -> str:
         enclosing = ParentMember(spec.move_up.match_attribute).value(node)
         matched = coerce.normalize(enclosing, spec.move_up.match_type)
         anchor = f"IF({variant.is_object(node.parent.member(node.name))}, {matched}, NULL)"
+    composed = _composed_key(spec)
     sent = sql.array(
-        MISSING if isinstance(column.binding, Text) else column.binding.value(node)
-        for column in spec.columns
+        MISSING if isinstance(binding, Text) or binding == composed else binding.value(node)
+        for binding in (column.binding for column in spec.columns)
     )
-    row = sql.struct(spec_no=str(spec_no), indexes=node.position, anchor=anchor, sent=sent)
+    key = composed.text(node) if composed else sql.literal(None)
+    row = sql.struct(spec_no=str(spec_no), indexes=node.position, anchor=anchor, key=key, sent=sent)
     return sql.array([row])
 
 
+def _composed_key(spec: Spec) -> CompositeKey | None:
+    """The key that a raw row holds as a text, which spares making a JSON value and reading that."""
+    bindings = (column.binding for column in spec.columns)
+    return next((binding for binding in bindings if isinstance(binding, CompositeKey)), None)
+
+
 def _texts(mapping: Mapping) -> str:
-    by_spec = [[_reading(column) for column in spec.columns] for spec in mapping.row_specs]
+    by_spec = [[_reading(spec, column) for column in spec.columns] for spec in mapping.row_specs]
     readings = list(dict.fromkeys(reading for of_spec in by_spec for reading in of_spec))
     numbers = _of_this_spec([[readings.index(one) + 1 for one in of_spec] for of_spec in by_spec])
     return f"""transform(
@@ -71,7 +84,9 @@ def _texts(mapping: Mapping) -> str:
         (sent, column_no) -> elt({numbers}[column_no], {", ".join(readings or ["sent"])}))"""
 
 
-def _reading(column: Column) -> str:
+def _reading(spec: Spec, column: Column) -> str:
+    if column.binding == _composed_key(spec):
+        return "raw.key"
     if isinstance(column.binding, Text):
         return column.binding.expression
     return coerce.normalize(_SENT, column.read_type, "sent")

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventloom.consumer import EXCEPTION, SUSPENSE, UNSENT_SUSPENSE
-from eventloom.operators import audit_reports, log_records, packed
+from eventloom.operators import audit_reports, log_records, packed, sequencing, shredding
 from eventloom.operators.loading import Loader
+from eventloom.operators.sequencing import NEEDS
 from eventloom.sources.outputs import Outage, Outputs
 from eventloom.sources.scratch import Scratch
 from eventloom.sources.tables import AUDIT_TABLE
@@ -32,6 +33,20 @@ def is_shuffled(settings, capsys):
     return check
 
 
+@pytest.fixture
+def kept_plans(settings, patch_library):
+    """The plan of each intermediate table, once Spark finds no table small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keep, plans = Scratch.keep, []
+
+    def watched(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(scratch, rows)
+
+    patch_library.setattr(Scratch, "keep", watched)
+    return plans
+
+
 def test_outcomes_reach_the_shredded_events_without_a_shuffle(spark, tmp_path, is_shuffled):
     sent = batch_of(spark, order("a", "zoe", 1), order("a", "zoe", 1), order("b", "nobody", 1))
     with Scratch(spark) as scratch:
@@ -202,3 +217,23 @@ def test_events_reach_the_loader_without_a_shuffle(spark, tmp_path, patch_librar
     shop.consume(batch_of(spark, sign_up("a", "ann"), sign_up("a", "bob")))
     assert shuffled == [False]
     assert column(shop.warehouse, "customer", "id") == ["ann", "zoe"]
+
+
+def test_the_claims_of_many_steps_meet_the_stored_facts_in_one_shuffle(spark, kept_plans):
+    claims = f"array({sequencing.claim(NEEDS, 'string(id)')}) AS claims"
+    steps = spark.range(20).selectExpr(f"{sequencing.turn('id')} turn", "true viable", claims)
+    stored = spark.range(18, 90).selectExpr("string(id) AS fact", f"{sequencing.BEFOREHAND} turn")
+    with Scratch(spark) as scratch:
+        given = sequencing.first_given(steps, stored, scratch, steps_per_block=10)
+        assert sorted(row.fact for row in given.collect()) == ["18", "19"]
+    assert kept_plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_a_composed_key_is_not_turned_into_json_and_back(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.debug.maxToStringFields": "9999"})
+    sent = batch_of(spark, sign_up("a", "ann"), sign_up("b", "bob", city=5.0))
+    rows = shredding.sound_rows(shredding.shred(sent, open_shop(spark, tmp_path).mapping))
+    rows.explain()
+    assert "as variant" not in capsys.readouterr().out
+    keys = sorted(row.texts[0] for row in rows.where("spec_no = 1").collect())
+    assert keys == ["ann-Ashby", "bob-5.0"]
