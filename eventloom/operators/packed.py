@@ -14,8 +14,8 @@ from eventloom.sources.scratch import Scratch
 
 _MAX_BROADCAST_BYTES = 64 << 20
 
-# What a packed row, and each value in it, take in a join's hash table.
-_ROW_BYTES, _VALUE_BYTES = 128, 4
+# What a packed row, and each value or numbered word in it, take in a join's hash table.
+_ROW_BYTES, _VALUE_BYTES, _WORD_BYTES = 128, 4, 16
 
 
 def lookup_numbered(
@@ -35,6 +35,20 @@ def lookup_numbered(
     return joined.selectExpr("* EXCEPT (_word, _bits, _values)", f"{found} AS {value}")
 
 
+def with_numbers(rows: DataFrame, others: DataFrame, number: str, scratch: Scratch) -> DataFrame:
+    """The rows whose `number` occurs in `others`, which are read now, and only once.
+
+    A packed row is a page of up to 16 words, each with a bit for 64 numbers.
+    """
+    word, bit = _word(number), _bit(number)
+    words = aggregate(others, [f"{word} AS _word"], f"bit_or({bit}) AS _bits")
+    of_page = "map_from_entries(collect_list(struct(_word, _bits))) AS _words"
+    pages = scratch.keep(aggregate(words, [f"{_page('_word')} AS _page"], of_page))
+    pages = _broadcast_if_small(pages, f"{_ROW_BYTES} + {_WORD_BYTES} * size(_words)")
+    is_set = F.expr(f"{_page(word)} = _page AND (_words[{word}] & {bit}) <> 0")
+    return rows.join(pages, is_set, "left_semi")
+
+
 def without_positions(
     messages: DataFrame, others: DataFrame, keys: Sequence[str], scratch: Scratch
 ) -> DataFrame:
@@ -51,6 +65,10 @@ def without_positions(
     return messages.join(_broadcast_if_small(words, str(_ROW_BYTES)), is_set, "left_anti")
 
 
+def _page(word: str) -> str:
+    return f"shiftright({word}, 4)"
+
+
 def _word(number: str) -> str:
     return f"shiftright({number}, 6)"
 

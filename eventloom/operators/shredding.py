@@ -7,6 +7,7 @@ verdict on whether the event can be loaded need no shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.sql import constant
 from eventloom.operators.envelope import POSITION, open_messages
 from eventloom.plans.mapping import Mapping
 from eventloom.plans.rows import gather_rows, read_rows
@@ -20,9 +21,6 @@ _LOAD_STATUS = """CASE
     WHEN array_contains(rows.check.status, 'OK') THEN 'OK'
     ELSE 'NO_ROWS'
 END"""
-_MOVES = """transform(
-    filter(rows, row -> row.anchor IS NOT NULL AND row.check.status = 'OK'),
-    (row, move_no) -> struct(row.spec_no, move_no, row.anchor, row.texts))"""
 _BAD_VALUES = """flatten(transform(
     filter(rows, row -> size(row.check.faults) > 0),
     row -> transform(
@@ -33,7 +31,7 @@ _BAD_VALUES = """flatten(transform(
 def open_shredded(messages: DataFrame, mapping: Mapping) -> DataFrame:
     """The opened messages, with the `rows` that the mapping gives each and the verdict on them.
 
-    `offers` holds the rows to load, and `moves` those whose key moves up. Both are empty unless
+    `offers` holds the rows to load, and `moves` the keys that move up. Both are empty unless
     `load_status` is OK, so a load is all or nothing per event. `bad_values` lists the faults.
     """
     return (
@@ -47,7 +45,7 @@ def open_shredded(messages: DataFrame, mapping: Mapping) -> DataFrame:
             f"{_count('DROPPED')} AS n_dropped",
             f"{_count('BLANK')} AS n_blank",
             f"IF(load_status = 'OK', {_sound_rows('spec_no', 'texts')}, array()) AS offers",
-            f"IF(load_status = 'OK', {_MOVES}, array()) AS moves",
+            f"IF(load_status = 'OK', {_moves(mapping)}, array()) AS moves",
             f"{_BAD_VALUES} AS bad_values",
         )
     )
@@ -69,6 +67,14 @@ def typed_rows(rows: DataFrame, target: Target, *carried: str) -> DataFrame:
     return own.selectExpr(*target.projection(), *carried)
 
 
+def _moves(mapping: Mapping) -> str:
+    places = [spec.move_up and spec.move_up.key_column_no for spec in mapping.row_specs]
+    key_text = f"row.texts[{constant(places, 'array<int>')}[row.spec_no]]"
+    return f"""transform(
+        filter(rows, row -> row.anchor IS NOT NULL AND row.check.status = 'OK'),
+        (row, move_no) -> struct(row.spec_no, move_no, row.anchor, {key_text} AS key_text))"""
+
+
 def _rows_with(status: str) -> str:
     return f"filter(rows, row -> row.check.status = '{status}')"
 

@@ -237,3 +237,25 @@ def test_a_composed_key_is_not_turned_into_json_and_back(spark, tmp_path, settin
     assert "as variant" not in capsys.readouterr().out
     keys = sorted(row.texts[0] for row in rows.where("spec_no = 1").collect())
     assert keys == ["ann-Ashby", "bob-5.0"]
+
+
+def test_a_batch_shuffles_the_keys_of_its_rows_but_not_their_values(spark, tmp_path, kept_plans):
+    shop = open_shop(spark, tmp_path)
+    again = sign_up("b", "ann", name="Other") | {"eventType": "CHANGE"}
+    shop.consume(batch_of(spark, sign_up("a", "ann"), again, order("old", "zoe", 1)))
+    shuffling = [plan for plan in kept_plans if "Exchange hashpartitioning" in plan]
+    assert not [plan for plan in shuffling if "texts" in plan and "from_json" not in plan]
+    assert column(shop.warehouse, "customer", "name") == ["Ann", "Zoe"]
+    assert column(shop.warehouse, "address", "bn_event_id") == ["a"]
+    assert column(shop.warehouse, EXCEPTION, "error_type") == ["DUP"]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_rows_are_picked_by_number_at_any_size(spark, patch_library, is_shuffled, max_bytes):
+    patch_library.setattr(packed, "_MAX_BROADCAST_BYTES", max_bytes)
+    rows = spark.range(-1100, 2100).union(spark.range(2**33 - 70, 2**33 + 70))
+    wanted = rows.where("id % 191 = 0 OR id BETWEEN 1000 AND 1100")
+    with Scratch(spark) as scratch:
+        found = packed.with_numbers(rows, wanted.union(wanted), "id", scratch)
+        assert is_shuffled(found) == (max_bytes == 0)
+        assert sorted(found.collect()) == sorted(wanted.collect())
